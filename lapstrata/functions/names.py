@@ -1,0 +1,26 @@
+"""Names as SQL text. They can come from CSV headers and paths, so they are always quoted."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def listed(names: Iterable[str]) -> str:
+    return ", ".join(map(quoted, names))
+
+
+def all_filled(names: Iterable[str]) -> str:
+    """The condition that none of these columns is null."""
+    return "(" + " AND ".join(f"{quoted(name)} IS NOT NULL" for name in names) + ")"
+
+
+def string_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def string_array(texts: Iterable[str]) -> str:
+    return f"CAST(array({', '.join(map(string_literal, texts))}) AS array<string>)"
