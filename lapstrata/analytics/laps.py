@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapstrata.frames import Scratch
 from lapstrata.functions.stamps import DELIVERED_AT
-from lapstrata.operators.inversions import order_changes
+from lapstrata.operators.inversions import SMALL_GROUP, order_changes, order_changes_in_small_groups
 from lapstrata.operators.joins import lookup
-from lapstrata.operators.ordered import crowded_rows, with_preceding
+from lapstrata.operators.ordered import crowded_ids, with_preceding
 
 RUN = ["race_id", "driver_id"]
 LAP = [*RUN, "lap"]
@@ -34,7 +35,7 @@ def circuit_lap_records(lap_times: DataFrame, races: DataFrame) -> DataFrame:
     )
     order = ["race_date", "race_id"]
     return (
-        with_preceding(best_laps, ["circuit_id"], order, F.col("race_date"), record=("min", "lap_ms"))
+        with_preceding(best_laps, ["circuit_id"], order, "race_date", record=("min", "lap_ms"))
         .where("record IS NULL OR lap_ms < record")
         .selectExpr(*best_laps.columns, "record - lap_ms AS improvement_ms")
     )
@@ -46,19 +47,22 @@ def gaps_to_leader(lap_times: DataFrame) -> DataFrame:
     A driver's trace ends at their first lost or untimed lap, as the elapsed time is then unknown.
     """
     so_far = Window.partitionBy(*RUN).orderBy("lap").rowsBetween(Window.unboundedPreceding, 0)
-    timed = lap_times.where("lap >= 1 AND lap_ms > 0")
-    trace = timed.select(
-        *LAP,
-        F.sum("lap_ms").over(so_far).alias("elapsed_ms"),
-        F.row_number().over(so_far).alias("laps_timed"),
-    ).where("laps_timed = lap")
-    crowded = crowded_rows(timed, "race_id")
-    moment = F.expr(f"elapsed_ms DIV {ELAPSED_MS_PER_SLICE}")
+    trace = (
+        lap_times.where("lap >= 1 AND lap_ms > 0")
+        .withColumn("elapsed_ms", F.sum("lap_ms").over(so_far))
+        .withColumn("laps_timed", F.row_number().over(so_far))
+        .where("laps_timed = lap")
+        .select(*LAP, "elapsed_ms")
+    )
+    slice_by = None
+    if crowded := crowded_ids(lap_times.select(*RUN).distinct(), "race_id"):
+        trace = Scratch(trace.sparkSession, "trace").keep(trace)
+        slice_by = f"if({crowded}, elapsed_ms DIV {ELAPSED_MS_PER_SLICE}, NULL)"
     return with_preceding(
         trace,
         ["race_id", "lap"],
         ["elapsed_ms", "driver_id"],
-        None if crowded is None else F.when(crowded, moment),
+        slice_by,
         leader_ms=("min", "elapsed_ms"),
         ahead_ms=("max", "elapsed_ms"),
     ).selectExpr(
@@ -92,18 +96,19 @@ def stints(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
 
 def overtakes(lap_times: DataFrame) -> DataFrame:
     """The passes that each driver made and suffered in a race, from one lap's order to the next."""
-    in_order = Window.partitionBy(*RUN).orderBy("lap")
-    follows = F.lag("lap").over(in_order).cast("bigint") + 1 == F.col("lap")
-    previous_place = F.when(follows, F.lag("track_place").over(in_order))
-    moves = (
-        lap_times.where("track_place IS NOT NULL")
-        .select(*LAP, "track_place", previous_place.alias("previous_place"))
-        .where("previous_place IS NOT NULL")
-    )
-    return (
-        order_changes(moves, ["race_id", "lap"], "previous_place", "track_place")
-        .groupBy(*RUN)
-        .agg(F.sum("gained").alias("passes_made"), F.sum("lost").alias("passes_suffered"))
+    scratch = Scratch(lap_times.sparkSession, "overtakes")
+    fields = lap_times.select(*RUN).distinct().groupBy("race_id").count()
+    large_fields, counted = scratch.keep_counted(fields.where(f"count > {SMALL_GROUP}"))
+    orders = (["race_id", "lap"], "previous_place", "track_place")
+
+    usual = _moves(lap_times.join(large_fields, "race_id", "left_anti"))
+    changes = order_changes_in_small_groups(usual, *orders)
+    if counted["rows"]:
+        large, counted = scratch.keep_counted(_moves(lap_times.join(large_fields, "race_id", "semi")))
+        if counted["rows"]:
+            changes = changes.unionByName(order_changes(large, *orders))
+    return changes.groupBy(*RUN).agg(
+        F.sum("gained").alias("passes_made"), F.sum("lost").alias("passes_suffered")
     )
 
 
@@ -156,3 +161,15 @@ def pit_stop_summary(pit_stops: DataFrame, results: DataFrame, races: DataFrame)
             F.expr(f"{lower_middle} / 2 + {upper_middle} / 2 AS median_ms"),
         )
     )
+
+
+def _moves(lap_times: DataFrame) -> DataFrame:
+    """The laps on which a driver has a place and had one on the lap before."""
+    in_order = Window.partitionBy(*RUN).orderBy("lap")
+    follows = F.lag("lap").over(in_order) + 1 == F.col("lap")
+    previous_place = F.when(follows, F.lag("track_place").over(in_order))
+    return (
+        lap_times.where("track_place IS NOT NULL")
+        .select(*LAP, "track_place", previous_place.alias("previous_place"))
+        .where("previous_place IS NOT NULL")
+    )

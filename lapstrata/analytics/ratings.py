@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lapstrata.frames import Scratch, union_all
 from lapstrata.operators.joins import lookup
-from lapstrata.operators.ordered import crowded_rows, with_total_behind
+from lapstrata.operators.ordered import crowded_ids, with_total_behind
 
 START_RATING = 1500.0
 # An Elo expectation of 1 / (1 + 10^(-lead / 400)) is (1 + tanh(lead * _SLOPE)) / 2.
@@ -28,8 +28,8 @@ def pagerank(results: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     """
     scratch = Scratch(results.sparkSession, "pagerank")
     finishes = scratch.keep(_finishes(results))
-    crowded = crowded_rows(finishes, "race_id")
-    linked = with_total_behind(finishes, "race_id", "reverse_order", F.lit(1), "links", crowded)
+    crowded = crowded_ids(finishes, "race_id")
+    linked = with_total_behind(finishes, "race_id", "-place_order", "1", "links", crowded)
     finishes = scratch.keep(linked.select("race_id", "driver_id", "place_order", "links"))
 
     def totals(entries: DataFrame) -> tuple[DataFrame, str]:
@@ -46,7 +46,7 @@ def pagerank(results: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         shares = drivers.selectExpr("driver_id", f"try_divide({score}, all_links) AS share")
         entries = finishes.join(shares, "driver_id")
         drivers, score = totals(
-            with_total_behind(entries, "race_id", "place_order", F.col("share"), "flow", crowded)
+            with_total_behind(entries, "race_id", "place_order", "share", "flow", crowded)
         )
     return drivers.selectExpr("driver_id", f"{score} AS score")
 
@@ -60,10 +60,10 @@ def elo(results: DataFrame, races: DataFrame, season_step: float = 200.0) -> Dat
     scratch = Scratch(results.sparkSession, "elo")
     seasons = races.select("race_id", "season").dropna()
     entries = scratch.keep(lookup(_finishes(results), seasons, ["race_id"]))
-    crowded = crowded_rows(entries, "race_id")
-    for position, name in (("place_order", "beaten"), ("reverse_order", "beaten_by")):
+    crowded = crowded_ids(entries, "race_id")
+    for position, name in (("place_order", "beaten"), ("-place_order", "beaten_by")):
         entries, counted = scratch.keep_counted(
-            with_total_behind(entries, "race_id", position, F.lit(1), name, crowded),
+            with_total_behind(entries, "race_id", position, "1", name, crowded),
             seasons="array_sort(collect_set(season))",
         )
 
@@ -83,13 +83,12 @@ def elo(results: DataFrame, races: DataFrame, season_step: float = 200.0) -> Dat
 
 
 def _finishes(results: DataFrame) -> DataFrame:
-    """Each driver's best order in each race. Behind in ``reverse_order`` means ahead in the race."""
+    """Each driver's best order in each race."""
     return (
         results.select("race_id", "driver_id", "place_order")
         .dropna()
         .groupBy("race_id", "driver_id")
-        .agg(F.min("place_order").alias("place_order"))
-        .selectExpr("*", "~place_order AS reverse_order")
+        .agg(F.min("place_order").cast("bigint").alias("place_order"))
     )
 
 

@@ -22,6 +22,9 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 10
 
+# A folder is only read once its writer has named it, so it needs no marker of its own.
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def write_counted(
     rows: DataFrame,
@@ -41,7 +44,7 @@ def write_counted(
     metrics = (F.expr(f"{aggregate} AS `{name}`") for name, aggregate in tallies.items())
     observed = rows.observe(observation, *metrics)
     written = observed.where(keep) if keep else observed
-    written.write.parquet(path, partitionBy=list(partition_by) or None)
+    written.write.options(**_NO_SUCCESS_FILE).parquet(path, partitionBy=list(partition_by) or None)
     return observation.get
 
 

@@ -1,4 +1,4 @@
-"""Names as SQL text. They can come from CSV headers and paths, so they are always quoted."""
+"""Pieces of Spark SQL text. Names can come from CSV headers and paths, so they are always quoted."""
 
 from __future__ import annotations
 
@@ -24,3 +24,11 @@ def string_literal(text: str) -> str:
 
 def string_array(texts: Iterable[str]) -> str:
     return f"CAST(array({', '.join(map(string_literal, texts))}) AS array<string>)"
+
+
+def evaluated_once(expression: str, name: str) -> str:
+    """Define a costly column through a one-row generator.
+
+    Spark would copy a plain column's expression into each filter and lambda that mentions it.
+    """
+    return f"explode(array({expression})) AS {name}"

@@ -10,8 +10,6 @@ MISSING_MARKER = "\\N"
 
 _WHOLE_NUMBER = r"\A *[0-9]+ *\z"
 _DURATION = r"\A[0-9]{1,3}(:[0-9]{2}){0,2}\.[0-9]{3}\z"
-# Milliseconds in each part of h:mm:ss.fff, from the right.
-_PART_MS = (1, 1_000, 60_000, 3_600_000)
 
 
 def whole_number(text: Column) -> Column:
@@ -21,12 +19,12 @@ def whole_number(text: Column) -> Column:
 
 def duration_ms(text: Column) -> Column:
     """Milliseconds in ``s.fff``, ``m:ss.fff`` or ``h:mm:ss.fff``."""
-    parts = F.split(F.concat(F.lit("0:0:"), text), "[:.]")
-    total = sum(
-        F.element_at(parts, -place).cast("bigint") * scale
-        for place, scale in enumerate(_PART_MS, start=1)
+    padded = F.concat(F.lit("0:0:"), F.replace(text, F.lit(".")))
+    ms, minutes, hours = (
+        F.substring_index(F.substring_index(padded, ":", -place), ":", 1).cast("bigint")
+        for place in (1, 2, 3)
     )
-    return F.when(text.rlike(_DURATION), total)
+    return F.when(text.rlike(_DURATION), ms + 60_000 * (minutes + 60 * hours))
 
 
 def gap_ms(text: Column) -> Column:

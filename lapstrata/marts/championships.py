@@ -18,9 +18,9 @@ RACE_IDS_PER_SLICE = 1 << 16
 def race_calendar(races: DataFrame, within: Sequence[str]) -> DataFrame:
     """The championship races, with ``race_no`` counting them in running order from 0."""
     order = [name for name in ("season", "round_no") if name not in within]
-    slice_by = F.struct(*order, F.expr(f"race_id DIV {RACE_IDS_PER_SLICE} AS block"))
+    slice_by = f"struct({', '.join(order)}, race_id DIV {RACE_IDS_PER_SLICE})"
     numbered = with_preceding(
-        _championship_races(races), within, [*order, "race_id"], slice_by, race_no=("sum", F.lit(1))
+        _championship_races(races), within, [*order, "race_id"], slice_by, race_no=("sum", "1")
     )
     return numbered.select(*within, "race_id", "race_no")
 

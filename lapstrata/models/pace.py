@@ -13,7 +13,8 @@ from lapstrata.functions.values import duration_ms
 from lapstrata.models.holdout import ScoredSeason, split_at_latest_season
 from lapstrata.operators.joins import lookup
 
-_QUALIFYING_TIME = r"\A[0-9]{1,2}:[0-9]{2}\.[0-9]{3}\z"
+# m:ss.fff or mm:ss.fff, and not all zeros.
+_QUALIFYING_TIME = r"\A(?=.*[1-9])[0-9]{1,2}:[0-9]{2}\.[0-9]{3}\z"
 
 
 def predicted_lap_times(
@@ -53,11 +54,12 @@ def predicted_lap_times(
 
 def _qualifying_times(qualifying: DataFrame, races: DataFrame) -> DataFrame:
     """Each driver's best qualifying lap for a race, with the race's season."""
-    sessions = (F.col(name) for name in ("q1", "q2", "q3"))
-    times = (
-        F.when(text.rlike(_QUALIFYING_TIME), F.nullifzero(duration_ms(text))) for text in sessions
+    best = (
+        qualifying.selectExpr(*RUN, "explode(array(q1, q2, q3)) AS time")
+        .where(F.col("time").rlike(_QUALIFYING_TIME))
+        .groupBy(*RUN)
+        .agg(F.min(duration_ms(F.col("time"))).cast("int").alias("qualifying_ms"))
     )
-    best = qualifying.groupBy(*RUN).agg(F.min(F.least(*times)).cast("int").alias("qualifying_ms"))
     return lookup(best, races.select("race_id", "season"), ["race_id"]).dropna()
 
 

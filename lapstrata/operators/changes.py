@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapstrata.functions.names import all_filled, listed, quoted, string_literal
+from lapstrata.functions.sql_text import all_filled, listed, quoted, string_literal
 
 
 def diff(

@@ -1,27 +1,34 @@
 """Graphs given as memberships: two members are linked if they share a group.
 
-Nothing here lists a group's pairs, so the work is linear in the memberships. Each iteration ends
-in a written table, which keeps plans short and survives lost executors.
+Nothing here lists a group's pairs, so the work is linear in the memberships. Iterations end in
+written tables, which keeps plans short and survives lost executors.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapstrata.frames import Scratch, union_all
+from lapstrata.frames import Scratch
 from lapstrata.operators.joins import lookup
 
+# How many Arrow batches of links a task holds at once; about a million links by default.
+BATCHES_PER_CHUNK = 100
+STEPS_PER_WRITE = 6
+
 
 def connected_components(memberships: DataFrame, group: Sequence[str], member: str) -> DataFrame:
     """Each member that has a link, with a ``component`` label shared by all that it can reach.
 
-    A group becomes a star around its lowest member. Then every node repeatedly merges into the
-    node with the lowest hash among itself and its neighbours. The graph shrinks by a constant
-    factor each time, also along long chains (Bögeholz, Brand and Todor, ICDE 2020).
+    A group becomes a star around its lowest member, and then the graph is contracted until no
+    link is left. Every chunk of links offers its nodes a root, and a node merges into the offer
+    with the lowest hash. The hash makes the graph shrink by a constant factor even where chunks
+    hold only scattered links of long chains (Bögeholz, Brand and Todor, ICDE 2020).
     """
     scratch = Scratch(memberships.sparkSession, "components")
     centres = memberships.groupBy(*group).agg(F.min(member).alias("a"))
@@ -32,14 +39,10 @@ def connected_components(memberships: DataFrame, group: Sequence[str], member: s
         links, counted = scratch.keep_counted(proper.distinct())
         if merges and not counted["rows"]:
             break
-        lower_end = f"least({_hashed('a', salt)}, {_hashed('b', salt)}) AS candidate"
-        merged = scratch.keep(
-            links.selectExpr("explode(array(a, b)) AS node", lower_end)
-            .groupBy("node")
-            .agg(F.expr("min(candidate).node AS target"))
-        )
+        best_offer = F.expr(f"min_by(root, xxhash64(root, {salt})) AS target")
+        merged = scratch.keep(_roots_within_chunks(links).groupBy("node").agg(best_offer))
         merges.append(merged)
-        for end, other in ("ab", "ba"):
+        for end, other in (("a", "b"), ("b", "a")):
             moved = links.join(merged.withColumnRenamed("node", end), end)
             links = moved.selectExpr(f"target AS {end}", other)
 
@@ -57,28 +60,65 @@ def hop_distances(
 ) -> DataFrame:
     """Each member that ``origins`` reach, with its ``hops`` and the lowest neighbour ``via`` which.
 
-    This is a breadth-first search. Links run both ways, so a member that was seen before can only
-    be in one of the last two levels, and the older ones are never read again.
+    In each step the nodes whose route has just improved offer it to their neighbours, and every
+    node keeps the best that it knows. This ends when no route improves.
     """
     scratch = Scratch(memberships.sparkSession, "distances")
-    start = origins.selectExpr(member, "0 AS hops", f"nullif({member}, {member}) AS via")
-    levels = [scratch.keep(start)]
-    while True:
-        entered = (
-            memberships.join(levels[-1], member)
-            .groupBy(*group)
-            .agg(F.expr("min(hops) + 1 AS hops"), F.min(member).alias("via"))
-        )
-        unseen = memberships.join(union_all(levels[-2:]), member, "left_anti")
-        level, counted = scratch.keep_counted(
-            lookup(unseen, entered, group)
-            .groupBy(member)
-            .agg(F.min("hops").alias("hops"), F.min("via").alias("via"))
+    no_group = ", ".join(f"CAST(NULL AS {dict(memberships.dtypes)[name]}) AS {name}" for name in group)
+
+    def node(name: str) -> str:
+        return f"struct({name} AS member, {no_group})"
+
+    nobody = f"nullif({member}, {member})"
+    routes = scratch.keep(
+        origins.selectExpr(
+            f"{node(member)} AS node", "0 AS hops", f"{nobody} AS via", "true AS improved"
         )
-        if not counted["rows"]:
-            return union_all(levels)
-        levels.append(level)
+    )
+    # Two members are linked directly, however many groups they share. A larger group is a node of
+    # its own, which takes a hop to enter and none to leave.
+    sizes = memberships.groupBy(*group).agg(
+        F.count("*").alias("size"), F.min(member).alias("low"), F.max(member).alias("high")
+    )
+    couples = sizes.where("size = 2 AND low < high").selectExpr(
+        f"{node('low')} AS a", f"{node('high')} AS b", "1 AS back"
+    )
+    spokes = lookup(memberships, sizes.where("size > 2"), group, "left_semi").selectExpr(
+        node(member), f"struct({nobody} AS member, {', '.join(group)})", "0"
+    )
+    # A free edge from each node to itself carries its route on to the next step.
+    both_ways_and_loops = "stack(4, a, b, 1, b, a, back, a, a, 0, b, b, 0) AS (node, next, cost)"
+    edges = couples.union(spokes).selectExpr(both_ways_and_loops)
+    edges = scratch.keep(edges.union(routes.selectExpr("node", "node", "0")).distinct())
+
+    best_offer = F.expr("""
+        min(struct(hops + cost AS hops, if(cost = 1, node.member, via) AS via,
+                   node != next AS improved)) AS best
+    """)
+    while True:
+        for _ in range(STEPS_PER_WRITE):
+            offers = lookup(edges, routes, ["node"]).where("improved OR node = next")
+            routes = offers.groupBy("next").agg(best_offer).selectExpr("next AS node", "best.*")
+        routes, counted = scratch.keep_counted(routes, improved="count_if(improved)")
+        if not counted["improved"]:
+            reached = routes.where("node.member IS NOT NULL")
+            return reached.selectExpr(f"node.member AS {member}", "hops", "via")
+
+
+def _roots_within_chunks(links: DataFrame) -> DataFrame:
+    """For each chunk of links and each node in it, the lowest node that the chunk connects it to."""
 
+    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(itertools.islice(batches, BATCHES_PER_CHUNK)):
+            ends = np.concatenate([end.to_numpy() for end in pa.Table.from_batches(chunk).columns])
+            nodes, numbers = np.unique(ends, return_inverse=True)
+            a, b = np.split(numbers, 2)
+            root = np.arange(len(nodes))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pa.record_batch({"node": nodes, "root": nodes[root]})
 
-def _hashed(node: str, salt: int) -> str:
-    return f"named_struct('hash', xxhash64({node}, {salt}), 'node', {node})"
+    kind = dict(links.dtypes)["a"]
+    return links.mapInArrow(find_roots, f"node {kind}, root {kind}")

@@ -1,10 +1,8 @@
 """Counting who passed whom between two orderings of a group, without forming its pairs.
 
-A position is read as a path down a tree with a bounded number of branches: small positions are
-leaves of the root, larger ones go on digit by digit. Two positions compare like the branches at
-which their paths part. So each pair of members is decided in exactly one small grid, that of the
-nodes where their old and their new positions part, and a grid needs only a count per cell.
-Ordinary fields fit in the root's grid; a field of any size is spread over many.
+Both functions take filled int positions ``before`` and ``after``, lower being ahead; equal ones
+decide nothing. They add ``gained``, the members that a row moved ahead of, and ``lost``, those it
+fell behind. A row can come back any number of times, so these are to be summed.
 """
 
 from __future__ import annotations
@@ -14,17 +12,47 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapstrata.functions.sql_text import listed
 from lapstrata.operators.joins import lookup
 
+# The members of a small group are the bits of a positive bigint.
+SMALL_GROUP = 63
+
 _DIGIT_BITS = 5
 _BRANCHES = 1 << _DIGIT_BITS
 
 
+def order_changes_in_small_groups(
+    rows: DataFrame, group: Sequence[str], before: str, after: str
+) -> DataFrame:
+    """Count order changes in groups of at most SMALL_GROUP rows, with one shuffle.
+
+    Each member gets the bit of its new rank. A running sum in the old order then gives the set
+    of those who were ahead, and its bits above a member's own are those that it has passed.
+    """
+    members = f"PARTITION BY {listed(group)}"
+    new_rank = f"row_number() OVER ({members} ORDER BY {after}, {before}) - 1"
+    were_ahead = f"""
+        sum(shiftleft(1L, _rank)) OVER (
+            {members} ORDER BY {before}, _rank ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    """
+    return (
+        rows.selectExpr("*", f"{new_rank} AS _rank")
+        .selectExpr("*", f"coalesce({were_ahead}, 0) AS _ahead")
+        .selectExpr("*", "CAST(bit_count(shiftright(_ahead, _rank)) AS bigint) AS gained")
+        .selectExpr("* EXCEPT (_rank, _ahead)", "_rank - bit_count(_ahead) + gained AS lost")
+        .where("gained + lost > 0")
+    )
+
+
 def order_changes(rows: DataFrame, group: Sequence[str], before: str, after: str) -> DataFrame:
-    """Rows with how many members of their group they moved ahead of and fell behind.
+    """Count order changes in groups of any size, spreading each over many tasks.
 
-    ``before`` and ``after`` are filled int positions, lower being ahead; equal ones decide
-    nothing. A row comes back any number of times, to be summed over ``gained`` and ``lost``.
+    A position is read as a path down a tree with a bounded number of branches: small positions
+    are leaves of the root, larger ones go on digit by digit. Two positions compare like the
+    branches at which their paths part. So each two members are decided in exactly one small grid,
+    that of the nodes where their old and their new positions part, and a grid needs only a count
+    per cell.
     """
     grid = [*group, "old_node", "new_node"]
     cell = [*grid, "old", "new"]
@@ -46,6 +74,7 @@ def order_changes(rows: DataFrame, group: Sequence[str], before: str, after: str
         .count()
         .groupBy(*grid)
         .agg(F.expr("collect_list(struct(old, new, count)) AS cells"))
+        .where("size(cells) > 1")
         .selectExpr(*grid, f"inline({changes})")
         .where("gained + lost > 0")
     )
@@ -58,7 +87,7 @@ def _path(position: str) -> str:
     digits = f"length(conv({magnitude}, 10, {_BRANCHES}))"
     prefix = f"shiftright(CAST({position} AS bigint), {_DIGIT_BITS} * (place + 1))"
     # A node is its prefix, with three bits each for the position's length and the digit's place.
-    node = f"{prefix} * 64 + {digits} * 8 + place"
+    inner_node = f"{prefix} * 64 + {digits} * 8 + place"
     digit = f"shiftright({position}, {_DIGIT_BITS} * place) & {_BRANCHES - 1}"
     by_length = f"if({position} < 0, -1, 1) * ({_BRANCHES} + {digits})"
 
@@ -68,6 +97,6 @@ def _path(position: str) -> str:
     return f"""
         if({magnitude} < {_BRANCHES},
            array({step("0L", position)}),
-           array_append(transform(sequence(0, {digits} - 1), place -> {step(node, digit)}),
+           array_append(transform(sequence(0, {digits} - 1), place -> {step(inner_node, digit)}),
                         {step("0L", by_length)}))
     """

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapstrata.functions.names import quoted
+from lapstrata.functions.sql_text import quoted
 
 PAIR_BLOCK_ROWS = 512
 

@@ -6,16 +6,16 @@ Keys match with plain ``=``, so a row with a null key column never matches and i
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapstrata.functions.names import all_filled, listed, quoted
+from lapstrata.functions.sql_text import all_filled, listed, quoted
 from lapstrata.functions.stamps import INGESTED_AT
 from lapstrata.operators.joins import lookup
 
 ACTION = "_action"
-ACCEPTED = "_accepted"
 CONFLICTED = "_conflicted"
 
 # The action on an incoming row whose key is stored, for each value of ``when_matched``.
@@ -26,39 +26,80 @@ _MATCHED_ACTIONS = {
 }
 
 
-def screen(rows: DataFrame, key: Sequence[str], pick: str | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class Incoming:
+    """Rows that are ready to be merged.
+
+    ``keyed`` holds each key once, with two flags: CONFLICTED if some batch held differing rows
+    for it, and ``_accepted`` if it has a row to be set to all the same. ``keyless`` holds the rows
+    with an incomplete key, which pass by the join and so can't gather in one of its tasks.
+    """
+
+    keyed: DataFrame
+    keyless: DataFrame | None = None
+
+    @classmethod
+    def of_unique(cls, rows: DataFrame) -> Incoming:
+        """Rows that are known to hold each key once."""
+        return cls(rows.selectExpr("*", f"false AS {CONFLICTED}", "true AS _accepted"))
+
+    def actions(self, stored: DataFrame, key: Sequence[str], when_matched: str) -> DataFrame:
+        """The rows with CONFLICTED and ACTION: "insert", "update", or null for no change.
+
+        ``when_matched`` is "replace", "keep", or "replace_older", which replaces a stored row
+        only with one of a later batch.
+        """
+        evidence = INGESTED_AT if when_matched == "replace_older" else "true"
+        stored_keys = stored.selectExpr(*map(quoted, key), f"{evidence} AS _stored")
+        action = f"""
+            CASE WHEN NOT _accepted THEN NULL
+                 WHEN _stored IS NULL THEN 'insert'
+                 ELSE {_MATCHED_ACTIONS[when_matched]}
+            END AS {ACTION}
+        """
+        matched = self.keyed.join(stored_keys, list(key), "left").selectExpr(
+            "* EXCEPT (_accepted, _stored)", action
+        )
+        if self.keyless is None:
+            return matched
+        inserted = self.keyless.selectExpr("*", f"false AS {CONFLICTED}", f"'insert' AS {ACTION}")
+        return matched.unionByName(inserted)
+
+
+def screen(rows: DataFrame, key: Sequence[str], pick: str | None = None) -> Incoming:
     """Reduce stamped rows to the one that each key should be set to.
 
-    Identical rows of a batch count once. A complete key with differing rows in a batch gets
-    nothing from that batch and is marked CONFLICTED; ACCEPTED is false if no batch gave it a row.
-    Rows of several batches need ``pick``: "max" takes the latest batch's row, "min" the earliest.
+    Identical rows of a batch count once, and a key gets nothing from a batch in which its rows
+    differ. Rows of several batches need ``pick``: "max" for the latest row, "min" for the earliest.
 
-    Conflicts show as a least row that differs from the greatest, so a hot key shrinks to two
-    rows per task before the shuffle. Rows with an incomplete key group by their whole content.
+    A conflict shows as a least row that differs from the greatest, so a hot key shrinks to two
+    rows per task before the shuffle.
     """
     values = [name for name in rows.columns if name not in (*key, INGESTED_AT)]
     content = f"struct({listed([INGESTED_AT, *values])})"
-    identity = [*map(quoted, key), "_keyless"]
-    screened = (
-        rows.selectExpr("*", f"if({all_filled(key)}, NULL, {content}) AS _keyless")
-        .groupBy(*identity, INGESTED_AT)
+    complete, key_columns = all_filled(key), list(map(quoted, key))
+    keyed = (
+        rows.where(complete)
+        .groupBy(*key_columns, *([INGESTED_AT] if pick else []))
         .agg(F.expr(f"if(min({content}) = max({content}), min({content}), NULL) AS _row"))
-        .selectExpr(*identity, "_row", f"_row IS NULL AS {CONFLICTED}")
+        .selectExpr(*key_columns, "_row", f"_row IS NULL AS {CONFLICTED}")
     )
     if pick:
-        screened = screened.groupBy(*identity).agg(
+        keyed = keyed.groupBy(*key_columns).agg(
             F.expr(f"{pick}(_row) AS _row"), F.expr(f"bool_or({CONFLICTED}) AS {CONFLICTED}")
         )
-    return screened.selectExpr(
-        *map(quoted, key), "_row.*", CONFLICTED, f"_row IS NOT NULL AS {ACCEPTED}"
+    return Incoming(
+        keyed.selectExpr(*key_columns, "_row.*", CONFLICTED, "_row IS NOT NULL AS _accepted"),
+        rows.where(f"NOT {complete}").distinct(),
     )
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], stamp: str = INGESTED_AT) -> DataFrame:
     """Complete keys that a batch holds more than once, with their total and distinct rows."""
-    copies = rows.where(all_filled(key)).groupBy(*map(quoted, rows.columns))
     return (
-        copies.agg(F.count("*").alias("_copies"))
+        rows.where(all_filled(key))
+        .groupBy(*map(quoted, rows.columns))
+        .agg(F.count("*").alias("_copies"))
         .groupBy(stamp, *map(quoted, key))
         .agg(F.sum("_copies").alias("source_rows"), F.count("*").alias("distinct_rows"))
         .where("source_rows > 1")
@@ -66,23 +107,6 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], stamp: str = INGESTED_AT)
 
 
 def conflicting_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The distinct rows of the keys that ``screen`` marks as conflicted, batch by batch."""
+    """The distinct rows of the keys that ``screen`` finds in conflict, batch by batch."""
     conflicts = repeated_keys(rows, key).where("distinct_rows > 1")
     return lookup(rows, conflicts, [INGESTED_AT, *key], "left_semi").distinct()
-
-
-def with_actions(
-    incoming: DataFrame, stored: DataFrame, key: Sequence[str], when_matched: str
-) -> DataFrame:
-    """Add ACTION to screened rows: "insert", "update", or null for a row that changes nothing.
-
-    ``when_matched`` is "replace", "keep", or "replace_older", which replaces a stored row only
-    with one of a later batch.
-    """
-    evidence = INGESTED_AT if when_matched == "replace_older" else "true"
-    stored_keys = stored.selectExpr(*map(quoted, key), f"{evidence} AS _stored")
-    action = (
-        f"CASE WHEN NOT {ACCEPTED} THEN NULL WHEN _stored IS NULL THEN 'insert' "
-        f"ELSE {_MATCHED_ACTIONS[when_matched]} END AS {ACTION}"
-    )
-    return incoming.join(stored_keys, list(key), "left").selectExpr("* EXCEPT (_stored)", action)

@@ -2,47 +2,49 @@
 
 A plain window sends a whole group to one task. Here a group is cut into slices along its order;
 each slice runs as a window of its own, and only one summary row per slice passes through a
-window over the group.
+window over the group. Values, conditions and slices are given as SQL text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapstrata.functions.sql_text import listed
 from lapstrata.operators.joins import lookup
 
-# A value counts as crowded from this many rows on. Only the heaviest are singled out, which
-# leaves every other value with less than a thousandth of all rows.
+# An id counts as crowded from this many rows on. Only the heaviest are singled out, which leaves
+# every other id with less than a thousandth of all rows.
 CROWDED_ROWS = 100_000
-MAX_CROWDED_VALUES = 1_000
+MAX_CROWDED_IDS = 1_000
 POSITIONS_PER_SLICE = 4_096
 
-_AGGREGATES = {
-    "sum": (F.sum, lambda inside, carried: F.zeroifnull(inside) + F.zeroifnull(carried)),
-    "min": (F.min, F.least),
-    "max": (F.max, F.greatest),
+# How an aggregate within a slice combines with the one over earlier slices. Either can be null.
+_COMBINED = {
+    "sum": "coalesce({}, 0) + coalesce({}, 0)",
+    "min": "least({}, {})",
+    "max": "greatest({}, {})",
 }
 
 
-def crowded_rows(rows: DataFrame, column: str) -> Column | None:
-    """A condition for the rows whose value in ``column`` is crowded, or None if none is.
+def crowded_ids(rows: DataFrame, column: str) -> str | None:
+    """A condition for the rows whose id in ``column`` is crowded, or None if none is.
 
-    It only steers how work is spread; results are the same whichever rows it picks.
+    It only steers how work is spread; results are the same whichever ids it picks.
     """
-    sizes = rows.groupBy(column).count().dropna().where(F.col("count") >= CROWDED_ROWS)
-    heaviest = sizes.orderBy(F.desc("count")).take(MAX_CROWDED_VALUES)
-    return F.col(column).isin([row[column] for row in heaviest]) if heaviest else None
+    sizes = rows.groupBy(column).count().dropna().where(f"count >= {CROWDED_ROWS}")
+    heaviest = sizes.orderBy(F.desc("count")).take(MAX_CROWDED_IDS)
+    return f"{column} IN ({', '.join(str(row[column]) for row in heaviest)})" if heaviest else None
 
 
 def with_preceding(
     rows: DataFrame,
     group: Sequence[str],
     order: Sequence[str],
-    slice_by: Column | None,
-    **aggregates: tuple[str, Column | str],
+    slice_by: str | None,
+    **aggregates: tuple[str, str],
 ) -> DataFrame:
     """Add aggregates over the rows that come before each row in its group.
 
@@ -50,63 +52,46 @@ def with_preceding(
     null. Group columns must be filled, and ``order`` must leave no ties.
 
     ``slice_by`` must never fall along the order. It may be null throughout a group that is known
-    to be small, or None if all are, which saves their summaries.
+    to be small, or None if all are; otherwise ``rows`` is computed twice.
     """
-
-    def before(partition: Sequence[str], ordering: Sequence[str]) -> Window:
-        window = Window.partitionBy(*partition).orderBy(*ordering)
-        return window.rowsBetween(Window.unboundedPreceding, -1)
-
-    plans = {name: (*_AGGREGATES[kind], value) for name, (kind, value) in aggregates.items()}
     if slice_by is None:
-        window = before(group, order)
-        return rows.withColumns(
-            {
-                name: combine(total(value).over(window), F.lit(None))
-                for name, (total, combine, value) in plans.items()
-            }
-        )
-
-    part = [*group, "_slice"]
-    sliced = rows.withColumn("_slice", slice_by)
-    earlier_slices, inside_slice = before(group, ["_slice"]), before(part, order)
-    carried = (
-        sliced.where("_slice IS NOT NULL")
-        .groupBy(*part)
-        .agg(
-            *(
-                total(total(value)).over(earlier_slices).alias(name)
-                for name, (total, _, value) in plans.items()
-            )
+        part, extended = group, rows.selectExpr("*", *(f"NULL AS {name}" for name in aggregates))
+    else:
+        part, sliced = [*group, "_slice"], rows.selectExpr("*", f"{slice_by} AS _slice")
+        earlier_slices = (
+            F.expr(f"{kind}({kind}({value})) {_over_preceding(group, ['_slice'])} AS {name}")
+            for name, (kind, value) in aggregates.items()
         )
+        carried = sliced.where("_slice IS NOT NULL").groupBy(*part).agg(*earlier_slices)
+        extended = sliced.join(carried, part, "left")
+    totals = (
+        _COMBINED[kind].format(f"{kind}({value}) {_over_preceding(part, order)}", name) + f" AS {name}"
+        for name, (kind, value) in aggregates.items()
     )
-    combined = {
-        name: combine(total(value).over(inside_slice), F.col(name))
-        for name, (total, combine, value) in plans.items()
-    }
-    return sliced.join(carried, part, "left").withColumns(combined).drop("_slice")
+    return extended.selectExpr(*rows.columns, *totals)
 
 
 def with_total_behind(
-    rows: DataFrame, group: str, position: str, value: Column, name: str, crowded: Column | None
+    rows: DataFrame, group: str, position: str, value: str, name: str, crowded: str | None
 ) -> DataFrame:
     """Add the sum of ``value`` over the rows of the group with a strictly greater ``position``.
 
-    This stands in for comparing all pairs in a group. ``crowded`` comes from ``crowded_rows``;
+    This stands in for comparing all pairs in a group. ``crowded`` comes from ``crowded_ids``;
     those groups are summed per position first, so ties don't pile up either.
     """
-    rows = rows.withColumn("_from_last", -F.col(position).cast("bigint"))
-    behind = Window.partitionBy(group).orderBy("_from_last")
-    total = F.zeroifnull(F.sum(value).over(behind.rangeBetween(Window.unboundedPreceding, -1)))
+    behind = f"PARTITION BY {group} ORDER BY {position} DESC"
+    frame = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    total = f"coalesce(sum({value}) OVER ({behind} {frame}), 0) AS {name}"
     if crowded is None:
-        return rows.withColumn(name, total).drop("_from_last")
+        return rows.selectExpr("*", total)
 
     key = [group, "_from_last"]
-    positions = rows.where(crowded).groupBy(*key).agg(F.sum(value).alias("_total"))
-    slice_by = F.floor(F.col("_from_last") / POSITIONS_PER_SLICE)
-    totals = with_preceding(positions, [group], key[1:], slice_by, **{name: ("sum", "_total")})
-    large = lookup(rows.where(crowded), totals.drop("_total"), key)
-    return rows.where(~crowded).withColumn(name, total).unionByName(large).drop("_from_last")
+    large = rows.where(crowded).selectExpr("*", f"-({position}) AS _from_last")
+    positions = large.groupBy(*key).agg(F.expr(f"sum({value}) AS _total"))
+    slice_by = f"_from_last DIV {POSITIONS_PER_SLICE}"
+    totals = with_preceding(positions, [group], ["_from_last"], slice_by, **{name: ("sum", "_total")})
+    small = rows.where(f"NOT ({crowded})").selectExpr("*", total)
+    return small.unionByName(lookup(large, totals, key).select(*small.columns))
 
 
 def with_standing(rows: DataFrame, group: Sequence[str], scores: Sequence[str]) -> DataFrame:
@@ -115,7 +100,12 @@ def with_standing(rows: DataFrame, group: Sequence[str], scores: Sequence[str])
     The window runs over a group's distinct scores, which stay few however many rows share them.
     """
     level = [*group, *scores]
-    down_to_here = Window.partitionBy(*group).orderBy(*map(F.desc, scores))
-    tied = F.count("*")
-    standing = (F.sum(tied).over(down_to_here) - tied + 1).alias("standing")
-    return lookup(rows, rows.groupBy(*level).agg(standing), level)
+    best_first = ", ".join(f"{score} DESC" for score in scores)
+    down_to_here = f"sum(count(*)) OVER (PARTITION BY {listed(group)} ORDER BY {best_first})"
+    standings = rows.groupBy(*level).agg(F.expr(f"1 + {down_to_here} - count(*) AS standing"))
+    return lookup(rows, standings, level)
+
+
+def _over_preceding(partition: Sequence[str], order: Sequence[str]) -> str:
+    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return f"OVER (PARTITION BY {listed(partition)} ORDER BY {listed(order)} {frame})"

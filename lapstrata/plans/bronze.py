@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lapstrata.frames import side_by_side, union_all
-from lapstrata.functions.names import quoted, string_literal
+from lapstrata.frames import side_by_side, union_all, write_counted
+from lapstrata.functions.sql_text import quoted, string_literal
 from lapstrata.functions.stamps import DELIVERED_AT, INGESTED_AT, stamp_literal
 from lapstrata.plans import quarantine
 from lapstrata.sources.control import RESERVED_COLUMNS, ColumnSpec, TableSpec
@@ -27,7 +27,7 @@ from lapstrata.tables.writes import append, append_folder
 def append_batch(table: Table, rows: DataFrame, stamp: datetime) -> int:
     """Stamp rows and append them, unless the table holds that stamp. Returns the rows added."""
     stamped = rows.withColumn(INGESTED_AT, F.expr(stamp_literal(stamp)))
-    if stamp in table.create(stamped.schema.toNullable().toDDL()).batch_sizes():
+    if stamp in table.create_like(stamped).batch_sizes():
         return 0
     return append(table, stamped, batches=[stamp]).rows_inserted
 
@@ -37,8 +37,7 @@ def ingest_feed(lake: Lake, feed: Feed) -> list[tuple[datetime, int, int, int]]:
 
     Returns for each its stamp, the rows offered, the rows inserted and the table's size after it.
     """
-    table = lake.table(f"bronze.{feed.spec.table_name}")
-    table.create(feed.read_batches([]).schema.toDDL())
+    table = lake.table(f"bronze.{feed.spec.table_name}").create_like(feed.read_batches([]))
     offers = []
     for stamp, offered in feed.batch_sizes().items():
         inserted = append_batch(table, feed.read_batches([stamp]), stamp)
@@ -68,8 +67,8 @@ def ingest_csv(
     if staged:
         _note_files(lake, staged)
         side_by_side(lake.spark, lambda lines: lines.commit(step), staged)
-    tables = (lake.table(f"bronze.{spec.table_name}") for spec in specs)
-    side_by_side(lake.spark, Table.publish, filter(Table.exists, tables))
+    names = [*(f"bronze.{spec.table_name}" for spec in specs), *quarantine.TABLE_NAMES]
+    side_by_side(lake.spark, Table.publish, filter(Table.exists, map(lake.table, names)))
 
 
 def ingest_report(lake: Lake) -> DataFrame:
@@ -102,13 +101,13 @@ class _StagedLines:
     """A table's judged lines, written but not committed.
 
     The subfolder ``_batch=0`` holds headers and bad lines, and ``_batch=n`` the sound rows of
-    the n-th stamp.
+    the n-th stamp in ``sizes``.
     """
 
     spec: TableSpec
     table: Table
     folder: str
-    stamps: Sequence[datetime]
+    sizes: dict[datetime, int]
 
     def headers_and_bad_lines(self) -> DataFrame:
         return self.table.scan([f"{self.folder}/_batch=0"], JUDGED_COLUMNS).selectExpr(
@@ -121,10 +120,9 @@ class _StagedLines:
         return self.table.scan([self.folder], "file_id bigint, _batch int")
 
     def commit(self, step: str | None) -> None:
-        sizes = dict(self.line_batches().groupBy("_batch").count().collect())
-        for number, stamp in enumerate(self.stamps, start=1):
+        for number, (stamp, size) in enumerate(self.sizes.items(), start=1):
             folder = f"{self.folder}/_batch={number}"
-            append_folder(self.table, folder, sizes.get(number, 0), batches=[stamp], step=step)
+            append_folder(self.table, folder, size, batches=[stamp], step=step)
 
 
 def _stage(
@@ -158,8 +156,9 @@ def _stage(
         f"if({sound}, array_position(array({stamps}), {DELIVERED_AT}), 0) AS _batch",
     )
     folder = table.new_folder()
-    lines.write.parquet(table.path_of(folder), partitionBy="_batch")
-    return _StagedLines(spec, table, folder, pending)
+    tallies = {str(at): f"count_if(_batch = {number})" for number, at in enumerate(pending, start=1)}
+    counts = write_counted(lines, table.path_of(folder), partition_by=["_batch"], **tallies)
+    return _StagedLines(spec, table, folder, {stamp: counts[str(stamp)] for stamp in pending})
 
 
 def _note_files(lake: Lake, staged: Sequence[_StagedLines]) -> None:

@@ -18,24 +18,29 @@ from lapstrata.tables.lake import Lake
 from lapstrata.tables.table import Table, column_names
 from lapstrata.tables.writes import merge
 
+BAD_LINES = "quarantine.bad_lines"
+REFUSED_FILES = "quarantine.refused_files"
+FILE_LOG = "audit.ingested_files"
+TABLE_NAMES = (BAD_LINES, REFUSED_FILES, FILE_LOG)
+
 _FILE = f"file_id bigint, file_name string, file_path string, {INGESTED_AT} timestamp_ntz"
 _FINDINGS = "findings array<struct<finding: string, column_name: string>>"
 
 
 def bad_lines_table(lake: Lake) -> Table:
     ddl = f"{_FILE}, line_no bigint, reason string, raw_line string"
-    return lake.table("quarantine.bad_lines").create(ddl, ["file_id", "line_no"])
+    return lake.table(BAD_LINES).create(ddl, ["file_id", "line_no"])
 
 
 def refused_files_table(lake: Lake) -> Table:
     ddl = f"{_FILE}, header string, {_FINDINGS}"
-    return lake.table("quarantine.refused_files").create(ddl, ["file_id"])
+    return lake.table(REFUSED_FILES).create(ddl, ["file_id"])
 
 
 def file_log_table(lake: Lake) -> Table:
     counts = "usable boolean, rows_stored bigint, bad_lines bigint"
     ddl = f"{_FILE}, table_name string, {counts}, {_FINDINGS}"
-    return lake.table("audit.ingested_files").create(ddl, ["file_id"])
+    return lake.table(FILE_LOG).create(ddl, ["file_id"])
 
 
 def bad_lines(judged: DataFrame) -> DataFrame:
@@ -55,8 +60,9 @@ def file_headers(judged: DataFrame, specs: Iterable[TableSpec]) -> DataFrame:
 
 def note(table: Table, rows: DataFrame) -> None:
     """Add the rows whose key is new to one of these tables."""
-    merge(table, rows.select(*column_names(table.head.ddl)), when_matched="keep")
-    table.publish()
+    # Every parsing task leaves a few of these rows, which would otherwise be a file each.
+    gathered = rows.select(*column_names(table.head.ddl)).hint("rebalance")
+    merge(table, gathered, when_matched="keep")
 
 
 def _file_columns() -> Sequence[str]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapstrata.frames import report_frame, union_all
-from lapstrata.functions.names import listed
+from lapstrata.functions.sql_text import listed
 from lapstrata.functions.stamps import DELIVERED_AT, INGESTED_AT
 from lapstrata.plans import quarantine
 from lapstrata.plans.bronze import ingest_csv, ingest_feed, ingest_report, stored_layout

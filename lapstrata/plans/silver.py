@@ -155,10 +155,9 @@ class SilverLoad:
             pick, when_matched = "min", "keep"
         else:
             pick, when_matched = "max", "replace" if in_order else "replace_older"
-        screened = screen(rows, self.spec.primary_key, pick if several_batches else None)
-        processed_at = stamp_literal(self._processed_at or utc_now())
-        stamped = screened.selectExpr("*", f"{processed_at} AS {PROCESSED_AT}")
-        return stage_merge(self.table, stamped, when_matched, **details)
+        incoming = screen(rows, self.spec.primary_key, pick if several_batches else None)
+        processed_at = f"{stamp_literal(self._processed_at or utc_now())} AS {PROCESSED_AT}"
+        return stage_merge(self.table, incoming, when_matched, [processed_at], **details)
 
     def _refuse_repeated_keys(self, rows: DataFrame) -> None:
         if example := repeated_keys(rows, self.spec.primary_key).first():

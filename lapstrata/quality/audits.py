@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lapstrata.frames import report_frame, union_all
 from lapstrata.functions.csv_cells import MARKER_SQL
-from lapstrata.functions.names import all_filled, listed, quoted, string_literal
+from lapstrata.functions.sql_text import all_filled, listed, quoted, string_literal
 from lapstrata.functions.stamps import DELIVERED_AT
 from lapstrata.operators.joins import lookup
 from lapstrata.operators.merge import repeated_keys

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapstrata.functions.names import listed, quoted, string_literal
+from lapstrata.functions.sql_text import listed, quoted, string_literal
 from lapstrata.functions.stamps import DELIVERED_AT, INGESTED_AT
 from lapstrata.sources.feeds import Feed
 from lapstrata.tables.lake import Lake

@@ -14,7 +14,7 @@ import yaml
 from pyspark.sql import SparkSession
 
 from lapstrata.functions.csv_cells import CELL_TYPES
-from lapstrata.functions.names import quoted
+from lapstrata.functions.sql_text import quoted
 from lapstrata.functions.stamps import DELIVERED_AT, INGESTED_AT, PROCESSED_AT
 from lapstrata.storage import Location
 

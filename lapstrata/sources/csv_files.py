@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lapstrata.frames import Scratch, report_frame
 from lapstrata.functions.csv_cells import first_line_of, first_record_of, lines_of, records_of
-from lapstrata.functions.names import string_literal
+from lapstrata.functions.sql_text import string_literal
 from lapstrata.functions.stamps import DELIVERED_AT, parse_stamp, stamp_in, stamp_literal, utc_now
 from lapstrata.operators.joins import lookup
 from lapstrata.sources.csv_headers import locate_columns
@@ -30,6 +30,7 @@ UPLOADS_FILE = "source_files.parquet"
 UPLOAD_COLUMNS = f"file_id bigint, file_name string, csv_text string, {DELIVERED_AT} timestamp_ntz"
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
+_TASK_BYTES = 128 * 1024 * 1024
 _FILE_COLUMNS = ("file_id", "_path", DELIVERED_AT, "_width", "_positions")
 _COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)$"
 
@@ -124,7 +125,9 @@ class SourceFolder:
         places = self._paths[file_name]
         places = {path: at for path, at in places.items() if stamps is None or at in stamps}
         listing = self.spark.read.load(list(places), "binaryFile", recursiveFileLookup=True)
-        filled, large = listing.selectExpr("count(*)", f"count_if({self._by_lines})").first()
+        filled, large, total_bytes = listing.selectExpr(
+            "count(*)", f"count_if({self._by_lines})", "coalesce(sum(length), 0)"
+        ).first()
 
         if self._multiline:
             whole = self.spark.read.text(list(places), wholetext=True, recursiveFileLookup=True)
@@ -136,7 +139,9 @@ class SourceFolder:
         )
         if len(listed := listing.inputFiles()) > filled:
             texts = texts.unionByName(self._empty_files(listed, listing))
-        lines = _lines_of_texts(_identified(texts, places), layout, self._multiline)
+        # Spark would give each task only a few dozen small files, and each task writes files.
+        tasks = max(self.spark.sparkContext.defaultParallelism, total_bytes // _TASK_BYTES)
+        lines = _lines_of_texts(_identified(texts.coalesce(tasks), places), layout, self._multiline)
         if large and not self._multiline:
             lines = lines.unionByName(self._lines_of_large_files(places, layout))
         return lines

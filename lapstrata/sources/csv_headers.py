@@ -4,24 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from lapstrata.functions.csv_cells import cells_of, unquoted, well_quoted
-from lapstrata.functions.names import string_array
+from lapstrata.functions.sql_text import evaluated_once, string_array, string_literal
 from lapstrata.sources.control import TableSpec
 
-_REPEATED = "filter(_layout, wanted -> size(filter(_names, name -> name = wanted)) > 1)"
+_REPEATED = "filter(_layout, name -> size(array_remove(_names, name)) < size(_names) - 1)"
 _MISSING = "array_except(_layout, _names)"
 _EXTRA = "array_except(_names, _layout)"
 _REORDERED = "array_intersect(_names, _layout) != array_intersect(_layout, _names)"
 
 
-def header_names(header: str) -> Column:
-    """The unquoted names in a header line; null if the line is empty or badly quoted."""
+def header_names(header: str) -> str:
+    """SQL for the unquoted names in a header line; null if the line is empty or badly quoted."""
     cells = cells_of(header)
-    names = f"transform({cells}, cell -> {unquoted('cell')})"
-    return F.expr(f"if({header} != '' AND {well_quoted(header, cells)}, {names}, NULL)")
+    return f"""
+        CASE WHEN {header} = '' THEN NULL
+             WHEN NOT contains({header}, '"') THEN split({header}, ',')
+             WHEN {well_quoted(header, cells)} THEN transform({cells}, cell -> {unquoted("cell")})
+        END
+    """
 
 
 def locate_columns(files: DataFrame, header: str, layout: Sequence[str]) -> DataFrame:
@@ -29,11 +32,9 @@ def locate_columns(files: DataFrame, header: str, layout: Sequence[str]) -> Data
 
     Positions are null for an unusable file, which doesn't name each column exactly once.
     """
-    positions = "transform(_layout, wanted -> CAST(array_position(_names, wanted) AS int) - 1)"
-    usable = f"size({_MISSING}) = 0 AND size({_REPEATED}) = 0"
-    return files.withColumns(
-        {"_names": header_names(header), "_layout": F.expr(string_array(layout))}
-    ).selectExpr(
+    positions = "transform(_layout, name -> CAST(array_position(_names, name) AS int) - 1)"
+    usable = f"_names = _layout OR size({_MISSING}) + size({_REPEATED}) = 0"
+    return _with_names_and_layout(files, header, string_array(layout)).selectExpr(
         "* EXCEPT (_names, _layout)",
         "size(_names) AS _width",
         f"if({usable}, {positions}, NULL) AS _positions",
@@ -45,22 +46,28 @@ def with_header_findings(files: DataFrame, header: str, specs: Iterable[TableSpe
 
     A finding is a struct of ``finding`` and, where it is about one column, ``column_name``.
     """
-    layout = F.lit(None).cast("array<string>")
-    for spec in specs:
-        listed = F.col("file_name") == spec.file_name
-        layout = F.when(listed, F.expr(string_array(spec.headers))).otherwise(layout)
+    layouts = " ".join(
+        f"WHEN {string_literal(spec.file_name)} THEN {string_array(spec.headers)}" for spec in specs
+    )
     findings = f"""
         CASE WHEN _layout IS NULL THEN {_findings("unlisted_file")}
              WHEN _names IS NULL THEN {_findings("no_header")}
+             WHEN _names = _layout THEN array()
              ELSE concat({_findings("missing_column", _MISSING)},
                          {_findings("extra_column", _EXTRA)},
                          {_findings("repeated_column", _REPEATED)},
                          if({_REORDERED}, {_findings("reordered")}, array()))
         END AS findings
     """
-    compared = files.withColumns({"_names": header_names(header), "_layout": layout})
+    compared = _with_names_and_layout(files, header, f"CASE file_name {layouts} END")
     return compared.selectExpr("* EXCEPT (_names, _layout)", findings)
 
 
+def _with_names_and_layout(files: DataFrame, header: str, layout: str) -> DataFrame:
+    names = evaluated_once(header_names(header), "_names")
+    return files.selectExpr("*", names, f"{layout} AS _layout")
+
+
 def _findings(finding: str, columns: str = "array(CAST(NULL AS string))") -> str:
-    return f"transform({columns}, name -> named_struct('finding', '{finding}', 'column_name', name))"
+    entry = f"named_struct('finding', '{finding}', 'column_name', name)"
+    return f"transform({columns}, name -> {entry})"

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from lapstrata.functions.csv_cells import cells_of, is_missing, typed, unquoted, well_quoted
-from lapstrata.functions.names import quoted
+from lapstrata.functions.sql_text import evaluated_once, quoted
 from lapstrata.functions.stamps import DELIVERED_AT
 from lapstrata.sources.control import TableSpec
 from lapstrata.sources.csv_files import CsvSource
@@ -43,7 +43,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
     return (
         lines.where("_line_no = 1 OR (_positions IS NOT NULL AND _line != '')")
         .selectExpr("*", f"{cells_of('_line')} AS _cells")
-        .selectExpr("*", _evaluated_once(verdict, "_verdict"))
+        .selectExpr("*", evaluated_once(verdict, "_verdict"))
     )
 
 
@@ -65,7 +65,7 @@ def judge_lines(
         .selectExpr(*_LINE_COLUMNS, "_verdict", *(f"{unquoted(text)} AS {text}" for text in texts))
         .selectExpr("*", *values)
         .selectExpr(
-            *_LINE_COLUMNS, *map(quoted, spec.column_names), _evaluated_once(verdict, "_verdict")
+            *_LINE_COLUMNS, *map(quoted, spec.column_names), evaluated_once(verdict, "_verdict")
         )
     )
 
@@ -74,11 +74,3 @@ def read_csv(source: CsvSource, spec: TableSpec) -> DataFrame:
     """The sound lines of a table's usable files as typed rows, each with its ``file_id``."""
     sound = judge_lines(source, spec).where(f"_verdict = '{SOUND}'")
     return sound.selectExpr("file_id", *map(quoted, spec.column_names))
-
-
-def _evaluated_once(expression: str, name: str) -> str:
-    """Define a column through a generator, below which Spark doesn't push filters on it.
-
-    A pushed filter would repeat the whole parse for each mention of a cell.
-    """
-    return f"explode(array({expression})) AS {name}"

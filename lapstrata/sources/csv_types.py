@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapstrata.functions.csv_cells import CELL_TYPES, MARKER_SQL, typed, unquoted
-from lapstrata.functions.names import string_array
+from lapstrata.functions.sql_text import string_array
 from lapstrata.functions.stamps import DELIVERED_AT
 from lapstrata.sources.control import ColumnSpec, ControlError, TableSpec
 from lapstrata.sources.csv_files import CsvSource
@@ -23,6 +23,7 @@ from lapstrata.sources.csv_records import split_lines
 
 # A cell's fit is a bit per type, so the types that fit a whole column are a bitwise AND.
 _TYPE_BITS = {name: 1 << bit for bit, name in enumerate(CELL_TYPES) if name != "string"}
+_ALSO_FITS = {"int": ("bigint", "double"), "bigint": ("double",)}
 
 
 def batch_types(
@@ -36,13 +37,12 @@ def batch_types(
     ``raw_type`` takes the missing marker for ordinary text, ``marker_type`` ignores it, and
     ``marker_cells`` counts it. Lines with bad quoting or the wrong number of cells have no say.
     """
-    fit = " + ".join(f"nvl2({typed('text', name)}, {bit}, 0)" for name, bit in _TYPE_BITS.items())
     cells = (
         split_lines(source.lines(file_name, layout, stamps))
         .where("_verdict IS NULL")
         .selectExpr(DELIVERED_AT, "_cells", "posexplode(_positions) AS (column_no, position)")
         .selectExpr(DELIVERED_AT, "column_no", f"{unquoted('_cells[position]')} AS text")
-        .selectExpr("*", f"text = {MARKER_SQL} AS marker", f"if(text = '', NULL, {fit}) AS fit")
+        .selectExpr("*", f"text = {MARKER_SQL} AS marker", f"{_fit('text')} AS fit")
     )
     columns = cells.groupBy(DELIVERED_AT, "column_no").agg(
         F.expr("bit_and(fit) AS raw_fit"),
@@ -68,7 +68,7 @@ def infer_layout(source: CsvSource, spec: TableSpec, stamps: Sequence[datetime])
     header = (
         source.lines(spec.file_name, spec.primary_key, stamps)
         .where("_line_no = 1 AND _positions IS NOT NULL")
-        .groupBy(DELIVERED_AT, header_names("_line").alias("names"))
+        .groupBy(DELIVERED_AT, F.expr(header_names("_line")).alias("names"))
         .count()
         .where(f"size({proper_names}) = size(names)")
         .orderBy(DELIVERED_AT, F.desc("count"), "names")
@@ -82,6 +82,15 @@ def infer_layout(source: CsvSource, spec: TableSpec, stamps: Sequence[datetime])
     return replace(spec, columns=tuple(columns))
 
 
+def _fit(text: str) -> str:
+    cases = (
+        f"WHEN {typed(text, name)} IS NOT NULL "
+        f"THEN {bit + sum(map(_TYPE_BITS.get, _ALSO_FITS.get(name, ())))}"
+        for name, bit in _TYPE_BITS.items()
+    )
+    return f"CASE {' '.join(cases)} WHEN {text} != '' THEN 0 END"
+
+
 def _narrowest(fit: str) -> str:
     cases = " ".join(f"WHEN {fit} & {bit} > 0 THEN '{name}'" for name, bit in _TYPE_BITS.items())
     return f"CASE {cases} ELSE 'string' END"

@@ -6,6 +6,7 @@ drops a row as late. The results are the same in whatever order and grouping the
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lapstrata.analytics.laps import LAP, RUN, STOP, settled_stops
 from lapstrata.frames import Scratch, side_by_side
-from lapstrata.functions.stamps import INGESTED_AT
+from lapstrata.functions.stamps import INGESTED_AT, stamp_literal
 from lapstrata.operators.joins import lookup
 from lapstrata.operators.latest import latest_rows
 from lapstrata.sources.feeds import Feed
@@ -21,21 +22,24 @@ from lapstrata.streaming.runner import StreamRunner
 from lapstrata.tables.table import Table
 from lapstrata.tables.writes import append, merge
 
+DRIVERS_PER_PART = 64
+
 
 def distinct_readings(runner: StreamRunner, lap_times: Feed) -> Table:
-    """Append each reading the first time it is seen. A correction is a reading of its own."""
+    """Append each reading the first time it is seen. A correction is a reading of its own.
+
+    State that never expires would be a second copy of the table, so a step looks in the table
+    itself. It reads only the time span that the step covers, which Parquet statistics find.
+    """
     table = runner.lake.table("silver.lap_readings").create(lap_times.spec.ddl)
 
     def store(readings: DataFrame, step: str) -> None:
-        if table.has_step(step):
-            # The rows are stored, but Spark's state only moves on if the step is computed.
-            readings.write.save(format="noop", mode="append")
-        else:
-            append(table, readings, step=step)
+        if not table.has_step(step):
+            stored = _in_span_of(readings, table.read()) if table.head.row_count else table.read()
+            append(table, readings.distinct().subtract(stored), step=step)
         table.publish()
 
-    readings = runner.read_feed(lap_times).drop(INGESTED_AT).dropDuplicates()
-    runner.run(table.full_name, readings, store)
+    runner.run(table.full_name, runner.read_feed(lap_times).drop(INGESTED_AT), store)
     return table
 
 
@@ -44,38 +48,29 @@ def activity_windows(
 ) -> Table:
     """Distinct laps, distinct drivers and the best lap time per race and window of crossing time.
 
-    A stream can't count distinct values exactly, but it can count first sightings. Each row is a
-    sighting of its lap and, with a null lap, of its driver.
+    Spark's state holds the sets of laps and drivers seen, in parts of a few driver ids each, so
+    that no set grows with the field. No driver is in two parts, so their sizes add up.
     """
     key = ["race_id", "window_start"]
-    table = runner.lake.table("gold.lap_windows").create(
-        "race_id bigint, window_start timestamp_ntz, laps bigint, drivers bigint, best_ms int", key
-    )
-    crossings = _crossings(runner, lap_times).withColumn("window_start", _window_start(length))
-    first_sightings = crossings.selectExpr(
-        *key, "driver_id", "explode(array(lap, NULL)) AS lap"
-    ).dropDuplicates()
-    windows = (
-        first_sightings.unionByName(
-            crossings.where("lap_ms > 0").select(*key, "lap_ms"), allowMissingColumns=True
-        )
-        .groupBy(*key)
+    seat = f"pmod(driver_id, {DRIVERS_PER_PART})"
+    parts = (
+        _crossings(runner, lap_times)
+        .groupBy("race_id", _window_start(length), F.expr(f"driver_id - {seat} AS part"))
         .agg(
-            F.expr("count(lap) AS laps"),
-            F.expr("count(driver_id) - count(lap) AS drivers"),
-            F.expr("min(lap_ms) AS best_ms"),
+            F.expr(f"size(collect_set(lap * {DRIVERS_PER_PART}L + {seat})) AS laps"),
+            F.expr("size(collect_set(driver_id)) AS drivers"),
+            F.expr("min(if(lap_ms > 0, lap_ms, NULL)) AS best_ms"),
         )
     )
 
-    def store(changed: DataFrame, step: str) -> None:
-        with Scratch(table.spark, "windows") as scratch:
-            changed = scratch.keep(changed)
-            if not table.has_step(step):
-                merge(table, changed, step=step)
-        table.publish()
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(
+            F.sum("laps").alias("laps"),
+            F.sum("drivers").alias("drivers"),
+            F.min("best_ms").alias("best_ms"),
+        )
 
-    runner.run(table.full_name, windows, store, output_mode="update")
-    return table
+    return _maintain_from_parts(runner, "lap_windows", key, parts, add_up)
 
 
 def track_sessions(
@@ -83,32 +78,39 @@ def track_sessions(
 ) -> Table:
     """Each driver's runs on track in a race, as a list ``sessions``; see ``session_rows``.
 
-    Only crossings that were never seen reach the table, where they extend or join the stored
-    sessions of their driver. Sessions lie more than the pause apart, so the length of a list is
-    bound by how long the race lasts and not by its crossings.
+    Crossings within one window as long as the pause are sure to share a session, so Spark's state
+    holds such windows. Sessions lie more than the pause apart, so the length of a list is bound by
+    how long the race lasts and not by its crossings.
     """
-    session = "session_start: timestamp_ntz, session_end: timestamp_ntz, crossings: bigint"
-    table = runner.lake.table("gold.track_sessions").create(
-        f"race_id bigint, driver_id bigint, sessions array<struct<{session}>>", RUN
-    )
-
-    def store(crossings: DataFrame, step: str) -> None:
-        # Crossings within one window as long as the pause are sure to share a session.
-        stretches = crossings.groupBy(*RUN, _window_start(longest_pause).alias("start")).agg(
+    parts = (
+        _crossings(runner, lap_times)
+        .groupBy(*RUN, _window_start(longest_pause).alias("part"))
+        .agg(
             F.min("crossed_at").alias("session_start"),
             F.max("crossed_at").alias("session_end"),
-            F.count("*").alias("crossings"),
+            F.size(F.collect_set("crossed_at")).alias("crossings"),
         )
-        with Scratch(table.spark, "sessions") as scratch:
-            stretches = scratch.keep(stretches.drop("start"))
-            if not table.has_step(step):
-                stored = session_rows(table.read().join(stretches, RUN, "left_semi"))
-                merge(table, _joined(stored.unionByName(stretches), longest_pause), step=step)
-        table.publish()
+    )
 
-    crossings = _crossings(runner, lap_times).select(*RUN, "crossed_at").dropDuplicates()
-    runner.run(table.full_name, crossings, store)
-    return table
+    def join_up(rows: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(*RUN).orderBy("part")
+        pause = F.expr(f"INTERVAL {int(longest_pause.total_seconds())} SECONDS")
+        opens = F.col("session_start") > F.lag("session_end").over(in_order) + pause
+        session = F.struct(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("crossings").alias("crossings"),
+        )
+        return (
+            rows.withColumn("opens", opens)
+            .withColumn("session_no", F.count_if("opens").over(in_order))
+            .groupBy(*RUN, "session_no")
+            .agg(session.alias("session"))
+            .groupBy(*RUN)
+            .agg(F.sort_array(F.collect_list("session")).alias("sessions"))
+        )
+
+    return _maintain_from_parts(runner, "track_sessions", RUN, parts, join_up)
 
 
 def session_rows(sessions: DataFrame) -> DataFrame:
@@ -126,10 +128,9 @@ def pit_stop_laps(runner: StreamRunner, pit_stops: Feed, lap_times: Feed) -> Tab
     lake = runner.lake
     lap_rows = runner.read_feed(lap_times).select(*LAP, "lap_ms", "track_place", INGESTED_AT)
     stop_rows = runner.read_feed(pit_stops).select(*STOP, "duration_ms", INGESTED_AT)
-    laps = lake.table("silver.latest_laps").create(lap_rows.schema.toDDL(), LAP)
-    stops = lake.table("silver.latest_stops").create(stop_rows.schema.toDDL(), STOP)
-    table = lake.table("gold.pit_stop_laps")
-    table.create(_matched(stops.read(), laps.read()).schema.toDDL(), STOP)
+    laps = lake.table("silver.latest_laps").create_like(lap_rows, LAP)
+    stops = lake.table("silver.latest_stops").create_like(stop_rows, STOP)
+    table = lake.table("gold.pit_stop_laps").create_like(_matched(stop_rows, lap_rows), STOP)
 
     def store(events: DataFrame, step: str) -> None:
         lap_events = events.where("stop_no IS NULL").select(*lap_rows.columns)
@@ -138,13 +139,10 @@ def pit_stop_laps(runner: StreamRunner, pit_stops: Feed, lap_times: Feed) -> Tab
             stops: settled_stops(events, INGESTED_AT),
         }
         side_by_side(
-            lake.spark,
-            lambda side: merge(side, latest[side], "replace_older", step=step),
-            (side for side in latest if not side.has_step(step)),
+            lake.spark, lambda side: merge(side, latest[side], "replace_older", step), latest
         )
-        if not table.has_step(step):
-            touched = stops.read().join(events.select(*LAP).distinct(), LAP, "left_semi")
-            merge(table, _matched(touched, laps.read()), step=step)
+        touched = lookup(stops.read(), events.select(*LAP).distinct(), LAP, "left_semi")
+        merge(table, _matched(touched, laps.read()), step=step)
         table.publish()
 
     events = lap_rows.unionByName(stop_rows.dropna(subset=STOP), allowMissingColumns=True)
@@ -152,32 +150,47 @@ def pit_stop_laps(runner: StreamRunner, pit_stops: Feed, lap_times: Feed) -> Tab
     return table
 
 
+def _maintain_from_parts(
+    runner: StreamRunner,
+    name: str,
+    key: Sequence[str],
+    parts: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+) -> Table:
+    """Store a streaming aggregate by ``key`` and ``part``, and combine the parts of changed keys."""
+    stored = runner.lake.table(f"silver.{name}_parts").create_like(parts, [*key, "part"])
+    table = runner.lake.table(f"gold.{name}").create_like(combine(stored.read()), key)
+
+    def store(changed: DataFrame, step: str) -> None:
+        # Spark's state moves on as a step is computed, which must happen once, also in a replay.
+        with Scratch(table.spark, name) as scratch:
+            changed = scratch.keep(changed)
+            merge(stored, changed, step=step)
+            touched = lookup(stored.read(), changed.select(*key).distinct(), key, "left_semi")
+            merge(table, combine(touched), step=step)
+        table.publish()
+
+    runner.run(table.full_name, parts, store, output_mode="update")
+    return table
+
+
 def _crossings(runner: StreamRunner, lap_times: Feed) -> DataFrame:
     return runner.read_feed(lap_times).where("crossed_at IS NOT NULL")
 
 
 def _window_start(length: timedelta) -> Column:
-    return F.window("crossed_at", f"{int(length.total_seconds())} seconds")["start"]
-
-
-def _joined(stretches: DataFrame, longest_pause: timedelta) -> DataFrame:
-    """Join stretches of crossings that overlap or lie within the pause of each other."""
-    in_order = Window.partitionBy(*RUN).orderBy("session_start")
-    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    pause = F.expr(f"INTERVAL {int(longest_pause.total_seconds())} SECONDS")
-    session = F.struct(
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        F.sum("crossings").alias("crossings"),
-    )
-    return (
-        stretches.withColumn("opens", F.col("session_start") > reached + pause)
-        .withColumn("session_no", F.count_if("opens").over(in_order))
-        .groupBy(*RUN, "session_no")
-        .agg(session.alias("session"))
-        .groupBy(*RUN)
-        .agg(F.sort_array(F.collect_list("session")).alias("sessions"))
-    )
+    window = F.window("crossed_at", f"{int(length.total_seconds())} seconds")
+    return window["start"].alias("window_start")
+
+
+def _in_span_of(readings: DataFrame, stored: DataFrame) -> DataFrame:
+    first, last, untimed = readings.selectExpr(
+        "min(crossed_at)", "max(crossed_at)", "bool_or(crossed_at IS NULL)"
+    ).first()
+    spans = ["crossed_at IS NULL"] if untimed else []
+    if first:
+        spans.append(f"crossed_at BETWEEN {stamp_literal(first)} AND {stamp_literal(last)}")
+    return stored.where(" OR ".join(spans) or "false")
 
 
 def _matched(stops: DataFrame, laps: DataFrame) -> DataFrame:

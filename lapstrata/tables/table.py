@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lapstrata.functions.names import listed, quoted, string_literal
+from lapstrata.functions.sql_text import listed, quoted, string_literal
 from lapstrata.functions.stamps import utc_now
 from lapstrata.operators.latest import latest_rows
 from lapstrata.tables.history import Commit, History
@@ -54,6 +54,10 @@ class Table:
             raise ValueError(f"{self.full_name} is keyed by {list(self.head.primary_key)}")
         return self
 
+    def create_like(self, rows: DataFrame, primary_key: Sequence[str] = ()) -> Table:
+        """``create`` with the columns of a DataFrame."""
+        return self.create(rows.schema.toNullable().toDDL(), primary_key)
+
     @property
     def commits(self) -> list[Commit]:
         if commits := self._history.commits():

@@ -15,15 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from lapstrata.frames import write_counted
-from lapstrata.functions.names import quoted
-from lapstrata.operators.merge import ACCEPTED, ACTION, CONFLICTED, with_actions
+from lapstrata.functions.sql_text import quoted
+from lapstrata.operators.merge import ACTION, CONFLICTED, Incoming
 from lapstrata.tables.history import Commit
 from lapstrata.tables.table import VERSION_COLUMN, Table
 
 log = logging.getLogger(__name__)
 
-# From this size on, a table's keys are cut down to the incoming ones before they are joined.
+# The keys of a table with this many rows, and this many times the incoming ones, are cut down to
+# the incoming keys before they are joined.
 LARGE_TABLE_ROWS = 5_000_000
+LARGE_TABLE_RATIO = 20
 # A merge also writes a snapshot once this many merges have left updates for readers to lay over
 # the older rows, and those updates amount to this share of the table.
 SNAPSHOT_AFTER_MERGES = 10
@@ -67,29 +69,40 @@ def overwrite(table: Table, rows: DataFrame, **details: Any) -> Commit:
     return table.commit(draft)
 
 
-def merge(table: Table, rows: DataFrame, when_matched: str = "replace", **details: Any) -> Commit:
-    """Merge rows that hold each key once: insert new keys, and treat stored ones as told."""
-    screened = rows.selectExpr("*", f"true AS {ACCEPTED}", f"false AS {CONFLICTED}")
-    return table.commit(stage_merge(table, screened, when_matched, **details).draft)
+def merge(
+    table: Table, rows: DataFrame, when_matched: str = "replace", step: str | None = None
+) -> None:
+    """Merge rows that hold each key once, unless they come from a ``step`` that is committed."""
+    if step is None or not table.has_step(step):
+        table.commit(stage_merge(table, Incoming.of_unique(rows), when_matched, step=step).draft)
 
 
-def stage_merge(table: Table, screened: DataFrame, when_matched: str, **details: Any) -> StagedMerge:
-    """Write the inserts and updates that screened rows make, without committing them.
+def stage_merge(
+    table: Table,
+    incoming: Incoming,
+    when_matched: str,
+    constants: Sequence[str] = (),
+    **details: Any,
+) -> StagedMerge:
+    """Write the inserts and updates that incoming rows make, without committing them.
 
-    Only the incoming rows are written, and of the stored rows only the key is read.
+    Only the incoming rows are written, and of the stored rows only the key is read. ``constants``
+    are SQL expressions for further columns that all written rows share.
     """
     head = table.head
     key = list(head.primary_key)
-    incoming = _conform(table, screened, carry=(ACCEPTED, CONFLICTED))
     stored = table.read() if when_matched == "replace_older" else table.read_inserted()
-    if head.row_count >= LARGE_TABLE_ROWS:
+    offered = sum(details.get("batch_rows", ()))
+    if head.row_count >= max(LARGE_TABLE_ROWS, LARGE_TABLE_RATIO * offered):
         # Spark can broadcast a small batch into this join, though not into the outer one.
-        stored = stored.join(incoming, key, "left_semi")
-    actions = with_actions(incoming, stored, key, when_matched)
+        stored = stored.join(incoming.keyed, key, "left_semi")
+    actions = incoming.actions(stored, key, when_matched).selectExpr(
+        "*", *constants, f"{head.version + 1}L AS {VERSION_COLUMN}"
+    )
 
     folder = table.new_folder()
     counts = write_counted(
-        actions.selectExpr("*", f"{head.version + 1}L AS {VERSION_COLUMN}"),
+        _conform(table, actions, carry=(VERSION_COLUMN, CONFLICTED, ACTION)),
         table.path_of(folder),
         partition_by=[ACTION],
         keep=f"{ACTION} IS NOT NULL",
