@@ -21,6 +21,10 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 10
+# Every task writes files for each batch in a pass, so a longer backlog takes several passes.
+MAX_BATCHES_PER_PASS = 32
+
+PART = "_part"
 
 # A folder is only read once its writer has named it, so it needs no marker of its own.
 _NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
@@ -48,6 +52,21 @@ def write_counted(
     return observation.get
 
 
+def write_parts(rows: DataFrame, path: str, parts: int) -> list[int]:
+    """Write rows to subfolders by their PART, counted from 0, and return the size of each part.
+
+    Rows whose PART is null are not written.
+    """
+    tallies = {f"part_{part}": f"count_if({PART} = {part})" for part in range(parts)}
+    counts = write_counted(rows, path, [PART], keep=f"{PART} IS NOT NULL", **tallies)
+    return [counts[name] for name in tallies]
+
+
+def part_folder(folder: str, part: int) -> str:
+    """Where ``write_parts`` puts a part. The folder doesn't exist if the part is empty."""
+    return f"{folder}/{PART}={part}"
+
+
 class Scratch:
     """Intermediate results, kept as Parquet in the shared checkpoint folder.
 

@@ -11,7 +11,9 @@ from __future__ import annotations
 from lapstrata.functions.values import MISSING_MARKER
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_CELL_AND_COMMA = rf'\G("{_INSIDE_QUOTES}"|[^",]*+),'
+_VALID_CELL = rf'(?:"{_INSIDE_QUOTES}"|[^",]*+)'
+_PLAIN_CELL = r'(?:"[^",]*+"|[^",]*+)'
+_CONTENT_AND_COMMA = rf'"?+((?<="){_INSIDE_QUOTES}|[^,]*+)"?+,'
 _UP_TO_SEPARATOR = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _LOOSE_CELL = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_UP_TO_SEPARATOR}'
 _RECORD = rf"({_LOOSE_CELL}(?:,{_LOOSE_CELL})*+)(?:\r?\n|\z)"
@@ -30,7 +32,7 @@ MARKER_SQL = f"r'{MISSING_MARKER}'"
 
 def lines_of(text: str) -> str:
     """The lines of a file, which end in LF or CRLF, without their ends."""
-    return rf"split({text}, r'\r?\n')"
+    return rf"split(replace({text}, '\r\n', '\n'), '\n')"
 
 
 def records_of(text: str) -> str:
@@ -47,27 +49,31 @@ def first_record_of(text: str) -> str:
 
 
 def cells_of(line: str) -> str:
-    """The cells of a line, still quoted, up to the first one whose quoting is invalid."""
-    return f"regexp_extract_all(concat({line}, ','), r'{_CELL_AND_COMMA}')"
+    """The cells of a line without their outer quotes, or null if its quoting is invalid.
 
+    Most lines have no comma or quote inside a cell, and those are simply split.
+    """
+    return rf"""
+        CASE WHEN {line} RLIKE r'\A{_PLAIN_CELL}(?:,{_PLAIN_CELL})*+\z'
+             THEN split(replace({line}, '"'), ',')
+             WHEN {line} RLIKE r'\A{_VALID_CELL}(?:,{_VALID_CELL})*+\z'
+             THEN regexp_extract_all(concat({line}, ','), r'{_CONTENT_AND_COMMA}')
+        END
+    """
 
-def well_quoted(line: str, cells: str) -> str:
-    """Whether ``cells_of`` got to the end of the line."""
-    return f"(array_join({cells}, ',') = {line})"
 
+def text_of(cell: str) -> str:
+    """The text that a cell stands for, in which a doubled quote is one quote."""
+    return f"""replace({cell}, '""', '"')"""
 
-def unquoted(cell: str) -> str:
-    inner = f"""replace(substring({cell}, 2, length({cell}) - 2), '""', '"')"""
-    return f"""if(startswith({cell}, '"'), {inner}, {cell})"""
 
+def is_missing(cell: str) -> str:
+    return f"({cell} IN ('', {MARKER_SQL}))"
 
-def is_missing(text: str) -> str:
-    return f"({text} IN ('', {MARKER_SQL}))"
 
-
-def typed(text: str, cell_type: str) -> str:
-    """An unquoted cell as a value of the type; null if it is missing or doesn't fit."""
+def typed(cell: str, cell_type: str) -> str:
+    """A cell as a value of the type; null if it is missing or doesn't fit."""
     if cell_type == "string":
-        return f"if({is_missing(text)}, NULL, {text})"
-    spelled = rf"{text} RLIKE r'\A{_SPELLINGS[cell_type]}\z'"
-    return f"if({spelled}, try_cast({text} AS {cell_type}), NULL)"
+        return f"if({is_missing(cell)}, NULL, {text_of(cell)})"
+    spelled = rf"{cell} RLIKE r'\A{_SPELLINGS[cell_type]}\z'"
+    return f"if({spelled}, try_cast({cell} AS {cell_type}), NULL)"

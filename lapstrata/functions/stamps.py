@@ -29,3 +29,9 @@ def stamp_in(column: str, stamps: Iterable[datetime]) -> str:
     """A condition on literal stamps, which Spark pushes down to the scan."""
     literals = ", ".join(map(stamp_literal, stamps))
     return f"{column} IN ({literals})" if literals else "false"
+
+
+def stamp_number(column: str, stamps: Iterable[datetime]) -> str:
+    """SQL for the position of a row's stamp among one or more stamps, counted from 1."""
+    cases = (f"WHEN {stamp_literal(at)} THEN {number}" for number, at in enumerate(stamps, 1))
+    return f"CASE {column} {' '.join(cases)} END"

@@ -7,32 +7,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
 from lapstrata.functions.sql_text import all_filled, listed, quoted
 from lapstrata.functions.stamps import INGESTED_AT
-from lapstrata.operators.joins import lookup
 
 ACTION = "_action"
-CONFLICTED = "_conflicted"
 
-# The action on an incoming row whose key is stored, for each value of ``when_matched``.
-_MATCHED_ACTIONS = {
+Pick = Literal["each", "latest", "earliest"]
+WhenMatched = Literal["replace", "replace_older", "keep"]
+
+# The action on an incoming row whose key is already there.
+_MATCHED_ACTIONS: dict[WhenMatched, str] = {
     "replace": "'update'",
-    "replace_older": f"if({INGESTED_AT} > _stored, 'update', NULL)",
+    "replace_older": f"if({INGESTED_AT} <= _stored, NULL, 'update')",
     "keep": "NULL",
 }
+_FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType, TimestampNTZType)
 
 
 @dataclass(frozen=True)
 class Incoming:
     """Rows that are ready to be merged.
 
-    ``keyed`` holds each key once, with two flags: CONFLICTED if some batch held differing rows
-    for it, and ``_accepted`` if it has a row to be set to all the same. ``keyless`` holds the rows
-    with an incomplete key, which pass by the join and so can't gather in one of its tasks.
+    ``keyed`` holds a key at most once per batch, with two flags: ``_conflict`` if that batch held
+    differing rows for it, and ``_first`` on the row that is applied before the key's others.
+    ``keyless`` holds the rows with an incomplete key, which pass by the join and so can't gather
+    in one of its tasks.
     """
 
     keyed: DataFrame
@@ -41,57 +46,47 @@ class Incoming:
     @classmethod
     def of_unique(cls, rows: DataFrame) -> Incoming:
         """Rows that are known to hold each key once."""
-        return cls(rows.selectExpr("*", f"false AS {CONFLICTED}", "true AS _accepted"))
+        return cls(rows.selectExpr("*", "false AS _conflict", "true AS _first"))
 
-    def actions(self, stored: DataFrame, key: Sequence[str], when_matched: str) -> DataFrame:
-        """The rows with CONFLICTED and ACTION: "insert", "update", or null for no change.
+    def actions(self, stored: DataFrame, key: Sequence[str], when_matched: WhenMatched) -> DataFrame:
+        """The rows with their ACTION: "insert", "update", "conflict", or null for no change.
 
-        ``when_matched`` is "replace", "keep", or "replace_older", which replaces a stored row
-        only with one of a later batch.
+        "replace_older" replaces a stored row only with one of a later batch.
         """
         evidence = INGESTED_AT if when_matched == "replace_older" else "true"
         stored_keys = stored.selectExpr(*map(quoted, key), f"{evidence} AS _stored")
         action = f"""
-            CASE WHEN NOT _accepted THEN NULL
-                 WHEN _stored IS NULL THEN 'insert'
+            CASE WHEN _conflict THEN 'conflict'
+                 WHEN _first AND _stored IS NULL THEN 'insert'
                  ELSE {_MATCHED_ACTIONS[when_matched]}
             END AS {ACTION}
         """
         matched = self.keyed.join(stored_keys, list(key), "left").selectExpr(
-            "* EXCEPT (_accepted, _stored)", action
+            "* EXCEPT (_conflict, _first, _stored)", action
         )
         if self.keyless is None:
             return matched
-        inserted = self.keyless.selectExpr("*", f"false AS {CONFLICTED}", f"'insert' AS {ACTION}")
-        return matched.unionByName(inserted)
+        return matched.unionByName(self.keyless.selectExpr("*", f"'insert' AS {ACTION}"))
 
 
-def screen(rows: DataFrame, key: Sequence[str], pick: str | None = None) -> Incoming:
-    """Reduce stamped rows to the one that each key should be set to.
+def screen(rows: DataFrame, key: Sequence[str], pick: Pick | None = None) -> Incoming:
+    """Reduce stamped rows to those that a merge applies.
 
     Identical rows of a batch count once, and a key gets nothing from a batch in which its rows
-    differ. Rows of several batches need ``pick``: "max" for the latest row, "min" for the earliest.
-
-    A conflict shows as a least row that differs from the greatest, so a hot key shrinks to two
-    rows per task before the shuffle.
+    differ. Rows of several batches need ``pick``, which says whether a key takes the row of
+    "each" batch in turn, or only its "latest" or "earliest" one.
     """
-    values = [name for name in rows.columns if name not in (*key, INGESTED_AT)]
-    content = f"struct({listed([INGESTED_AT, *values])})"
-    complete, key_columns = all_filled(key), list(map(quoted, key))
-    keyed = (
-        rows.where(complete)
-        .groupBy(*key_columns, *([INGESTED_AT] if pick else []))
-        .agg(F.expr(f"if(min({content}) = max({content}), min({content}), NULL) AS _row"))
-        .selectExpr(*key_columns, "_row", f"_row IS NULL AS {CONFLICTED}")
-    )
-    if pick:
-        keyed = keyed.groupBy(*key_columns).agg(
-            F.expr(f"{pick}(_row) AS _row"), F.expr(f"bool_or({CONFLICTED}) AS {CONFLICTED}")
-        )
-    return Incoming(
-        keyed.selectExpr(*key_columns, "_row.*", CONFLICTED, "_row IS NOT NULL AS _accepted"),
-        rows.where(f"NOT {complete}").distinct(),
-    )
+    complete = all_filled(key)
+    keyless = rows.where(f"NOT {complete}").distinct()
+    if pick is None:
+        keyed = _one_row_per_group(rows.where(complete), key)
+        return Incoming(keyed.selectExpr("*", "true AS _first"), keyless)
+
+    # However often a key was sent, this window sees it once per batch.
+    order = f"_conflict, {INGESTED_AT} {'DESC' if pick == 'latest' else 'ASC'}"
+    first = f"row_number() OVER (PARTITION BY {listed(key)} ORDER BY {order}) = 1 AS _first"
+    keyed = _one_row_per_group(rows.where(complete), [*key, INGESTED_AT]).selectExpr("*", first)
+    return Incoming(keyed if pick == "each" else keyed.where("_first OR _conflict"), keyless)
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], stamp: str = INGESTED_AT) -> DataFrame:
@@ -106,7 +101,24 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], stamp: str = INGESTED_AT)
     )
 
 
-def conflicting_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The distinct rows of the keys that ``screen`` finds in conflict, batch by batch."""
-    conflicts = repeated_keys(rows, key).where("distinct_rows > 1")
-    return lookup(rows, conflicts, [INGESTED_AT, *key], "left_semi").distinct()
+def _one_row_per_group(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """A row for each group, with ``_conflict`` where the group's rows differ.
+
+    A conflict shows as a least value that isn't the greatest, so a hot group shrinks to one row
+    per task before the shuffle.
+    """
+    fields = [field for field in rows.schema if field.name not in group]
+    values = [quoted(field.name) for field in fields]
+    if all(isinstance(field.dataType, _FIXED_WIDTH) for field in fields):
+        # Spark aggregates numbers in a hash table, but has to sort for text or a struct.
+        row = f"struct({', '.join(f'min({value}) AS {value}' for value in values)})"
+        tests = [f"min({v}) <=> max({v}) AND count({v}) IN (0, count(*))" for v in values]
+    else:
+        content = f"struct({', '.join(values)})"
+        row, tests = f"min({content})", [f"min({content}) = max({content})"]
+    alike = " AND ".join(tests) or "true"
+    return (
+        rows.groupBy(*map(quoted, group))
+        .agg(F.expr(f"{row} AS _row"), F.expr(f"NOT ({alike}) AS _conflict"))
+        .selectExpr(*map(quoted, group), "_row.*", "_conflict")
+    )

@@ -5,14 +5,23 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lapstrata.frames import side_by_side, union_all, write_counted
+from lapstrata.frames import (
+    MAX_BATCHES_PER_PASS,
+    PART,
+    part_folder,
+    side_by_side,
+    union_all,
+    write_parts,
+)
 from lapstrata.functions.sql_text import quoted, string_literal
-from lapstrata.functions.stamps import DELIVERED_AT, INGESTED_AT, stamp_literal
+from lapstrata.functions.stamps import DELIVERED_AT, INGESTED_AT, stamp_number
 from lapstrata.plans import quarantine
 from lapstrata.sources.control import RESERVED_COLUMNS, ColumnSpec, TableSpec
 from lapstrata.sources.csv_files import CsvSource
@@ -21,27 +30,33 @@ from lapstrata.sources.csv_types import infer_layout
 from lapstrata.sources.feeds import Feed
 from lapstrata.tables.lake import Lake
 from lapstrata.tables.table import Table
-from lapstrata.tables.writes import append, append_folder
+from lapstrata.tables.writes import append_folder, conform
 
 
-def append_batch(table: Table, rows: DataFrame, stamp: datetime) -> int:
-    """Stamp rows and append them, unless the table holds that stamp. Returns the rows added."""
-    stamped = rows.withColumn(INGESTED_AT, F.expr(stamp_literal(stamp)))
-    if stamp in table.create_like(stamped).batch_sizes():
-        return 0
-    return append(table, stamped, batches=[stamp]).rows_inserted
+class Offer(NamedTuple):
+    """What became of one delivery that was offered to a bronze table."""
 
+    stamp: datetime
+    rows_offered: int
+    rows_inserted: int
+    table_rows: int
 
-def ingest_feed(lake: Lake, feed: Feed) -> list[tuple[datetime, int, int, int]]:
+
+def ingest_feed(lake: Lake, feed: Feed) -> list[Offer]:
     """Offer each delivery of a Parquet feed to its bronze table, oldest first.
 
-    Returns for each its stamp, the rows offered, the rows inserted and the table's size after it.
+    A delivery whose stamp the table holds is skipped whole. The others share one scan of the
+    feed, and each becomes a version.
     """
     table = lake.table(f"bronze.{feed.spec.table_name}").create_like(feed.read_batches([]))
     offers = []
-    for stamp, offered in feed.batch_sizes().items():
-        inserted = append_batch(table, feed.read_batches([stamp]), stamp)
-        offers.append((stamp, offered, inserted, table.head.row_count))
+    for stamps in batched(feed.batch_sizes(), MAX_BATCHES_PER_PASS):
+        written = _write_batches(table, feed, sorted(set(stamps) - table.batches()))
+        for stamp in stamps:
+            inserted = 0
+            if stamp in written:
+                inserted = append_folder(table, *written[stamp], batches=[stamp]).rows_inserted
+            offers.append(Offer(stamp, feed.batch_sizes()[stamp], inserted, table.head.row_count))
     table.publish()
     return offers
 
@@ -63,8 +78,7 @@ def ingest_csv(
     def stage(spec: TableSpec) -> _StagedLines | None:
         return _stage(lake, spec, source, delivered.get(spec.file_name, []), step)
 
-    staged = [lines for lines in side_by_side(lake.spark, stage, specs) if lines]
-    if staged:
+    while staged := [lines for lines in side_by_side(lake.spark, stage, specs) if lines]:
         _note_files(lake, staged)
         side_by_side(lake.spark, lambda lines: lines.commit(step), staged)
     names = [*(f"bronze.{spec.table_name}" for spec in specs), *quarantine.TABLE_NAMES]
@@ -96,12 +110,25 @@ def stored_layout(table: Table, spec: TableSpec) -> TableSpec:
     return replace(spec, columns=tuple(columns))
 
 
+def _write_batches(
+    table: Table, feed: Feed, stamps: Sequence[datetime]
+) -> dict[datetime, tuple[str, int]]:
+    """Copy deliveries into the table's data folders; returns the folder and size of each."""
+    if not stamps:
+        return {}
+    part = f"{stamp_number(INGESTED_AT, stamps)} - 1 AS {PART}"
+    rows = conform(table, feed.read_batches(stamps).selectExpr("*", part), carry=[PART])
+    folder = table.new_folder()
+    sizes = write_parts(rows, table.path_of(folder), len(stamps))
+    return {stamp: (part_folder(folder, part), sizes[part]) for part, stamp in enumerate(stamps)}
+
+
 @dataclass(frozen=True)
 class _StagedLines:
     """A table's judged lines, written but not committed.
 
-    The subfolder ``_batch=0`` holds headers and bad lines, and ``_batch=n`` the sound rows of
-    the n-th stamp in ``sizes``.
+    Part 0 of the folder holds headers and bad lines, and part n the sound rows of the n-th stamp
+    in ``sizes``.
     """
 
     spec: TableSpec
@@ -110,28 +137,29 @@ class _StagedLines:
     sizes: dict[datetime, int]
 
     def headers_and_bad_lines(self) -> DataFrame:
-        return self.table.scan([f"{self.folder}/_batch=0"], JUDGED_COLUMNS).selectExpr(
+        return self.table.scan([part_folder(self.folder, 0)], JUDGED_COLUMNS).selectExpr(
             "*",
             f"{string_literal(self.spec.table_name)} AS table_name",
             f"{string_literal(self.spec.file_name)} AS file_name",
         )
 
-    def line_batches(self) -> DataFrame:
-        return self.table.scan([self.folder], "file_id bigint, _batch int")
+    def line_parts(self) -> DataFrame:
+        return self.table.scan([self.folder], f"file_id bigint, {PART} int")
 
     def commit(self, step: str | None) -> None:
-        for number, (stamp, size) in enumerate(self.sizes.items(), start=1):
-            folder = f"{self.folder}/_batch={number}"
+        for part, (stamp, size) in enumerate(self.sizes.items(), start=1):
+            folder = part_folder(self.folder, part)
             append_folder(self.table, folder, size, batches=[stamp], step=step)
 
 
 def _stage(
     lake: Lake, spec: TableSpec, source: CsvSource, delivered: Sequence[datetime], step: str | None
 ) -> _StagedLines | None:
+    """Parse and write the next pass of a table's pending batches; None if there are none."""
     table = lake.table(f"bronze.{spec.table_name}")
     commits = table.ancestry() if table.exists() else ()
     held = {stamp for commit in commits if step in (None, commit.step) for stamp in commit.batches}
-    pending = [stamp for stamp in delivered if stamp not in held]
+    pending = [stamp for stamp in delivered if stamp not in held][:MAX_BATCHES_PER_PASS]
     if not spec.columns:
         if table.exists():
             spec = stored_layout(table, spec)
@@ -144,7 +172,6 @@ def _stage(
         return None
 
     sound = f"_verdict = '{SOUND}'"
-    stamps = ", ".join(map(stamp_literal, pending))
     lines = judge_lines(source, spec, pending).selectExpr(
         *map(quoted, spec.column_names),
         "file_id",
@@ -153,23 +180,22 @@ def _stage(
             f"if({sound}, NULL, {name}) AS {name}"
             for name in (DELIVERED_AT, "_path", "_line_no", "_line", "_verdict")
         ),
-        f"if({sound}, array_position(array({stamps}), {DELIVERED_AT}), 0) AS _batch",
+        f"if({sound}, {stamp_number(DELIVERED_AT, pending)}, 0) AS {PART}",
     )
     folder = table.new_folder()
-    tallies = {str(at): f"count_if(_batch = {number})" for number, at in enumerate(pending, start=1)}
-    counts = write_counted(lines, table.path_of(folder), partition_by=["_batch"], **tallies)
-    return _StagedLines(spec, table, folder, {stamp: counts[str(stamp)] for stamp in pending})
+    sizes = write_parts(lines, table.path_of(folder), 1 + len(pending))
+    return _StagedLines(spec, table, folder, dict(zip(pending, sizes[1:])))
 
 
 def _note_files(lake: Lake, staged: Sequence[_StagedLines]) -> None:
     judged = union_all(lines.headers_and_bad_lines() for lines in staged)
     files = quarantine.file_headers(judged, (lines.spec for lines in staged))
     counts = (
-        union_all(lines.line_batches() for lines in staged)
+        union_all(lines.line_parts() for lines in staged)
         .groupBy("file_id")
         .agg(
-            F.expr("count_if(_batch > 0) AS rows_stored"),
-            F.expr("count_if(_batch = 0) - 1 AS bad_lines"),
+            F.expr(f"count_if({PART} > 0) AS rows_stored"),
+            F.expr(f"count_if({PART} = 0) - 1 AS bad_lines"),
         )
     )
     notes = [

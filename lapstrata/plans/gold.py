@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -62,9 +63,12 @@ def build_gold(lake: Lake, names: Iterable[str] = LEADERBOARDS) -> list[Table]:
     return side_by_side(lake.spark, build, names)
 
 
-def rebuild_mart(lake: Lake, name: str) -> Table:
-    """Overwrite one gold table from silver, noting the versions and newest delivery that it shows."""
-    versions = _silver_versions(lake, name)
+def rebuild_mart(lake: Lake, name: str, as_of: datetime | None = None) -> Table:
+    """Overwrite one gold table from silver as it is now, or as it stood at a past moment.
+
+    The commit notes the silver versions and the newest delivery that the table shows.
+    """
+    versions = _silver_versions(lake, name, as_of)
     inputs = (
         _for_marts(source, lake.table(f"silver.{source}").read(version))
         for source, version in versions.items()
@@ -146,16 +150,16 @@ def _adjusted_wins(lake: Lake, wins: DataFrame, built_from: dict[str, int]) -> D
     return leaderboards.named_win_totals(_for_marts("drivers", drivers.read()), totals)
 
 
-def _silver_versions(lake: Lake, name: str) -> dict[str, int]:
-    return {source: lake.table(f"silver.{source}").head.version for source in MARTS[name].inputs}
+def _silver_versions(lake: Lake, name: str, as_of: datetime | None = None) -> dict[str, int]:
+    tables = (lake.table(f"silver.{source}") for source in MARTS[name].inputs)
+    return {table.name: table.version_at(as_of or datetime.max) for table in tables}
 
 
 def _provenance(lake: Lake, versions: dict[str, int]) -> dict[str, Any]:
     stamps = (
         stamp
         for source, version in versions.items()
-        for commit in lake.table(f"silver.{source}").ancestry(version)
-        for stamp in commit.batches
+        for stamp in lake.table(f"silver.{source}").batches(version)
     )
     return {"inputs": versions, "batches": sorted(stamps)[-1:]}
 

@@ -15,8 +15,8 @@ from lapstrata.sources.control import TableSpec
 from lapstrata.sources.csv_headers import with_header_findings
 from lapstrata.sources.csv_records import SOUND, USABLE_HEADER
 from lapstrata.tables.lake import Lake
+from lapstrata.tables.merges import merge
 from lapstrata.tables.table import Table, column_names
-from lapstrata.tables.writes import merge
 
 BAD_LINES = "quarantine.bad_lines"
 REFUSED_FILES = "quarantine.refused_files"

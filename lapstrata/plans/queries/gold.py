@@ -65,10 +65,10 @@ def constructor_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_rebuild_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of the wins table, which is overwritten after each delivery."""
     replay = Replay(spark, data_dir, *gold.MARTS[gold.WINS].inputs)
+    replay.for_each(SilverLoad.load_each)
     stamps = replay.deliveries()
-    for next_stamp in [*stamps, None][1:]:
-        replay.for_each(lambda load: load.catch_up(before=next_stamp))
-        gold.rebuild_mart(replay.lake, gold.WINS)
+    for stamp in stamps:
+        gold.rebuild_mart(replay.lake, gold.WINS, as_of=stamp)
 
     table = replay.lake.table(f"gold.{gold.WINS}")
     shown = ("driver_id", "driver_name", "total_wins")

@@ -44,10 +44,9 @@ def undo_delivery(lake: Lake, loads: Iterable[SilverLoad], stamp: datetime) -> l
         version = last_version_without(load.table, stamp)
         if version is None:
             return None
-        wanted = load.held() - {stamp}
+        wanted = load.table.batches() - {stamp}
         load.table.restore(version)
-        if lost := sorted(wanted - load.held()):
-            load.merge(lost)
+        load.merge(sorted(wanted - load.table.batches()))
         load.table.publish()
         return load.table
 

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
+from itertools import batched
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame
 
-from lapstrata.frames import report_frame, side_by_side
+from lapstrata.frames import MAX_BATCHES_PER_PASS, report_frame, side_by_side
+from lapstrata.functions.sql_text import all_filled, quoted
 from lapstrata.functions.stamps import INGESTED_AT, PROCESSED_AT, stamp_in, stamp_literal, utc_now
-from lapstrata.operators.merge import conflicting_rows, repeated_keys, screen
+from lapstrata.operators.merge import Incoming, Pick, repeated_keys, screen
 from lapstrata.sources.control import TableSpec
 from lapstrata.tables.history import Commit
 from lapstrata.tables.lake import Lake
-from lapstrata.tables.writes import StagedMerge, append, stage_merge
+from lapstrata.tables.merges import StagedMerge, match_with_table, stage_merge
+from lapstrata.tables.writes import append
 
 REPORT_COLUMNS = """
     table_name string, newest_stamp timestamp_ntz, bronze_rows bigint, batch_rows bigint,
@@ -40,7 +43,8 @@ class SilverLoad:
     """Merges one table's bronze batches into its silver table, which it creates if absent.
 
     Nothing is ever deleted. Differing rows that one batch holds for one key go to the table
-    ``quarantine.<name>_conflicts``, and that key keeps the row it had.
+    ``quarantine.<name>_conflicts``, and that key keeps the row it had. A batch that turns up after
+    a newer one replaces only rows that are older than itself.
 
     Rows are stamped with ``processed_at``, or else with the time of their merge.
     """
@@ -51,75 +55,76 @@ class SilverLoad:
         self.spec = spec
         self.bronze = bronze
         self._processed_at = processed_at
+        self._strict = spec.repeated_keys == "refuse"
+        self._winner: Pick = "earliest" if spec.when_matched == "keep" else "latest"
         self._source_ddl = self._rows_of([]).schema.toNullable().toDDL()
         self.conflicts = lake.table(f"quarantine.{spec.table_name}_conflicts")
         self.table = lake.table(f"silver.{spec.table_name}").create(
             f"{self._source_ddl}, {PROCESSED_AT} timestamp_ntz", spec.primary_key
         )
 
-    def pending(self) -> list[datetime]:
-        """Batches that were never merged, or have grown since. One that was rolled back stays out."""
-        merged = {
-            batch for commit in self.table.commits for batch in zip(commit.batches, commit.batch_rows)
-        }
-        return [batch[0] for batch in self.bronze.batch_sizes().items() if batch not in merged]
+    def pending(self, before: datetime | None = None) -> list[datetime]:
+        """Batches that were never merged, or have grown since. A rolled back one stays out."""
+        merged = set()
+        for commit in self.table.commits:
+            merged.update(zip(commit.batches, commit.batch_rows))
+        return [
+            stamp
+            for stamp, size in self.bronze.batch_sizes().items()
+            if (stamp, size) not in merged and (before is None or stamp < before)
+        ]
 
     def load_newest(self) -> list[Commit]:
         """Merge the newest batch alone, unless the current version already holds it."""
         newest = max(self.bronze.batch_sizes(), default=None)
-        if newest is None or (newest in self.held() and newest not in self.pending()):
+        if newest is None or (newest in self.table.batches() and newest not in self.pending()):
             return []
-        return [self.merge([newest])]
+        return self.merge([newest])
 
     def load_each(self, before: datetime | None = None) -> list[Commit]:
-        """Merge each pending batch as a version of its own, oldest first."""
-        stamps = self._pending_before(before)
+        """Merge each pending batch as a version of its own, oldest first.
+
+        A backlog shares one pass over the stored keys instead of taking a pass per batch. A
+        strict table goes batch by batch, so that it gets as far as the batch that it refuses.
+        """
+        passes = batched(self.pending(before), 1 if self._strict else MAX_BATCHES_PER_PASS)
         return [
-            self.table.commit(self.stage([stamp], upcoming=stamps[index + 1 :]))
-            for index, stamp in enumerate(stamps)
+            commit
+            for stamps in passes
+            for commit in self.stage(stamps, version_per_batch=True).commit()
         ]
 
     def catch_up(self, before: datetime | None = None) -> list[Commit]:
         """Merge all pending batches as one version, with the same outcome as ``load_each``."""
-        stamps = self._pending_before(before)
-        return [self.merge(stamps)] if stamps else []
-
-    def held(self) -> set[datetime]:
-        """The batches that went into the current version."""
-        return {stamp for commit in self.table.ancestry() for stamp in commit.batches}
-
-    def merge(self, stamps: Sequence[datetime]) -> Commit:
-        """Merge these batches as one version, whether or not they were merged before."""
-        return self.table.commit(self.stage(stamps))
-
-    def stage(self, stamps: Sequence[datetime], upcoming: Sequence[datetime] = ()) -> Commit:
-        """Write what merging these batches changes, and return the draft that would commit it.
-
-        If they hold conflicts, those of the ``upcoming`` batches are set aside in the same pass.
-        """
-        overtaken = any(stamp > min(stamps) for stamp in self.held())
-        sizes = self.bronze.batch_sizes()
-        staged = self._stage_rows(
-            self._rows_of(stamps),
-            several_batches=len(stamps) > 1,
-            in_order=not overtaken,
-            batches=list(stamps),
-            batch_rows=[sizes[stamp] for stamp in stamps],
-        )
-        if staged.conflicting_keys:
-            done = {stamp for commit in self._conflict_commits() for stamp in commit.batches}
-            if todo := [stamp for stamp in (*stamps, *upcoming) if stamp not in done]:
-                self._set_conflicts_aside(self._rows_of(todo), batches=todo)
-        return staged.draft
+        return self.merge(self.pending(before))
+
+    def merge(self, stamps: Sequence[datetime]) -> list[Commit]:
+        """Merge these batches, if any, as one version, whether or not they were merged before."""
+        return self.stage(stamps).commit() if stamps else []
+
+    def stage(self, stamps: Sequence[datetime], version_per_batch: bool = False) -> StagedMerge:
+        """Write what merging these batches changes, without committing it."""
+        stamps, held, sizes = sorted(stamps), self.table.batches(), self.bronze.batch_sizes()
+        batches = {stamp: sizes[stamp] for stamp in stamps}
+        rows = self._rows_of(stamps)
+        pick = "each" if version_per_batch else self._winner
+        incoming = self._screen(rows, pick if len(stamps) > 1 else None)
+        if held.intersection(stamps):
+            incoming = self._without_stored_keyless(incoming)
+        in_order = all(stamp <= stamps[0] for stamp in held)
+        actions = self._actions(incoming, in_order, sum(batches.values()))
+        staged = stage_merge(self.table, actions, batches, version_per_batch)
+        self._set_conflicts_aside(rows, staged, batches=stamps)
+        return staged
 
     def merge_step(self, rows: DataFrame, step: str) -> None:
-        """Merge the stamped rows of one stream step, once, whatever order their batches come in."""
+        """Merge the stamped rows of one stream step, once, whatever order batches come in."""
         if self.table.has_step(step):
             return
-        staged = self._stage_rows(rows, several_batches=True, in_order=False, step=step)
-        if staged.conflicting_keys and not self.conflicts.has_step(step):
-            self._set_conflicts_aside(rows, step=step)
-        self.table.commit(staged.draft)
+        incoming = self._without_stored_keyless(self._screen(rows, self._winner))
+        staged = stage_merge(self.table, self._actions(incoming, in_order=False), step=step)
+        self._set_conflicts_aside(rows, staged, step=step)
+        staged.commit()
 
     def report(self, commits: Sequence[Commit]) -> tuple:
         """What these commits did, as a row with REPORT_COLUMNS."""
@@ -127,8 +132,7 @@ class SilverLoad:
         stamps = [stamp for commit in commits for stamp in commit.batches]
         quarantined = 0
         if stamps and self.conflicts.exists():
-            set_aside = self.conflicts.read_batches(stamps)
-            quarantined = set_aside.where(stamp_in(INGESTED_AT, stamps)).count()
+            quarantined = self.conflicts.read().where(stamp_in(INGESTED_AT, stamps)).count()
         return (
             self.spec.table_name,
             max(sizes, default=None),
@@ -140,39 +144,40 @@ class SilverLoad:
             self.table.head.row_count,
         )
 
-    def _pending_before(self, limit: datetime | None) -> list[datetime]:
-        return [stamp for stamp in self.pending() if limit is None or stamp < limit]
-
     def _rows_of(self, stamps: Sequence[datetime]) -> DataFrame:
         return self.bronze.read_batches(stamps).drop("file_id")
 
-    def _stage_rows(
-        self, rows: DataFrame, several_batches: bool, in_order: bool, **details: Any
-    ) -> StagedMerge:
-        if self.spec.repeated_keys == "refuse":
-            self._refuse_repeated_keys(rows)
-        if self.spec.when_matched == "keep":
-            pick, when_matched = "min", "keep"
-        else:
-            pick, when_matched = "max", "replace" if in_order else "replace_older"
-        incoming = screen(rows, self.spec.primary_key, pick if several_batches else None)
-        processed_at = f"{stamp_literal(self._processed_at or utc_now())} AS {PROCESSED_AT}"
-        return stage_merge(self.table, incoming, when_matched, [processed_at], **details)
-
-    def _refuse_repeated_keys(self, rows: DataFrame) -> None:
-        if example := repeated_keys(rows, self.spec.primary_key).first():
-            key = {name: example[name] for name in self.spec.primary_key}
+    def _screen(self, rows: DataFrame, pick: Pick | None) -> Incoming:
+        key = self.spec.primary_key
+        if self._strict and (example := repeated_keys(rows, key).first()):
+            values = {name: example[name] for name in key}
             raise AmbiguousMerge(
-                f"{self.table.full_name} is unchanged: the batch of {example[INGESTED_AT]} "
-                f"holds {example.source_rows} rows for the key {key}"
+                f"{self.table.full_name} refuses the batch of {example[INGESTED_AT]}, "
+                f"which holds {example.source_rows} rows for the key {values}"
             )
-
-    def _conflict_commits(self) -> list[Commit]:
-        return self.conflicts.commits if self.conflicts.exists() else []
-
-    def _set_conflicts_aside(self, rows: DataFrame, **details: Any) -> None:
-        self.conflicts.create(self._source_ddl)
-        append(self.conflicts, conflicting_rows(rows, self.spec.primary_key), **details)
+        return screen(rows, key, pick)
+
+    def _without_stored_keyless(self, incoming: Incoming) -> Incoming:
+        """A batch that comes again, or in parts, inserts each of its keyless rows only once."""
+        stored = self.table.read_inserted().where(f"NOT {all_filled(self.spec.primary_key)}")
+        columns = map(quoted, incoming.keyless.columns)
+        return Incoming(incoming.keyed, incoming.keyless.subtract(stored.selectExpr(*columns)))
+
+    def _actions(self, incoming: Incoming, in_order: bool, incoming_rows: int = 0) -> DataFrame:
+        when_matched = self.spec.when_matched
+        if when_matched == "replace" and not in_order:
+            when_matched = "replace_older"
+        processed_at = stamp_literal(self._processed_at or utc_now())
+        actions = match_with_table(self.table, incoming, when_matched, incoming_rows)
+        return actions.selectExpr("*", f"{processed_at} AS {PROCESSED_AT}")
+
+    def _set_conflicts_aside(self, rows: DataFrame, staged: StagedMerge, **details: Any) -> None:
+        if staged.conflicts is None:
+            return
+        differing = rows.join(staged.conflicts, [*self.spec.primary_key, INGESTED_AT], "left_semi")
+        known = self.conflicts.create(self._source_ddl).read()
+        new = differing.selectExpr(*map(quoted, known.columns)).subtract(known)
+        append(self.conflicts, new, **details)
         self.conflicts.publish()
 
 

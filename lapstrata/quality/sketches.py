@@ -24,8 +24,7 @@ def summarise_deliveries(lake: Lake, feed: Feed) -> Table:
     """Store a row count and sketches of keys and drivers for each delivery that has none yet."""
     table = lake.table(f"audit.{feed.spec.table_name}_sketches")
     table.create(f"{DELIVERED_AT} timestamp_ntz, row_count bigint, keys binary, drivers binary")
-    done = {stamp for commit in table.ancestry() for stamp in commit.batches}
-    if stamps := [stamp for stamp in feed.batch_sizes() if stamp not in done]:
+    if stamps := sorted(feed.batch_sizes().keys() - table.batches()):
         key = f"xxhash64({listed(feed.spec.primary_key)})"
         summaries = (
             feed.read_batches(stamps)

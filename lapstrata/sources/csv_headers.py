@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from lapstrata.functions.csv_cells import cells_of, unquoted, well_quoted
+from lapstrata.functions.csv_cells import cells_of, text_of
 from lapstrata.functions.sql_text import evaluated_once, string_array, string_literal
 from lapstrata.sources.control import TableSpec
 
@@ -18,13 +18,7 @@ _REORDERED = "array_intersect(_names, _layout) != array_intersect(_layout, _name
 
 def header_names(header: str) -> str:
     """SQL for the unquoted names in a header line; null if the line is empty or badly quoted."""
-    cells = cells_of(header)
-    return f"""
-        CASE WHEN {header} = '' THEN NULL
-             WHEN NOT contains({header}, '"') THEN split({header}, ',')
-             WHEN {well_quoted(header, cells)} THEN transform({cells}, cell -> {unquoted("cell")})
-        END
-    """
+    return f"if({header} = '', NULL, transform({cells_of(header)}, cell -> {text_of('cell')}))"
 
 
 def locate_columns(files: DataFrame, header: str, layout: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from lapstrata.functions.csv_cells import cells_of, is_missing, typed, unquoted, well_quoted
+from lapstrata.functions.csv_cells import cells_of, is_missing, typed
 from lapstrata.functions.sql_text import evaluated_once, quoted
 from lapstrata.functions.stamps import DELIVERED_AT
 from lapstrata.sources.control import TableSpec
@@ -36,14 +36,14 @@ def split_lines(lines: DataFrame) -> DataFrame:
     """
     verdict = f"""
         CASE WHEN _line_no = 1 THEN if(_positions IS NULL, '{UNUSABLE_HEADER}', '{USABLE_HEADER}')
-             WHEN NOT {well_quoted("_line", "_cells")} THEN '{QUOTING}'
+             WHEN _cells IS NULL THEN '{QUOTING}'
              WHEN size(_cells) != _width THEN '{CELL_COUNT}'
         END
     """
     return (
         lines.where("_line_no = 1 OR (_positions IS NOT NULL AND _line != '')")
-        .selectExpr("*", f"{cells_of('_line')} AS _cells")
-        .selectExpr("*", evaluated_once(verdict, "_verdict"))
+        .selectExpr("*", evaluated_once(cells_of("_line"), "_cells"))
+        .selectExpr("*", f"{verdict} AS _verdict")
     )
 
 
@@ -53,7 +53,9 @@ def judge_lines(
     """A table's headers and data lines, with JUDGED_COLUMNS and the typed layout columns."""
     texts = {f"_text{index}": column for index, column in enumerate(spec.columns)}
     cells = (f"get(_cells, _positions[{index}]) AS {text}" for index, text in enumerate(texts))
-    values = (f"{typed(text, column.type)} AS {quoted(column.name)}" for text, column in texts.items())
+    values = (
+        f"{typed(text, column.type)} AS {quoted(column.name)}" for text, column in texts.items()
+    )
     misfit = " OR ".join(
         f"({quoted(column.name)} IS NULL AND NOT {is_missing(text)})"
         for text, column in texts.items()
@@ -62,7 +64,6 @@ def judge_lines(
     return (
         split_lines(source.lines(spec.file_name, spec.headers, stamps))
         .selectExpr(*_LINE_COLUMNS, "_verdict", *cells)
-        .selectExpr(*_LINE_COLUMNS, "_verdict", *(f"{unquoted(text)} AS {text}" for text in texts))
         .selectExpr("*", *values)
         .selectExpr(
             *_LINE_COLUMNS, *map(quoted, spec.column_names), evaluated_once(verdict, "_verdict")

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapstrata.functions.csv_cells import CELL_TYPES, MARKER_SQL, typed, unquoted
+from lapstrata.functions.csv_cells import CELL_TYPES, MARKER_SQL, typed
 from lapstrata.functions.sql_text import string_array
 from lapstrata.functions.stamps import DELIVERED_AT
 from lapstrata.sources.control import ColumnSpec, ControlError, TableSpec
@@ -41,7 +41,7 @@ def batch_types(
         split_lines(source.lines(file_name, layout, stamps))
         .where("_verdict IS NULL")
         .selectExpr(DELIVERED_AT, "_cells", "posexplode(_positions) AS (column_no, position)")
-        .selectExpr(DELIVERED_AT, "column_no", f"{unquoted('_cells[position]')} AS text")
+        .selectExpr(DELIVERED_AT, "column_no", "_cells[position] AS text")
         .selectExpr("*", f"text = {MARKER_SQL} AS marker", f"{_fit('text')} AS fit")
     )
     columns = cells.groupBy(DELIVERED_AT, "column_no").agg(

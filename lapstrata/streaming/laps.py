@@ -19,8 +19,9 @@ from lapstrata.operators.joins import lookup
 from lapstrata.operators.latest import latest_rows
 from lapstrata.sources.feeds import Feed
 from lapstrata.streaming.runner import StreamRunner
+from lapstrata.tables.merges import merge
 from lapstrata.tables.table import Table
-from lapstrata.tables.writes import append, merge
+from lapstrata.tables.writes import append
 
 DRIVERS_PER_PART = 64
 

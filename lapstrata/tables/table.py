@@ -138,6 +138,10 @@ class Table:
             updated.selectExpr("*", "'update'")
         )
 
+    def batches(self, version: int | None = None) -> set[datetime]:
+        """The stamps of the batches that went into a version."""
+        return {stamp for commit in self.ancestry(version) for stamp in commit.batches}
+
     def batch_sizes(self) -> dict[datetime, int]:
         """Rows per batch of a table that was appended to batch by batch, oldest first."""
         sizes: Counter[datetime] = Counter()

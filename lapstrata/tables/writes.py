@@ -1,4 +1,4 @@
-"""The writes that give a table its next version: append, overwrite and merge.
+"""The writes that give a table its next version: append, overwrite and a list of changes.
 
 Keyword arguments called ``details`` are recorded in the commit; see ``Commit`` for them.
 """
@@ -7,8 +7,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -16,38 +14,20 @@ from pyspark.sql.types import StructType
 
 from lapstrata.frames import write_counted
 from lapstrata.functions.sql_text import quoted
-from lapstrata.operators.merge import ACTION, CONFLICTED, Incoming
 from lapstrata.tables.history import Commit
-from lapstrata.tables.table import VERSION_COLUMN, Table
+from lapstrata.tables.table import Table
 
 log = logging.getLogger(__name__)
 
-# The keys of a table with this many rows, and this many times the incoming ones, are cut down to
-# the incoming keys before they are joined.
-LARGE_TABLE_ROWS = 5_000_000
-LARGE_TABLE_RATIO = 20
-# A merge also writes a snapshot once this many merges have left updates for readers to lay over
-# the older rows, and those updates amount to this share of the table.
-SNAPSHOT_AFTER_MERGES = 10
-SNAPSHOT_AFTER_SHARE = 0.2
-
 
 class ColumnMismatch(ValueError):
     """The rows lack a column of the table that they should be written to."""
 
 
-@dataclass(frozen=True)
-class StagedMerge:
-    """A merge whose rows are written but which no reader sees until ``draft`` is committed."""
-
-    draft: Commit
-    conflicting_keys: int
-
-
 def append(table: Table, rows: DataFrame, **details: Any) -> Commit:
     """Add all rows, matching columns by name and leaving stored rows alone."""
     folder = table.new_folder()
-    count = write_counted(_conform(table, rows), table.path_of(folder))["rows"]
+    count = write_counted(conform(table, rows), table.path_of(folder))["rows"]
     return append_folder(table, folder, count, **details)
 
 
@@ -69,59 +49,6 @@ def overwrite(table: Table, rows: DataFrame, **details: Any) -> Commit:
     return table.commit(draft)
 
 
-def merge(
-    table: Table, rows: DataFrame, when_matched: str = "replace", step: str | None = None
-) -> None:
-    """Merge rows that hold each key once, unless they come from a ``step`` that is committed."""
-    if step is None or not table.has_step(step):
-        table.commit(stage_merge(table, Incoming.of_unique(rows), when_matched, step=step).draft)
-
-
-def stage_merge(
-    table: Table,
-    incoming: Incoming,
-    when_matched: str,
-    constants: Sequence[str] = (),
-    **details: Any,
-) -> StagedMerge:
-    """Write the inserts and updates that incoming rows make, without committing them.
-
-    Only the incoming rows are written, and of the stored rows only the key is read. ``constants``
-    are SQL expressions for further columns that all written rows share.
-    """
-    head = table.head
-    key = list(head.primary_key)
-    stored = table.read() if when_matched == "replace_older" else table.read_inserted()
-    offered = sum(details.get("batch_rows", ()))
-    if head.row_count >= max(LARGE_TABLE_ROWS, LARGE_TABLE_RATIO * offered):
-        # Spark can broadcast a small batch into this join, though not into the outer one.
-        stored = stored.join(incoming.keyed, key, "left_semi")
-    actions = incoming.actions(stored, key, when_matched).selectExpr(
-        "*", *constants, f"{head.version + 1}L AS {VERSION_COLUMN}"
-    )
-
-    folder = table.new_folder()
-    counts = write_counted(
-        _conform(table, actions, carry=(VERSION_COLUMN, CONFLICTED, ACTION)),
-        table.path_of(folder),
-        partition_by=[ACTION],
-        keep=f"{ACTION} IS NOT NULL",
-        inserted=f"count_if({ACTION} = 'insert')",
-        updated=f"count_if({ACTION} = 'update')",
-        conflicted=f"count_if({CONFLICTED})",
-    )
-    draft = head.draft_next(
-        "MERGE",
-        head.row_count + counts["inserted"],
-        rows_inserted=counts["inserted"],
-        rows_updated=counts["updated"],
-        inserts=f"{folder}/{ACTION}=insert" if counts["inserted"] else None,
-        updates=f"{folder}/{ACTION}=update" if counts["updated"] else None,
-        **details,
-    )
-    return StagedMerge(_with_snapshot_if_due(table, draft), counts["conflicted"])
-
-
 def apply_changes(table: Table, changes: DataFrame, key: Sequence[str], **details: Any) -> Commit:
     """Apply rows whose ``change_type`` is "insert", "update" or "delete" as one commit.
 
@@ -129,7 +56,7 @@ def apply_changes(table: Table, changes: DataFrame, key: Sequence[str], **detail
     """
     head = table.head
     kept = table.read(head.version).join(changes, list(key), "left_anti")
-    changed = _conform(table, changes, carry=["change_type"])
+    changed = conform(table, changes, carry=["change_type"])
     folder = table.new_folder()
     counts = write_counted(
         kept.unionByName(changed, allowMissingColumns=True),
@@ -143,7 +70,7 @@ def apply_changes(table: Table, changes: DataFrame, key: Sequence[str], **detail
     return table.commit(head.draft_next("REFRESH", row_count, snapshot=folder, **counts, **details))
 
 
-def _conform(table: Table, rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def conform(table: Table, rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Rows in the table's columns and types, matched by name, plus the columns to ``carry``."""
     schema = StructType.fromDDL(table.head.ddl)
     offered = rows.columns
@@ -156,13 +83,3 @@ def _conform(table: Table, rows: DataFrame, carry: Sequence[str] = ()) -> DataFr
         for column in schema
     )
     return rows.selectExpr(*casts, *carry)
-
-
-def _with_snapshot_if_due(table: Table, draft: Commit) -> Commit:
-    since_snapshot = takewhile(lambda commit: not commit.snapshot, [draft, *table.ancestry()])
-    updates = [commit.rows_updated for commit in since_snapshot if commit.updates]
-    if len(updates) < SNAPSHOT_AFTER_MERGES or sum(updates) < SNAPSHOT_AFTER_SHARE * draft.row_count:
-        return draft
-    folder = table.new_folder()
-    table.preview(draft).write.parquet(table.path_of(folder))
-    return replace(draft, snapshot=folder)
