@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 from lapstrata.sources.control import TableSpec, series_control
 
@@ -31,15 +32,20 @@ _SHARED_TABLES = (
 _PLACE_NO = "CASE WHEN regexp_full_match(place, ' *[0-9]+ *') THEN TRY_CAST(place AS INT) END"
 
 
+def has_definition(query: Callable) -> bool:
+    """Whether SQL can state a query's result; it can't for estimates and models."""
+    return _own_file(query).is_file()
+
+
 def definition(query: Callable) -> str:
     """The SQL statement that defines a query function's result, with the shared tables it uses.
 
     Those include ``current_<table>`` for each feed: the latest row per key, with ``place_no``
     where the feed has a place.
     """
-    sql = _read(query.__module__.rpartition(".")[0], query.__name__)
+    sql = _own_file(query).read_text("utf-8")
     shared = {f"current_{name}": _current_rows(spec) for name, spec in series_control().items()}
-    shared |= {name: _read(__package__, name) for name in _SHARED_TABLES}
+    shared |= {name: _file(__package__, name).read_text("utf-8") for name in _SHARED_TABLES}
     used: list[str] = []
     for name, body in reversed(shared.items()):
         if re.search(rf"\b{name}\b", "\n".join([sql, *used])):
@@ -47,11 +53,16 @@ def definition(query: Callable) -> str:
     return "WITH " + ",\n".join(used) + f"\nSELECT * FROM (\n{sql})" if used else sql
 
 
-def _read(package: str, name: str) -> str:
-    return (files(package) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+def _own_file(query: Callable) -> Traversable:
+    return _file(query.__module__.rpartition(".")[0], query.__name__)
+
+
+def _file(package: str, name: str) -> Traversable:
+    return files(package) / "sql" / f"{name}.sql"
 
 
 def _current_rows(spec: TableSpec) -> str:
     place = f", {_PLACE_NO} AS place_no" if "place" in spec.column_names else ""
     latest_first = f"PARTITION BY {', '.join(spec.primary_key)} ORDER BY delivered_at DESC"
-    return f"SELECT *{place} FROM {spec.table_name} QUALIFY row_number() OVER ({latest_first}) = 1\n"
+    is_latest = f"row_number() OVER ({latest_first}) = 1"
+    return f"SELECT *{place} FROM {spec.table_name} QUALIFY {is_latest}\n"

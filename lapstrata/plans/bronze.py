@@ -73,10 +73,10 @@ def ingest_csv(
     part that the same step has stored before.
     """
     specs = list(specs)
-    delivered = source.batches()
+    delivered = source.batches([spec.file_name for spec in specs])
 
     def stage(spec: TableSpec) -> _StagedLines | None:
-        return _stage(lake, spec, source, delivered.get(spec.file_name, []), step)
+        return _stage(lake, spec, source, delivered[spec.file_name], step)
 
     while staged := [lines for lines in side_by_side(lake.spark, stage, specs) if lines]:
         _note_files(lake, staged)

@@ -94,17 +94,17 @@ def refresh_wins(lake: Lake) -> Table:
     versions = _silver_versions(lake, WINS)
     if built_from == versions:
         return table
-    operations = {
-        commit.operation
+    merged_only = (
+        lake.table(f"silver.{source}").only_merged_since(version)
         for source, version in built_from.items()
-        for commit in lake.table(f"silver.{source}").commits[version + 1 :]
-    }
-    if operations != {"MERGE"}:
+    )
+    if not (built_from and all(merged_only)):
         return rebuild_mart(lake, WINS)
 
     changes = wins_changes(table.read(), _adjusted_wins(lake, table.read(), built_from))
-    kept = Scratch(lake.spark, "wins").keep(changes.select("driver_id", "change_type", "after.*"))
-    apply_changes(table, kept, ["driver_id"], **_provenance(lake, versions))
+    with Scratch(lake.spark, "wins") as scratch:
+        kept = scratch.keep(changes.select("driver_id", "change_type", "after.*"))
+        apply_changes(table, kept, ["driver_id"], **_provenance(lake, versions))
     return table
 
 

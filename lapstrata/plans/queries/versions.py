@@ -8,11 +8,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapstrata.errors import UnknownVersion
 from lapstrata.functions.stamps import INGESTED_AT, PROCESSED_AT
 from lapstrata.plans.gold import both_leaderboards, build_gold
 from lapstrata.plans.queries.replay import Replay, replayed
 from lapstrata.plans.rollback import preview_restore, undo_delivery
-from lapstrata.tables.table import Table, UnknownVersion
+from lapstrata.tables.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +33,9 @@ def circuits_rollback(
     )
 
 
-def table_history(spark: SparkSession, data_dir: str, restores: Sequence[int] = (1, 4)) -> DataFrame:
+def table_history(
+    spark: SparkSession, data_dir: str, restores: Sequence[int] = (1, 4)
+) -> DataFrame:
     """The history of silver circuits after its loads and those restores that are possible."""
     table = replayed(spark, data_dir, "circuits").table
     for version in restores:
@@ -89,11 +92,4 @@ def rollback_rebuild_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _log_history(table: Table) -> None:
-    for commit in table.commits:
-        log.info(
-            "%s version %d: %s, %d rows",
-            table.full_name,
-            commit.version,
-            commit.operation,
-            commit.row_count,
-        )
+    log.info("history of %s: %s", table.full_name, "; ".join(map(str, table.commits)))

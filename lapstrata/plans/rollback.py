@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from lapstrata.errors import TableMismatch
 from lapstrata.frames import side_by_side
 from lapstrata.functions.stamps import INGESTED_AT, PROCESSED_AT
 from lapstrata.operators.changes import diff
@@ -17,13 +18,20 @@ from lapstrata.tables.table import Table
 
 
 def preview_restore(table: Table, version: int) -> DataFrame:
-    """The ``diff`` from a keyed table's current rows to those of a version, stamps apart."""
-    key = table.head.primary_key
+    """The ``diff`` from a keyed table's current rows to those of a version, stamps apart.
+
+    If only merges lie between the two, just the keys that they wrote are compared.
+    """
+    key = list(table.head.primary_key)
     if not key:
-        raise ValueError(f"{table.full_name} has no primary key to compare its versions by")
-    current = table.read()
+        raise TableMismatch(f"{table.full_name} has no primary key to compare its versions by")
+    if table.only_merged_since(version):
+        current = table.changed_since(version)
+        restored = table.read(version).join(current, key, "left_semi")
+    else:
+        current, restored = table.read(), table.read(version)
     compared = [name for name in current.columns if name not in (*key, INGESTED_AT, PROCESSED_AT)]
-    return diff(current, table.read(version), key, compared)
+    return diff(current, restored, key, compared)
 
 
 def last_version_without(table: Table, stamp: datetime) -> int | None:

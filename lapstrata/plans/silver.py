@@ -9,6 +9,7 @@ from typing import Any, Protocol
 
 from pyspark.sql import DataFrame
 
+from lapstrata.errors import AmbiguousMerge
 from lapstrata.frames import MAX_BATCHES_PER_PASS, report_frame, side_by_side
 from lapstrata.functions.sql_text import all_filled, quoted
 from lapstrata.functions.stamps import INGESTED_AT, PROCESSED_AT, stamp_in, stamp_literal, utc_now
@@ -25,10 +26,6 @@ REPORT_COLUMNS = """
 """
 
 
-class AmbiguousMerge(ValueError):
-    """A batch holds a key more than once, and its table is set to refuse such batches."""
-
-
 class Bronze(Protocol):
     """Stamped batches: a bronze table or a feed."""
 

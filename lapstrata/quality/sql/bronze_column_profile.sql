@@ -8,15 +8,17 @@ WITH cells AS (
     UNION ALL
     SELECT 'qualifying', * FROM (SELECT COLUMNS(* EXCLUDE (delivered_at))::VARCHAR FROM qualifying)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-), text_columns AS (
-    SELECT table_name, unnest(string_split(names, ' ')) AS column_name, true AS is_text
-    FROM (VALUES ('drivers', 'driver_ref car_number code forename surname nationality url'),
-                 ('results', 'place place_text time_text total_ms fastest_lap fastest_lap_time'),
-                 ('qualifying', 'place q1 q2 q3')) AS texts (table_name, names)
+), profiled AS (
+    SELECT 'drivers' AS table_name, column_name, column_type FROM (DESCRIBE drivers)
+    UNION ALL SELECT 'results', column_name, column_type FROM (DESCRIBE results)
+    UNION ALL SELECT 'qualifying', column_name, column_type FROM (DESCRIBE qualifying)
 )
-SELECT table_name, column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,
+SELECT table_name, column_name, count(cells.table_name) AS row_count,
+       count(cells.table_name) - count(cell) AS null_count,
        count(*) FILTER (cell = '\N') AS marker_count, count(*) FILTER (cell = '') AS empty_count,
        count(DISTINCT cell) FILTER (cell NOT IN ('', '\N')) AS distinct_values,
-       (max(length(cell)) FILTER (is_text AND cell NOT IN ('', '\N')))::INT AS max_length
-FROM cells LEFT JOIN text_columns USING (table_name, column_name)
+       (max(length(cell)) FILTER (column_type = 'VARCHAR' AND cell NOT IN ('', '\N')))::INT
+           AS max_length
+FROM profiled LEFT JOIN cells USING (table_name, column_name)
+WHERE column_name <> 'delivered_at'
 GROUP BY ALL

@@ -13,6 +13,7 @@ from typing import Any
 import yaml
 from pyspark.sql import SparkSession
 
+from lapstrata.errors import ControlError
 from lapstrata.functions.csv_cells import CELL_TYPES
 from lapstrata.functions.sql_text import quoted
 from lapstrata.functions.stamps import DELIVERED_AT, INGESTED_AT, PROCESSED_AT
@@ -23,10 +24,6 @@ RESERVED_COLUMNS = ("file_id", DELIVERED_AT, INGESTED_AT, PROCESSED_AT)
 _CHOICES = {"when_matched": ("replace", "keep"), "repeated_keys": ("screen", "refuse")}
 
 
-class ControlError(ValueError):
-    """The control file can't be used as it stands."""
-
-
 @dataclass(frozen=True)
 class ColumnSpec:
     """A stored column, its SQL type, and what CSV headers call it."""
@@ -110,7 +107,10 @@ def parse_control(text: str) -> Control:
 
 def read_control(spark: SparkSession, path: str) -> Control:
     """Read a control file from any path that Spark can reach."""
-    return parse_control(Location(spark, path).read_text())
+    location = Location(spark, path)
+    if not location.is_file():
+        raise ControlError(f"there is no control file {path}")
+    return parse_control(location.read_text())
 
 
 def series_control() -> Control:

@@ -36,8 +36,8 @@ _COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)$"
 
 
 class CsvSource(Protocol):
-    def batches(self) -> dict[str, list[datetime]]:
-        """For each file name, the stamps of the deliveries that hold it, oldest first."""
+    def batches(self, file_names: Sequence[str]) -> dict[str, list[datetime]]:
+        """For each of these names, the stamps of the deliveries that hold it, oldest first."""
 
     def lines(
         self, file_name: str, layout: Sequence[str], stamps: Sequence[datetime] | None = None
@@ -60,9 +60,10 @@ class Uploads:
     def in_folder(cls, spark: SparkSession, folder: str, multiline: bool = False) -> Uploads:
         return cls(spark.read.schema(UPLOAD_COLUMNS).parquet(f"{folder}/{UPLOADS_FILE}"), multiline)
 
-    def batches(self) -> dict[str, list[datetime]]:
-        stamps = self.files.groupBy("file_name").agg(F.array_sort(F.collect_set(DELIVERED_AT)))
-        return dict(stamps.collect())
+    def batches(self, file_names: Sequence[str]) -> dict[str, list[datetime]]:
+        listed = self.files.where(F.col("file_name").isin(list(file_names)))
+        stamps = listed.groupBy("file_name").agg(F.array_sort(F.collect_set(DELIVERED_AT)))
+        return {name: [] for name in file_names} | dict(stamps.collect())
 
     def lines(
         self, file_name: str, layout: Sequence[str], stamps: Sequence[datetime] | None = None
@@ -116,8 +117,8 @@ class SourceFolder:
                 found[file_name][f"{self.path}/{entry}/{file_name}"] = stamp
         return dict(found)
 
-    def batches(self) -> dict[str, list[datetime]]:
-        return {name: sorted(set(places.values())) for name, places in self._paths.items()}
+    def batches(self, file_names: Sequence[str]) -> dict[str, list[datetime]]:
+        return {name: sorted(set(self._paths.get(name, {}).values())) for name in file_names}
 
     def lines(
         self, file_name: str, layout: Sequence[str], stamps: Sequence[datetime] | None = None
@@ -153,7 +154,9 @@ class SourceFolder:
         texts = every.selectExpr(f"{_decoded('uri')} AS _path", "'' AS csv_text")
         return texts.join(scanned, "_path", "left_anti")
 
-    def _lines_of_large_files(self, places: dict[str, datetime], layout: Sequence[str]) -> DataFrame:
+    def _lines_of_large_files(
+        self, places: dict[str, datetime], layout: Sequence[str]
+    ) -> DataFrame:
         """Number the lines of files that Spark reads in several splits, without shuffling them.
 
         A line's number is its place in its split plus the lines of the splits before. The lines

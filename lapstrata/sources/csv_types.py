@@ -13,10 +13,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapstrata.errors import ControlError
 from lapstrata.functions.csv_cells import CELL_TYPES, MARKER_SQL, typed
 from lapstrata.functions.sql_text import string_array
 from lapstrata.functions.stamps import DELIVERED_AT
-from lapstrata.sources.control import ColumnSpec, ControlError, TableSpec
+from lapstrata.sources.control import ColumnSpec, TableSpec
 from lapstrata.sources.csv_files import CsvSource
 from lapstrata.sources.csv_headers import header_names
 from lapstrata.sources.csv_records import split_lines

@@ -11,6 +11,7 @@ from lapstrata.functions.stamps import DELIVERED_AT, INGESTED_AT, stamp_in
 from lapstrata.functions.values import with_numeric_place
 from lapstrata.operators.latest import latest_rows
 from lapstrata.sources.control import TableSpec, series_control
+from lapstrata.storage import Location
 
 
 class Feed:
@@ -29,6 +30,9 @@ class Feed:
             return f"{self.spec.ddl}, {DELIVERED_AT} timestamp_ntz"
         return self.spark.read.parquet(self.path).schema.toDDL()
 
+    def exists(self) -> bool:
+        return Location(self.spark, self.path).exists()
+
     def read(self) -> DataFrame:
         """Every delivered row, repeats and superseded rows included."""
         return self.spark.read.schema(self.ddl).parquet(self.path)

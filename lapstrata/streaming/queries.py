@@ -9,55 +9,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lapstrata.functions.stamps import INGESTED_AT, PROCESSED_AT
-from lapstrata.sources.control import club_control
-from lapstrata.sources.csv_files import UPLOADS_FILE
-from lapstrata.sources.feeds import series_feeds
-from lapstrata.streaming import laps, layers
+from lapstrata.streaming.jobs import JOBS
+from lapstrata.streaming.laps import session_rows
 from lapstrata.streaming.runner import StreamRunner
 from lapstrata.tables.lake import Lake
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each uploaded CSV file added to bronze."""
-    files = layers.ingest_uploads(_runner(spark), club_control(), f"{data_dir}/{UPLOADS_FILE}")
-    return files.read().select(
+    return _streamed(spark, data_dir, "bronze_ingest").select(
         "file_id", "table_name", INGESTED_AT, "usable", "rows_stored", "bad_lines"
     )
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver results, kept up to date from their stream."""
-    results = series_feeds(spark, data_dir)["results"]
-    return layers.upsert_feed(_runner(spark), results).read().drop(PROCESSED_AT)
+    return _streamed(spark, data_dir, "silver_upsert").drop(PROCESSED_AT)
 
 
 def stream_gold_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wins leaderboard, kept up to date from the stream of results."""
-    feeds = series_feeds(spark, data_dir)
-    return layers.maintain_wins(_runner(spark), feeds["results"], feeds["drivers"]).read()
+    return _streamed(spark, data_dir, "gold_wins")
 
 
 def stream_lap_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lap feed without repeats and unchanged resends."""
-    return laps.distinct_readings(_runner(spark), series_feeds(spark, data_dir)["lap_times"]).read()
+    return _streamed(spark, data_dir, "lap_dedup")
 
 
 def stream_lap_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity and best pace per race in five-minute windows."""
-    return laps.activity_windows(_runner(spark), series_feeds(spark, data_dir)["lap_times"]).read()
+    return _streamed(spark, data_dir, "lap_windows")
 
 
 def stream_track_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's runs on track, split by pauses of more than ten minutes."""
-    sessions = laps.track_sessions(_runner(spark), series_feeds(spark, data_dir)["lap_times"])
-    return laps.session_rows(sessions.read())
+    return session_rows(_streamed(spark, data_dir, "track_sessions"))
 
 
 def stream_pit_lap_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pit stop with the lap that it ended."""
-    feeds = series_feeds(spark, data_dir)
-    return laps.pit_stop_laps(_runner(spark), feeds["pit_stops"], feeds["lap_times"]).read()
+    return _streamed(spark, data_dir, "pit_lap_join")
 
 
-def _runner(spark: SparkSession) -> StreamRunner:
-    return StreamRunner(Lake.temporary(spark))
+def _streamed(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    return JOBS[job](StreamRunner(Lake.temporary(spark)), data_dir).read()

@@ -10,6 +10,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapstrata.errors import ConcurrentWrite
 from lapstrata.storage import Location
 
 _COLUMNS = """
@@ -52,8 +53,11 @@ class Commit:
     inserts: str | None = None
     updates: str | None = None
 
+    def __str__(self) -> str:
+        return f"version {self.version}: {self.operation}, {self.row_count} rows"
+
     def draft_next(self, operation: str, row_count: int, **details: Any) -> Commit:
-        """Describe the version after this one. Nothing changes until a table commits the draft."""
+        """Describe the version after this one. Nothing changes until a table commits it."""
         details = {"ddl": self.ddl, "primary_key": self.primary_key, **details}
         return Commit(operation, row_count, self.version + 1, **details)
 
@@ -71,7 +75,7 @@ class History:
         return self._spark.read.schema(_COLUMNS).json(self._folder, mode="FAILFAST")
 
     def commits(self) -> list[Commit]:
-        """Every commit, indexed by version. The files are read again only if there is a new one."""
+        """Every commit, indexed by version. The files are reread only if there is a new one."""
         if self._next_file.exists():
             stored = (Commit(**row.asDict()) for row in self.frame().collect())
             self._remember(sorted(stored, key=lambda commit: commit.version))
@@ -80,7 +84,10 @@ class History:
     def add(self, commit: Commit) -> None:
         """Store a commit. This fails if another writer has taken its version number."""
         record = json.dumps(asdict(commit), default=datetime.isoformat)
-        self._file(commit.version).write_once(record)
+        try:
+            self._file(commit.version).write_once(record)
+        except FileExistsError as error:
+            raise ConcurrentWrite(f"{error}; run the job again") from error
         self._remember([*self._commits[: commit.version], commit])
 
     def _remember(self, commits: list[Commit]) -> None:

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from lapstrata.errors import MissingTable
 from lapstrata.frames import side_by_side
 from lapstrata.storage import Location, ScratchFolder
 from lapstrata.tables.table import Table
@@ -14,7 +15,7 @@ DATABASES = ("bronze", "silver", "gold", "quarantine", "audit")
 
 
 class Lake:
-    """Hands out the tables ``root/<database>/<name>``; ``roots`` moves single databases elsewhere."""
+    """Hands out the tables ``root/<database>/<name>``; ``roots`` puts databases elsewhere."""
 
     def __init__(self, spark: SparkSession, root: str, roots: Mapping[str, str] | None = None):
         self.spark = spark
@@ -34,7 +35,7 @@ class Lake:
         if full_name not in self._tables:
             database, _, name = full_name.partition(".")
             if database not in self._roots or not name.isidentifier():
-                raise ValueError(f"{full_name!r} is not a table in one of {DATABASES}")
+                raise MissingTable(f"{full_name!r} is not a table in one of {DATABASES}")
             table = Table(self.spark, self._roots[database], database, name)
             self._tables.setdefault(full_name, table)
         return self._tables[full_name]

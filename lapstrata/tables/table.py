@@ -6,6 +6,7 @@ commits alone, so they never see a write that stopped halfway. A table has one w
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
@@ -15,23 +16,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lapstrata.errors import MissingTable, TableMismatch, UnknownVersion
 from lapstrata.functions.sql_text import listed, quoted, string_literal
 from lapstrata.functions.stamps import utc_now
 from lapstrata.operators.latest import latest_rows
 from lapstrata.tables.history import Commit, History
 
+log = logging.getLogger(__name__)
+
 # Stored with merged rows, to tell which of a key's updates is the last.
 VERSION_COLUMN = "_version"
 
 
-class UnknownVersion(LookupError):
-    """The table has no version with that number."""
-
-
-class MissingTable(LookupError):
-    """The table has not been created."""
-
-
 class Table:
     """The table ``database.name``, stored in the folder ``name`` under ``root``."""
 
@@ -51,7 +47,7 @@ class Table:
         if not self.exists():
             self._history.add(Commit("CREATE TABLE", 0, 0, ddl, primary_key, utc_now()))
         elif set(primary_key) != set(self.head.primary_key):
-            raise ValueError(f"{self.full_name} is keyed by {list(self.head.primary_key)}")
+            raise TableMismatch(f"{self.full_name} is keyed by {list(self.head.primary_key)}")
         return self
 
     def create_like(self, rows: DataFrame, primary_key: Sequence[str] = ()) -> Table:
@@ -125,6 +121,11 @@ class Table:
         base, _ = _folders(self.ancestry())
         return self.scan(base)
 
+    def only_merged_since(self, version: int) -> bool:
+        """Whether all commits after a version are merges, so that ``changed_since`` tells all."""
+        later = self.commits[self.commit_of(version).version + 1 :]
+        return all(commit.operation == "MERGE" for commit in later)
+
     def changed_since(self, version: int) -> DataFrame:
         """The current rows that merges after a version inserted or updated."""
         later = self.commits[self.commit_of(version).version + 1 :]
@@ -177,6 +178,7 @@ class Table:
         """Make a draft the current version. This fails if the table has moved on since."""
         commit = replace(draft, committed_at=max(utc_now(), self.head.committed_at))
         self._history.add(commit)
+        log.info("%s %s", self.full_name, commit)
         return commit
 
     def restore(self, version: int) -> Commit:

@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from lapstrata.errors import TableMismatch
 from lapstrata.frames import write_counted
 from lapstrata.functions.sql_text import quoted
 from lapstrata.tables.history import Commit
@@ -20,10 +21,6 @@ from lapstrata.tables.table import Table
 log = logging.getLogger(__name__)
 
 
-class ColumnMismatch(ValueError):
-    """The rows lack a column of the table that they should be written to."""
-
-
 def append(table: Table, rows: DataFrame, **details: Any) -> Commit:
     """Add all rows, matching columns by name and leaving stored rows alone."""
     folder = table.new_folder()
@@ -75,7 +72,7 @@ def conform(table: Table, rows: DataFrame, carry: Sequence[str] = ()) -> DataFra
     schema = StructType.fromDDL(table.head.ddl)
     offered = rows.columns
     if missing := [name for name in schema.names if name not in offered]:
-        raise ColumnMismatch(f"rows for {table.full_name} lack the columns {missing}")
+        raise TableMismatch(f"rows for {table.full_name} lack the columns {missing}")
     if extra := [name for name in offered if name not in (*schema.names, *carry)]:
         log.warning("%s has no columns %s; they are not stored", table.full_name, extra)
     casts = (

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from typing import Any
@@ -84,14 +85,31 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert got_row == wanted_row or all(map(_close, got_row, wanted_row)), (got_row, wanted_row)
 
 
-def assert_matches_definition(frame: DataFrame, query: Callable, data_dir: str) -> None:
-    """A result equals what a query's SQL definition gives on a folder of exports."""
+def assert_matches_definition(frame: DataFrame, query: Callable, data_dir: str) -> int:
+    """A result equals what a query's SQL definition gives on some exports. Returns its size."""
     expected = connect(data_dir).sql(definition(query)).to_arrow_table()
     assert_same_rows(frame.drop(*CLOCK_COLUMNS).toArrow(), expected)
-
-
-def check_query(spark: SparkSession, query: Callable, data_dir: str) -> None:
-    assert_matches_definition(query(spark, data_dir), query, data_dir)
+    return expected.num_rows
+
+
+def check_query(spark: SparkSession, query: Callable, data_dir: str) -> int:
+    return assert_matches_definition(query(spark, data_dir), query, data_dir)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
+    """Change settings of the shared session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def executed_plan(frame: DataFrame) -> str:
