@@ -6,12 +6,12 @@ whole lap of one, into a task. Windows over one driver's laps in one race are sm
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lapstrata.frames import Scratch
 from lapstrata.functions.stamps import DELIVERED_AT
-from lapstrata.operators.inversions import SMALL_GROUP, order_changes, order_changes_in_small_groups
+from lapstrata.operators.inversions import order_changes
 from lapstrata.operators.joins import lookup
 from lapstrata.operators.ordered import crowded_ids, with_preceding
 
@@ -46,7 +46,7 @@ def gaps_to_leader(lap_times: DataFrame) -> DataFrame:
 
     A driver's trace ends at their first lost or untimed lap, as the elapsed time is then unknown.
     """
-    so_far = Window.partitionBy(*RUN).orderBy("lap").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = _run_so_far("lap")
     trace = (
         lap_times.where("lap >= 1 AND lap_ms > 0")
         .withColumn("elapsed_ms", F.sum("lap_ms").over(so_far))
@@ -76,10 +76,9 @@ def gaps_to_leader(lap_times: DataFrame) -> DataFrame:
 def stints(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     """Each driver's race cut into stints, with their pace. A pit lap is the last of its stint."""
     pit_laps = pit_stops.select(*LAP).dropna().distinct()
-    events = lap_times.selectExpr(*LAP, "if(lap_ms > 0, lap_ms, NULL) AS pace_ms", "0 AS stops").union(
-        pit_laps.selectExpr(*LAP, "NULL", "1")
-    )
-    so_far = Window.partitionBy(*RUN).orderBy("lap", "stops").rowsBetween(Window.unboundedPreceding, 0)
+    paced = lap_times.selectExpr(*LAP, "if(lap_ms > 0, lap_ms, NULL) AS pace_ms", "0 AS stops")
+    events = paced.union(pit_laps.selectExpr(*LAP, "NULL", "1"))
+    so_far = _run_so_far("lap", "stops")
     return (
         events.withColumn("stint_no", (F.sum("stops").over(so_far) + 1).cast("int"))
         .where("stops = 0")
@@ -96,17 +95,7 @@ def stints(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
 
 def overtakes(lap_times: DataFrame) -> DataFrame:
     """The passes that each driver made and suffered in a race, from one lap's order to the next."""
-    scratch = Scratch(lap_times.sparkSession, "overtakes")
-    fields = lap_times.select(*RUN).distinct().groupBy("race_id").count()
-    large_fields, counted = scratch.keep_counted(fields.where(f"count > {SMALL_GROUP}"))
-    orders = (["race_id", "lap"], "previous_place", "track_place")
-
-    usual = _moves(lap_times.join(large_fields, "race_id", "left_anti"))
-    changes = order_changes_in_small_groups(usual, *orders)
-    if counted["rows"]:
-        large, counted = scratch.keep_counted(_moves(lap_times.join(large_fields, "race_id", "semi")))
-        if counted["rows"]:
-            changes = changes.unionByName(order_changes(large, *orders))
+    changes = order_changes(_moves(lap_times), ["race_id", "lap"], "previous_place", "track_place")
     return changes.groupBy(*RUN).agg(
         F.sum("gained").alias("passes_made"), F.sum("lost").alias("passes_suffered")
     )
@@ -140,7 +129,9 @@ def pit_stop_summary(pit_stops: DataFrame, results: DataFrame, races: DataFrame)
 
     The median is read off a count per millisecond value, which doesn't grow with the stops.
     """
-    teams = results.groupBy(*RUN).agg(F.min_by("constructor_id", "result_id").alias("constructor_id"))
+    teams = results.groupBy(*RUN).agg(
+        F.min_by("constructor_id", "result_id").alias("constructor_id")
+    )
     team = ["season", "constructor_id"]
     stops = lookup(settled_stops(pit_stops), teams, RUN)
     histogram = (
@@ -163,6 +154,10 @@ def pit_stop_summary(pit_stops: DataFrame, results: DataFrame, races: DataFrame)
     )
 
 
+def _run_so_far(*order: str) -> WindowSpec:
+    return Window.partitionBy(*RUN).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+
+
 def _moves(lap_times: DataFrame) -> DataFrame:
     """The laps on which a driver has a place and had one on the lap before."""
     in_order = Window.partitionBy(*RUN).orderBy("lap")

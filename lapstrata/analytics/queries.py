@@ -28,7 +28,8 @@ def pole_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wins_by_nationality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wins by nationality and season, with subtotals and a grand total."""
-    return results.wins_by_nationality(*current_rows(spark, data_dir, "results", "drivers", "races"))
+    tables = current_rows(spark, data_dir, "results", "drivers", "races")
+    return results.wins_by_nationality(*tables)
 
 
 def circuit_top_winners(spark: SparkSession, data_dir: str) -> DataFrame:

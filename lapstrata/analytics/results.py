@@ -46,13 +46,13 @@ def pole_conversion(results: DataFrame, qualifying: DataFrame) -> DataFrame:
 
 def wins_by_nationality(results: DataFrame, drivers: DataFrame, races: DataFrame) -> DataFrame:
     """Wins and winners by nationality and season, with subtotals; ``grain`` names the level."""
-    nationalities = drivers.select("driver_id", folded_label(F.col("nationality")).alias("nationality"))
+    nationality = folded_label(F.col("nationality")).alias("nationality")
     grain = "elt(CAST(grouping_id() AS int) + 1, 'both', 'nationality', 'season', 'total')"
     return (
         lookup(_wins(results), races.select("race_id", "season"), ["race_id"], "left")
         .groupBy("driver_id", "season")
         .count()
-        .join(nationalities, "driver_id")
+        .join(drivers.select("driver_id", nationality), "driver_id")
         .cube("nationality", "season")
         .agg(
             F.expr(grain).alias("grain"),
@@ -117,7 +117,11 @@ def finish_status_shares(results: DataFrame, races: DataFrame, statuses: DataFra
     by_status_id = (
         lookup(results, races.select("race_id", "season"), ["race_id"], "left")
         .groupBy("season", "status_id")
-        .agg(F.count("*").alias("entries"), F.sum("laps").alias("laps"), F.count("laps").alias("known"))
+        .agg(
+            F.count("*").alias("entries"),
+            F.sum("laps").alias("laps"),
+            F.count("laps").alias("known"),
+        )
     )
     by_text = (
         by_status_id.join(statuses, "status_id", "left")

@@ -1,7 +1,8 @@
 WITH openings AS (
     FROM (SELECT DISTINCT * FROM drivers)
     QUALIFY (driver_ref, car_number, code, forename, surname, dob, nationality, url)
-        IS DISTINCT FROM lag((driver_ref, car_number, code, forename, surname, dob, nationality, url))
+        IS DISTINCT FROM
+        lag((driver_ref, car_number, code, forename, surname, dob, nationality, url))
         OVER (PARTITION BY driver_id ORDER BY delivered_at)
 )
 SELECT driver_id, (row_number() OVER periods)::INT AS period_no,

@@ -7,7 +7,8 @@ WITH calendar AS (
     SELECT *, race_no - row_number() OVER (PARTITION BY series_id, driver_id ORDER BY race_no)
                   AS streak
     FROM calendar
-    JOIN (SELECT DISTINCT race_id, driver_id FROM current_results WHERE place_no = 1) USING (race_id)
+    JOIN (SELECT DISTINCT race_id, driver_id FROM current_results WHERE place_no = 1)
+    USING (race_id)
     WHERE driver_id IS NOT NULL
 )
 SELECT series_id, driver_id, arg_min(race_id, race_no) AS first_race_id,

@@ -7,9 +7,9 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from lapstrata.catalogue import QUERIES
 from lapstrata.errors import LoadError
 from lapstrata.frames import report_frame
 from lapstrata.functions.stamps import parse_stamp
@@ -18,8 +18,10 @@ from lapstrata.plans.gold import MARTS, POLES, WINS
 from lapstrata.plans.medallion import LAYERS, run_load
 from lapstrata.plans.rollback import preview_restore, undo_delivery
 from lapstrata.plans.silver import SELECTIONS, SilverLoad
+from lapstrata.quality.files import dry_run
+from lapstrata.registry import QUERIES
 from lapstrata.sources.control import read_control
-from lapstrata.sources.csv_files import SourceFolder, Uploads
+from lapstrata.sources.csv_files import CsvSource, SourceFolder, Uploads
 from lapstrata.streaming.jobs import JOBS
 from lapstrata.streaming.runner import StreamRunner
 from lapstrata.tables.lake import Lake
@@ -33,31 +35,35 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    builder = SparkSession.builder.appName(f"lapstrata {args.command}")
-    spark = builder.config("spark.ui.enabled", args.ui).getOrCreate()
     try:
-        result = args.run(spark, args)
-    except LoadError as refusal:
+        result = args.run(_session(args), args)
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show(args.rows, truncate=False)
+    except (LoadError, AnalysisException) as refusal:
         print(f"lapstrata: {refusal}", file=sys.stderr)
         return 1
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows, truncate=False)
     return 0
 
 
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the tables of a control file through bronze, silver and gold, or some of them."""
-    source = None
-    if args.source:
-        source = SourceFolder(spark, args.source, args.stamp, args.multiline)
-    elif args.uploads:
-        source = Uploads(spark.read.parquet(args.uploads), args.multiline)
-    control, layers = read_control(spark, args.control), args.layer or LAYERS
+    control, source = read_control(spark, args.control), _source(spark, args)
+    layers = args.layer or LAYERS
     return run_load(_lake(spark, args), control, source, layers, args.batches, args.mart)
 
 
+def check(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Judge the CSV files of the tables with declared columns, without loading anything."""
+    source = _source(spark, args)
+    specs = [spec for spec in read_control(spark, args.control).values() if not spec.is_parquet]
+    delivered = source.batches([spec.file_name for spec in specs])
+    if declared := [spec for spec in specs if spec.columns and delivered[spec.file_name]]:
+        return dry_run(source, declared)
+    raise LoadError("the source holds no CSV file of a table with declared columns")
+
+
 def show(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read a table as it is now, at an earlier version, or at a past moment."""
     table = _lake(spark, args).table(args.table)
@@ -114,6 +120,23 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     return QUERIES[args.name](spark, args.exports)
 
 
+def _session(args: Namespace) -> SparkSession:
+    settings = {"spark.ui.enabled": "false"}
+    if args.run is query:
+        # The tables of a temporary lake mustn't take over real tables' names in a metastore.
+        settings["spark.sql.catalogImplementation"] = "in-memory"
+    builder = SparkSession.builder.appName(f"lapstrata {args.command}")
+    return builder.config(map=settings).getOrCreate()
+
+
+def _source(spark: SparkSession, args: Namespace) -> CsvSource | None:
+    if args.source:
+        return SourceFolder(spark, args.source, args.stamp, args.multiline)
+    if args.uploads:
+        return Uploads(spark.read.parquet(args.uploads), args.multiline)
+    return None
+
+
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
     roots = {layer: root for layer in LAYERS if (root := getattr(args, f"{layer}_root"))}
     return Lake(spark, args.lake, roots)
@@ -134,7 +157,13 @@ def _parser() -> ArgumentParser:
         _add_shared_options(options, on_lake)
         return options
 
-    _add_load_options(command(load))
+    options = command(load)
+    _add_source_options(options, required=False)
+    options.add_argument("--layer", action="append", choices=LAYERS, help="default: all")
+    options.add_argument("--mart", action="append", choices=MARTS, help="default: leaderboards")
+    options.add_argument("--batches", choices=SELECTIONS, default="each", help="what silver merges")
+
+    _add_source_options(command(check, on_lake=False), required=True)
 
     options = command(show)
     options.add_argument("table")
@@ -174,17 +203,13 @@ def _add_shared_options(options: ArgumentParser, on_lake: bool) -> None:
             options.add_argument(f"--{layer}-root", help=f"another folder for {layer} tables")
     options.add_argument("--output", help="write the whole result to this new Parquet folder")
     options.add_argument("--rows", type=int, default=50, help="rows to print without --output")
-    options.add_argument("--ui", action="store_true", help="turn Spark's web UI on")
 
 
-def _add_load_options(options: ArgumentParser) -> None:
+def _add_source_options(options: ArgumentParser, required: bool) -> None:
     options.add_argument("--control", required=True, help="YAML file that lists the tables")
-    source = options.add_mutually_exclusive_group()
+    source = options.add_mutually_exclusive_group(required=required)
     source.add_argument("--source", help="folder of CSV files and Parquet feeds")
     source.add_argument("--uploads", help="Parquet table with one CSV text per row")
-    options.add_argument("--layer", action="append", choices=LAYERS, help="default: all")
-    options.add_argument("--mart", action="append", choices=MARTS, help="default: leaderboards")
-    options.add_argument("--batches", choices=SELECTIONS, default="each", help="what silver merges")
     options.add_argument("--multiline", action="store_true", help="allow line breaks in cells")
     options.add_argument(
         "--stamp",

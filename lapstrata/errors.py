@@ -9,6 +9,10 @@ class ControlError(LoadError):
     """The control file can't be used as it stands."""
 
 
+class MissingSource(LoadError):
+    """A load has no source, or its source folder doesn't exist."""
+
+
 class MissingTable(LoadError):
     """There is no table with that name."""
 

@@ -8,6 +8,7 @@ time and constant stack on cells of any length.
 
 from __future__ import annotations
 
+from lapstrata.functions.sql_text import string_literal
 from lapstrata.functions.values import MISSING_MARKER
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -27,8 +28,6 @@ _SPELLINGS = {
 }
 CELL_TYPES = (*_SPELLINGS, "string")
 
-MARKER_SQL = f"r'{MISSING_MARKER}'"
-
 
 def lines_of(text: str) -> str:
     """The lines of a file, which end in LF or CRLF, without their ends."""
@@ -67,13 +66,18 @@ def text_of(cell: str) -> str:
     return f"""replace({cell}, '""', '"')"""
 
 
-def is_missing(cell: str) -> str:
-    return f"({cell} IN ('', {MARKER_SQL}))"
+def typed(cell: str, cell_type: str, marker: str = MISSING_MARKER) -> str:
+    """A cell as a value of the type; null if it is empty, is the ``marker`` or doesn't fit."""
+    return f"if({is_filled(cell, marker)}, {converted(cell, cell_type)}, NULL)"
 
 
-def typed(cell: str, cell_type: str) -> str:
-    """A cell as a value of the type; null if it is missing or doesn't fit."""
+def converted(cell: str, cell_type: str) -> str:
+    """A cell as a value of the type, or null unless it is spelled exactly like one."""
     if cell_type == "string":
-        return f"if({is_missing(cell)}, NULL, {text_of(cell)})"
+        return text_of(cell)
     spelled = rf"{cell} RLIKE r'\A{_SPELLINGS[cell_type]}\z'"
     return f"if({spelled}, try_cast({cell} AS {cell_type}), NULL)"
+
+
+def is_filled(cell: str, marker: str = MISSING_MARKER) -> str:
+    return f"({cell} != '' AND {cell} != {string_literal(marker)})"

@@ -1,4 +1,4 @@
-"""Pieces of Spark SQL text. Names can come from CSV headers and paths, so they are always quoted."""
+"""Pieces of Spark SQL text. Names can come from CSV headers, so they are always quoted."""
 
 from __future__ import annotations
 
@@ -22,6 +22,10 @@ def string_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def string_in(column: str, texts: Iterable[str]) -> str:
+    return f"{column} IN ({', '.join(map(string_literal, texts))})"
+
+
 def string_array(texts: Iterable[str]) -> str:
     return f"CAST(array({', '.join(map(string_literal, texts))}) AS array<string>)"
 

@@ -1,4 +1,4 @@
-"""Typed values from the text that exports hold. Text that doesn't fit gives null, never an error."""
+"""Typed values from exported text. Text that doesn't fit gives null, never an error."""
 
 from __future__ import annotations
 

@@ -21,7 +21,7 @@ _TOTALS = {
 def driver_career_summary(
     drivers: DataFrame, results: DataFrame, sprint_results: DataFrame, qualifying: DataFrame
 ) -> DataFrame:
-    """Entries, wins, podiums, poles and points of every known driver, also those who never raced."""
+    """Entries, wins, podiums, poles and points of every known driver, even one who never raced."""
     poles = qualifying.where("place = 1").withColumn("points", F.lit(0))
     sessions = union_all(
         rows.selectExpr("driver_id", f"'{session}' AS session", "place", "points")

@@ -37,8 +37,31 @@ def constructor_standings(
     return _standings(races, results, sprint_results, "constructor_id")
 
 
+def season_summary(races: DataFrame, results: DataFrame) -> DataFrame:
+    """Each championship's calendar, the size of its field and how many drivers won a race."""
+    races = races.dropna(subset=[*CHAMPIONSHIP, "round_no"])
+    calendars = races.groupBy(*CHAMPIONSHIP).agg(
+        F.count("*").alias("races"),
+        F.count_distinct("circuit_id").alias("circuits"),
+        F.min("race_date").alias("first_race_date"),
+        F.max("race_date").alias("last_race_date"),
+    )
+    fields = (
+        lookup(results, _championship_races(races), ["race_id"])
+        .groupBy(*CHAMPIONSHIP, "driver_id", "constructor_id")
+        .agg(F.expr("max(if(place = 1, driver_id, NULL)) AS winner"))
+        .groupBy(*CHAMPIONSHIP)
+        .agg(
+            F.count_distinct("driver_id").alias("drivers"),
+            F.count_distinct("constructor_id").alias("teams"),
+            F.count_distinct("winner").alias("winners"),
+        )
+    )
+    return calendars.join(fields, CHAMPIONSHIP, "left").fillna(0, ["drivers", "teams", "winners"])
+
+
 def season_champions(races: DataFrame, results: DataFrame, sprint_results: DataFrame) -> DataFrame:
-    """Each championship's winner and margin. Equal points go to countback, and a full tie is shared.
+    """Each championship's winner and margin. Equal points go to countback; a full tie is shared.
 
     Countback compares first places, then second places and so on. A driver's record is the list
     of (minus place, count) from the best place down, so the better record is the greater list.
@@ -106,8 +129,9 @@ def _standings(
         F.coalesce(F.lead("race_no").over(so_far), "races").alias("next_start_no"),
     )
     carried = totals.selectExpr("*", "explode(sequence(start_no, next_start_no - 1)) AS race_no")
+    race_points = "if(race_no = start_no, race_points, 0) AS race_points"
     tables = lookup(carried, calendar, [*CHAMPIONSHIP, "race_no"]).selectExpr(
-        "race_id", entrant, "if(race_no = start_no, race_points, 0) AS race_points", "points", "wins"
+        "race_id", entrant, race_points, "points", "wins"
     )
     ranked = with_standing(scratch.keep(tables), ["race_id"], ["points", "wins"])
     return ranked.select(*tables.columns, F.col("standing").cast("int"))

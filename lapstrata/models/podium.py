@@ -57,7 +57,8 @@ def podium_chances(results: DataFrame, races: DataFrame) -> ScoredSeason:
     )
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
     quality["area_under_roc"] = evaluator.evaluate(scored) if quality["rows"] else None
-    return ScoredSeason(scored.selectExpr("result_id", "label = 1 AS podium", "probability"), quality)
+    predictions = scored.selectExpr("result_id", "label = 1 AS podium", "probability")
+    return ScoredSeason(predictions, quality)
 
 
 def _fitted_probability(past: DataFrame) -> Column:
@@ -71,7 +72,8 @@ def _fitted_probability(past: DataFrame) -> Column:
 
 def _form(entries: DataFrame, entrant: str) -> DataFrame:
     """How far the seasons before each season moved an entrant's log odds of a podium."""
-    earlier = Window.partitionBy(entrant).orderBy("season").rowsBetween(Window.unboundedPreceding, -1)
+    by_season = Window.partitionBy(entrant).orderBy("season")
+    earlier = by_season.rowsBetween(Window.unboundedPreceding, -1)
     podiums = F.zeroifnull(F.sum(F.sum("label")).over(earlier))
     misses = F.zeroifnull(F.sum(F.sum(1 - F.col("label"))).over(earlier))
     form = F.log1p(podiums / _PRIOR_PODIUMS) - F.log1p(misses / _PRIOR_MISSES)

@@ -19,7 +19,7 @@ _SEEDS = (1, 2, 3)
 
 
 def career_segments(results: DataFrame, segments: int = 4, min_results: int = 5) -> DataFrame:
-    """Each driver with enough results, their three shares and the cluster of their scaled shares."""
+    """Each driver with enough results, their three shares and their cluster by scaled shares."""
     spark = results.sparkSession
     shares = (F.expr(f"count_if({test}) / count(*) AS {name}") for name, test in _SHARES.items())
     drivers, spread = Scratch(spark, "segments").keep_counted(
@@ -41,7 +41,8 @@ def career_segments(results: DataFrame, segments: int = 4, min_results: int = 5)
     points = drivers.withColumn("features", array_to_vector(F.array(*scaled)))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="segment").fit(points)
+        means = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="segment")
+        return means.fit(points)
 
     best = min(side_by_side(spark, fit, _SEEDS), key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

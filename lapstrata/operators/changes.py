@@ -32,7 +32,7 @@ def diff(
         f"if(before.{quoted(name)} <=> after.{quoted(name)}, NULL, {string_literal(name)})"
         for name in compared
     )
-    change_type = "CASE WHEN before IS NULL THEN 'insert' WHEN after IS NULL THEN 'delete' ELSE 'update' END"
+    change_type = "if(before IS NULL, 'insert', if(after IS NULL, 'delete', 'update'))"
     return (
         side(before, after, "before")
         .join(side(after, before, "after"), list(key), "full")

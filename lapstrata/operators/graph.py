@@ -64,7 +64,8 @@ def hop_distances(
     node keeps the best that it knows. This ends when no route improves.
     """
     scratch = Scratch(memberships.sparkSession, "distances")
-    no_group = ", ".join(f"CAST(NULL AS {dict(memberships.dtypes)[name]}) AS {name}" for name in group)
+    types = dict(memberships.dtypes)
+    no_group = ", ".join(f"CAST(NULL AS {types[name]}) AS {name}" for name in group)
 
     def node(name: str) -> str:
         return f"struct({name} AS member, {no_group})"
@@ -106,7 +107,7 @@ def hop_distances(
 
 
 def _roots_within_chunks(links: DataFrame) -> DataFrame:
-    """For each chunk of links and each node in it, the lowest node that the chunk connects it to."""
+    """For each chunk of links and each node in it, the lowest node that it is joined to there."""
 
     def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(itertools.islice(batches, BATCHES_PER_CHUNK)):

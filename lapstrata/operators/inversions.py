@@ -1,9 +1,4 @@
-"""Counting who passed whom between two orderings of a group, without forming its pairs.
-
-Both functions take filled int positions ``before`` and ``after``, lower being ahead; equal ones
-decide nothing. They add ``gained``, the members that a row moved ahead of, and ``lost``, those it
-fell behind. A row can come back any number of times, so these are to be summed.
-"""
+"""Counting who passed whom between two orderings of a group, without forming its pairs."""
 
 from __future__ import annotations
 
@@ -12,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapstrata.frames import Scratch
 from lapstrata.functions.sql_text import listed
 from lapstrata.operators.joins import lookup
 
@@ -22,9 +18,27 @@ _DIGIT_BITS = 5
 _BRANCHES = 1 << _DIGIT_BITS
 
 
-def order_changes_in_small_groups(
-    rows: DataFrame, group: Sequence[str], before: str, after: str
-) -> DataFrame:
+def order_changes(rows: DataFrame, group: Sequence[str], before: str, after: str) -> DataFrame:
+    """Add ``gained``, the members of its group that a row passed, and ``lost``, those passing it.
+
+    ``before`` and ``after`` are filled int positions, lower being ahead; equal ones decide
+    nothing. A row can come back any number of times, so the two counts are to be summed.
+    """
+    scratch = Scratch(rows.sparkSession, "order-changes")
+    rows = scratch.keep(rows)
+    sizes = rows.groupBy(*group).agg(F.count("*").alias("_size"))
+    large_groups = sizes.where(f"_size > {SMALL_GROUP}")
+    if large_groups.isEmpty():
+        return _in_small_groups(rows, group, before, after)
+
+    # Spark splits the hot keys of a join that is written out, but not of one that feeds a window.
+    sized = scratch.keep(lookup(rows, large_groups, group, "left"))
+    small = _in_small_groups(sized.where("_size IS NULL"), group, before, after)
+    large = _in_large_groups(sized.where("_size IS NOT NULL"), group, before, after)
+    return small.unionByName(large).drop("_size")
+
+
+def _in_small_groups(rows: DataFrame, group: Sequence[str], before: str, after: str) -> DataFrame:
     """Count order changes in groups of at most SMALL_GROUP rows, with one shuffle.
 
     Each member gets the bit of its new rank. A running sum in the old order then gives the set
@@ -45,7 +59,7 @@ def order_changes_in_small_groups(
     )
 
 
-def order_changes(rows: DataFrame, group: Sequence[str], before: str, after: str) -> DataFrame:
+def _in_large_groups(rows: DataFrame, group: Sequence[str], before: str, after: str) -> DataFrame:
     """Count order changes in groups of any size, spreading each over many tasks.
 
     A position is read as a path down a tree with a bounded number of branches: small positions

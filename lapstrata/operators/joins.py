@@ -20,10 +20,8 @@ def lookup(rows: DataFrame, details: DataFrame, on: Sequence[str], how: str = "i
     that were just grouped by the same key would skip theirs, and the hot key would land in one
     task. Passing their key through an identity expression makes them take that shuffle.
     """
-    columns = [
-        f"greatest({quoted(name)}, {quoted(name)}) AS {quoted(name)}" if name in on else quoted(name)
-        for name in details.columns
-    ]
+    key = {name: "greatest({0}, {0}) AS {0}".format(quoted(name)) for name in on}
+    columns = (key.get(name, quoted(name)) for name in details.columns)
     return rows.join(details.selectExpr(*columns), list(on), how)
 
 

@@ -48,7 +48,9 @@ class Incoming:
         """Rows that are known to hold each key once."""
         return cls(rows.selectExpr("*", "false AS _conflict", "true AS _first"))
 
-    def actions(self, stored: DataFrame, key: Sequence[str], when_matched: WhenMatched) -> DataFrame:
+    def actions(
+        self, stored: DataFrame, key: Sequence[str], when_matched: WhenMatched
+    ) -> DataFrame:
         """The rows with their ACTION: "insert", "update", "conflict", or null for no change.
 
         "replace_older" replaces a stored row only with one of a later batch.

@@ -64,8 +64,9 @@ def with_preceding(
         )
         carried = sliced.where("_slice IS NOT NULL").groupBy(*part).agg(*earlier_slices)
         extended = sliced.join(carried, part, "left")
+    within_slice = _over_preceding(part, order)
     totals = (
-        _COMBINED[kind].format(f"{kind}({value}) {_over_preceding(part, order)}", name) + f" AS {name}"
+        _COMBINED[kind].format(f"{kind}({value}) {within_slice}", name) + f" AS {name}"
         for name, (kind, value) in aggregates.items()
     )
     return extended.selectExpr(*rows.columns, *totals)
@@ -89,7 +90,8 @@ def with_total_behind(
     large = rows.where(crowded).selectExpr("*", f"-({position}) AS _from_last")
     positions = large.groupBy(*key).agg(F.expr(f"sum({value}) AS _total"))
     slice_by = f"_from_last DIV {POSITIONS_PER_SLICE}"
-    totals = with_preceding(positions, [group], ["_from_last"], slice_by, **{name: ("sum", "_total")})
+    running_total = {name: ("sum", "_total")}
+    totals = with_preceding(positions, [group], ["_from_last"], slice_by, **running_total)
     small = rows.where(f"NOT ({crowded})").selectExpr("*", total)
     return small.unionByName(lookup(large, totals, key).select(*small.columns))
 

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lapstrata.frames import (
     MAX_BATCHES_PER_PASS,
@@ -20,12 +19,12 @@ from lapstrata.frames import (
     union_all,
     write_parts,
 )
-from lapstrata.functions.sql_text import quoted, string_literal
+from lapstrata.functions.sql_text import quoted
 from lapstrata.functions.stamps import DELIVERED_AT, INGESTED_AT, stamp_number
 from lapstrata.plans import quarantine
-from lapstrata.sources.control import RESERVED_COLUMNS, ColumnSpec, TableSpec
+from lapstrata.sources.control import RESERVED_COLUMNS, TableSpec
 from lapstrata.sources.csv_files import CsvSource
-from lapstrata.sources.csv_records import JUDGED_COLUMNS, SOUND, judge_lines
+from lapstrata.sources.csv_records import JUDGED_COLUMNS, SOUND, parse_lines
 from lapstrata.sources.csv_types import infer_layout
 from lapstrata.sources.feeds import Feed
 from lapstrata.tables.lake import Lake
@@ -102,12 +101,8 @@ def ingest_report(lake: Lake) -> DataFrame:
 
 def stored_layout(table: Table, spec: TableSpec) -> TableSpec:
     """A spec without declared columns, given those that its bronze table was created with."""
-    columns = (
-        ColumnSpec(field.name, field.dataType.simpleString(), field.name)
-        for field in StructType.fromDDL(table.head.ddl)
-        if field.name not in RESERVED_COLUMNS
-    )
-    return replace(spec, columns=tuple(columns))
+    types = table.read(0).drop(*RESERVED_COLUMNS).dtypes
+    return spec.with_types(dict(types))
 
 
 def _write_batches(
@@ -137,11 +132,8 @@ class _StagedLines:
     sizes: dict[datetime, int]
 
     def headers_and_bad_lines(self) -> DataFrame:
-        return self.table.scan([part_folder(self.folder, 0)], JUDGED_COLUMNS).selectExpr(
-            "*",
-            f"{string_literal(self.spec.table_name)} AS table_name",
-            f"{string_literal(self.spec.file_name)} AS file_name",
-        )
+        ddl = ", ".join(map(" ".join, JUDGED_COLUMNS.items()))
+        return self.table.scan([part_folder(self.folder, 0)], ddl)
 
     def line_parts(self) -> DataFrame:
         return self.table.scan([self.folder], f"file_id bigint, {PART} int")
@@ -172,14 +164,11 @@ def _stage(
         return None
 
     sound = f"_verdict = '{SOUND}'"
-    lines = judge_lines(source, spec, pending).selectExpr(
+    lines = parse_lines(source, spec, pending).selectExpr(
         *map(quoted, spec.column_names),
         "file_id",
         f"{DELIVERED_AT} AS {INGESTED_AT}",
-        *(
-            f"if({sound}, NULL, {name}) AS {name}"
-            for name in (DELIVERED_AT, "_path", "_line_no", "_line", "_verdict")
-        ),
+        *(f"if({sound}, NULL, {name}) AS {name}" for name in JUDGED_COLUMNS if name != "file_id"),
         f"if({sound}, {stamp_number(DELIVERED_AT, pending)}, 0) AS {PART}",
     )
     folder = table.new_folder()
@@ -189,7 +178,7 @@ def _stage(
 
 def _note_files(lake: Lake, staged: Sequence[_StagedLines]) -> None:
     judged = union_all(lines.headers_and_bad_lines() for lines in staged)
-    files = quarantine.file_headers(judged, (lines.spec for lines in staged))
+    files = quarantine.file_headers(judged, [lines.spec for lines in staged])
     counts = (
         union_all(lines.line_parts() for lines in staged)
         .groupBy("file_id")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
@@ -10,7 +10,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapstrata.frames import Scratch, side_by_side, union_all
+from lapstrata.frames import Scratch, report_frame, side_by_side, union_all
+from lapstrata.functions.csv_cells import converted
 from lapstrata.functions.values import with_numeric_place
 from lapstrata.marts import careers, championships, leaderboards, wide
 from lapstrata.operators.changes import diff
@@ -49,6 +50,7 @@ MARTS = {
     ),
     "driver_standings": Mart(championships.driver_standings, _SCORED),
     "constructor_standings": Mart(championships.constructor_standings, _SCORED),
+    "season_summary": Mart(championships.season_summary, ("races", "results")),
 }
 
 
@@ -69,11 +71,11 @@ def rebuild_mart(lake: Lake, name: str, as_of: datetime | None = None) -> Table:
     The commit notes the silver versions and the newest delivery that the table shows.
     """
     versions = _silver_versions(lake, name, as_of)
-    inputs = (
+    inputs = [
         _for_marts(source, lake.table(f"silver.{source}").read(version))
         for source, version in versions.items()
-    )
-    return write_mart(lake, name, inputs, **_provenance(lake, versions))
+    ]
+    return write_mart(lake, name, _with_joinable_ids(inputs), **_provenance(lake, versions))
 
 
 def write_mart(lake: Lake, name: str, rows: Iterable[DataFrame], **details: Any) -> Table:
@@ -115,12 +117,15 @@ def wins_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def both_leaderboards(lake: Lake) -> DataFrame:
-    """The two published leaderboards in one result: ``mart``, ``driver_name`` and ``total``."""
-    return lake.spark.sql(f"""
-        SELECT '{WINS}' AS mart, driver_name, total_wins AS total FROM gold.{WINS}
-        UNION ALL
-        SELECT '{POLES}', driver_name, total_pole_positions FROM gold.{POLES}
-    """)
+    """The stored leaderboards in one result: ``mart``, ``driver_name`` and ``total``."""
+    totals = {WINS: "total_wins", POLES: "total_pole_positions"}
+    boards = (
+        table.read().selectExpr(f"'{name}' AS mart", "driver_name", f"{total} AS total")
+        for name, total in totals.items()
+        if (table := lake.table(f"gold.{name}")).exists()
+    )
+    no_rows = report_frame(lake.spark, [], "mart string, driver_name string, total bigint")
+    return union_all([no_rows, *boards])
 
 
 def _adjusted_wins(lake: Lake, wins: DataFrame, built_from: dict[str, int]) -> DataFrame:
@@ -169,3 +174,15 @@ def _for_marts(source: str, rows: DataFrame) -> DataFrame:
     if layout := club_control().get(source):
         rows = rows.withColumnsRenamed({column.header: column.name for column in layout.columns})
     return with_numeric_place(rows)
+
+
+def _with_joinable_ids(inputs: Sequence[DataFrame]) -> Iterator[DataFrame]:
+    """Read an id as a number wherever another input holds it as one.
+
+    A single junk cell makes inference take a column for text, and would then fail the join.
+    """
+    numeric = {name for rows in inputs for name, kind in rows.dtypes if kind != "string"}
+    for rows in inputs:
+        ids = (name for name, kind in rows.dtypes if kind == "string" and name.endswith("_id"))
+        numbers = {name: F.expr(converted(name, "bigint")) for name in numeric.intersection(ids)}
+        yield rows.withColumns(numbers)

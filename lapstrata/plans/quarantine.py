@@ -6,13 +6,14 @@ doesn't note anything twice.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from lapstrata.functions.sql_text import string_literal
 from lapstrata.functions.stamps import DELIVERED_AT, INGESTED_AT
 from lapstrata.sources.control import TableSpec
-from lapstrata.sources.csv_headers import with_header_findings
+from lapstrata.sources.csv_headers import by_table, with_header_findings
 from lapstrata.sources.csv_records import SOUND, USABLE_HEADER
 from lapstrata.tables.lake import Lake
 from lapstrata.tables.merges import merge
@@ -24,6 +25,12 @@ FILE_LOG = "audit.ingested_files"
 TABLE_NAMES = (BAD_LINES, REFUSED_FILES, FILE_LOG)
 
 _FILE = f"file_id bigint, file_name string, file_path string, {INGESTED_AT} timestamp_ntz"
+_FILE_OF_LINE = (
+    "file_id",
+    "_file_name AS file_name",
+    "_path AS file_path",
+    f"{DELIVERED_AT} AS {INGESTED_AT}",
+)
 _FINDINGS = "findings array<struct<finding: string, column_name: string>>"
 
 
@@ -44,18 +51,22 @@ def file_log_table(lake: Lake) -> Table:
 
 
 def bad_lines(judged: DataFrame) -> DataFrame:
-    """The unsound data lines among judged lines that carry their ``file_name``."""
+    """The unsound data lines among judged lines."""
     return judged.where(f"_line_no > 1 AND _verdict != '{SOUND}'").selectExpr(
-        *_file_columns(), "_line_no AS line_no", "_verdict AS reason", "_line AS raw_line"
+        *_FILE_OF_LINE, "_line_no AS line_no", "_verdict AS reason", "_line AS raw_line"
     )
 
 
-def file_headers(judged: DataFrame, specs: Iterable[TableSpec]) -> DataFrame:
+def file_headers(judged: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """A row per file that says whether it is usable and how its header departs from the layout."""
+    table_name = by_table("_file_name", specs, lambda spec: string_literal(spec.table_name))
     headers = judged.where("_line_no = 1").selectExpr(
-        *_file_columns(), "table_name", "_line AS header", f"_verdict = '{USABLE_HEADER}' AS usable"
+        *_FILE_OF_LINE,
+        f"{table_name} AS table_name",
+        "_line AS header",
+        f"_verdict = '{USABLE_HEADER}' AS usable",
     )
-    return with_header_findings(headers, "header", specs)
+    return with_header_findings(headers, specs)
 
 
 def note(table: Table, rows: DataFrame) -> None:
@@ -63,7 +74,3 @@ def note(table: Table, rows: DataFrame) -> None:
     # Every parsing task leaves a few of these rows, which would otherwise be a file each.
     gathered = rows.select(*column_names(table.head.ddl)).hint("rebalance")
     merge(table, gathered, when_matched="keep")
-
-
-def _file_columns() -> Sequence[str]:
-    return "file_id", "file_name", "_path AS file_path", f"{DELIVERED_AT} AS {INGESTED_AT}"

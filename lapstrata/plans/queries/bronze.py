@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lapstrata.frames import report_frame, union_all
+from lapstrata.frames import report_frame
 from lapstrata.functions.sql_text import listed
 from lapstrata.functions.stamps import DELIVERED_AT, INGESTED_AT
 from lapstrata.plans import quarantine
 from lapstrata.plans.bronze import ingest_csv, ingest_feed, ingest_report, stored_layout
-from lapstrata.sources.control import TableSpec, club_control
+from lapstrata.sources.control import club_control
 from lapstrata.sources.csv_files import Uploads
 from lapstrata.sources.csv_records import judge_lines
 from lapstrata.sources.csv_types import batch_types
@@ -35,30 +32,26 @@ def bronze_ingest_inferred_types(spark: SparkSession, data_dir: str) -> DataFram
     table's types are among the batch's ``bad_lines``.
     """
     lake, uploads = Lake.temporary(spark), Uploads.in_folder(spark, data_dir)
-    undeclared = {name: _without_columns(spec) for name, spec in club_control().items()}
+    undeclared = {name: spec.without_columns() for name, spec in club_control().items()}
     ingest_csv(lake, undeclared.values(), uploads)
 
     layouts = [stored_layout(table, undeclared[table.name]) for table in lake.tables("bronze")]
-    fixed = report_frame(
-        spark,
-        ((spec.table_name, column.name, column.type) for spec in layouts for column in spec.columns),
-        "table_name string, column_name string, table_type string",
+    columns = (
+        (spec.table_name, spec.file_name, column.name, column.type)
+        for spec in layouts
+        for column in spec.columns
     )
-    guessed = union_all(
-        batch_types(uploads, spec.file_name, spec.headers).selectExpr(
-            f"'{spec.table_name}' AS table_name",
-            f"{DELIVERED_AT} AS {INGESTED_AT}",
-            "column_name",
-            "marker_type AS batch_type",
-        )
-        for spec in layouts or club_control().values()
+    fixed = report_frame(
+        spark, columns, "table_name string, file_name string, column_name string, table_type string"
     )
-    key = ["table_name", INGESTED_AT, "column_name"]
+    guessed = batch_types(uploads, layouts or list(undeclared.values()))
+    column_in_batch = ["file_name", INGESTED_AT, "column_name"]
+    fit = ("table_type", "marker_type AS batch_type", "rows_stored", "bad_lines")
     return (
         ingest_report(lake)
         .join(fixed, "table_name")
-        .join(guessed, key, "left")
-        .select(*key, "table_type", "batch_type", "rows_stored", "bad_lines")
+        .join(guessed.withColumnRenamed(DELIVERED_AT, INGESTED_AT), column_in_batch, "left")
+        .selectExpr("table_name", INGESTED_AT, "column_name", *fit)
     )
 
 
@@ -71,13 +64,9 @@ def bronze_circuits_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check all CSV files without loading them, and return the quarantine table of bad lines."""
-    uploads = Uploads.in_folder(spark, data_dir)
-    judged = (
-        judge_lines(uploads, spec).withColumn("file_name", F.lit(spec.file_name))
-        for spec in club_control().values()
-    )
+    judged = judge_lines(Uploads.in_folder(spark, data_dir), list(club_control().values()))
     table = quarantine.bad_lines_table(Lake.temporary(spark))
-    quarantine.note(table, union_all(map(quarantine.bad_lines, judged)))
+    quarantine.note(table, quarantine.bad_lines(judged))
     return table.read().selectExpr(
         "file_id", "CAST(line_no AS int) AS line_no", "file_name", "reason", "raw_line"
     )
@@ -85,8 +74,10 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_append_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer every lap delivery to bronze twice, and report what each offer inserted."""
-    lake, laps = Lake.temporary(spark), series_feeds(spark, data_dir)["lap_times"]
-    offers = [(attempt, *offer) for attempt in (1, 2) for offer in ingest_feed(lake, laps)]
+    root, laps = Lake.temporary(spark).root, series_feeds(spark, data_dir)["lap_times"]
+    offers = [
+        (attempt, *offer) for attempt in (1, 2) for offer in ingest_feed(Lake(spark, root), laps)
+    ]
     counts = "rows_offered bigint, rows_inserted bigint, table_rows bigint"
     return report_frame(spark, offers, f"attempt int, {INGESTED_AT} timestamp_ntz, {counts}")
 
@@ -95,8 +86,3 @@ def bronze_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest batch of laps, picked with a literal stamp so that the scan can skip the rest."""
     laps = series_feeds(spark, data_dir)["lap_times"]
     return laps.read_batches(list(laps.batch_sizes())[-1:])
-
-
-def _without_columns(spec: TableSpec) -> TableSpec:
-    headers = dict(zip(spec.column_names, spec.headers))
-    return replace(spec, columns=(), primary_key=tuple(headers[name] for name in spec.primary_key))

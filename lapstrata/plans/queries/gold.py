@@ -14,6 +14,10 @@ from lapstrata.sources.feeds import current_rows
 from lapstrata.tables.lake import Lake
 from lapstrata.tables.table import Table
 
+_RUN_COLUMNS = """
+    run_no int, run_stamp timestamp_ntz, driver_id bigint, driver_name string, total_wins bigint
+"""
+
 
 def gold_most_awarded_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """``gold.most_awarded_drivers``, built from stored silver drivers and results."""
@@ -62,6 +66,11 @@ def constructor_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _from_feeds(spark, data_dir, "constructor_standings").read()
 
 
+def season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold table of seasons, which no feed delivers: each one's calendar and field."""
+    return _from_feeds(spark, data_dir, "season_summary").read()
+
+
 def gold_rebuild_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of the wins table, which is overwritten after each delivery."""
     replay = Replay(spark, data_dir, *gold.MARTS[gold.WINS].inputs)
@@ -78,8 +87,7 @@ def gold_rebuild_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for number, stamp in enumerate(stamps, start=1)
     )
-    columns = "run_no int, run_stamp timestamp_ntz, driver_id long, driver_name string, total_wins long"
-    return union_all([report_frame(spark, [], columns), *runs])
+    return union_all([report_frame(spark, [], _RUN_COLUMNS), *runs])
 
 
 def gold_incremental_wins(spark: SparkSession, data_dir: str) -> DataFrame:

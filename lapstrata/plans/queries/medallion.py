@@ -1,4 +1,4 @@
-"""Whole loads, from the uploaded CSV files of a folder of exports to gold."""
+"""Whole loads, from the CSV uploads or the Parquet feeds of a folder of exports to gold."""
 
 from __future__ import annotations
 
@@ -8,8 +8,8 @@ from lapstrata.frames import side_by_side
 from lapstrata.plans.gold import both_leaderboards
 from lapstrata.plans.medallion import run_load
 from lapstrata.plans.silver import SilverLoad
-from lapstrata.sources.control import TableSpec, club_control
-from lapstrata.sources.csv_files import Uploads
+from lapstrata.sources.control import TableSpec, club_control, series_control
+from lapstrata.sources.csv_files import SourceFolder, Uploads
 from lapstrata.tables.lake import Lake
 
 
@@ -20,6 +20,22 @@ def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return both_leaderboards(lake)
 
 
+def medallion_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both leaderboards from a control file that lists only tables, file names and keys.
+
+    Each table takes its columns and types from its first batch.
+    """
+    lake = Lake.temporary(spark)
+    control = {name: spec.without_columns() for name, spec in club_control().items()}
+    run_load(lake, control, Uploads.in_folder(spark, data_dir))
+    return both_leaderboards(lake)
+
+
+def medallion_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of every table after all ten Parquet feeds have gone through the three layers."""
+    return run_load(Lake.temporary(spark), series_control(), SourceFolder(spark, data_dir))
+
+
 def medallion_restart(spark: SparkSession, data_dir: str, stop_in: str = "results") -> DataFrame:
     """A recovery drill: stop a load halfway, run it again, and report the size of every table.
 

@@ -171,9 +171,10 @@ class SilverLoad:
     def _set_conflicts_aside(self, rows: DataFrame, staged: StagedMerge, **details: Any) -> None:
         if staged.conflicts is None:
             return
-        differing = rows.join(staged.conflicts, [*self.spec.primary_key, INGESTED_AT], "left_semi")
+        key_and_batch = [*self.spec.primary_key, INGESTED_AT]
+        differing = rows.distinct().join(staged.conflicts, key_and_batch, "left_semi")
         known = self.conflicts.create(self._source_ddl).read()
-        new = differing.selectExpr(*map(quoted, known.columns)).subtract(known)
+        new = differing.selectExpr(*map(quoted, known.columns)).exceptAll(known)
         append(self.conflicts, new, **details)
         self.conflicts.publish()
 

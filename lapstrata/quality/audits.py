@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapstrata.frames import report_frame, union_all
-from lapstrata.functions.csv_cells import MARKER_SQL
+from lapstrata.functions.csv_cells import is_filled
 from lapstrata.functions.sql_text import all_filled, listed, quoted, string_literal
 from lapstrata.functions.stamps import DELIVERED_AT
+from lapstrata.functions.values import MISSING_MARKER
 from lapstrata.operators.joins import lookup
 from lapstrata.operators.merge import repeated_keys
 
@@ -57,15 +58,17 @@ def ambiguous_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """For each column: its nulls, missing markers, empty texts, distinct values and longest text."""
+    """Each column's nulls, missing markers, empty texts, distinct values and longest text."""
     kinds = [(name, kind == "string") for name, kind in rows.dtypes]
     columns = report_frame(rows.sparkSession, kinds, "column_name string, is_text boolean")
-    cells = ", ".join(f"{string_literal(name)}, CAST({quoted(name)} AS string)" for name, _ in kinds)
-    proper = f"value NOT IN ('', {MARKER_SQL})"
+    cells = ", ".join(
+        f"{string_literal(name)}, CAST({quoted(name)} AS string)" for name in rows.columns
+    )
+    proper = is_filled("value")
     counts = {
         "row_count": "sum(count)",
         "null_count": "sum(if(value IS NULL, count, 0))",
-        "marker_count": f"sum(if(value = {MARKER_SQL}, count, 0))",
+        "marker_count": f"sum(if(value = {string_literal(MISSING_MARKER)}, count, 0))",
         "empty_count": "sum(if(value = '', count, 0))",
         "distinct_values": f"count_if({proper})",
     }
@@ -109,7 +112,9 @@ def orphan_counts(
 
     Each table is scanned once, and its ids are counted before they are looked up.
     """
-    checks = [(child, column) for column, (_, children) in foreign_keys.items() for child in children]
+    checks = [
+        (child, column) for column, (_, children) in foreign_keys.items() for child in children
+    ]
 
     def ids_in(child: str) -> DataFrame:
         cells = [f"'{column}', {column}" for table, column in checks if table == child]

@@ -1,17 +1,31 @@
-"""Ready-made checks of the feeds in a folder of exports."""
+"""Ready-made checks of the feeds and uploads in a folder of exports."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapstrata.errors import AmbiguousMerge
 from lapstrata.frames import union_all
 from lapstrata.functions.stamps import DELIVERED_AT
-from lapstrata.quality import audits, sketches, timing
+from lapstrata.plans.silver import SilverLoad
+from lapstrata.quality import audits, files, sketches, timing
+from lapstrata.sources.control import club_control
+from lapstrata.sources.csv_files import Uploads
 from lapstrata.sources.feeds import Feed, current_rows, delivered_rows, series_feeds
 from lapstrata.tables.lake import Lake
 
+log = logging.getLogger(__name__)
+
+
+def csv_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a load would make of each uploaded CSV file, to send back to whoever exported it."""
+    report = files.dry_run(Uploads.in_folder(spark, data_dir), list(club_control().values()))
+    return report.drop("file_path", "findings")
+
 
 def bronze_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every batch of every feed, held against the primary key in the control file."""
@@ -32,8 +46,16 @@ def silver_absent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_conflict_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pit stop keys for which a table set to ``repeated_keys: refuse`` rejects a delivery."""
+    """Offer the pit stops to a strict silver table, and list every key that it would refuse.
+
+    The refusal itself names just one key, and leaves the table and its history as they were.
+    """
     stops = series_feeds(spark, data_dir)["pit_stops"]
+    strict = SilverLoad(Lake.temporary(spark), replace(stops.spec, repeated_keys="refuse"), stops)
+    try:
+        strict.catch_up()
+    except AmbiguousMerge as refusal:
+        log.warning("%s", refusal)
     return audits.ambiguous_keys(stops.read(), stops.spec.primary_key)
 
 

@@ -55,14 +55,15 @@ def growth_estimates(summaries: DataFrame) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
-    """Every value that holds ``share`` of the rows in one of these columns, with its estimated rows.
+    """Every value that holds ``share`` of the rows in one of these columns, and about how many.
 
     Values a little below the share can appear too. The columns must be of one type.
     """
     threshold = 0.75 * share
     most = int(2 / share)
+    tracked = max(TRACKED_VALUES, 20 * most)
     sketches = ", ".join(
-        f"{string_literal(name)}, approx_top_k({quoted(name)}, {most}, {max(TRACKED_VALUES, 20 * most)})"
+        f"{string_literal(name)}, approx_top_k({quoted(name)}, {most}, {tracked})"
         for name in columns
     )
     return (

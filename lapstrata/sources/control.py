@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import cache
 from importlib.resources import files
 from typing import Any
@@ -17,11 +17,13 @@ from lapstrata.errors import ControlError
 from lapstrata.functions.csv_cells import CELL_TYPES
 from lapstrata.functions.sql_text import quoted
 from lapstrata.functions.stamps import DELIVERED_AT, INGESTED_AT, PROCESSED_AT
+from lapstrata.functions.values import MISSING_MARKER
 from lapstrata.storage import Location
 
 RESERVED_COLUMNS = ("file_id", DELIVERED_AT, INGESTED_AT, PROCESSED_AT)
 
 _CHOICES = {"when_matched": ("replace", "keep"), "repeated_keys": ("screen", "refuse")}
+_SETTINGS = (*_CHOICES, "missing_marker")
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,8 @@ class TableSpec:
     Without ``columns``, the layout is inferred from the first delivery. ``when_matched`` says
     whether a delivered row replaces the stored row of its key or leaves it. ``repeated_keys``
     says what happens to a batch that holds a key twice: "screen" counts identical rows once
-    and quarantines differing ones, "refuse" fails the merge.
+    and quarantines differing ones, "refuse" fails the merge. CSV cells that are empty or equal
+    the ``missing_marker`` are null.
     """
 
     table_name: str
@@ -49,6 +52,7 @@ class TableSpec:
     columns: tuple[ColumnSpec, ...] = ()
     when_matched: str = "replace"
     repeated_keys: str = "screen"
+    missing_marker: str = MISSING_MARKER
 
     def __post_init__(self) -> None:
         where = f"table {self.table_name!r}"
@@ -57,6 +61,8 @@ class TableSpec:
         for setting, allowed in _CHOICES.items():
             if getattr(self, setting) not in allowed:
                 raise ControlError(f"{where}: {setting} must be one of {allowed}")
+        if not isinstance(self.missing_marker, str) or '"' in self.missing_marker:
+            raise ControlError(f"{where}: missing_marker must be text without double quotes")
         _refuse_repeats(self.primary_key, f"{where}: key column")
         if self.columns:
             self._check_columns(where)
@@ -88,6 +94,17 @@ class TableSpec:
     def ddl(self) -> str:
         return ", ".join(f"{quoted(column.name)} {column.type}" for column in self.columns)
 
+    def with_types(self, types: Mapping[str, str]) -> TableSpec:
+        """This entry with columns of these types, which keep the names that headers give them."""
+        columns = (ColumnSpec(name, column_type, name) for name, column_type in types.items())
+        return replace(self, columns=tuple(columns))
+
+    def without_columns(self) -> TableSpec:
+        """This entry as it would read if its layout were left to be inferred."""
+        headers = dict(zip(self.column_names, self.headers))
+        key = tuple(headers.get(name, name) for name in self.primary_key)
+        return replace(self, columns=(), primary_key=key)
+
 
 Control = dict[str, TableSpec]
 
@@ -130,7 +147,7 @@ def _packaged(file_name: str) -> Control:
 
 def _table_spec(entry: Any) -> TableSpec:
     required = ("table_name", "file_name", "primary_key")
-    _check_keys(entry, "a table entry", required, optional=("columns", *_CHOICES))
+    _check_keys(entry, "a table entry", required, optional=("columns", *_SETTINGS))
     name = _text(entry["table_name"], "table_name")
     declared = _filled_list(entry["columns"], f"columns of {name}") if "columns" in entry else []
     columns = tuple(_column_spec(column, name) for column in declared)
@@ -138,7 +155,7 @@ def _table_spec(entry: Any) -> TableSpec:
         _text(column, f"primary_key of {name}")
         for column in _filled_list(entry["primary_key"], f"primary_key of {name}")
     ]
-    settings = {setting: entry[setting] for setting in _CHOICES if setting in entry}
+    settings = {setting: entry[setting] for setting in _SETTINGS if setting in entry}
     return TableSpec(name, _text(entry["file_name"], "file_name"), tuple(key), columns, **settings)
 
 

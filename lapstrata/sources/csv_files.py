@@ -2,7 +2,7 @@
 
 Both hand out numbered lines in the same shape, so everything after this is shared:
 
-- ``file_id``, ``_path`` (null for uploads) and ``delivered_at`` identify the file;
+- ``file_id``, ``_file_name``, ``_path`` (null for uploads) and ``delivered_at`` identify the file;
 - ``_line_no`` counts from 1 and ``_line`` is the text; even an empty file has a line 1;
 - ``_width`` and ``_positions`` describe the file's header, see ``locate_columns``.
 """
@@ -18,11 +18,13 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapstrata.frames import Scratch, report_frame
+from lapstrata.errors import MissingSource
+from lapstrata.frames import Scratch, report_frame, union_all
 from lapstrata.functions.csv_cells import first_line_of, first_record_of, lines_of, records_of
-from lapstrata.functions.sql_text import string_literal
+from lapstrata.functions.sql_text import string_in, string_literal
 from lapstrata.functions.stamps import DELIVERED_AT, parse_stamp, stamp_in, stamp_literal, utc_now
 from lapstrata.operators.joins import lookup
+from lapstrata.sources.control import TableSpec
 from lapstrata.sources.csv_headers import locate_columns
 from lapstrata.storage import Location
 
@@ -31,7 +33,8 @@ UPLOAD_COLUMNS = f"file_id bigint, file_name string, csv_text string, {DELIVERED
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 _TASK_BYTES = 128 * 1024 * 1024
-_FILE_COLUMNS = ("file_id", "_path", DELIVERED_AT, "_width", "_positions")
+_LINES_PER_BLOCK = 1_024
+_FILE_COLUMNS = ("file_id", "_file_name", "_path", DELIVERED_AT, "_width", "_positions")
 _COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)$"
 
 
@@ -40,9 +43,9 @@ class CsvSource(Protocol):
         """For each of these names, the stamps of the deliveries that hold it, oldest first."""
 
     def lines(
-        self, file_name: str, layout: Sequence[str], stamps: Sequence[datetime] | None = None
+        self, specs: Sequence[TableSpec], stamps: Sequence[datetime] | None = None
     ) -> DataFrame:
-        """The lines of the files with this name in some deliveries, or in all of them."""
+        """The lines of these tables' files in some deliveries, or in all of them."""
 
 
 class Uploads:
@@ -66,13 +69,23 @@ class Uploads:
         return {name: [] for name in file_names} | dict(stamps.collect())
 
     def lines(
-        self, file_name: str, layout: Sequence[str], stamps: Sequence[datetime] | None = None
+        self, specs: Sequence[TableSpec], stamps: Sequence[datetime] | None = None
     ) -> DataFrame:
-        files = self.files.where(f"file_name = {string_literal(file_name)}")
+        files = self.files.where(string_in("file_name", (spec.file_name for spec in specs)))
         if stamps is not None:
             files = files.where(stamp_in(DELIVERED_AT, stamps))
         texts = files.selectExpr("*", "CAST(NULL AS string) AS _path")
-        return _lines_of_texts(texts, layout, self._multiline)
+        lines = _lines_of_texts(texts, specs, self._multiline)
+        if self._fills_the_cluster:
+            return lines
+        # Parsing costs far more than reading, so a few long files mustn't leave cores idle.
+        blocks = lines.selectExpr("*", f"_line_no DIV {_LINES_PER_BLOCK} AS _block")
+        return blocks.hint("rebalance", "file_id", "_block").drop("_block")
+
+    @cached_property
+    def _fills_the_cluster(self) -> bool:
+        cores = self.files.sparkSession.sparkContext.defaultParallelism
+        return self.files.rdd.getNumPartitions() > cores
 
 
 class SourceFolder:
@@ -94,8 +107,10 @@ class SourceFolder:
         multiline: bool = False,
         whole_file_bytes: int = WHOLE_FILE_BYTES,
     ):
+        if not (folder := Location(spark, path)).exists():
+            raise MissingSource(f"there is no source folder {path}")
         self.spark = spark
-        self.path = Location(spark, path).absolute()
+        self.path = folder.absolute()
         self._stamp = stamp or utc_now()
         self._multiline = multiline
         self._by_lines = (
@@ -121,9 +136,12 @@ class SourceFolder:
         return {name: sorted(set(self._paths.get(name, {}).values())) for name in file_names}
 
     def lines(
-        self, file_name: str, layout: Sequence[str], stamps: Sequence[datetime] | None = None
+        self, specs: Sequence[TableSpec], stamps: Sequence[datetime] | None = None
     ) -> DataFrame:
-        places = self._paths[file_name]
+        return union_all(self._lines_of_table(spec, stamps) for spec in specs)
+
+    def _lines_of_table(self, spec: TableSpec, stamps: Sequence[datetime] | None) -> DataFrame:
+        places = self._paths[spec.file_name]
         places = {path: at for path, at in places.items() if stamps is None or at in stamps}
         listing = self.spark.read.load(list(places), "binaryFile", recursiveFileLookup=True)
         filled, large, total_bytes = listing.selectExpr(
@@ -136,15 +154,16 @@ class SourceFolder:
             whole = listing.where(f"NOT {self._by_lines}").withColumnRenamed("content", "value")
         texts = whole.selectExpr(
             f"{_decoded('_metadata.file_path')} AS _path",
-            r"trim(LEADING '﻿' FROM CAST(value AS string)) AS csv_text",
+            r"trim(LEADING '\uFEFF' FROM CAST(value AS string)) AS csv_text",
         )
         if len(listed := listing.inputFiles()) > filled:
             texts = texts.unionByName(self._empty_files(listed, listing))
         # Spark would give each task only a few dozen small files, and each task writes files.
         tasks = max(self.spark.sparkContext.defaultParallelism, total_bytes // _TASK_BYTES)
-        lines = _lines_of_texts(_identified(texts.coalesce(tasks), places), layout, self._multiline)
+        files = _identified(texts.coalesce(tasks), spec, places)
+        lines = _lines_of_texts(files, [spec], self._multiline)
         if large and not self._multiline:
-            lines = lines.unionByName(self._lines_of_large_files(places, layout))
+            lines = lines.unionByName(self._lines_of_large_files(spec, places))
         return lines
 
     def _empty_files(self, listed: Sequence[str], listing: DataFrame) -> DataFrame:
@@ -154,9 +173,7 @@ class SourceFolder:
         texts = every.selectExpr(f"{_decoded('uri')} AS _path", "'' AS csv_text")
         return texts.join(scanned, "_path", "left_anti")
 
-    def _lines_of_large_files(
-        self, places: dict[str, datetime], layout: Sequence[str]
-    ) -> DataFrame:
+    def _lines_of_large_files(self, spec: TableSpec, places: dict[str, datetime]) -> DataFrame:
         """Number the lines of files that Spark reads in several splits, without shuffling them.
 
         A line's number is its place in its split plus the lines of the splits before. The lines
@@ -180,29 +197,38 @@ class SourceFolder:
             .withColumn("header", F.first("first._line").over(so_far))
             .withColumn("_path", F.expr(_decoded("uri")))
         )
-        splits = scratch.keep(locate_columns(_identified(splits, places), "header", layout))
+        splits = scratch.keep(_described(_identified(splits, spec, places), [spec]))
         return lookup(lines, splits, ["uri", "split"]).selectExpr(
             *_FILE_COLUMNS, "serial + offset AS _line_no", "_line"
         )
 
 
-def _lines_of_texts(files: DataFrame, layout: Sequence[str], multiline: bool) -> DataFrame:
+def _lines_of_texts(files: DataFrame, specs: Sequence[TableSpec], multiline: bool) -> DataFrame:
     first, split = (first_record_of, records_of) if multiline else (first_line_of, lines_of)
     return (
-        locate_columns(files.selectExpr("*", f"{first('csv_text')} AS header"), "header", layout)
+        _described(files.selectExpr("*", f"{first('csv_text')} AS header"), specs)
         .selectExpr(*_FILE_COLUMNS, f"posexplode_outer({split('csv_text')}) AS (index, _line)")
         .selectExpr(*_FILE_COLUMNS, "coalesce(index, 0) + 1L AS _line_no", "_line")
     )
 
 
-def _identified(files: DataFrame, places: dict[str, datetime]) -> DataFrame:
-    """Give files the stamp of the place where they lie, and an id that a rerun finds again."""
+def _described(files: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    # The underscore keeps the name apart from the columns of any layout.
+    return locate_columns(files, specs).withColumnRenamed("file_name", "_file_name")
+
+
+def _identified(files: DataFrame, spec: TableSpec, places: dict[str, datetime]) -> DataFrame:
+    """Give files the name and stamp of the place where they lie, and an id that reruns share."""
     cases = " ".join(
         f"WHEN startswith(_path, {string_literal(path)}) THEN {stamp_literal(stamp)}"
         for path, stamp in places.items()
     )
     stamped = files.selectExpr("*", f"CASE {cases} END AS {DELIVERED_AT}")
-    return stamped.selectExpr("*", f"xxhash64(_path, {DELIVERED_AT}) AS file_id")
+    return stamped.selectExpr(
+        "*",
+        f"{string_literal(spec.file_name)} AS file_name",
+        f"xxhash64(_path, {DELIVERED_AT}) AS file_id",
+    )
 
 
 def _decoded(uri: str) -> str:

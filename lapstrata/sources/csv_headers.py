@@ -1,8 +1,11 @@
-"""CSV headers, held against the layouts that the control file declares."""
+"""CSV headers, held against the layouts that the control file declares.
+
+The DataFrames here have a row per file, with its ``file_name`` and its ``header`` line.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
@@ -21,28 +24,31 @@ def header_names(header: str) -> str:
     return f"if({header} = '', NULL, transform({cells_of(header)}, cell -> {text_of('cell')}))"
 
 
-def locate_columns(files: DataFrame, header: str, layout: Sequence[str]) -> DataFrame:
-    """Add each file's ``_width`` in cells and the ``_positions`` of the layout's columns in it.
+def by_table(file_name: str, specs: Iterable[TableSpec], sql: Callable[[TableSpec], str]) -> str:
+    """The ``sql`` of whichever table a file belongs to; null for a name that isn't listed."""
+    cases = " ".join(f"WHEN {string_literal(spec.file_name)} THEN {sql(spec)}" for spec in specs)
+    return f"CASE {file_name} {cases} END"
+
+
+def locate_columns(files: DataFrame, specs: Iterable[TableSpec]) -> DataFrame:
+    """Add each file's ``_width`` in cells and the ``_positions`` of its layout's columns in it.
 
     Positions are null for an unusable file, which doesn't name each column exactly once.
     """
     positions = "transform(_layout, name -> CAST(array_position(_names, name) AS int) - 1)"
     usable = f"_names = _layout OR size({_MISSING}) + size({_REPEATED}) = 0"
-    return _with_names_and_layout(files, header, string_array(layout)).selectExpr(
+    return _with_names_and_layout(files, specs).selectExpr(
         "* EXCEPT (_names, _layout)",
         "size(_names) AS _width",
         f"if({usable}, {positions}, NULL) AS _positions",
     )
 
 
-def with_header_findings(files: DataFrame, header: str, specs: Iterable[TableSpec]) -> DataFrame:
+def with_header_findings(files: DataFrame, specs: Iterable[TableSpec]) -> DataFrame:
     """Add ``findings``: how the name or header of each file departs from the declared layouts.
 
     A finding is a struct of ``finding`` and, where it is about one column, ``column_name``.
     """
-    layouts = " ".join(
-        f"WHEN {string_literal(spec.file_name)} THEN {string_array(spec.headers)}" for spec in specs
-    )
     findings = f"""
         CASE WHEN _layout IS NULL THEN {_findings("unlisted_file")}
              WHEN _names IS NULL THEN {_findings("no_header")}
@@ -53,15 +59,20 @@ def with_header_findings(files: DataFrame, header: str, specs: Iterable[TableSpe
                          if({_REORDERED}, {_findings("reordered")}, array()))
         END AS findings
     """
-    compared = _with_names_and_layout(files, header, f"CASE file_name {layouts} END")
-    return compared.selectExpr("* EXCEPT (_names, _layout)", findings)
+    return _with_names_and_layout(files, specs).selectExpr("* EXCEPT (_names, _layout)", findings)
 
 
-def _with_names_and_layout(files: DataFrame, header: str, layout: str) -> DataFrame:
-    names = evaluated_once(header_names(header), "_names")
+def _with_names_and_layout(files: DataFrame, specs: Iterable[TableSpec]) -> DataFrame:
+    layout = by_table("file_name", specs, _layout_of)
+    names = evaluated_once(header_names("header"), "_names")
     return files.selectExpr("*", names, f"{layout} AS _layout")
 
 
+def _layout_of(spec: TableSpec) -> str:
+    # Until a table's columns are inferred, its key is all that is known of its layout.
+    return string_array(spec.headers or spec.primary_key)
+
+
 def _findings(finding: str, columns: str = "array(CAST(NULL AS string))") -> str:
     entry = f"named_struct('finding', '{finding}', 'column_name', name)"
     return f"transform({columns}, name -> {entry})"

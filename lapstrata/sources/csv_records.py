@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from lapstrata.functions.csv_cells import cells_of, is_missing, typed
+from lapstrata.functions.csv_cells import cells_of, converted, is_filled, typed
 from lapstrata.functions.sql_text import evaluated_once, quoted
 from lapstrata.functions.stamps import DELIVERED_AT
 from lapstrata.sources.control import TableSpec
 from lapstrata.sources.csv_files import CsvSource
+from lapstrata.sources.csv_headers import by_table
 
 # Verdicts on the first line of a file.
 USABLE_HEADER = "usable_header"
@@ -22,11 +24,41 @@ CELL_COUNT = "cell_count"
 CELL_TYPE = "cell_type"
 SOUND = "sound"
 
-JUDGED_COLUMNS = (
-    f"file_id bigint, _path string, {DELIVERED_AT} timestamp_ntz, "
-    "_line_no bigint, _line string, _verdict string"
-)
-_LINE_COLUMNS = ("file_id", "_path", DELIVERED_AT, "_line_no", "_line")
+JUDGED_COLUMNS = {
+    "file_id": "bigint",
+    "_file_name": "string",
+    "_path": "string",
+    DELIVERED_AT: "timestamp_ntz",
+    "_line_no": "bigint",
+    "_line": "string",
+    "_verdict": "string",
+}
+
+
+def read_csv(source: CsvSource, spec: TableSpec) -> DataFrame:
+    """The sound lines of a table's usable files as typed rows, each with its ``file_id``."""
+    sound = parse_lines(source, spec).where(f"_verdict = '{SOUND}'")
+    return sound.selectExpr("file_id", *map(quoted, spec.column_names))
+
+
+def parse_lines(
+    source: CsvSource, spec: TableSpec, stamps: Sequence[datetime] | None = None
+) -> DataFrame:
+    """One table's headers and data lines, with JUDGED_COLUMNS and the typed layout columns."""
+    cells, values, misfits = [], [], []
+    for index, column in enumerate(spec.columns):
+        cell, name = f"_cell{index}", quoted(column.name)
+        cells.append(f"get(_cells, _positions[{index}]) AS {cell}")
+        values.append(f"{typed(cell, column.type, spec.missing_marker)} AS {name}")
+        misfits.append(f"{name} IS NULL AND {is_filled(cell, spec.missing_marker)}")
+    lines = split_lines(source.lines([spec], stamps)).selectExpr(*JUDGED_COLUMNS, *cells)
+    names = map(quoted, spec.column_names)
+    return _judged(lines.selectExpr("*", *values), " OR ".join(misfits), *names)
+
+
+def judge_lines(source: CsvSource, specs: Sequence[TableSpec]) -> DataFrame:
+    """The JUDGED_COLUMNS alone, for the files of several tables in one pass over the source."""
+    return _judged(split_lines(source.lines(specs)), by_table("_file_name", specs, _has_misfit))
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -47,31 +79,22 @@ def split_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def judge_lines(
-    source: CsvSource, spec: TableSpec, stamps: Sequence[datetime] | None = None
-) -> DataFrame:
-    """A table's headers and data lines, with JUDGED_COLUMNS and the typed layout columns."""
-    texts = {f"_text{index}": column for index, column in enumerate(spec.columns)}
-    cells = (f"get(_cells, _positions[{index}]) AS {text}" for index, text in enumerate(texts))
-    values = (
-        f"{typed(text, column.type)} AS {quoted(column.name)}" for text, column in texts.items()
-    )
-    misfit = " OR ".join(
-        f"({quoted(column.name)} IS NULL AND NOT {is_missing(text)})"
-        for text, column in texts.items()
-    )
-    verdict = f"coalesce(_verdict, if({misfit}, '{CELL_TYPE}', '{SOUND}'))"
-    return (
-        split_lines(source.lines(spec.file_name, spec.headers, stamps))
-        .selectExpr(*_LINE_COLUMNS, "_verdict", *cells)
-        .selectExpr("*", *values)
-        .selectExpr(
-            *_LINE_COLUMNS, *map(quoted, spec.column_names), evaluated_once(verdict, "_verdict")
-        )
+def _has_misfit(spec: TableSpec) -> str:
+    cell, marker = "_cells[_positions[index]]", spec.missing_marker
+    indexes = defaultdict(list)
+    for index, column in enumerate(spec.columns):
+        indexes[column.type].append(str(index))
+    checks = (
+        f"exists(array({', '.join(of_type)}), "
+        f"index -> {is_filled(cell, marker)} AND {converted(cell, cell_type)} IS NULL)"
+        for cell_type, of_type in indexes.items()
+        if cell_type != "string"
     )
+    return " OR ".join(checks) or "false"
 
 
-def read_csv(source: CsvSource, spec: TableSpec) -> DataFrame:
-    """The sound lines of a table's usable files as typed rows, each with its ``file_id``."""
-    sound = judge_lines(source, spec).where(f"_verdict = '{SOUND}'")
-    return sound.selectExpr("file_id", *map(quoted, spec.column_names))
+def _judged(lines: DataFrame, misfit: str, *values: str) -> DataFrame:
+    """Settle the open verdicts: a line is sound unless the condition ``misfit`` holds."""
+    verdict = f"coalesce(_verdict, if({misfit}, '{CELL_TYPE}', '{SOUND}'))"
+    others = (name for name in JUDGED_COLUMNS if name != "_verdict")
+    return lines.selectExpr(*others, *values, evaluated_once(verdict, "_verdict"))

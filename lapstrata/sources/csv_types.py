@@ -7,19 +7,18 @@ result never depends on the day of the run.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapstrata.errors import ControlError
-from lapstrata.functions.csv_cells import CELL_TYPES, MARKER_SQL, typed
-from lapstrata.functions.sql_text import string_array
+from lapstrata.functions.csv_cells import CELL_TYPES, converted
+from lapstrata.functions.sql_text import string_array, string_literal
 from lapstrata.functions.stamps import DELIVERED_AT
-from lapstrata.sources.control import ColumnSpec, TableSpec
+from lapstrata.sources.control import TableSpec
 from lapstrata.sources.csv_files import CsvSource
-from lapstrata.sources.csv_headers import header_names
+from lapstrata.sources.csv_headers import by_table, header_names
 from lapstrata.sources.csv_records import split_lines
 
 # A cell's fit is a bit per type, so the types that fit a whole column are a bitwise AND.
@@ -28,31 +27,32 @@ _ALSO_FITS = {"int": ("bigint", "double"), "bigint": ("double",)}
 
 
 def batch_types(
-    source: CsvSource,
-    file_name: str,
-    layout: Sequence[str],
-    stamps: Sequence[datetime] | None = None,
+    source: CsvSource, specs: Sequence[TableSpec], stamps: Sequence[datetime] | None = None
 ) -> DataFrame:
-    """The narrowest type of each column in each delivery, judged from all its non-empty cells.
+    """The narrowest type of each column in each batch, judged from all its non-empty cells.
 
     ``raw_type`` takes the missing marker for ordinary text, ``marker_type`` ignores it, and
     ``marker_cells`` counts it. Lines with bad quoting or the wrong number of cells have no say.
     """
+    marker = by_table("_file_name", specs, lambda spec: string_literal(spec.missing_marker))
+    headers = by_table("_file_name", specs, lambda spec: string_array(spec.headers))
     cells = (
-        split_lines(source.lines(file_name, layout, stamps))
+        split_lines(source.lines(specs, stamps))
         .where("_verdict IS NULL")
-        .selectExpr(DELIVERED_AT, "_cells", "posexplode(_positions) AS (column_no, position)")
-        .selectExpr(DELIVERED_AT, "column_no", "_cells[position] AS text")
-        .selectExpr("*", f"text = {MARKER_SQL} AS marker", f"{_fit('text')} AS fit")
+        .selectExpr("*", f"{marker} AS marker")
+        .selectExpr("*", "posexplode(_positions) AS (column_no, position)")
+        .selectExpr("*", "_cells[position] AS text")
+        .selectExpr("*", "text = marker AND text != '' AS marked", f"{_fit('text')} AS fit")
     )
-    columns = cells.groupBy(DELIVERED_AT, "column_no").agg(
+    columns = cells.groupBy("_file_name", DELIVERED_AT, "column_no").agg(
         F.expr("bit_and(fit) AS raw_fit"),
-        F.expr("bit_and(if(marker, NULL, fit)) AS marker_fit"),
-        F.expr("count_if(marker) AS marker_cells"),
+        F.expr("bit_and(if(marked, NULL, fit)) AS marker_fit"),
+        F.expr("count_if(marked) AS marker_cells"),
     )
     return columns.selectExpr(
+        "_file_name AS file_name",
         DELIVERED_AT,
-        f"{string_array(layout)}[column_no] AS column_name",
+        f"get({headers}, column_no) AS column_name",
         f"{_narrowest('raw_fit')} AS raw_type",
         f"{_narrowest('marker_fit')} AS marker_type",
         "marker_cells",
@@ -67,7 +67,7 @@ def infer_layout(source: CsvSource, spec: TableSpec, stamps: Sequence[datetime])
     """
     proper_names = "array_remove(array_distinct(transform(names, name -> lower(name))), '')"
     header = (
-        source.lines(spec.file_name, spec.primary_key, stamps)
+        source.lines([spec], stamps)
         .where("_line_no = 1 AND _positions IS NOT NULL")
         .groupBy(DELIVERED_AT, F.expr(header_names("_line")).alias("names"))
         .count()
@@ -77,15 +77,14 @@ def infer_layout(source: CsvSource, spec: TableSpec, stamps: Sequence[datetime])
     )
     if header is None:
         raise ControlError(f"no {spec.file_name} has a header that names {list(spec.primary_key)}")
-    guesses = batch_types(source, spec.file_name, header.names, [header[DELIVERED_AT]])
-    types = dict(guesses.select("column_name", "marker_type").collect())
-    columns = (ColumnSpec(name, types.get(name, "string"), name) for name in header.names)
-    return replace(spec, columns=tuple(columns))
+    as_text = dict.fromkeys(header.names, "string")
+    guesses = batch_types(source, [spec.with_types(as_text)], [header[DELIVERED_AT]])
+    return spec.with_types(as_text | dict(guesses.select("column_name", "marker_type").collect()))
 
 
 def _fit(text: str) -> str:
     cases = (
-        f"WHEN {typed(text, name)} IS NOT NULL "
+        f"WHEN {converted(text, name)} IS NOT NULL "
         f"THEN {bit + sum(map(_TYPE_BITS.get, _ALSO_FITS.get(name, ())))}"
         for name, bit in _TYPE_BITS.items()
     )

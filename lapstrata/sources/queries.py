@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lapstrata.frames import union_all
 from lapstrata.functions.csv_cells import first_line_of
 from lapstrata.functions.stamps import DELIVERED_AT
 from lapstrata.sources.control import club_control
@@ -27,19 +25,13 @@ def csv_read_multiline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column would be given in each batch, with and without the marker."""
-    uploads = Uploads.in_folder(spark, data_dir)
-    return union_all(
-        batch_types(uploads, spec.file_name, spec.headers).select(
-            F.lit(spec.file_name).alias("file_name"), "*"
-        )
-        for spec in club_control().values()
-    )
+    return batch_types(Uploads.in_folder(spark, data_dir), list(club_control().values()))
 
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each way in which a file's name or header departs from the control file."""
     files = Uploads.in_folder(spark, data_dir).files
     headers = files.selectExpr("*", f"{first_line_of('csv_text')} AS header")
-    return with_header_findings(headers, "header", club_control().values()).selectExpr(
+    return with_header_findings(headers, club_control().values()).selectExpr(
         "file_id", "inline(findings)", "file_name", DELIVERED_AT
     )

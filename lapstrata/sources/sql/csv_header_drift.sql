@@ -4,7 +4,8 @@ WITH layouts AS (
     SELECT file_id, file_name, layout, cells
     FROM source_files
     LEFT JOIN layouts USING (file_name)
-    LEFT JOIN (SELECT file_id, cells FROM csv_lines WHERE line_no = 1 AND line <> '') USING (file_id)
+    LEFT JOIN (SELECT file_id, cells FROM csv_lines WHERE line_no = 1 AND line <> '')
+    USING (file_id)
 ), mentions AS (
     SELECT file_id, header, column_no, list_position(cells, header) AS first_at,
            len([cell FOR cell IN cells IF cell = header]) AS times

@@ -134,16 +134,9 @@ def pit_stop_laps(runner: StreamRunner, pit_stops: Feed, lap_times: Feed) -> Tab
     table = lake.table("gold.pit_stop_laps").create_like(_matched(stop_rows, lap_rows), STOP)
 
     def store(events: DataFrame, step: str) -> None:
-        lap_events = events.where("stop_no IS NULL").select(*lap_rows.columns)
-        latest = {
-            laps: latest_rows(lap_events, LAP, INGESTED_AT),
-            stops: settled_stops(events, INGESTED_AT),
-        }
-        side_by_side(
-            lake.spark, lambda side: merge(side, latest[side], "replace_older", step), latest
-        )
-        touched = lookup(stops.read(), events.select(*LAP).distinct(), LAP, "left_semi")
-        merge(table, _matched(touched, laps.read()), step=step)
+        sides = {laps: _store_laps, stops: _store_stops}
+        side_by_side(lake.spark, lambda side: sides[side](side, events, step), sides)
+        merge(table, _newly_matched(stops, laps), step=step)
         table.publish()
 
     events = lap_rows.unionByName(stop_rows.dropna(subset=STOP), allowMissingColumns=True)
@@ -158,7 +151,7 @@ def _maintain_from_parts(
     parts: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
 ) -> Table:
-    """Store a streaming aggregate by ``key`` and ``part``, and combine the parts of changed keys."""
+    """Store a streaming aggregate by ``key`` and ``part``; combine the parts of changed keys."""
     stored = runner.lake.table(f"silver.{name}_parts").create_like(parts, [*key, "part"])
     table = runner.lake.table(f"gold.{name}").create_like(combine(stored.read()), key)
 
@@ -194,6 +187,30 @@ def _in_span_of(readings: DataFrame, stored: DataFrame) -> DataFrame:
     return stored.where(" OR ".join(spans) or "false")
 
 
+def _store_laps(laps: Table, events: DataFrame, step: str) -> None:
+    rows = events.where("stop_no IS NULL").drop("stop_no", "duration_ms")
+    merge(laps, latest_rows(rows, LAP, INGESTED_AT), "replace_older", step)
+
+
+def _store_stops(stops: Table, events: DataFrame, step: str) -> None:
+    """One delivery can bring a stop's rows in several steps, so the stored row has a say too."""
+    with Scratch(stops.spark, "stops") as scratch:
+        incoming = settled_stops(events, INGESTED_AT)
+        if stops.head.row_count:
+            incoming = scratch.keep(incoming)
+            stored = stops.read().join(incoming, STOP, "left_semi")
+            incoming = settled_stops(incoming.unionByName(stored), INGESTED_AT)
+        merge(stops, incoming, step=step)
+
+
+def _newly_matched(stops: Table, laps: Table) -> DataFrame:
+    """The matches in which the last commit of either table has a part."""
+    new_stops = stops.changed_since(stops.head.version - 1)
+    new_laps = laps.changed_since(laps.head.version - 1)
+    other_stops = stops.read(stops.head.version - 1).join(new_stops, STOP, "left_anti")
+    return _matched(new_stops, laps.read()).union(_matched(other_stops, new_laps))
+
+
 def _matched(stops: DataFrame, laps: DataFrame) -> DataFrame:
     return lookup(stops, laps.drop(INGESTED_AT), LAP).selectExpr(
         *STOP,

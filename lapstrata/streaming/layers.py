@@ -38,7 +38,7 @@ def upsert_feed(runner: StreamRunner, feed: Feed) -> Table:
 
 
 def maintain_wins(runner: StreamRunner, results: Feed, drivers: Feed) -> Table:
-    """Keep the gold wins table up to date from streaming results and the drivers known at the start.
+    """Keep the gold wins table up to date from streaming results, with drivers read at the start.
 
     Each step is merged into silver, and gold is adjusted by what that changed, so a correction
     takes a win back from one driver and gives it to another.

@@ -90,10 +90,9 @@ def stage_merge(
     """
     version = f"{head.version}L + {number} AS {VERSION_COLUMN}"
     rows = actions.selectExpr(f"* EXCEPT ({ACTION})", version, f"{part} AS {PART}")
+    rows = conform(table, rows, carry=[VERSION_COLUMN, PART])
     folder = table.new_folder()
-    sizes = write_parts(
-        conform(table, rows, carry=[VERSION_COLUMN, PART]), table.path_of(folder), 1 + 2 * len(loads)
-    )
+    sizes = write_parts(rows, table.path_of(folder), 1 + 2 * len(loads))
 
     folders = [part_folder(folder, part) if size else None for part, size in enumerate(sizes)]
     drafts = [head]

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lapstrata.errors import MissingTable, TableMismatch, UnknownVersion
-from lapstrata.functions.sql_text import listed, quoted, string_literal
+from lapstrata.functions.sql_text import listed, quoted, string_in
 from lapstrata.functions.stamps import utc_now
-from lapstrata.operators.latest import latest_rows
+from lapstrata.tables import catalog
 from lapstrata.tables.history import Commit, History
 
 log = logging.getLogger(__name__)
@@ -189,32 +189,30 @@ class Table:
 
     def publish(self) -> None:
         """Point the SQL name of the table at its current version."""
+        catalog.replace_view(self.spark, self._root, self._database, self.name, self._view_sql())
+
+    def _view_sql(self) -> str:
         head = self.head
-        base, updates = _folders(self.ancestry())
-        if updates:
-            query = _overlay_sql(head, self._files_sql(base), self._files_sql(updates))
-        elif base:
-            query = f"SELECT {listed(column_names(head.ddl))} FROM {self._files_sql(base)}"
-        else:
-            query = _no_rows_sql(head.ddl)
-        # The database gets an empty folder of its own, so that dropping it deletes no data.
-        home = string_literal(f"{self._root}/_database")
-        database = quoted(self._database)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {home}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{quoted(self.name)} AS {query}")
-
-    def _files_sql(self, folders: Sequence[str]) -> str:
-        return "parquet." + quoted(self.path_of("{" + ",".join(folders) + "}"))
+        base, updates = _folders(self.ancestry(head.version))
+        if not base:
+            return _no_rows_sql(head.ddl)
+        paths = {folder: self.path_of(folder) for folder in (*base, *updates)}
+        table = catalog.register_folders(self.spark, self._root, self.name, _versioned(head), paths)
+
+        def rows_in(folders: Sequence[str]) -> str:
+            return f"(SELECT * FROM {table} WHERE {string_in(catalog.FOLDER_COLUMN, folders)})"
+
+        if not updates:
+            return f"SELECT {listed(column_names(head.ddl))} FROM {rows_in(base)}"
+        return _overlay_sql(head).format(base=rows_in(base), updates=rows_in(updates))
 
     def _overlay(self, shape: Commit, commits: Iterable[Commit]) -> DataFrame:
         base, updates = _folders(commits)
         rows = self.scan(base, shape.ddl)
         if not updates:
             return rows
-        updated = self.scan(updates, f"{shape.ddl}, {VERSION_COLUMN} bigint")
-        latest = latest_rows(updated, shape.primary_key, VERSION_COLUMN).drop(VERSION_COLUMN)
-        untouched = rows.join(updated, list(shape.primary_key), "left_anti")
-        return untouched.unionByName(latest).selectExpr(*map(quoted, rows.columns))
+        updated = self.scan(updates, _versioned(shape))
+        return self.spark.sql(_overlay_sql(shape), base=rows, updates=updated)
 
 
 def column_names(ddl: str) -> list[str]:
@@ -222,7 +220,7 @@ def column_names(ddl: str) -> list[str]:
 
 
 def _folders(commits: Iterable[Commit]) -> tuple[list[str], list[str]]:
-    """Folders of first rows and folders of updates, from latest-first commits back to a snapshot."""
+    """Folders of first rows and of updates, from latest-first commits back to a snapshot."""
     base, updates = [], []
     for commit in commits:
         if commit.snapshot:
@@ -235,18 +233,22 @@ def _folders(commits: Iterable[Commit]) -> tuple[list[str], list[str]]:
     return base, updates
 
 
-def _overlay_sql(shape: Commit, base: str, updates: str) -> str:
-    """``Table._overlay`` as SQL text, which is all that a catalog view can hold."""
-    names, key = column_names(shape.ddl), shape.primary_key
-    latest = (
-        quoted(name) if name in key else f"max_by({quoted(name)}, {VERSION_COLUMN})"
-        for name in names
-    )
+def _versioned(shape: Commit) -> str:
+    return f"{shape.ddl}, {VERSION_COLUMN} bigint"
+
+
+def _overlay_sql(shape: Commit) -> str:
+    """A template for the rows of ``{base}`` with the last of each key's ``{updates}`` laid over."""
+
+    def escaped(name: str) -> str:
+        return quoted(name).replace("{", "{{").replace("}", "}}")
+
+    names, key = list(map(escaped, column_names(shape.ddl))), list(map(escaped, shape.primary_key))
+    latest = (name if name in key else f"max_by({name}, {VERSION_COLUMN})" for name in names)
     return f"""
-        WITH updated AS (SELECT * FROM {updates})
-        SELECT {listed(names)} FROM {base} LEFT ANTI JOIN updated USING ({listed(key)})
+        SELECT {", ".join(names)} FROM {{base}} LEFT ANTI JOIN {{updates}} USING ({", ".join(key)})
         UNION ALL
-        SELECT {", ".join(latest)} FROM updated GROUP BY {listed(key)}
+        SELECT {", ".join(latest)} FROM {{updates}} GROUP BY {", ".join(key)}
     """
 
 

@@ -131,9 +131,8 @@ def _pit_stops(rng: random.Random, spec: TableSpec) -> list[Row]:
 def _uploads(rng: random.Random) -> list[Row]:
     files = [("notes.txt", "a,b\n1,2"), ("Results.csv", ""), ("results.csv", None)]
     files += [("drivers.csv", text) for text in ("", "\ndriverId", '"driverId', "driverId")]
-    files += [
-        (spec.file_name, _csv_text(rng, spec)) for spec in club_control().values() for _ in range(12)
-    ]
+    for spec in club_control().values():
+        files += [(spec.file_name, _csv_text(rng, spec)) for _ in range(12)]
     files += rng.sample(files, 6)
     return [
         {"file_id": n, "file_name": name, "csv_text": text, "delivered_at": rng.choice(DELIVERIES)}

@@ -23,7 +23,11 @@ FILES = [
     (4, "unlisted.csv", "id,points\n4,4", day(4)),
 ]
 STORED = [(None, None, 1, day(1)), (1, 5, 1, day(1)), (1, 5, 1, day(1)), (1, 7, 2, day(2))]
-REPORT = [("teams", day(1), 1, 0, 1, 3), ("teams", day(2), 1, 0, 1, 1), ("teams", day(3), 1, 1, 0, 0)]
+REPORT = [
+    ("teams", day(1), 1, 0, 1, 3),
+    ("teams", day(2), 1, 0, 1, 1),
+    ("teams", day(3), 1, 1, 0, 0),
+]
 
 
 def ingest(lake, files, spec=TEAMS):
@@ -36,7 +40,8 @@ def test_every_line_is_stored_or_quarantined(spark, lake):
     ingest(lake, FILES)
     assert rows_of(spark.table("bronze.teams")) == STORED
     assert rows_of(ingest_report(lake)) == REPORT
-    assert rows_of(spark.table(quarantine.BAD_LINES), "file_id", "line_no", "reason", "raw_line") == [
+    bad_lines = spark.table(quarantine.BAD_LINES)
+    assert rows_of(bad_lines, "file_id", "line_no", "reason", "raw_line") == [
         (1, 5, "cell_count", "2"),
         (2, 3, "cell_type", "7.5,2,y"),
     ]

@@ -15,7 +15,7 @@ from lapstrata.functions.csv_cells import cells_of, text_of, typed
 from lapstrata.sources.control import ColumnSpec, TableSpec
 from lapstrata.sources.csv_files import UPLOAD_COLUMNS, SourceFolder, Uploads
 from lapstrata.sources.csv_headers import with_header_findings
-from lapstrata.sources.csv_records import judge_lines, read_csv
+from lapstrata.sources.csv_records import parse_lines, read_csv
 from lapstrata.sources.csv_types import infer_layout
 from tests.support import day, rows_of, settings, sorted_rows
 
@@ -67,7 +67,7 @@ def test_a_cell_must_be_spelled_exactly(spark, cell_type, fitting, misfits):
 
 def test_each_line_gets_the_first_verdict_that_applies(spark):
     text = 'name,extra,teamId\r\n"Rosé, ""B""",x,1\r\n\r\nx"y,1\r\nshort,oops\r\nz,,oops\n\\N,,'
-    judged = judge_lines(uploads(spark, text), TEAMS)
+    judged = parse_lines(uploads(spark, text), TEAMS)
     assert rows_of(judged, "_line_no", "_verdict") == [
         (1, "usable_header"),
         (2, "sound"),
@@ -81,7 +81,7 @@ def test_each_line_gets_the_first_verdict_that_applies(spark):
 
 def test_an_unusable_file_gives_only_its_header(spark):
     texts = [None, "", "teamId\n1", "teamId,name,name\n1,a,b", "teamid,name\n1,a", "\nteamId,name"]
-    verdicts = rows_of(judge_lines(uploads(spark, *texts), TEAMS), "file_id", "_verdict")
+    verdicts = rows_of(parse_lines(uploads(spark, *texts), TEAMS), "file_id", "_verdict")
     assert verdicts == [(number, "unusable_header") for number in range(len(texts))]
 
 
@@ -112,14 +112,14 @@ def test_header_findings(spark):
         ("teams.csv", "name,teamId,name"): [("repeated_column", "name"), ("reordered", None)],
     }
     files = report_frame(spark, expected, "file_name string, header string")
-    found = with_header_findings(files, "header", [TEAMS]).collect()
+    found = with_header_findings(files, [TEAMS]).collect()
     assert {(row.file_name, row.header): row.findings for row in found} == expected
 
 
 def test_inference_ignores_the_marker_and_leaves_clock_times_as_text(spark):
     header = "id,alt,big,lat,dob,clock,none\n"
-    usual = header + "1,\\N,1,2,2000-01-31,17:05:23,\n", header + "2,-7,3000000000,2.5,,1:30.013,\\N"
-    source = uploads(spark, "id,rare\n3,4", *usual)
+    lines = "1,\\N,1,2,2000-01-31,17:05:23,\n", "2,-7,3000000000,2.5,,1:30.013,\\N"
+    source = uploads(spark, "id,rare\n3,4", *(header + line for line in lines))
     spec = infer_layout(source, TableSpec("teams", "teams.csv", ("id",)), [day(1)])
     assert spec.ddl.replace("`", "") == (
         "id int, alt int, big bigint, lat double, dob date, clock string, none string"
@@ -134,9 +134,9 @@ def test_inference_needs_a_header_that_names_the_key(spark):
 def test_a_source_folder_stamps_files_by_where_they_lie(spark, tmp_path):
     folder = tmp_path / "land ing+50%"
     contents = {
-        "teams.csv": "﻿teamId,name\n1,loose".encode(),
+        "teams.csv": "\ufeffteamId,name\n1,loose".encode(),
         "20210101T060000/teams.csv": b"name,teamId\r\ndated,2\r\n",
-        "20210102T060000/teams.csv/north/a.gz": gzip.compress("﻿teamId,name\n3,zip".encode()),
+        "20210102T060000/teams.csv/north/a.gz": gzip.compress("\ufeffteamId,name\n3,zip".encode()),
         "20210102T060000/teams.csv/empty": b"",
         "20210102T060000/teams.csv.old": b"teamId,name\n4,unlisted",
     }
@@ -146,7 +146,7 @@ def test_a_source_folder_stamps_files_by_where_they_lie(spark, tmp_path):
 
     source = SourceFolder(spark, str(folder), stamp=day(9))
     assert source.batches(["teams.csv", "x"]) == {"teams.csv": [day(1), day(2), day(9)], "x": []}
-    judged = judge_lines(source, TEAMS).where("_verdict != 'usable_header'")
+    judged = parse_lines(source, TEAMS).where("_verdict != 'usable_header'")
     assert rows_of(judged, "delivered_at", "_verdict", "name") == [
         (day(1), "sound", "dated"),
         (day(2), "sound", "zip"),
@@ -159,9 +159,9 @@ def test_a_large_file_is_split_over_tasks_and_reads_like_a_small_one(spark, tmp_
     rng = random.Random(5)
     lines = (rng.choice([f"Zoé,{n}", f"a\rb,{n}\r", "", "short", f'x",{n}']) for n in range(3_000))
     (tmp_path / "teams.csv").write_bytes("\n".join(["name,teamId", *lines]).encode())
-    whole = judge_lines(SourceFolder(spark, str(tmp_path), day(1)), TEAMS).collect()
+    whole = parse_lines(SourceFolder(spark, str(tmp_path), day(1)), TEAMS).collect()
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2_000}):
-        split = judge_lines(SourceFolder(spark, str(tmp_path), day(1), whole_file_bytes=0), TEAMS)
+        split = parse_lines(SourceFolder(spark, str(tmp_path), day(1), whole_file_bytes=0), TEAMS)
         assert split.rdd.getNumPartitions() > 5
         assert sorted_rows(split.collect()) == sorted_rows(whole)

@@ -2,9 +2,9 @@
 
 import pytest
 
-from lapstrata.catalogue import QUERIES
 from lapstrata.definitions import has_definition
 from lapstrata.errors import UnknownVersion
+from lapstrata.registry import QUERIES
 from tests.support import check_query
 
 DEFINED = [name for name, query in QUERIES.items() if has_definition(query)]
@@ -40,5 +40,6 @@ def test_only_estimates_models_and_inference_go_without_a_definition():
         "bronze_ingest_inferred_types",
         "driver_segments",
         "lap_time_model",
+        "medallion_inferred_types",
         "podium_model",
     }

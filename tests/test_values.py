@@ -43,5 +43,5 @@ def test_stamps_are_read_as_utc(text):
 
 def test_names_texts_and_stamps_survive_being_written_as_sql(spark):
     name, text, stamp = "a `b`.c", "it's \\N; --", datetime(2019, 10, 6, 2, 15, 0, 7)
-    row = spark.sql(f"SELECT {string_literal(text)} AS {quoted(name)}, {stamp_literal(stamp)} AS at")
-    assert row.first().asDict() == {name: text, "at": stamp}
+    statement = f"SELECT {string_literal(text)} AS {quoted(name)}, {stamp_literal(stamp)} AS at"
+    assert spark.sql(statement).first().asDict() == {name: text, "at": stamp}
