@@ -14,7 +14,7 @@ from lapstrata.errors import LoadError
 from lapstrata.frames import report_frame
 from lapstrata.functions.stamps import parse_stamp
 from lapstrata.marts.dashboards import poles_dashboard, wins_dashboard
-from lapstrata.plans.gold import MARTS, POLES, WINS
+from lapstrata.plans.marts import MARTS, POLES, WINS
 from lapstrata.plans.medallion import LAYERS, run_load
 from lapstrata.plans.rollback import preview_restore, undo_delivery
 from lapstrata.plans.silver import SELECTIONS, SilverLoad
@@ -157,10 +157,11 @@ def _parser() -> ArgumentParser:
         _add_shared_options(options, on_lake)
         return options
 
+    marts = "gold table to build instead of the two leaderboards; one of %(choices)s"
     options = command(load)
     _add_source_options(options, required=False)
     options.add_argument("--layer", action="append", choices=LAYERS, help="default: all")
-    options.add_argument("--mart", action="append", choices=MARTS, help="default: leaderboards")
+    options.add_argument("--mart", action="append", choices=MARTS, metavar="NAME", help=marts)
     options.add_argument("--batches", choices=SELECTIONS, default="each", help="what silver merges")
 
     _add_source_options(command(check, on_lake=False), required=True)

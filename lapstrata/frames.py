@@ -10,7 +10,7 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +19,8 @@ from lapstrata.storage import ScratchFolder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+# Finishes a write to a path.
+Save = Callable[[DataFrameWriter, str], None]
 
 MAX_CONCURRENT_JOBS = 10
 # Every task writes files for each batch in a pass, so a longer backlog takes several passes.
@@ -33,7 +35,7 @@ _NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 def write_counted(
     rows: DataFrame,
     path: str,
-    partition_by: Sequence[str] = (),
+    save: Save = DataFrameWriter.parquet,
     keep: str | None = None,
     **tallies: str,
 ) -> dict[str, Any]:
@@ -48,17 +50,23 @@ def write_counted(
     metrics = (F.expr(f"{aggregate} AS `{name}`") for name, aggregate in tallies.items())
     observed = rows.observe(observation, *metrics)
     written = observed.where(keep) if keep else observed
-    written.write.options(**_NO_SUCCESS_FILE).parquet(path, partitionBy=list(partition_by) or None)
+    save(written.write.options(**_NO_SUCCESS_FILE), path)
     return observation.get
 
 
-def write_parts(rows: DataFrame, path: str, parts: int) -> list[int]:
+def write_parts(
+    rows: DataFrame, path: str, parts: int, save: Save = DataFrameWriter.parquet
+) -> list[int]:
     """Write rows to subfolders by their PART, counted from 0, and return the size of each part.
 
     Rows whose PART is null are not written.
     """
+
+    def save_parts(writer: DataFrameWriter, folder: str) -> None:
+        save(writer.partitionBy(PART), folder)
+
     tallies = {f"part_{part}": f"count_if({PART} = {part})" for part in range(parts)}
-    counts = write_counted(rows, path, [PART], keep=f"{PART} IS NOT NULL", **tallies)
+    counts = write_counted(rows, path, save_parts, keep=f"{PART} IS NOT NULL", **tallies)
     return [counts[name] for name in tallies]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 
 from lapstrata.frames import Scratch
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ScoredSeason:
@@ -21,6 +25,17 @@ class ScoredSeason:
     quality: dict[str, float | None]
 
 
+def reporting_quality(model: Callable[..., ScoredSeason]) -> Callable[..., DataFrame]:
+    """The model as a function that logs its quality and returns only the predictions."""
+
+    def predict(*inputs: DataFrame) -> DataFrame:
+        scored = model(*inputs)
+        log.info("%s on the latest season: %s", model.__name__, scored.quality)
+        return scored.predictions
+
+    return predict
+
+
 def split_at_latest_season(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Store examples once, and return those before the latest season and those in it."""
     scratch = Scratch(examples.sparkSession, "examples")

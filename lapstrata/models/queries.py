@@ -2,30 +2,24 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
+from lapstrata.models.holdout import reporting_quality
 from lapstrata.models.pace import predicted_lap_times
 from lapstrata.models.podium import podium_chances
 from lapstrata.models.segments import career_segments
 from lapstrata.sources.feeds import current_rows
 
-log = logging.getLogger(__name__)
-
 
 def podium_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry of the latest season with its chance of a podium, learnt from earlier seasons."""
-    scored = podium_chances(*current_rows(spark, data_dir, "results", "races"))
-    log.info("podium model on the latest season: %s", scored.quality)
-    return scored.predictions
+    return reporting_quality(podium_chances)(*current_rows(spark, data_dir, "results", "races"))
 
 
 def lap_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lap of the latest season with its predicted time, learnt from earlier seasons."""
-    scored = predicted_lap_times(*current_rows(spark, data_dir, "lap_times", "qualifying", "races"))
-    log.info("lap time model on the latest season: %s", scored.quality)
-    return scored.predictions
+    tables = current_rows(spark, data_dir, "lap_times", "qualifying", "races")
+    return reporting_quality(predicted_lap_times)(*tables)
 
 
 def driver_segments(spark: SparkSession, data_dir: str) -> DataFrame:

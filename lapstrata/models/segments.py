@@ -41,8 +41,9 @@ def career_segments(results: DataFrame, segments: int = 4, min_results: int = 5)
     points = drivers.withColumn("features", array_to_vector(F.array(*scaled)))
 
     def fit(seed: int) -> KMeansModel:
-        means = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="segment")
-        return means.fit(points)
+        # The block solver fails if there are fewer distinct points than clusters.
+        means = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, solver="row")
+        return means.setPredictionCol("segment").fit(points)
 
     best = min(side_by_side(spark, fit, _SEEDS), key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

@@ -48,6 +48,10 @@ class Incoming:
         """Rows that are known to hold each key once."""
         return cls(rows.selectExpr("*", "false AS _conflict", "true AS _first"))
 
+    def partitioned(self, key: Sequence[str], partitions: int | None) -> Incoming:
+        keyless = None if self.keyless is None else partitioned(self.keyless, key, partitions)
+        return Incoming(partitioned(self.keyed, key, partitions), keyless)
+
     def actions(
         self, stored: DataFrame, key: Sequence[str], when_matched: WhenMatched
     ) -> DataFrame:
@@ -71,12 +75,20 @@ class Incoming:
         return matched.unionByName(self.keyless.selectExpr("*", f"'insert' AS {ACTION}"))
 
 
-def screen(rows: DataFrame, key: Sequence[str], pick: Pick | None = None) -> Incoming:
+def partitioned(rows: DataFrame, key: Sequence[str], partitions: int | None) -> DataFrame:
+    """Rows that line up with so many buckets by key; without a number, rows as they are."""
+    return rows.repartition(partitions, *map(quoted, key)) if partitions else rows
+
+
+def screen(
+    rows: DataFrame, key: Sequence[str], pick: Pick | None = None, partitions: int | None = None
+) -> Incoming:
     """Reduce stamped rows to those that a merge applies.
 
     Identical rows of a batch count once, and a key gets nothing from a batch in which its rows
     differ. Rows of several batches need ``pick``, which says whether a key takes the row of
-    "each" batch in turn, or only its "latest" or "earliest" one.
+    "each" batch in turn, or only its "latest" or "earliest" one. That takes a shuffle by key,
+    which a join with as many ``partitions`` can reuse.
     """
     complete = all_filled(key)
     keyless = rows.where(f"NOT {complete}").distinct()
@@ -87,7 +99,8 @@ def screen(rows: DataFrame, key: Sequence[str], pick: Pick | None = None) -> Inc
     # However often a key was sent, this window sees it once per batch.
     order = f"_conflict, {INGESTED_AT} {'DESC' if pick == 'latest' else 'ASC'}"
     first = f"row_number() OVER (PARTITION BY {listed(key)} ORDER BY {order}) = 1 AS _first"
-    keyed = _one_row_per_group(rows.where(complete), [*key, INGESTED_AT]).selectExpr("*", first)
+    once_per_batch = _one_row_per_group(rows.where(complete), [*key, INGESTED_AT])
+    keyed = partitioned(once_per_batch, key, partitions).selectExpr("*", first)
     return Incoming(keyed if pick == "each" else keyed.where("_first OR _conflict"), keyless)
 
 

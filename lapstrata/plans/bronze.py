@@ -164,13 +164,15 @@ def _stage(
         return None
 
     sound = f"_verdict = '{SOUND}'"
+    notes = [name for name in JUDGED_COLUMNS if name != "file_id"]
     lines = parse_lines(source, spec, pending).selectExpr(
         *map(quoted, spec.column_names),
         "file_id",
         f"{DELIVERED_AT} AS {INGESTED_AT}",
-        *(f"if({sound}, NULL, {name}) AS {name}" for name in JUDGED_COLUMNS if name != "file_id"),
+        *(f"if({sound}, NULL, {name}) AS {name}" for name in notes),
         f"if({sound}, {stamp_number(DELIVERED_AT, pending)}, 0) AS {PART}",
     )
+    lines = conform(table, lines, carry=[*notes, PART])
     folder = table.new_folder()
     sizes = write_parts(lines, table.path_of(folder), 1 + len(pending))
     return _StagedLines(spec, table, folder, dict(zip(pending, sizes[1:])))

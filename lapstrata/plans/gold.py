@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
 from typing import Any
 
@@ -12,48 +11,18 @@ from pyspark.sql import functions as F
 
 from lapstrata.frames import Scratch, report_frame, side_by_side, union_all
 from lapstrata.functions.csv_cells import converted
+from lapstrata.functions.stamps import DELIVERED_AT, INGESTED_AT
 from lapstrata.functions.values import with_numeric_place
-from lapstrata.marts import careers, championships, leaderboards, wide
+from lapstrata.marts import leaderboards
 from lapstrata.operators.changes import diff
 from lapstrata.operators.joins import lookup
+from lapstrata.plans.marts import LEADERBOARDS, MARTS, POLES, WINS
 from lapstrata.sources.control import club_control
 from lapstrata.tables.lake import Lake
 from lapstrata.tables.table import Table
 from lapstrata.tables.writes import apply_changes, overwrite
 
 
-@dataclass(frozen=True)
-class Mart:
-    """How a gold table is computed, and the silver tables to pass in, in order."""
-
-    build: Callable[..., DataFrame]
-    inputs: tuple[str, ...]
-
-
-WINS = "most_awarded_drivers"
-POLES = "most_pole_position_drivers"
-LEADERBOARDS = (WINS, POLES)
-
-_SCORED = ("races", "results", "sprint_results")
-MARTS = {
-    WINS: Mart(leaderboards.most_awarded_drivers, ("drivers", "results")),
-    POLES: Mart(leaderboards.most_pole_position_drivers, ("drivers", "qualifying")),
-    "most_awarded_constructors": Mart(
-        leaderboards.most_awarded_constructors, ("constructors", "results")
-    ),
-    "driver_career_summary": Mart(
-        careers.driver_career_summary, ("drivers", "results", "sprint_results", "qualifying")
-    ),
-    "race_results_wide": Mart(
-        wide.race_results_wide,
-        ("results", "races", "circuits", "drivers", "constructors", "statuses"),
-    ),
-    "driver_standings": Mart(championships.driver_standings, _SCORED),
-    "constructor_standings": Mart(championships.constructor_standings, _SCORED),
-    "season_summary": Mart(championships.season_summary, ("races", "results")),
-}
-
-
 def build_gold(lake: Lake, names: Iterable[str] = LEADERBOARDS) -> list[Table]:
     """Overwrite gold tables from the lake's silver tables and make them queryable by name."""
 
@@ -170,10 +139,11 @@ def _provenance(lake: Lake, versions: dict[str, int]) -> dict[str, Any]:
 
 
 def _for_marts(source: str, rows: DataFrame) -> DataFrame:
-    """Silver rows as marts expect them, also from a table that kept its CSV header names."""
+    """Silver rows in the shape of a feed's current rows, even if they kept their header names."""
+    names = {INGESTED_AT: DELIVERED_AT}
     if layout := club_control().get(source):
-        rows = rows.withColumnsRenamed({column.header: column.name for column in layout.columns})
-    return with_numeric_place(rows)
+        names |= dict(zip(layout.headers, layout.column_names))
+    return with_numeric_place(rows.withColumnsRenamed(names))
 
 
 def _with_joinable_ids(inputs: Sequence[DataFrame]) -> Iterator[DataFrame]:

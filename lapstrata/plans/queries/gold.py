@@ -8,6 +8,7 @@ from lapstrata.frames import report_frame, union_all
 from lapstrata.functions.stamps import stamp_literal
 from lapstrata.marts.dashboards import poles_dashboard, wins_dashboard
 from lapstrata.plans import gold
+from lapstrata.plans.marts import MARTS, POLES, WINS
 from lapstrata.plans.queries.replay import Replay
 from lapstrata.plans.silver import SilverLoad
 from lapstrata.sources.feeds import current_rows
@@ -21,23 +22,23 @@ _RUN_COLUMNS = """
 
 def gold_most_awarded_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """``gold.most_awarded_drivers``, built from stored silver drivers and results."""
-    return _through_silver(spark, data_dir, gold.WINS).read()
+    return _through_silver(spark, data_dir, WINS).read()
 
 
 def gold_most_pole_position_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """``gold.most_pole_position_drivers``, built from stored silver drivers and qualifying."""
-    return _through_silver(spark, data_dir, gold.POLES).read()
+    return _through_silver(spark, data_dir, POLES).read()
 
 
 def dashboard_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wins leaderboard with standings, served with SQL from its gold table."""
-    _from_feeds(spark, data_dir, gold.WINS).publish()
+    _from_feeds(spark, data_dir, WINS).publish()
     return wins_dashboard(spark)
 
 
 def dashboard_poles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pole position leaderboard with standings, served with SQL from its gold table."""
-    _from_feeds(spark, data_dir, gold.POLES).publish()
+    _from_feeds(spark, data_dir, POLES).publish()
     return poles_dashboard(spark)
 
 
@@ -73,13 +74,13 @@ def season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_rebuild_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of the wins table, which is overwritten after each delivery."""
-    replay = Replay(spark, data_dir, *gold.MARTS[gold.WINS].inputs)
+    replay = Replay(spark, data_dir, *MARTS[WINS].inputs)
     replay.for_each(SilverLoad.load_each)
     stamps = replay.deliveries()
     for stamp in stamps:
-        gold.rebuild_mart(replay.lake, gold.WINS, as_of=stamp)
+        gold.rebuild_mart(replay.lake, WINS, as_of=stamp)
 
-    table = replay.lake.table(f"gold.{gold.WINS}")
+    table = replay.lake.table(f"gold.{WINS}")
     shown = ("driver_id", "driver_name", "total_wins")
     runs = (
         table.read(number).selectExpr(
@@ -92,10 +93,10 @@ def gold_rebuild_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_incremental_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the wins table that change when it is refreshed with the newest delivery."""
-    replay = Replay(spark, data_dir, *gold.MARTS[gold.WINS].inputs)
+    replay = Replay(spark, data_dir, *MARTS[WINS].inputs)
     newest = max(replay.deliveries(), default=None)
     replay.for_each(lambda load: load.catch_up(before=newest))
-    before = gold.rebuild_mart(replay.lake, gold.WINS).read()
+    before = gold.rebuild_mart(replay.lake, WINS).read()
     replay.for_each(SilverLoad.catch_up)
     return gold.wins_changes(before, gold.refresh_wins(replay.lake).read()).selectExpr(
         "driver_id",
@@ -107,7 +108,7 @@ def gold_incremental_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _through_silver(spark: SparkSession, data_dir: str, mart: str) -> Table:
-    replay = Replay(spark, data_dir, *gold.MARTS[mart].inputs)
+    replay = Replay(spark, data_dir, *MARTS[mart].inputs)
     replay.for_each(SilverLoad.catch_up)
     (table,) = gold.build_gold(replay.lake, [mart])
     return table
@@ -115,5 +116,5 @@ def _through_silver(spark: SparkSession, data_dir: str, mart: str) -> Table:
 
 def _from_feeds(spark: SparkSession, data_dir: str, mart: str) -> Table:
     """Build a gold table from the feeds' current rows, reading only the columns that it needs."""
-    inputs = current_rows(spark, data_dir, *gold.MARTS[mart].inputs)
+    inputs = current_rows(spark, data_dir, *MARTS[mart].inputs)
     return gold.write_mart(Lake.temporary(spark), mart, inputs)

@@ -11,7 +11,8 @@ from lapstrata.errors import TableMismatch
 from lapstrata.frames import side_by_side
 from lapstrata.functions.stamps import INGESTED_AT, PROCESSED_AT
 from lapstrata.operators.changes import diff
-from lapstrata.plans.gold import MARTS, build_gold
+from lapstrata.plans.gold import build_gold
+from lapstrata.plans.marts import MARTS
 from lapstrata.plans.silver import SilverLoad
 from lapstrata.tables.lake import Lake
 from lapstrata.tables.table import Table

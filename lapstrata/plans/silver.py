@@ -17,7 +17,7 @@ from lapstrata.operators.merge import Incoming, Pick, repeated_keys, screen
 from lapstrata.sources.control import TableSpec
 from lapstrata.tables.history import Commit
 from lapstrata.tables.lake import Lake
-from lapstrata.tables.merges import StagedMerge, match_with_table, stage_merge
+from lapstrata.tables.merges import StagedMerge, buckets_for_merge, match_with_table, stage_merge
 from lapstrata.tables.writes import append
 
 REPORT_COLUMNS = """
@@ -103,13 +103,13 @@ class SilverLoad:
         """Write what merging these batches changes, without committing it."""
         stamps, held, sizes = sorted(stamps), self.table.batches(), self.bronze.batch_sizes()
         batches = {stamp: sizes[stamp] for stamp in stamps}
-        rows = self._rows_of(stamps)
+        rows, size = self._rows_of(stamps), sum(batches.values())
         pick = "each" if version_per_batch else self._winner
-        incoming = self._screen(rows, pick if len(stamps) > 1 else None)
+        incoming = self._screen(rows, pick if len(stamps) > 1 else None, size)
         if held.intersection(stamps):
             incoming = self._without_stored_keyless(incoming)
         in_order = all(stamp <= stamps[0] for stamp in held)
-        actions = self._actions(incoming, in_order, sum(batches.values()))
+        actions = self._actions(incoming, in_order, size)
         staged = stage_merge(self.table, actions, batches, version_per_batch)
         self._set_conflicts_aside(rows, staged, batches=stamps)
         return staged
@@ -144,7 +144,7 @@ class SilverLoad:
     def _rows_of(self, stamps: Sequence[datetime]) -> DataFrame:
         return self.bronze.read_batches(stamps).drop("file_id")
 
-    def _screen(self, rows: DataFrame, pick: Pick | None) -> Incoming:
+    def _screen(self, rows: DataFrame, pick: Pick | None, incoming_rows: int = 0) -> Incoming:
         key = self.spec.primary_key
         if self._strict and (example := repeated_keys(rows, key).first()):
             values = {name: example[name] for name in key}
@@ -152,7 +152,7 @@ class SilverLoad:
                 f"{self.table.full_name} refuses the batch of {example[INGESTED_AT]}, "
                 f"which holds {example.source_rows} rows for the key {values}"
             )
-        return screen(rows, key, pick)
+        return screen(rows, key, pick, buckets_for_merge(self.table, incoming_rows))
 
     def _without_stored_keyless(self, incoming: Incoming) -> Incoming:
         """A batch that comes again, or in parts, inserts each of its keyless rows only once."""

@@ -154,7 +154,7 @@ class SourceFolder:
             whole = listing.where(f"NOT {self._by_lines}").withColumnRenamed("content", "value")
         texts = whole.selectExpr(
             f"{_decoded('_metadata.file_path')} AS _path",
-            r"trim(LEADING '\uFEFF' FROM CAST(value AS string)) AS csv_text",
+            f"{_without_byte_order_mark('CAST(value AS string)')} AS csv_text",
         )
         if len(listed := listing.inputFiles()) > filled:
             texts = texts.unionByName(self._empty_files(listed, listing))
@@ -231,6 +231,10 @@ def _identified(files: DataFrame, spec: TableSpec, places: dict[str, datetime])
     )
 
 
+def _without_byte_order_mark(text: str) -> str:
+    return rf"if(startswith({text}, '\uFEFF'), substr({text}, 2), {text})"
+
+
 def _decoded(uri: str) -> str:
     """A file's URI spelled as ``Location.absolute`` spells paths."""
     return f"url_decode(replace(regexp_replace({uri}, '^([^:/]+):///', '$1:/'), '+', '%2B'))"

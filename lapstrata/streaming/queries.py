@@ -14,12 +14,12 @@ from lapstrata.streaming.laps import session_rows
 from lapstrata.streaming.runner import StreamRunner
 from lapstrata.tables.lake import Lake
 
+FILE_OUTCOME = ("file_id", "table_name", INGESTED_AT, "usable", "rows_stored", "bad_lines")
+
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each uploaded CSV file added to bronze."""
-    return _streamed(spark, data_dir, "bronze_ingest").select(
-        "file_id", "table_name", INGESTED_AT, "usable", "rows_stored", "bad_lines"
-    )
+    return _streamed(spark, data_dir, "bronze_ingest").select(*FILE_OUTCOME)
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

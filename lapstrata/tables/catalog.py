@@ -1,18 +1,21 @@
-"""Giving tables their SQL names in Spark's catalog.
+"""A table's entries in Spark's catalog, which give it a SQL name and tell Spark of its buckets.
 
-A name is a view over an external table whose partitions are data folders. Replacing the view moves
-readers from one version to the next in a single step, and dropping either deletes no data.
+The name is a view over an external table whose partitions are data folders. Replacing the view
+moves readers from one version to the next in a single step, and dropping either deletes no data.
 """
 
 from __future__ import annotations
 
 import hashlib
 import threading
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
-from lapstrata.functions.sql_text import quoted, string_literal
+from lapstrata.functions.sql_text import listed, quoted, string_literal
 
 FOLDERS_DATABASE = "lake_folders"
 FOLDER_COLUMN = "_folder"
@@ -20,33 +23,62 @@ FOLDER_COLUMN = "_folder"
 _creating_database = threading.Lock()
 
 
-def register_folders(
-    spark: SparkSession, root: str, name: str, ddl: str, paths: Mapping[str, str]
-) -> str:
-    """Make Parquet folders, given by name and path, partitions of a table, and return its name."""
-    variant = hashlib.sha256(f"{root} {ddl}".encode()).hexdigest()[:12]
-    table = f"{_database(spark, root, FOLDERS_DATABASE)}.{quoted(f'{name}_{variant}')}"
-    spark.sql(f"""
-        CREATE TABLE IF NOT EXISTS {table} ({ddl}, {FOLDER_COLUMN} string) USING parquet
-        PARTITIONED BY ({FOLDER_COLUMN}) LOCATION {string_literal(f"{root}/{name}")}
-    """)
-    partitions = (
-        f"PARTITION ({FOLDER_COLUMN} = {string_literal(folder)}) LOCATION {string_literal(path)}"
-        for folder, path in paths.items()
-    )
-    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")
-    return table
-
-
-def replace_view(spark: SparkSession, root: str, database: str, name: str, query: str) -> None:
-    view = f"{_database(spark, root, database)}.{quoted(name)}"
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
-
-
-def _database(spark: SparkSession, root: str, name: str) -> str:
-    # The database gets an empty folder of its own, which is all that dropping it deletes.
-    home = string_literal(f"{root}/_databases/{name}")
-    with _creating_database:
-        if not spark.catalog.databaseExists(name):
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {home}")
-    return quoted(name)
+class Buckets(NamedTuple):
+    """Rows lie in this many sets of files by the hash of their key."""
+
+    number: int
+    key: Sequence[str]
+
+    @property
+    def clause(self) -> str:
+        return f"CLUSTERED BY ({listed(self.key)}) INTO {self.number} BUCKETS"
+
+
+@dataclass(frozen=True)
+class CatalogEntries:
+    """The entries of the table ``database.name``, which lies under ``root``."""
+
+    spark: SparkSession
+    root: str
+    database: str
+    name: str
+
+    def replace_view(self, query: str) -> None:
+        view = self._qualified(self.database, self.name)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+
+    def register_folders(self, paths: Mapping[str, str], ddl: str, buckets: Buckets | None) -> str:
+        """Make folders, given by name and path, partitions of a table, and return its name."""
+        home = string_literal(f"{self.root}/{self.name}")
+        definition = f"""
+            ({ddl}, {FOLDER_COLUMN} string) USING parquet PARTITIONED BY ({FOLDER_COLUMN})
+            {buckets.clause if buckets else ""} LOCATION {home}
+        """
+        table = self._external_table(hashlib.sha256(definition.encode()).hexdigest())
+        partitions = (
+            f"PARTITION ({FOLDER_COLUMN} = {string_literal(name)}) LOCATION {string_literal(path)}"
+            for name, path in paths.items()
+        )
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {definition}")
+        self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")
+        return table
+
+    def save(self, writer: DataFrameWriter, path: str, buckets: Buckets | None) -> None:
+        """Write a new Parquet folder. Spark writes buckets only for a table, so it gets one."""
+        if buckets is None:
+            writer.parquet(path)
+            return
+        table = self._external_table(uuid.uuid4().hex)
+        writer.bucketBy(buckets.number, *buckets.key).saveAsTable(table, "parquet", path=path)
+        self.spark.sql(f"DROP TABLE {table}")
+
+    def _external_table(self, variant: str) -> str:
+        return self._qualified(FOLDERS_DATABASE, f"{self.database}_{self.name}_{variant[:12]}")
+
+    def _qualified(self, database: str, name: str) -> str:
+        # The database gets an empty folder of its own, which is all that dropping it deletes.
+        home = string_literal(f"{self.root}/_databases/{database}")
+        with _creating_database:
+            if not self.spark.catalog.databaseExists(database):
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {home}")
+        return f"{quoted(database)}.{quoted(name)}"

@@ -18,7 +18,7 @@ _COLUMNS = """
     rows_inserted bigint, rows_updated bigint, rows_deleted bigint, source_version bigint,
     batches array<timestamp_ntz>, batch_rows array<bigint>, step string,
     inputs map<string, bigint>, ddl string, primary_key array<string>,
-    snapshot string, inserts string, updates string
+    snapshot string, inserts string, updates string, buckets int
 """
 
 
@@ -32,7 +32,8 @@ class Commit:
 
     ``snapshot`` is a folder with the whole table. Without one, the version is the one before it
     plus the folders ``inserts`` (new keys) and ``updates`` (new rows for stored keys). A restore
-    writes no rows and names its ``source_version``.
+    writes no rows and names its ``source_version``. If ``buckets`` is set, all folders of the
+    version hold that many buckets by primary key.
     """
 
     operation: str
@@ -52,6 +53,7 @@ class Commit:
     snapshot: str | None = None
     inserts: str | None = None
     updates: str | None = None
+    buckets: int | None = None
 
     def __str__(self) -> str:
         return f"version {self.version}: {self.operation}, {self.row_count} rows"

@@ -1,7 +1,7 @@
 """Merging rows into a table by its primary key.
 
-A merge writes only the incoming rows, and of the stored rows it reads only the key. Its cost
-follows the size of the batch far more than that of the table.
+A merge writes only the incoming rows, and of the stored rows it reads only the key. A large table
+is bucketed by that key, so that neither a merge nor a reader has to shuffle what is stored.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from itertools import takewhile
 
 from pyspark.sql import DataFrame
 
-from lapstrata.frames import PART, part_folder, write_parts
+from lapstrata.frames import PART, part_folder, write_counted, write_parts
 from lapstrata.functions.stamps import INGESTED_AT, stamp_number
-from lapstrata.operators.merge import ACTION, Incoming, WhenMatched
+from lapstrata.operators.merge import ACTION, Incoming, WhenMatched, partitioned
 from lapstrata.tables.history import Commit
 from lapstrata.tables.table import VERSION_COLUMN, Table
 from lapstrata.tables.writes import conform
@@ -28,6 +28,11 @@ LARGE_TABLE_RATIO = 20
 # the older rows, and those updates amount to this share of the table.
 SNAPSHOT_AFTER_MERGES = 10
 SNAPSHOT_AFTER_SHARE = 0.2
+# A table gets buckets once it fills the least number of them. A snapshot gives it more when it
+# has grown by the factor.
+ROWS_PER_BUCKET = 2_000_000
+MIN_BUCKETS, MAX_BUCKETS = 16, 65_536
+BUCKET_GROWTH = 4
 
 
 @dataclass(frozen=True)
@@ -56,12 +61,19 @@ def merge(
         stage_merge(table, actions, step=step).commit()
 
 
+def buckets_for_merge(table: Table, incoming_rows: int) -> int | None:
+    """How many buckets the next merge writes. The first rows of a table decide it."""
+    head = table.head
+    return head.buckets if head.row_count else _buckets_for(incoming_rows)
+
+
 def match_with_table(
     table: Table, incoming: Incoming, when_matched: WhenMatched, incoming_rows: int = 0
 ) -> DataFrame:
     """The incoming rows, each with the ACTION that merging it into the table takes."""
     head = table.head
     key = list(head.primary_key)
+    incoming = incoming.partitioned(key, buckets_for_merge(table, incoming_rows))
     stored = table.read() if when_matched == "replace_older" else table.read_inserted()
     if head.row_count >= max(LARGE_TABLE_ROWS, LARGE_TABLE_RATIO * incoming_rows):
         # Spark can broadcast a small batch into this join, though not into the outer one.
@@ -80,7 +92,8 @@ def stage_merge(
 
     ``batches`` are the stamps that the rows came with, oldest first, and their sizes.
     """
-    head, batches = table.head, batches or {}
+    batches = batches or {}
+    head = replace(table.head, buckets=buckets_for_merge(table, sum(batches.values())))
     loads = [[stamp] for stamp in batches] if version_per_batch else [list(batches)]
     number = stamp_number(INGESTED_AT, batches) if version_per_batch else "1"
     # Part 0 holds the conflicts; parts 2n - 1 and 2n the inserts and updates of the n-th version.
@@ -92,7 +105,7 @@ def stage_merge(
     rows = actions.selectExpr(f"* EXCEPT ({ACTION})", version, f"{part} AS {PART}")
     rows = conform(table, rows, carry=[VERSION_COLUMN, PART])
     folder = table.new_folder()
-    sizes = write_parts(rows, table.path_of(folder), 1 + 2 * len(loads))
+    sizes = write_parts(rows, table.path_of(folder), 1 + 2 * len(loads), table.saving_like(head))
 
     folders = [part_folder(folder, part) if size else None for part, size in enumerate(sizes)]
     drafts = [head]
@@ -104,6 +117,7 @@ def stage_merge(
             rows_updated=sizes[part + 1],
             inserts=folders[part],
             updates=folders[part + 1],
+            buckets=head.buckets,
             batches=stamps,
             batch_rows=[batches[stamp] for stamp in stamps],
             step=step,
@@ -112,12 +126,20 @@ def stage_merge(
     return StagedMerge(table, drafts[1:], table.scan(folders[:1]) if sizes[0] else None)
 
 
+def _buckets_for(rows: int) -> int | None:
+    filled = rows // ROWS_PER_BUCKET
+    return min(filled, MAX_BUCKETS) if filled >= MIN_BUCKETS else None
+
+
 def _with_snapshot_if_due(table: Table, draft: Commit) -> Commit:
     since_snapshot = takewhile(lambda commit: not commit.snapshot, [draft, *table.ancestry()])
     updates = [commit.rows_updated for commit in since_snapshot if commit.updates]
     share = sum(updates) / max(draft.row_count, 1)
-    if len(updates) < SNAPSHOT_AFTER_MERGES or share < SNAPSHOT_AFTER_SHARE:
+    piled_up = len(updates) >= SNAPSHOT_AFTER_MERGES and share >= SNAPSHOT_AFTER_SHARE
+    outgrown = (_buckets_for(table.head.row_count) or 0) >= BUCKET_GROWTH * (draft.buckets or 1)
+    if not (piled_up or outgrown):
         return draft
-    folder = table.new_folder()
-    table.preview(draft).write.parquet(table.path_of(folder))
-    return replace(draft, snapshot=folder)
+    folded = replace(draft, snapshot=table.new_folder(), buckets=_buckets_for(draft.row_count))
+    rows = partitioned(table.preview(draft), folded.primary_key, folded.buckets)
+    write_counted(rows, table.path_of(folded.snapshot), table.saving_like(folded))
+    return folded

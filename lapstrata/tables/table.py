@@ -12,14 +12,16 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lapstrata.errors import MissingTable, TableMismatch, UnknownVersion
+from lapstrata.frames import Save
 from lapstrata.functions.sql_text import listed, quoted, string_in
 from lapstrata.functions.stamps import utc_now
-from lapstrata.tables import catalog
+from lapstrata.tables.catalog import FOLDER_COLUMN, Buckets, CatalogEntries
 from lapstrata.tables.history import Commit, History
 
 log = logging.getLogger(__name__)
@@ -35,8 +37,8 @@ class Table:
         self.spark = spark
         self.name = name
         self.full_name = f"{database}.{name}"
-        self._database = database
         self._root = root
+        self._catalog = CatalogEntries(spark, root, database, name)
         self._history = History(spark, f"{root}/{name}/history")
 
     def exists(self) -> bool:
@@ -93,10 +95,11 @@ class Table:
 
     def history(self) -> DataFrame:
         """The stored list of commits, oldest first."""
+        current = self.head.version
         counts = ("row_count", "rows_inserted", "rows_updated")
         return (
             self._history.frame()
-            .where(f"version <= {self.head.version}")
+            .where(f"version <= {current}")
             .select("version", "committed_at", "operation", *counts, "source_version")
             .orderBy("version")
         )
@@ -114,12 +117,14 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at an earlier version."""
-        return self._overlay(self.commit_of(version), self.ancestry(version))
+        commit = self.commit_of(version)
+        return self._overlay(commit, *_folders(self.ancestry(commit.version)))
 
     def read_inserted(self) -> DataFrame:
         """One row for each current row, without later updates: the cheapest way to its keys."""
-        base, _ = _folders(self.ancestry())
-        return self.scan(base)
+        head = self.head
+        base, _ = _folders(self.ancestry(head.version))
+        return self._overlay(head, base, updates=())
 
     def only_merged_since(self, version: int) -> bool:
         """Whether all commits after a version are merges, so that ``changed_since`` tells all."""
@@ -129,7 +134,9 @@ class Table:
     def changed_since(self, version: int) -> DataFrame:
         """The current rows that merges after a version inserted or updated."""
         later = self.commits[self.commit_of(version).version + 1 :]
-        return self._overlay(self.head, (replace(commit, snapshot=None) for commit in later))
+        written = _folders(replace(commit, snapshot=None) for commit in later)
+        # A snapshot in between may have changed the number of buckets.
+        return self._overlay(replace(self.head, buckets=None), *written)
 
     def merged_rows(self, merges: Sequence[Commit]) -> DataFrame:
         """The rows that some merges wrote, each with its ``merge_action``: "insert" or "update"."""
@@ -170,9 +177,13 @@ class Table:
     def path_of(self, folder: str) -> str:
         return f"{self._root}/{self.name}/data/{folder}"
 
+    def saving_like(self, shape: Commit) -> Save:
+        """How to write a data folder with the buckets, if any, of a version."""
+        return partial(self._catalog.save, buckets=_buckets(shape))
+
     def preview(self, draft: Commit) -> DataFrame:
         """The table as it would be after a drafted write."""
-        return self._overlay(draft, [draft, *self.ancestry(draft.version - 1)])
+        return self._overlay(draft, *_folders([draft, *self.ancestry(draft.version - 1)]))
 
     def commit(self, draft: Commit) -> Commit:
         """Make a draft the current version. This fails if the table has moved on since."""
@@ -184,36 +195,38 @@ class Table:
     def restore(self, version: int) -> Commit:
         """Make an earlier version current again, as a new version. No rows are copied."""
         old = self.commit_of(version)
-        draft = self.head.draft_next("RESTORE", old.row_count, source_version=version, ddl=old.ddl)
+        draft = self.head.draft_next(
+            "RESTORE", old.row_count, source_version=version, ddl=old.ddl, buckets=old.buckets
+        )
         return self.commit(draft)
 
     def publish(self) -> None:
         """Point the SQL name of the table at its current version."""
-        catalog.replace_view(self.spark, self._root, self._database, self.name, self._view_sql())
-
-    def _view_sql(self) -> str:
         head = self.head
-        base, updates = _folders(self.ancestry(head.version))
-        if not base:
-            return _no_rows_sql(head.ddl)
-        paths = {folder: self.path_of(folder) for folder in (*base, *updates)}
-        table = catalog.register_folders(self.spark, self._root, self.name, _versioned(head), paths)
-
-        def rows_in(folders: Sequence[str]) -> str:
-            return f"(SELECT * FROM {table} WHERE {string_in(catalog.FOLDER_COLUMN, folders)})"
-
-        if not updates:
-            return f"SELECT {listed(column_names(head.ddl))} FROM {rows_in(base)}"
-        return _overlay_sql(head).format(base=rows_in(base), updates=rows_in(updates))
+        self._catalog.replace_view(self._catalog_sql(head, *_folders(self.ancestry(head.version))))
 
-    def _overlay(self, shape: Commit, commits: Iterable[Commit]) -> DataFrame:
-        base, updates = _folders(commits)
+    def _overlay(self, shape: Commit, base: Sequence[str], updates: Sequence[str]) -> DataFrame:
+        if shape.buckets:
+            return self.spark.sql(self._catalog_sql(shape, base, updates))
         rows = self.scan(base, shape.ddl)
         if not updates:
             return rows
         updated = self.scan(updates, _versioned(shape))
         return self.spark.sql(_overlay_sql(shape), base=rows, updates=updated)
 
+    def _catalog_sql(self, shape: Commit, base: Sequence[str], updates: Sequence[str]) -> str:
+        if not base:
+            return _no_rows_sql(shape.ddl)
+        paths = {folder: self.path_of(folder) for folder in (*base, *updates)}
+        table = self._catalog.register_folders(paths, _versioned(shape), _buckets(shape))
+
+        def rows_in(folders: Sequence[str]) -> str:
+            return f"(SELECT * FROM {table} WHERE {string_in(FOLDER_COLUMN, folders)})"
+
+        if not updates:
+            return f"SELECT {listed(column_names(shape.ddl))} FROM {rows_in(base)}"
+        return _overlay_sql(shape).format(base=rows_in(base), updates=rows_in(updates))
+
 
 def column_names(ddl: str) -> list[str]:
     return StructType.fromDDL(ddl).names
@@ -233,6 +246,10 @@ def _folders(commits: Iterable[Commit]) -> tuple[list[str], list[str]]:
     return base, updates
 
 
+def _buckets(shape: Commit) -> Buckets | None:
+    return Buckets(shape.buckets, shape.primary_key) if shape.buckets else None
+
+
 def _versioned(shape: Commit) -> str:
     return f"{shape.ddl}, {VERSION_COLUMN} bigint"
 

@@ -44,6 +44,11 @@ def odd_exports(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_exports(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
 
 
+@pytest.fixture(params=["sample_exports", "odd_exports"])
+def exports(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_exports(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_exports(tmp_path_factory.mktemp("empty"))

@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import pytest
 
+from lapstrata.errors import TableMismatch
 from lapstrata.frames import MAX_BATCHES_PER_PASS, report_frame
 from lapstrata.plans import bronze, quarantine
 from lapstrata.plans.bronze import Offer, ingest_csv, ingest_feed, ingest_report
@@ -92,6 +93,14 @@ def test_inferred_types_are_fixed_by_the_first_batch(lake):
     assert rows_of(ingest_report(lake)) == REPORT
 
 
+def test_a_changed_declaration_cannot_change_the_stored_columns(lake):
+    ingest(lake, FILES[:1])
+    with pytest.raises(TableMismatch, match=r"lack the columns \['points'\]"):
+        ingest(lake, FILES, TEAMS.with_types({"id": "int"}))
+    ingest(lake, FILES, TEAMS.with_types({"id": "bigint", "points": "bigint"}))
+    assert rows_of(lake.table("bronze.teams").read()) == STORED
+
+
 def test_the_report_on_inferred_types_shows_drift(spark, tmp_path):
     texts = {1: "driverId,number\n1,\\N\n2,44", 2: "driverId,number\n3,5\n4,n/a"}
     files = [

@@ -47,6 +47,7 @@ def test_a_header_defaults_to_the_column_name():
         (control_of(LAPS.replace("laps,", "../laps,")), "only letters, digits and underscores"),
         (control_of(LAPS, LAPS.replace("laps", "LAPS")), "table 'laps' is listed more than once"),
         (control_of(LAPS, LAPS.replace("laps,", "other,")), "file 'laps.csv' is listed more"),
+        (control_of(f"{LAPS}, missing_marker: null"), "missing_marker must be text"),
         (control_of(f"{LAPS}, when_matched: delete"), "when_matched must be one of"),
         (control_of(f"{LAPS}, columns: [{{name: ms, type: int}}]"), "not among its columns"),
         (control_of(f"{LAPS}, columns: [{{name: lap, type: time}}]"), "type of lap must be in"),

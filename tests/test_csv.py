@@ -5,6 +5,7 @@ import gzip
 import io
 import itertools
 import random
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -15,7 +16,7 @@ from lapstrata.functions.csv_cells import cells_of, text_of, typed
 from lapstrata.sources.control import ColumnSpec, TableSpec
 from lapstrata.sources.csv_files import UPLOAD_COLUMNS, SourceFolder, Uploads
 from lapstrata.sources.csv_headers import with_header_findings
-from lapstrata.sources.csv_records import parse_lines, read_csv
+from lapstrata.sources.csv_records import judge_lines, parse_lines, read_csv
 from lapstrata.sources.csv_types import infer_layout
 from tests.support import day, rows_of, settings, sorted_rows
 
@@ -77,6 +78,18 @@ def test_each_line_gets_the_first_verdict_that_applies(spark):
         (7, "sound"),
     ]
     assert rows_of(read_csv(uploads(spark, text), TEAMS)) == [(0, None, None), (0, 1, 'Rosé, "B"')]
+    verdicts_alone = judge_lines(uploads(spark, text), [TEAMS])
+    assert rows_of(verdicts_alone) == rows_of(judged, *verdicts_alone.columns)
+
+
+@pytest.mark.parametrize(
+    ("marker", "expected"),
+    [("", [(1, "\\N")]), ("-1", [(None, None), (1, "\\N")])],
+)
+def test_a_table_can_have_another_missing_marker_or_none(spark, marker, expected):
+    source = uploads(spark, "teamId,name\n1,\\N\n\\N,a\n" + f"{marker},{marker}" * bool(marker))
+    rows = read_csv(source, replace(TEAMS, missing_marker=marker))
+    assert rows_of(rows, "team_id", "name") == expected
 
 
 def test_an_unusable_file_gives_only_its_header(spark):

@@ -15,7 +15,7 @@ from lapstrata.plans.silver import SilverLoad, load_silver
 from lapstrata.sources.control import TableSpec
 from lapstrata.tables import merges
 from lapstrata.tables.lake import Lake
-from tests.support import day, rows_of, sorted_rows
+from tests.support import day, rows_of, settings, sorted_rows
 
 STOPS = TableSpec("stops", "stops.csv", ("race", "stop"))
 
@@ -128,6 +128,7 @@ def test_a_late_batch_replaces_only_older_rows(lake):
 
 def test_merging_a_batch_twice_equals_merging_it_once(lake):
     rows = [row for row in random_rows(5) if row[-1] == day(1)]
+    rows += [(9, 1, value, day(1)) for value in (None, 1)]
     load = load_of(lake, rows)
     load.merge([day(1)])
     load.merge([day(1)])
@@ -152,6 +153,21 @@ def test_cutting_a_large_table_down_to_the_incoming_keys_changes_nothing(lake, m
     assert stored(load.table) == upsert_by_hand(rows)[0]
 
 
+def test_buckets_change_no_version(lake, monkeypatch):
+    monkeypatch.setattr(merges, "ROWS_PER_BUCKET", 12)
+    monkeypatch.setattr(merges, "MIN_BUCKETS", 4)
+    rows = random_rows(6)
+    on_time = [row for row in rows if row[-1] != day(2)]
+    load_of(lake, on_time).load_each(before=day(4))
+    load_of(lake, on_time).load_each()
+    load = load_of(lake, rows)
+    with settings(lake.spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        load.load_each()
+        assert all(commit.buckets for commit in load.table.ancestry())
+        assert stored(load.table, 3) == upsert_by_hand(on_time)[0]
+        assert (stored(load.table), stored(load.conflicts)) == upsert_by_hand(rows)
+
+
 @pytest.mark.parametrize("repeat", [(1, 1, 2), (1, 1, 3), (2, 1, 2)])
 def test_a_strict_table_stops_at_a_batch_that_repeats_a_key(lake, repeat):
     first = [(None, 1, 1, day(1)), (None, 1, 2, day(1)), (1, 1, 1, day(1))]
