@@ -48,9 +48,14 @@ class Incoming:
         """Rows that are known to hold each key once."""
         return cls(rows.selectExpr("*", "false AS _conflict", "true AS _first"))
 
-    def partitioned(self, key: Sequence[str], partitions: int | None) -> Incoming:
-        keyless = None if self.keyless is None else partitioned(self.keyless, key, partitions)
-        return Incoming(partitioned(self.keyed, key, partitions), keyless)
+    def bucketed(self, key: Sequence[str], buckets: int | None) -> Incoming:
+        """The rows gathered by bucket, if there are buckets, so that each gets few files."""
+        keyless = self.keyless
+        if buckets and keyless is not None:
+            # Many rows can share an incomplete key. A rebalance splits their bucket again.
+            numbered = keyless.selectExpr("*", f"pmod(hash({listed(key)}), {buckets}) AS _bucket")
+            keyless = numbered.hint("rebalance", "_bucket").drop("_bucket")
+        return Incoming(partitioned(self.keyed, key, buckets), keyless)
 
     def actions(
         self, stored: DataFrame, key: Sequence[str], when_matched: WhenMatched

@@ -15,9 +15,10 @@ from lapstrata.functions.stamps import DELIVERED_AT, INGESTED_AT
 from lapstrata.sources.control import TableSpec
 from lapstrata.sources.csv_headers import by_table, with_header_findings
 from lapstrata.sources.csv_records import SOUND, USABLE_HEADER
+from lapstrata.tables.folders import column_names
 from lapstrata.tables.lake import Lake
 from lapstrata.tables.merges import merge
-from lapstrata.tables.table import Table, column_names
+from lapstrata.tables.table import Table
 
 BAD_LINES = "quarantine.bad_lines"
 REFUSED_FILES = "quarantine.refused_files"

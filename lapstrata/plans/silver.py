@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from lapstrata.errors import AmbiguousMerge
 from lapstrata.frames import MAX_BATCHES_PER_PASS, report_frame, side_by_side
-from lapstrata.functions.sql_text import all_filled, quoted
+from lapstrata.functions.sql_text import quoted
 from lapstrata.functions.stamps import INGESTED_AT, PROCESSED_AT, stamp_in, stamp_literal, utc_now
 from lapstrata.operators.merge import Incoming, Pick, repeated_keys, screen
 from lapstrata.sources.control import TableSpec
@@ -156,7 +156,7 @@ class SilverLoad:
 
     def _without_stored_keyless(self, incoming: Incoming) -> Incoming:
         """A batch that comes again, or in parts, inserts each of its keyless rows only once."""
-        stored = self.table.read_inserted().where(f"NOT {all_filled(self.spec.primary_key)}")
+        stored = self.table.read_keyless()
         columns = map(quoted, incoming.keyless.columns)
         return Incoming(incoming.keyed, incoming.keyless.subtract(stored.selectExpr(*columns)))
 

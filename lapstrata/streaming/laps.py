@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 from lapstrata.analytics.laps import LAP, RUN, STOP, settled_stops
 from lapstrata.frames import Scratch, side_by_side
-from lapstrata.functions.stamps import INGESTED_AT, stamp_literal
+from lapstrata.functions.stamps import INGESTED_AT
 from lapstrata.operators.joins import lookup
 from lapstrata.operators.latest import latest_rows
 from lapstrata.sources.feeds import Feed
 from lapstrata.streaming.runner import StreamRunner
 from lapstrata.tables.merges import merge
 from lapstrata.tables.table import Table
-from lapstrata.tables.writes import append
 
 DRIVERS_PER_PART = 64
 
@@ -30,20 +29,25 @@ def distinct_readings(runner: StreamRunner, lap_times: Feed) -> Table:
     """Append each reading the first time it is seen. A correction is a reading of its own.
 
     State that never expires would be a second copy of the table, so a step looks in the table
-    itself. It reads only the time span that the step covers, which Parquet statistics find.
+    itself. The values are one key column, the struct ``reading``, in which nulls match each other.
     """
-    table = runner.lake.table("silver.lap_readings").create(lap_times.spec.ddl)
+    values = [name for name in lap_times.spec.column_names if name not in LAP]
+    rows = runner.read_feed(lap_times).select(*LAP, F.struct(*values).alias("reading"))
+    table = runner.lake.table("silver.lap_readings").create_like(rows, rows.columns)
 
     def store(readings: DataFrame, step: str) -> None:
-        if not table.has_step(step):
-            stored = _in_span_of(readings, table.read()) if table.head.row_count else table.read()
-            append(table, readings.distinct().subtract(stored), step=step)
+        merge(table, readings.distinct(), "keep", step)
         table.publish()
 
-    runner.run(table.full_name, runner.read_feed(lap_times).drop(INGESTED_AT), store)
+    runner.run(table.full_name, rows, store)
     return table
 
 
+def reading_rows(readings: DataFrame) -> DataFrame:
+    """The table that ``distinct_readings`` keeps, in the columns of the feed."""
+    return readings.select(*LAP, "reading.*")
+
+
 def activity_windows(
     runner: StreamRunner, lap_times: Feed, length: timedelta = timedelta(minutes=5)
 ) -> Table:
@@ -177,16 +181,6 @@ def _window_start(length: timedelta) -> Column:
     return window["start"].alias("window_start")
 
 
-def _in_span_of(readings: DataFrame, stored: DataFrame) -> DataFrame:
-    first, last, untimed = readings.selectExpr(
-        "min(crossed_at)", "max(crossed_at)", "bool_or(crossed_at IS NULL)"
-    ).first()
-    spans = ["crossed_at IS NULL"] if untimed else []
-    if first:
-        spans.append(f"crossed_at BETWEEN {stamp_literal(first)} AND {stamp_literal(last)}")
-    return stored.where(" OR ".join(spans) or "false")
-
-
 def _store_laps(laps: Table, events: DataFrame, step: str) -> None:
     rows = events.where("stop_no IS NULL").drop("stop_no", "duration_ms")
     merge(laps, latest_rows(rows, LAP, INGESTED_AT), "replace_older", step)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapstrata.functions.stamps import INGESTED_AT, PROCESSED_AT
 from lapstrata.streaming.jobs import JOBS
-from lapstrata.streaming.laps import session_rows
+from lapstrata.streaming.laps import reading_rows, session_rows
 from lapstrata.streaming.runner import StreamRunner
 from lapstrata.tables.lake import Lake
 
@@ -34,7 +34,7 @@ def stream_gold_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_lap_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lap feed without repeats and unchanged resends."""
-    return _streamed(spark, data_dir, "lap_dedup")
+    return reading_rows(_streamed(spark, data_dir, "lap_dedup"))
 
 
 def stream_lap_windows(spark: SparkSession, data_dir: str) -> DataFrame:

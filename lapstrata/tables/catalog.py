@@ -9,8 +9,8 @@ from __future__ import annotations
 import hashlib
 import threading
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -27,7 +27,7 @@ class Buckets(NamedTuple):
     """Rows lie in this many sets of files by the hash of their key."""
 
     number: int
-    key: Sequence[str]
+    key: tuple[str, ...]
 
     @property
     def clause(self) -> str:
@@ -42,6 +42,7 @@ class CatalogEntries:
     root: str
     database: str
     name: str
+    _registering: threading.Lock = field(default_factory=threading.Lock)
 
     def replace_view(self, query: str) -> None:
         view = self._qualified(self.database, self.name)
@@ -59,8 +60,9 @@ class CatalogEntries:
             f"PARTITION ({FOLDER_COLUMN} = {string_literal(name)}) LOCATION {string_literal(path)}"
             for name, path in paths.items()
         )
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {definition}")
-        self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")
+        with self._registering:
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {definition}")
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")
         return table
 
     def save(self, writer: DataFrameWriter, path: str, buckets: Buckets | None) -> None:

@@ -18,7 +18,7 @@ _COLUMNS = """
     rows_inserted bigint, rows_updated bigint, rows_deleted bigint, source_version bigint,
     batches array<timestamp_ntz>, batch_rows array<bigint>, step string,
     inputs map<string, bigint>, ddl string, primary_key array<string>,
-    snapshot string, inserts string, updates string, buckets int
+    snapshot string, inserts string, updates string, keyless string, buckets int
 """
 
 
@@ -31,9 +31,12 @@ class Commit:
     ``inputs`` are the versions of the tables that it was built from.
 
     ``snapshot`` is a folder with the whole table. Without one, the version is the one before it
-    plus the folders ``inserts`` (new keys) and ``updates`` (new rows for stored keys). A restore
-    writes no rows and names its ``source_version``. If ``buckets`` is set, all folders of the
-    version hold that many buckets by primary key.
+    plus the folders ``inserts`` (new keys) and ``updates`` (new rows for stored keys). If
+    ``buckets`` is set, all these hold that many buckets by primary key.
+
+    A merge puts rows with a null in their key in ``keyless``. They never change, so they stay out
+    of joins and of the snapshots of later merges. A restore writes no rows and names its
+    ``source_version``.
     """
 
     operation: str
@@ -53,6 +56,7 @@ class Commit:
     snapshot: str | None = None
     inserts: str | None = None
     updates: str | None = None
+    keyless: str | None = None
     buckets: int | None = None
 
     def __str__(self) -> str:

@@ -9,15 +9,17 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
-from itertools import takewhile
+from itertools import batched, takewhile
 
 from pyspark.sql import DataFrame
 
 from lapstrata.frames import PART, part_folder, write_counted, write_parts
+from lapstrata.functions.sql_text import all_filled
 from lapstrata.functions.stamps import INGESTED_AT, stamp_number
 from lapstrata.operators.merge import ACTION, Incoming, WhenMatched, partitioned
+from lapstrata.tables.folders import VERSION_COLUMN
 from lapstrata.tables.history import Commit
-from lapstrata.tables.table import VERSION_COLUMN, Table
+from lapstrata.tables.table import Table
 from lapstrata.tables.writes import conform
 
 # The keys of a table with this many rows, and this many times the incoming ones, are cut down to
@@ -73,8 +75,8 @@ def match_with_table(
     """The incoming rows, each with the ACTION that merging it into the table takes."""
     head = table.head
     key = list(head.primary_key)
-    incoming = incoming.partitioned(key, buckets_for_merge(table, incoming_rows))
-    stored = table.read() if when_matched == "replace_older" else table.read_inserted()
+    incoming = incoming.bucketed(key, buckets_for_merge(table, incoming_rows))
+    stored = table.read() if when_matched == "replace_older" else table.read_keys()
     if head.row_count >= max(LARGE_TABLE_ROWS, LARGE_TABLE_RATIO * incoming_rows):
         # Spark can broadcast a small batch into this join, though not into the outer one.
         stored = stored.join(incoming.keyed, key, "left_semi")
@@ -96,27 +98,31 @@ def stage_merge(
     head = replace(table.head, buckets=buckets_for_merge(table, sum(batches.values())))
     loads = [[stamp] for stamp in batches] if version_per_batch else [list(batches)]
     number = stamp_number(INGESTED_AT, batches) if version_per_batch else "1"
-    # Part 0 holds the conflicts; parts 2n - 1 and 2n the inserts and updates of the n-th version.
+    # Part 0 holds the conflicts. Then each version has three: inserts, keyless rows and updates.
+    kind = f"if({ACTION} = 'update', 3, if({all_filled(head.primary_key)}, 1, 2))"
     part = f"""
-        CASE {ACTION} WHEN 'insert' THEN 2 * {number} - 1 WHEN 'update' THEN 2 * {number}
-                      WHEN 'conflict' THEN 0 END
+        CASE WHEN {ACTION} = 'conflict' THEN 0
+             WHEN {ACTION} IS NOT NULL THEN 3 * ({number} - 1) + {kind}
+        END
     """
     version = f"{head.version}L + {number} AS {VERSION_COLUMN}"
     rows = actions.selectExpr(f"* EXCEPT ({ACTION})", version, f"{part} AS {PART}")
     rows = conform(table, rows, carry=[VERSION_COLUMN, PART])
     folder = table.new_folder()
-    sizes = write_parts(rows, table.path_of(folder), 1 + 2 * len(loads), table.saving_like(head))
+    sizes = write_parts(rows, table.path_of(folder), 1 + 3 * len(loads), table.saving_like(head))
 
     folders = [part_folder(folder, part) if size else None for part, size in enumerate(sizes)]
     drafts = [head]
-    for part, stamps in zip(range(1, len(sizes), 2), loads):
+    for stamps, (inserts, keyless, updates) in zip(loads, batched(range(1, len(sizes)), 3)):
+        inserted = sizes[inserts] + sizes[keyless]
         draft = drafts[-1].draft_next(
             "MERGE",
-            drafts[-1].row_count + sizes[part],
-            rows_inserted=sizes[part],
-            rows_updated=sizes[part + 1],
-            inserts=folders[part],
-            updates=folders[part + 1],
+            drafts[-1].row_count + inserted,
+            rows_inserted=inserted,
+            rows_updated=sizes[updates],
+            inserts=folders[inserts],
+            keyless=folders[keyless],
+            updates=folders[updates],
             buckets=head.buckets,
             batches=stamps,
             batch_rows=[batches[stamp] for stamp in stamps],
@@ -140,6 +146,6 @@ def _with_snapshot_if_due(table: Table, draft: Commit) -> Commit:
     if not (piled_up or outgrown):
         return draft
     folded = replace(draft, snapshot=table.new_folder(), buckets=_buckets_for(draft.row_count))
-    rows = partitioned(table.preview(draft), folded.primary_key, folded.buckets)
+    rows = partitioned(table.keyed_rows_after(draft), folded.primary_key, folded.buckets)
     write_counted(rows, table.path_of(folded.snapshot), table.saving_like(folded))
     return folded

@@ -12,23 +12,21 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
 from datetime import datetime
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lapstrata.errors import MissingTable, TableMismatch, UnknownVersion
 from lapstrata.frames import Save
-from lapstrata.functions.sql_text import listed, quoted, string_in
+from lapstrata.functions.sql_text import quoted, string_in
 from lapstrata.functions.stamps import utc_now
 from lapstrata.tables.catalog import FOLDER_COLUMN, Buckets, CatalogEntries
+from lapstrata.tables.folders import VERSION_COLUMN, Folders
 from lapstrata.tables.history import Commit, History
 
 log = logging.getLogger(__name__)
 
-# Stored with merged rows, to tell which of a key's updates is the last.
-VERSION_COLUMN = "_version"
-
 
 class Table:
     """The table ``database.name``, stored in the folder ``name`` under ``root``."""
@@ -118,13 +116,17 @@ class Table:
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at an earlier version."""
         commit = self.commit_of(version)
-        return self._overlay(commit, *_folders(self.ancestry(commit.version)))
+        return self._rows_in(commit, self._folders_of(commit))
 
-    def read_inserted(self) -> DataFrame:
-        """One row for each current row, without later updates: the cheapest way to its keys."""
+    def read_keys(self) -> DataFrame:
+        """The complete keys of a merged table. Updates bring no new ones, so they aren't read."""
         head = self.head
-        base, _ = _folders(self.ancestry(head.version))
-        return self._overlay(head, base, updates=())
+        first_rows = self._rows_in(head, Folders(base=self._folders_of(head).base))
+        return first_rows.selectExpr(*map(quoted, head.primary_key))
+
+    def read_keyless(self) -> DataFrame:
+        """The rows of a merged table that have a null in their key."""
+        return self.scan(self._folders_of(self.head).keyless)
 
     def only_merged_since(self, version: int) -> bool:
         """Whether all commits after a version are merges, so that ``changed_since`` tells all."""
@@ -134,14 +136,13 @@ class Table:
     def changed_since(self, version: int) -> DataFrame:
         """The current rows that merges after a version inserted or updated."""
         later = self.commits[self.commit_of(version).version + 1 :]
-        written = _folders(replace(commit, snapshot=None) for commit in later)
         # A snapshot in between may have changed the number of buckets.
-        return self._overlay(replace(self.head, buckets=None), *written)
+        return self._rows_in(replace(self.head, buckets=None), _written_by(later))
 
     def merged_rows(self, merges: Sequence[Commit]) -> DataFrame:
         """The rows that some merges wrote, each with its ``merge_action``: "insert" or "update"."""
-        inserted = self.scan([commit.inserts for commit in merges if commit.inserts])
-        updated = self.scan([commit.updates for commit in merges if commit.updates])
+        written = _written_by(merges)
+        inserted, updated = self.scan([*written.base, *written.keyless]), self.scan(written.updates)
         return inserted.selectExpr("*", "'insert' AS merge_action").union(
             updated.selectExpr("*", "'update'")
         )
@@ -160,8 +161,8 @@ class Table:
     def read_batches(self, stamps: Iterable[datetime]) -> DataFrame:
         """The rows of some appended batches. The other batches' folders aren't even listed."""
         wanted = set(stamps)
-        base, _ = _folders(commit for commit in self.ancestry() if wanted & set(commit.batches))
-        return self.scan(base)
+        appends = (commit for commit in self.ancestry() if wanted & set(commit.batches))
+        return self.scan(Folders.of(appends).base)
 
     def scan(self, folders: Sequence[str], ddl: str | None = None) -> DataFrame:
         """Read data folders with the table's columns, or with those of ``ddl``."""
@@ -181,9 +182,10 @@ class Table:
         """How to write a data folder with the buckets, if any, of a version."""
         return partial(self._catalog.save, buckets=_buckets(shape))
 
-    def preview(self, draft: Commit) -> DataFrame:
-        """The table as it would be after a drafted write."""
-        return self._overlay(draft, *_folders([draft, *self.ancestry(draft.version - 1)]))
+    def keyed_rows_after(self, draft: Commit) -> DataFrame:
+        """The rows with a complete key, as they would be after a drafted merge."""
+        folders = Folders.of([draft, *self.ancestry(draft.version - 1)])
+        return self._rows_in(draft, folders._replace(keyless=()))
 
     def commit(self, draft: Commit) -> Commit:
         """Make a draft the current version. This fails if the table has moved on since."""
@@ -203,72 +205,45 @@ class Table:
     def publish(self) -> None:
         """Point the SQL name of the table at its current version."""
         head = self.head
-        self._catalog.replace_view(self._catalog_sql(head, *_folders(self.ancestry(head.version))))
+        self._catalog.replace_view(self._catalog_sql(head, self._folders_of(head)))
+
+    def _folders_of(self, commit: Commit) -> Folders:
+        return Folders.of(self.ancestry(commit.version))
 
-    def _overlay(self, shape: Commit, base: Sequence[str], updates: Sequence[str]) -> DataFrame:
+    def _rows_in(self, shape: Commit, folders: Folders) -> DataFrame:
         if shape.buckets:
-            return self.spark.sql(self._catalog_sql(shape, base, updates))
-        rows = self.scan(base, shape.ddl)
-        if not updates:
-            return rows
-        updated = self.scan(updates, _versioned(shape))
-        return self.spark.sql(_overlay_sql(shape), base=rows, updates=updated)
-
-    def _catalog_sql(self, shape: Commit, base: Sequence[str], updates: Sequence[str]) -> str:
-        if not base:
+            return self.spark.sql(self._catalog_sql(shape, folders))
+        if not folders.updates:
+            return self.scan([*folders.base, *folders.keyless], shape.ddl)
+        ddl = _versioned(shape)
+        scans = {kind: self.scan(names, ddl) for kind, names in folders.by_kind().items()}
+        return self.spark.sql(folders.query(shape), **scans)
+
+    def _catalog_sql(self, shape: Commit, folders: Folders) -> str:
+        paths = {name: self.path_of(name) for names in folders for name in names}
+        if not paths:
             return _no_rows_sql(shape.ddl)
-        paths = {folder: self.path_of(folder) for folder in (*base, *updates)}
-        table = self._catalog.register_folders(paths, _versioned(shape), _buckets(shape))
-
-        def rows_in(folders: Sequence[str]) -> str:
-            return f"(SELECT * FROM {table} WHERE {string_in(FOLDER_COLUMN, folders)})"
-
-        if not updates:
-            return f"SELECT {listed(column_names(shape.ddl))} FROM {rows_in(base)}"
-        return _overlay_sql(shape).format(base=rows_in(base), updates=rows_in(updates))
-
+        table_with = cache(partial(self._catalog.register_folders, paths, _versioned(shape)))
+        scans = {}
+        for kind, names in folders.by_kind().items():
+            # A task reads a whole bucket, and all keyless rows may lie in the same one.
+            table = table_with(None if kind == "keyless" else _buckets(shape))
+            scans[kind] = f"(SELECT * FROM {table} WHERE {string_in(FOLDER_COLUMN, names)})"
+        return folders.query(shape).format(**scans)
 
-def column_names(ddl: str) -> list[str]:
-    return StructType.fromDDL(ddl).names
 
-
-def _folders(commits: Iterable[Commit]) -> tuple[list[str], list[str]]:
-    """Folders of first rows and of updates, from latest-first commits back to a snapshot."""
-    base, updates = [], []
-    for commit in commits:
-        if commit.snapshot:
-            base.append(commit.snapshot)
-            break
-        if commit.inserts:
-            base.append(commit.inserts)
-        if commit.updates:
-            updates.append(commit.updates)
-    return base, updates
+def _written_by(merges: Iterable[Commit]) -> Folders:
+    return Folders.of(replace(commit, snapshot=None) for commit in merges)
 
 
 def _buckets(shape: Commit) -> Buckets | None:
-    return Buckets(shape.buckets, shape.primary_key) if shape.buckets else None
+    return Buckets(shape.buckets, tuple(shape.primary_key)) if shape.buckets else None
 
 
 def _versioned(shape: Commit) -> str:
     return f"{shape.ddl}, {VERSION_COLUMN} bigint"
 
 
-def _overlay_sql(shape: Commit) -> str:
-    """A template for the rows of ``{base}`` with the last of each key's ``{updates}`` laid over."""
-
-    def escaped(name: str) -> str:
-        return quoted(name).replace("{", "{{").replace("}", "}}")
-
-    names, key = list(map(escaped, column_names(shape.ddl))), list(map(escaped, shape.primary_key))
-    latest = (name if name in key else f"max_by({name}, {VERSION_COLUMN})" for name in names)
-    return f"""
-        SELECT {", ".join(names)} FROM {{base}} LEFT ANTI JOIN {{updates}} USING ({", ".join(key)})
-        UNION ALL
-        SELECT {", ".join(latest)} FROM {{updates}} GROUP BY {", ".join(key)}
-    """
-
-
 def _no_rows_sql(ddl: str) -> str:
     nulls = (
         f"CAST(NULL AS {column.dataType.simpleString()}) AS {quoted(column.name)}"

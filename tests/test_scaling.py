@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from lapstrata.operators import ordered
 from lapstrata.operators.joins import lookup
 from lapstrata.operators.merge import Incoming, screen
+from lapstrata.plans.silver import SilverLoad
 from lapstrata.registry import QUERIES
 from lapstrata.sources.control import club_control
 from lapstrata.sources.csv_files import Uploads
 from lapstrata.sources.csv_records import read_csv
-from lapstrata.sources.feeds import current_rows
+from lapstrata.sources.feeds import current_rows, series_feeds
 from lapstrata.tables import merges
 from lapstrata.tables.merges import match_with_table, merge
 from tests.support import check_query, executed_plan, rows_of, settings, write_exports
@@ -118,6 +119,17 @@ def test_a_growing_table_gets_buckets_and_is_not_shuffled_again(lake, as_if_larg
     assert rows_of(table.read()) == rows_of(batch(2_000, "c"))
 
 
+def test_rows_without_a_key_do_not_gather_in_one_bucket(lake, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(merges, "ROWS_PER_BUCKET", 1_000)
+    rows = [{"status_id": n if n % 2 else None, "status_text": str(n)} for n in range(20_000)]
+    feed = series_feeds(lake.spark, write_exports(tmp_path / "exports", statuses=rows))["statuses"]
+    load = SilverLoad(lake, feed.spec, feed)
+    (commit,) = load.load_each()
+    assert (commit.buckets, commit.row_count) == (20, load.table.read().count())
+    # Spark goes by buckets only where a query needs the key.
+    assert largest_share_of_a_task(load.table.read().where("nvl(status_id, 0) >= 0")) < 0.25
+
+
 def test_the_newest_batch_is_picked_at_the_scan(spark, odd_exports):
     plan = executed_plan(QUERIES["bronze_latest_batch"](spark, odd_exports))
     assert re.search(r"PushedFilters: \[.*EqualTo\(delivered_at,2024-02-29", plan)

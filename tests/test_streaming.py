@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from lapstrata.streaming import laps, queries
 from lapstrata.streaming.jobs import JOBS
 from lapstrata.streaming.runner import StreamRunner
+from lapstrata.tables import merges
 from lapstrata.tables.lake import Lake
 from lapstrata.tables.table import Table
 from tests.odd_exports import odd_tables
@@ -26,6 +27,7 @@ STREAMED = {
 }
 SHOWN = {
     "bronze_ingest": lambda log: log.select(*queries.FILE_OUTCOME),
+    "lap_dedup": laps.reading_rows,
     "track_sessions": laps.session_rows,
 }
 
@@ -106,12 +108,16 @@ def test_a_correction_moves_a_win_and_an_older_row_changes_nothing(landing):
     assert wins_after((1, 1, "1", day(1))) == [(2, 1)]
 
 
-def test_feeding_all_laps_again_adds_no_reading(landing):
+def test_feeding_all_laps_again_adds_no_reading_with_or_without_buckets(landing, monkeypatch):
+    monkeypatch.setattr(merges, "ROWS_PER_BUCKET", 20)
     rows = odd_tables(seed=3)["lap_times"]
     landing.land(lap_times=rows)
-    once = rows_of(landing.run("lap_dedup").read())
-    landing.land(lap_times=random.Random(1).sample(rows, len(rows)))
-    assert rows_of(landing.run("lap_dedup").read()) == once
+    once = rows_of(laps.reading_rows(landing.run("lap_dedup").read()))
+    for seed in (1, 2):
+        landing.land(lap_times=random.Random(seed).sample(rows, len(rows)))
+        table = landing.run("lap_dedup")
+        assert table.head.buckets
+        assert rows_of(laps.reading_rows(table.read())) == once
 
 
 def test_a_stop_is_settled_over_all_steps_and_matched_with_the_latest_lap(landing):

@@ -144,6 +144,19 @@ def test_many_updates_are_folded_into_a_snapshot(teams, rows):
     assert rows_of(teams.read(1)) == [(0, "0"), (1, "new")]
 
 
+def test_keyless_rows_outlast_a_snapshot_but_not_an_overwrite(spark, teams, rows, monkeypatch):
+    monkeypatch.setattr(merges, "SNAPSHOT_AFTER_MERGES", 1)
+    merge(teams, rows((None, "a"), (1, "a")))
+    merge(teams, rows((None, "b"), (1, "b")))
+    teams.publish()
+    assert teams.head.snapshot
+    for current in (teams.read(), spark.table("silver.teams")):
+        assert rows_of(current) == [(None, "a"), (None, "b"), (1, "b")]
+    assert rows_of(teams.changed_since(1), "id", "name") == [(None, "b"), (1, "b")]
+    overwrite(teams, rows((2, "c")))
+    assert rows_of(teams.read()) == [(2, "c")]
+
+
 def test_a_version_is_in_force_from_its_delivery(lake, rows):
     table = lake.table("bronze.teams").create(COLUMNS)
     for number in (1, 3):
