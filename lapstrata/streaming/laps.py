@@ -1,35 +1,38 @@
 """Live tables over the lap and pit stop feeds.
 
-Laps are resent and corrected years after they were driven, so no job here sets a watermark or
-drops a row as late. The results are the same in whatever order and grouping the rows arrive.
+No job here sets a watermark or drops a row as late, so the results are the same in whatever order
+and grouping the rows arrive. Each remembers what it needs in silver tables, and a step works out
+anew only the results that it affects.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from datetime import timedelta
+from operator import call
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapstrata.analytics.laps import LAP, RUN, STOP, settled_stops
-from lapstrata.frames import Scratch, side_by_side
+from lapstrata.frames import side_by_side
 from lapstrata.functions.stamps import INGESTED_AT
 from lapstrata.operators.joins import lookup
 from lapstrata.operators.latest import latest_rows
 from lapstrata.sources.feeds import Feed
 from lapstrata.streaming.runner import StreamRunner
+from lapstrata.streaming.state import accumulate, changed_groups, changed_rows, unchanged_rows
 from lapstrata.tables.merges import merge
 from lapstrata.tables.table import Table
 
-DRIVERS_PER_PART = 64
+WINDOW = ["race_id", "window_start"]
+BITMAP = [*WINDOW, "block", "lap"]
+DRIVERS_PER_BITMAP = 64
 
 
 def distinct_readings(runner: StreamRunner, lap_times: Feed) -> Table:
     """Append each reading the first time it is seen. A correction is a reading of its own.
 
-    State that never expires would be a second copy of the table, so a step looks in the table
-    itself. The values are one key column, the struct ``reading``, in which nulls match each other.
+    The values are one key column, the struct ``reading``, in which nulls match each other.
     """
     values = [name for name in lap_times.spec.column_names if name not in LAP]
     rows = runner.read_feed(lap_times).select(*LAP, F.struct(*values).alias("reading"))
@@ -53,69 +56,49 @@ def activity_windows(
 ) -> Table:
     """Distinct laps, distinct drivers and the best lap time per race and window of crossing time.
 
-    Spark's state holds the sets of laps and drivers seen, in parts of a few driver ids each, so
-    that no set grows with the field. No driver is in two parts, so their sizes add up.
+    The drivers seen are kept as a bitmap for each lap number and block of driver ids. So repeats
+    change nothing, the counts are exact, and no row grows with the field.
     """
-    key = ["race_id", "window_start"]
-    seat = f"pmod(driver_id, {DRIVERS_PER_PART})"
-    parts = (
-        _crossings(runner, lap_times)
-        .groupBy("race_id", _window_start(length), F.expr(f"driver_id - {seat} AS part"))
-        .agg(
-            F.expr(f"size(collect_set(lap * {DRIVERS_PER_PART}L + {seat})) AS laps"),
-            F.expr("size(collect_set(driver_id)) AS drivers"),
-            F.expr("min(if(lap_ms > 0, lap_ms, NULL)) AS best_ms"),
-        )
+    seat = f"pmod(driver_id, {DRIVERS_PER_BITMAP})"
+    rows = _crossings(runner, lap_times).select(
+        "race_id",
+        F.window("crossed_at", _seconds(length))["start"].alias("window_start"),
+        F.expr(f"driver_id - {seat} AS block"),
+        "lap",
+        F.expr(f"shiftleft(1L, int({seat})) AS seen"),
+        F.expr("if(lap_ms > 0, lap_ms, NULL) AS best_ms"),
     )
+    stored = runner.lake.table("silver.lap_bitmaps").create_like(rows, BITMAP)
+    table = runner.lake.table("gold.lap_windows").create_like(_window_totals(stored.read()), WINDOW)
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key).agg(
-            F.sum("laps").alias("laps"),
-            F.sum("drivers").alias("drivers"),
-            F.min("best_ms").alias("best_ms"),
-        )
+    def store(crossings: DataFrame, step: str) -> None:
+        accumulate(stored, crossings, _bitmaps, step)
+        merge(table, _window_totals(changed_groups(stored, WINDOW)), step=step)
+        table.publish()
 
-    return _maintain_from_parts(runner, "lap_windows", key, parts, add_up)
+    runner.run(table.full_name, rows, store)
+    return table
 
 
 def track_sessions(
     runner: StreamRunner, lap_times: Feed, longest_pause: timedelta = timedelta(minutes=10)
 ) -> Table:
-    """Each driver's runs on track in a race, as a list ``sessions``; see ``session_rows``.
+    """Each driver's runs on track in a race.
 
-    Crossings within one window as long as the pause are sure to share a session, so Spark's state
-    holds such windows. Sessions lie more than the pause apart, so the length of a list is bound by
-    how long the race lasts and not by its crossings.
+    They are one row with a list ``sessions``, as a late crossing can turn two of them into one.
     """
-    parts = (
-        _crossings(runner, lap_times)
-        .groupBy(*RUN, _window_start(longest_pause).alias("part"))
-        .agg(
-            F.min("crossed_at").alias("session_start"),
-            F.max("crossed_at").alias("session_end"),
-            F.size(F.collect_set("crossed_at")).alias("crossings"),
-        )
-    )
+    rows = _crossings(runner, lap_times).select(*RUN, "crossed_at")
+    stored = runner.lake.table("silver.crossings").create_like(rows, rows.columns)
+    table = runner.lake.table("gold.track_sessions")
+    table.create_like(_sessions(stored.read(), longest_pause), RUN)
+
+    def store(crossings: DataFrame, step: str) -> None:
+        merge(stored, crossings.distinct(), "keep", step)
+        merge(table, _sessions(changed_groups(stored, RUN), longest_pause), step=step)
+        table.publish()
 
-    def join_up(rows: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy(*RUN).orderBy("part")
-        pause = F.expr(f"INTERVAL {int(longest_pause.total_seconds())} SECONDS")
-        opens = F.col("session_start") > F.lag("session_end").over(in_order) + pause
-        session = F.struct(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            F.sum("crossings").alias("crossings"),
-        )
-        return (
-            rows.withColumn("opens", opens)
-            .withColumn("session_no", F.count_if("opens").over(in_order))
-            .groupBy(*RUN, "session_no")
-            .agg(session.alias("session"))
-            .groupBy(*RUN)
-            .agg(F.sort_array(F.collect_list("session")).alias("sessions"))
-        )
-
-    return _maintain_from_parts(runner, "track_sessions", RUN, parts, join_up)
+    runner.run(table.full_name, rows, store)
+    return table
 
 
 def session_rows(sessions: DataFrame) -> DataFrame:
@@ -127,8 +110,7 @@ def pit_stop_laps(runner: StreamRunner, pit_stops: Feed, lap_times: Feed) -> Tab
     """Each pit stop with the lap that it ended, whichever of the two arrives first.
 
     A stream-stream join would keep every resend of both sides and pair them all. Instead, the
-    latest state of each side is kept in a table, and a step matches again only the stops that it
-    or its laps touch.
+    latest state of each side is kept, and a step matches only what has changed in either.
     """
     lake = runner.lake
     lap_rows = runner.read_feed(lap_times).select(*LAP, "lap_ms", "track_place", INGESTED_AT)
@@ -138,37 +120,21 @@ def pit_stop_laps(runner: StreamRunner, pit_stops: Feed, lap_times: Feed) -> Tab
     table = lake.table("gold.pit_stop_laps").create_like(_matched(stop_rows, lap_rows), STOP)
 
     def store(events: DataFrame, step: str) -> None:
-        sides = {laps: _store_laps, stops: _store_stops}
-        side_by_side(lake.spark, lambda side: sides[side](side, events, step), sides)
-        merge(table, _newly_matched(stops, laps), step=step)
-        table.publish()
-
-    events = lap_rows.unionByName(stop_rows.dropna(subset=STOP), allowMissingColumns=True)
-    runner.run(table.full_name, events, store)
-    return table
+        def store_laps() -> None:
+            rows = events.where("stop_no IS NULL").select(*lap_rows.columns)
+            merge(laps, latest_rows(rows, LAP, INGESTED_AT), "replace_older", step)
 
+        def store_stops() -> None:
+            accumulate(stops, events, lambda rows: settled_stops(rows, INGESTED_AT), step)
 
-def _maintain_from_parts(
-    runner: StreamRunner,
-    name: str,
-    key: Sequence[str],
-    parts: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-) -> Table:
-    """Store a streaming aggregate by ``key`` and ``part``; combine the parts of changed keys."""
-    stored = runner.lake.table(f"silver.{name}_parts").create_like(parts, [*key, "part"])
-    table = runner.lake.table(f"gold.{name}").create_like(combine(stored.read()), key)
-
-    def store(changed: DataFrame, step: str) -> None:
-        # Spark's state moves on as a step is computed, which must happen once, also in a replay.
-        with Scratch(table.spark, name) as scratch:
-            changed = scratch.keep(changed)
-            merge(stored, changed, step=step)
-            touched = lookup(stored.read(), changed.select(*key).distinct(), key, "left_semi")
-            merge(table, combine(touched), step=step)
+        side_by_side(lake.spark, call, [store_laps, store_stops])
+        by_stop = _matched(changed_rows(stops), laps.read())
+        by_lap = _matched(unchanged_rows(stops), changed_rows(laps))
+        merge(table, by_stop.union(by_lap), step=step)
         table.publish()
 
-    runner.run(table.full_name, parts, store, output_mode="update")
+    events = lap_rows.unionByName(stop_rows.dropna(subset=STOP), allowMissingColumns=True)
+    runner.run(table.full_name, events, store)
     return table
 
 
@@ -176,33 +142,42 @@ def _crossings(runner: StreamRunner, lap_times: Feed) -> DataFrame:
     return runner.read_feed(lap_times).where("crossed_at IS NOT NULL")
 
 
-def _window_start(length: timedelta) -> Column:
-    window = F.window("crossed_at", f"{int(length.total_seconds())} seconds")
-    return window["start"].alias("window_start")
+def _seconds(length: timedelta) -> str:
+    return f"{int(length.total_seconds())} seconds"
 
 
-def _store_laps(laps: Table, events: DataFrame, step: str) -> None:
-    rows = events.where("stop_no IS NULL").drop("stop_no", "duration_ms")
-    merge(laps, latest_rows(rows, LAP, INGESTED_AT), "replace_older", step)
+def _bitmaps(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*BITMAP).agg(
+        F.bit_or("seen").alias("seen"), F.min("best_ms").alias("best_ms")
+    )
 
 
-def _store_stops(stops: Table, events: DataFrame, step: str) -> None:
-    """One delivery can bring a stop's rows in several steps, so the stored row has a say too."""
-    with Scratch(stops.spark, "stops") as scratch:
-        incoming = settled_stops(events, INGESTED_AT)
-        if stops.head.row_count:
-            incoming = scratch.keep(incoming)
-            stored = stops.read().join(incoming, STOP, "left_semi")
-            incoming = settled_stops(incoming.unionByName(stored), INGESTED_AT)
-        merge(stops, incoming, step=step)
+def _window_totals(bitmaps: DataFrame) -> DataFrame:
+    blocks = bitmaps.groupBy(*WINDOW, "block").agg(
+        F.sum(F.bit_count("seen")).alias("laps"),
+        F.bit_count(F.bit_or("seen")).alias("drivers"),
+        F.min("best_ms").alias("best_ms"),
+    )
+    return blocks.groupBy(*WINDOW).agg(
+        F.sum("laps").alias("laps"),
+        F.sum("drivers").alias("drivers"),
+        F.min("best_ms").alias("best_ms"),
+    )
 
 
-def _newly_matched(stops: Table, laps: Table) -> DataFrame:
-    """The matches in which the last commit of either table has a part."""
-    new_stops = stops.changed_since(stops.head.version - 1)
-    new_laps = laps.changed_since(laps.head.version - 1)
-    other_stops = stops.read(stops.head.version - 1).join(new_stops, STOP, "left_anti")
-    return _matched(new_stops, laps.read()).union(_matched(other_stops, new_laps))
+def _sessions(crossings: DataFrame, longest_pause: timedelta) -> DataFrame:
+    """Sessions lie more than the pause apart, so a race's duration bounds the length of a list."""
+    session = F.struct(
+        F.min("crossed_at").alias("session_start"),
+        F.max("crossed_at").alias("session_end"),
+        F.count("*").alias("crossings"),
+    )
+    return (
+        crossings.groupBy(*RUN, F.session_window("crossed_at", _seconds(longest_pause)))
+        .agg(session.alias("session"))
+        .groupBy(*RUN)
+        .agg(F.sort_array(F.collect_list("session")).alias("sessions"))
+    )
 
 
 def _matched(stops: DataFrame, laps: DataFrame) -> DataFrame:

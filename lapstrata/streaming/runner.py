@@ -6,24 +6,15 @@ commit records its step, so a replay writes only what is still missing.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from lapstrata.functions.stamps import DELIVERED_AT, INGESTED_AT
 from lapstrata.sources.feeds import Feed
 from lapstrata.tables.lake import Lake
 
-# Rows can come years late, so state never expires and must not have to fit in memory.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class StreamRunner:
@@ -48,13 +39,7 @@ class StreamRunner:
         """Stream a feed's rows, stamped as bronze rows are."""
         return self.read(feed.path, feed.ddl).withColumnRenamed(DELIVERED_AT, INGESTED_AT)
 
-    def run(
-        self,
-        job: str,
-        rows: DataFrame,
-        write_step: Callable[[DataFrame, str], None],
-        output_mode: str = "append",
-    ) -> None:
+    def run(self, job: str, rows: DataFrame, write_step: Callable[[DataFrame, str], None]) -> None:
         """Hand each step's rows to ``write_step``, with a name that a replay of it has too."""
         spark = self.lake.spark
 
@@ -63,22 +48,9 @@ class StreamRunner:
             write_step(batch, f"{job}/{query_id}/{number}")
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = rows.writeStream.foreachBatch(write).outputMode(output_mode).trigger(**trigger)
-        with _settings_where_unset(spark, _STATE_SETTINGS):
-            query = writer.start(checkpointLocation=f"{self.lake.root}/_checkpoints/{job}")
+        writer = rows.writeStream.foreachBatch(write).trigger(**trigger)
+        query = writer.start(checkpointLocation=f"{self.lake.root}/_checkpoints/{job}")
         try:
             query.awaitTermination()
         finally:
             query.stop()
-
-
-@contextmanager
-def _settings_where_unset(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -120,6 +121,18 @@ def test_feeding_all_laps_again_adds_no_reading_with_or_without_buckets(landing,
         assert rows_of(laps.reading_rows(table.read())) == once
 
 
+def test_a_late_crossing_joins_two_sessions_across_pauses_of_exactly_ten_minutes(landing):
+    def sessions_after(*minutes):
+        lap = {"race_id": 1, "driver_id": 1, "lap": 1}
+        times = (day(1) + timedelta(minutes=minute) for minute in minutes)
+        landing.land(lap_times=[{**lap, "crossed_at": time} for time in times])
+        sessions = laps.session_rows(landing.run("track_sessions").read())
+        return [(start.minute, end.minute, count) for _, _, start, end, count in rows_of(sessions)]
+
+    assert sessions_after(0, 20, 20) == [(0, 0, 1), (20, 20, 1)]
+    assert sessions_after(10, 30.001) == [(0, 20, 3), (30, 30, 1)]
+
+
 def test_a_stop_is_settled_over_all_steps_and_matched_with_the_latest_lap(landing):
     lap = {"race_id": 1, "driver_id": 1, "lap": 1}
     stop = {**lap, "stop_no": 1}
