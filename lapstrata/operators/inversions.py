@@ -26,16 +26,13 @@ def order_changes(rows: DataFrame, group: Sequence[str], before: str, after: str
     """
     scratch = Scratch(rows.sparkSession, "order-changes")
     rows = scratch.keep(rows)
-    sizes = rows.groupBy(*group).agg(F.count("*").alias("_size"))
-    large_groups = sizes.where(f"_size > {SMALL_GROUP}")
-    if large_groups.isEmpty():
+    sizes = rows.groupBy(*group).count()
+    large_groups, counted = scratch.keep_counted(sizes.where(f"count > {SMALL_GROUP}"))
+    if not counted["rows"]:
         return _in_small_groups(rows, group, before, after)
-
-    # Spark splits the hot keys of a join that is written out, but not of one that feeds a window.
-    sized = scratch.keep(lookup(rows, large_groups, group, "left"))
-    small = _in_small_groups(sized.where("_size IS NULL"), group, before, after)
-    large = _in_large_groups(sized.where("_size IS NOT NULL"), group, before, after)
-    return small.unionByName(large).drop("_size")
+    small = _in_small_groups(lookup(rows, large_groups, group, "left_anti"), group, before, after)
+    large = _in_large_groups(lookup(rows, large_groups, group, "left_semi"), group, before, after)
+    return small.unionByName(large)
 
 
 def _in_small_groups(rows: DataFrame, group: Sequence[str], before: str, after: str) -> DataFrame:

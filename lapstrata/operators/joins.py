@@ -16,13 +16,11 @@ def lookup(rows: DataFrame, details: DataFrame, on: Sequence[str], how: str = "i
     """Join rows with details that hold each key once, in a shape whose hot keys Spark can split.
 
     Spark broadcasts the details if it finds them small enough. Otherwise adaptive execution
-    splits oversized partitions, but only if both sides come straight out of a shuffle. Details
-    that were just grouped by the same key would skip theirs, and the hot key would land in one
-    task. Passing their key through an identity expression makes them take that shuffle.
+    splits oversized partitions, but only if the join shares its partitioning with no other step.
+    Next to an aggregate or a window on the same key, the hot key would land in one task.
     """
-    key = {name: "greatest({0}, {0}) AS {0}".format(quoted(name)) for name in on}
-    columns = (key.get(name, quoted(name)) for name in details.columns)
-    return rows.join(details.selectExpr(*columns), list(on), how)
+    joined = rows.join(_forget_partitioning(details, on), list(on), how)
+    return _forget_partitioning(joined, on)
 
 
 def member_pairs(
@@ -46,3 +44,9 @@ def member_pairs(
         .where(F.col("a")[member] < F.col("b")[member])
         .select("a", "b")
     )
+
+
+def _forget_partitioning(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Pass the key through an identity expression that Spark doesn't see through."""
+    same = {name: F.expr(f"greatest({quoted(name)}, {quoted(name)})") for name in key}
+    return rows.withColumns(same)
