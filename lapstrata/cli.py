@@ -216,5 +216,5 @@ def _add_source_options(options: ArgumentParser, required: bool) -> None:
         "--stamp",
         type=parse_stamp,
         metavar="TIME",
-        help="delivery time of the CSV files that lie directly in the source folder; default: now",
+        help="delivery time of the CSV files directly in the source folder; default: last change",
     )

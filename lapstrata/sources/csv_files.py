@@ -9,6 +9,7 @@ Both hand out numbered lines in the same shape, so everything after this is shar
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 from datetime import datetime
@@ -22,7 +23,7 @@ from lapstrata.errors import MissingSource
 from lapstrata.frames import Scratch, report_frame, union_all
 from lapstrata.functions.csv_cells import first_line_of, first_record_of, lines_of, records_of
 from lapstrata.functions.sql_text import string_in, string_literal
-from lapstrata.functions.stamps import DELIVERED_AT, parse_stamp, stamp_in, stamp_literal, utc_now
+from lapstrata.functions.stamps import DELIVERED_AT, parse_stamp, stamp_in, stamp_literal
 from lapstrata.operators.joins import lookup
 from lapstrata.sources.control import TableSpec
 from lapstrata.sources.csv_headers import locate_columns
@@ -32,7 +33,7 @@ UPLOADS_FILE = "source_files.parquet"
 UPLOAD_COLUMNS = f"file_id bigint, file_name string, csv_text string, {DELIVERED_AT} timestamp_ntz"
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
-_TASK_BYTES = 128 * 1024 * 1024
+_MIN_TASK_BYTES, _MAX_TASK_BYTES = 1024 * 1024, 128 * 1024 * 1024
 _LINES_PER_BLOCK = 1_024
 _FILE_COLUMNS = ("file_id", "_file_name", "_path", DELIVERED_AT, "_width", "_positions")
 _COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)$"
@@ -92,8 +93,9 @@ class SourceFolder:
     """CSV files on a file system.
 
     A subfolder named with an ISO 8601 time, such as ``20240301T060000``, is the delivery of that
-    time. Files that lie directly in the folder are one more delivery, of the time ``stamp``,
-    which defaults to now. Within a delivery, ``results.csv`` is a file or a folder of files.
+    time. Files that lie directly in the folder are one more delivery, of the time ``stamp``.
+    That defaults to when the latest of them was written, so a rerun knows them again. Within a
+    delivery, ``results.csv`` is a file or a folder of files.
 
     Small files are read whole, in one pass. Larger and compressed ones are read by lines, so
     that a huge file is spread over many tasks. ``multiline`` files can only be read whole.
@@ -111,7 +113,7 @@ class SourceFolder:
             raise MissingSource(f"there is no source folder {path}")
         self.spark = spark
         self.path = folder.absolute()
-        self._stamp = stamp or utc_now()
+        self._stamp = stamp
         self._multiline = multiline
         self._by_lines = (
             f"(_metadata.file_size > {whole_file_bytes} "
@@ -121,15 +123,19 @@ class SourceFolder:
     @cached_property
     def _paths(self) -> dict[str, dict[str, datetime]]:
         """For each file name, the places where it lies and their stamps."""
-        found = defaultdict(dict)
+        found, loose = defaultdict(dict), {}
         for entry in Location(self.spark, self.path).children():
             try:
                 stamp = parse_stamp(entry)
             except ValueError:
-                found[entry][f"{self.path}/{entry}"] = self._stamp
+                loose[entry] = f"{self.path}/{entry}"
                 continue
             for file_name in Location(self.spark, f"{self.path}/{entry}").children():
                 found[file_name][f"{self.path}/{entry}/{file_name}"] = stamp
+        written = (Location(self.spark, path).modified_at() for path in loose.values())
+        stamp = self._stamp or max(written, default=None)
+        for file_name, path in loose.items():
+            found[file_name][path] = stamp
         return dict(found)
 
     def batches(self, file_names: Sequence[str]) -> dict[str, list[datetime]]:
@@ -158,14 +164,18 @@ class SourceFolder:
         )
         if len(listed := listing.inputFiles()) > filled:
             texts = texts.unionByName(self._empty_files(listed, listing))
-        # Spark would give each task only a few dozen small files, and each task writes files.
-        tasks = max(self.spark.sparkContext.defaultParallelism, total_bytes // _TASK_BYTES)
-        files = _identified(texts.coalesce(tasks), spec, places)
+        files = _identified(texts.coalesce(self._tasks_for(total_bytes)), spec, places)
         lines = _lines_of_texts(files, [spec], self._multiline)
         if large and not self._multiline:
             lines = lines.unionByName(self._lines_of_large_files(spec, places))
         return lines
 
+    def _tasks_for(self, total_bytes: int) -> int:
+        """Spark would give each task only a few dozen small files, and each task writes files."""
+        cores = self.spark.sparkContext.defaultParallelism
+        task_bytes = min(max(total_bytes / cores, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
+        return max(math.ceil(total_bytes / task_bytes), 1)
+
     def _empty_files(self, listed: Sequence[str], listing: DataFrame) -> DataFrame:
         """Spark lists files of no bytes but never scans them, and they have to be reported."""
         every = report_frame(self.spark, ([uri] for uri in listed), "uri string")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,8 @@ from lapstrata.operators.latest import latest_rows
 from lapstrata.sources.control import TableSpec, series_control
 from lapstrata.storage import Location
 
+log = logging.getLogger(__name__)
+
 
 class Feed:
     """One exported table. It is append-only and stamped, so silver can read it as bronze."""
@@ -23,12 +27,13 @@ class Feed:
         self.path = f"{folder}/{spec.file_name}"
         self._batch_sizes: dict[datetime, int] | None = None
 
-    @property
+    @cached_property
     def ddl(self) -> str:
-        """The declared columns, or those of the files if the control file declares none."""
-        if self.spec.columns:
-            return f"{self.spec.ddl}, {DELIVERED_AT} timestamp_ntz"
-        return self.spark.read.parquet(self.path).schema.toDDL()
+        """The declared columns, or else those of the files. Stamps with a zone are read as UTC."""
+        columns = self.spec.ddl
+        if not columns:
+            columns = self.spark.read.parquet(self.path).drop(DELIVERED_AT).schema.toDDL()
+        return f"{columns}, {DELIVERED_AT} timestamp_ntz"
 
     def exists(self) -> bool:
         return Location(self.spark, self.path).exists()
@@ -44,8 +49,10 @@ class Feed:
     def batch_sizes(self) -> dict[datetime, int]:
         """Rows per delivery, oldest first, as they stood when first asked for."""
         if self._batch_sizes is None:
-            sizes = self.read().groupBy(DELIVERED_AT).count().dropna()
-            self._batch_sizes = dict(sorted(sizes.collect()))
+            sizes = dict(self.read().groupBy(DELIVERED_AT).count().collect())
+            if unstamped := sizes.pop(None, 0):
+                log.warning("%d rows of %s have no stamp and aren't loaded", unstamped, self.path)
+            self._batch_sizes = dict(sorted(sizes.items()))
         return self._batch_sizes
 
     def read_batches(self, stamps: Iterable[datetime]) -> DataFrame:

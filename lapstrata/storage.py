@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +29,11 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def modified_at(self) -> datetime:
+        """When this was last written, in UTC."""
+        since_epoch = self._files.getFileStatus(self._path).getModificationTime()
+        return datetime(1970, 1, 1) + timedelta(milliseconds=since_epoch)
+
     def children(self) -> list[str]:
         """Sorted names in this folder, less those that Spark treats as hidden."""
         if not self.exists():

@@ -1,6 +1,7 @@
 """The bronze layer. The CSV texts are made up for the tests, faults included."""
 
-from datetime import timedelta
+import os
+from datetime import timedelta, timezone
 
 import pytest
 
@@ -10,7 +11,7 @@ from lapstrata.plans import bronze, quarantine
 from lapstrata.plans.bronze import Offer, ingest_csv, ingest_feed, ingest_report
 from lapstrata.plans.queries.bronze import bronze_ingest_inferred_types
 from lapstrata.sources.control import ColumnSpec, TableSpec
-from lapstrata.sources.csv_files import UPLOAD_COLUMNS, Uploads
+from lapstrata.sources.csv_files import UPLOAD_COLUMNS, SourceFolder, Uploads
 from lapstrata.sources.feeds import series_feeds
 from lapstrata.tables.lake import Lake
 from tests.support import day, rows_of, write_exports
@@ -64,6 +65,18 @@ def test_a_rerun_takes_only_new_stamps(lake):
     assert table.batch_sizes() == {day(1): 3, day(2): 1, day(3): 0}
 
 
+def test_loose_files_are_a_new_batch_only_once_they_change(spark, lake, tmp_path):
+    file = tmp_path / "landing" / TEAMS.file_name
+    file.parent.mkdir()
+    for number in (1, 1, 2):
+        file.write_text(f"id,points\n1,{number}")
+        written = day(number).replace(tzinfo=timezone.utc).timestamp()
+        os.utime(file, (written, written))
+        ingest_csv(lake, [TEAMS], SourceFolder(spark, str(file.parent)))
+    stored = rows_of(lake.table("bronze.teams").read(), "points", "ingestion_timestamp")
+    assert stored == [(1, day(1)), (2, day(2))]
+
+
 def test_a_load_that_stops_between_commits_can_be_run_again(lake, monkeypatch):
     append_folder = bronze.append_folder
 

@@ -168,6 +168,22 @@ def test_a_source_folder_stamps_files_by_where_they_lie(spark, tmp_path):
     ]
 
 
+def test_multiline_files_in_a_folder_are_read_whole_even_if_compressed(spark, tmp_path):
+    text = b'teamId,name\r\n1,"two\r\nlines"\r\n'
+    (tmp_path / "teams.csv").mkdir()
+    (tmp_path / "teams.csv" / "plain").write_bytes(text)
+    (tmp_path / "teams.csv" / "packed.gz").write_bytes(gzip.compress(text))
+    source = SourceFolder(spark, str(tmp_path), multiline=True, whole_file_bytes=0)
+    assert rows_of(read_csv(source, TEAMS), "name") == [("two\r\nlines",)] * 2
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 1_000])
+def test_bytes_that_are_not_utf8_cost_no_line(spark, tmp_path, whole_file_bytes):
+    (tmp_path / "teams.csv").write_bytes("name,teamId\nZoé,1\né,2\nAna,3\n".encode("latin-1"))
+    source = SourceFolder(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
+    assert rows_of(read_csv(source, TEAMS), "team_id") == [(1,), (2,), (3,)]
+
+
 def test_a_large_file_is_split_over_tasks_and_reads_like_a_small_one(spark, tmp_path):
     rng = random.Random(5)
     lines = (rng.choice([f"Zoé,{n}", f"a\rb,{n}\r", "", "short", f'x",{n}']) for n in range(3_000))
