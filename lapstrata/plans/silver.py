@@ -13,6 +13,7 @@ from lapstrata.errors import AmbiguousMerge
 from lapstrata.frames import MAX_BATCHES_PER_PASS, report_frame, side_by_side
 from lapstrata.functions.sql_text import quoted
 from lapstrata.functions.stamps import INGESTED_AT, PROCESSED_AT, stamp_in, stamp_literal, utc_now
+from lapstrata.operators.joins import lookup
 from lapstrata.operators.merge import Incoming, Pick, repeated_keys, screen
 from lapstrata.sources.control import TableSpec
 from lapstrata.tables.history import Commit
@@ -172,7 +173,7 @@ class SilverLoad:
         if staged.conflicts is None:
             return
         key_and_batch = [*self.spec.primary_key, INGESTED_AT]
-        differing = rows.distinct().join(staged.conflicts, key_and_batch, "left_semi")
+        differing = lookup(rows.distinct(), staged.conflicts, key_and_batch, "left_semi")
         known = self.conflicts.create(self._source_ddl).read()
         new = differing.selectExpr(*map(quoted, known.columns)).exceptAll(known)
         append(self.conflicts, new, **details)

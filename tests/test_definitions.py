@@ -1,5 +1,8 @@
 """Every ready-made query against its SQL definition, on usual, odd and empty exports."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from lapstrata.definitions import has_definition
@@ -43,3 +46,8 @@ def test_only_estimates_models_and_inference_go_without_a_definition():
         "medallion_inferred_types",
         "podium_model",
     }
+
+
+def test_the_documentation_lists_every_query_once():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)` \|", text, re.MULTILINE)) == sorted(QUERIES)
