@@ -1,15 +1,15 @@
 """Reports on lap timing and pit stops.
 
-One race can hold a large share of all laps, so no window or join here takes a whole race, or a
-whole lap of one, into a task. Windows over one driver's laps in one race are small.
+One race, or even one driver's run in it, can hold a large share of all laps. So a window takes such
+a group whole only once it is known to be small, and otherwise in slices.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapstrata.frames import Scratch
+from lapstrata.frames import Scratch, union_all
 from lapstrata.functions.stamps import DELIVERED_AT
 from lapstrata.operators.inversions import order_changes
 from lapstrata.operators.joins import lookup
@@ -19,6 +19,7 @@ RUN = ["race_id", "driver_id"]
 LAP = [*RUN, "lap"]
 STOP = [*RUN, "stop_no", "lap"]
 
+LAPS_PER_SLICE = 4_096
 ELAPSED_MS_PER_SLICE = 256
 # Estimated quantiles are off by at most one in this many laps.
 QUANTILE_ACCURACY = 1_000
@@ -46,13 +47,12 @@ def gaps_to_leader(lap_times: DataFrame) -> DataFrame:
 
     A driver's trace ends at their first lost or untimed lap, as the elapsed time is then unknown.
     """
-    so_far = _run_so_far("lap")
+    timed = lap_times.where("lap >= 1 AND lap_ms > 0").select(*LAP, "lap_ms")
+    earlier = {"earlier_ms": ("sum", "lap_ms"), "earlier_laps": ("sum", "1")}
     trace = (
-        lap_times.where("lap >= 1 AND lap_ms > 0")
-        .withColumn("elapsed_ms", F.sum("lap_ms").over(so_far))
-        .withColumn("laps_timed", F.row_number().over(so_far))
-        .where("laps_timed = lap")
-        .select(*LAP, "elapsed_ms")
+        with_preceding(timed, RUN, ["lap"], _lap_slices(lap_times), **earlier)
+        .where("earlier_laps + 1 = lap")
+        .selectExpr(*LAP, "earlier_ms + lap_ms AS elapsed_ms")
     )
     slice_by = None
     if crowded := crowded_ids(lap_times.select(*RUN).distinct(), "race_id"):
@@ -78,9 +78,10 @@ def stints(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     pit_laps = pit_stops.select(*LAP).dropna().distinct()
     paced = lap_times.selectExpr(*LAP, "if(lap_ms > 0, lap_ms, NULL) AS pace_ms", "0 AS stops")
     events = paced.union(pit_laps.selectExpr(*LAP, "NULL", "1"))
-    so_far = _run_so_far("lap", "stops")
+    slice_by = _lap_slices(lap_times, pit_stops)
     return (
-        events.withColumn("stint_no", (F.sum("stops").over(so_far) + 1).cast("int"))
+        with_preceding(events, RUN, ["lap", "stops"], slice_by, earlier_stops=("sum", "stops"))
+        .selectExpr("*", "int(earlier_stops + 1) AS stint_no")
         .where("stops = 0")
         .groupBy(*RUN, "stint_no")
         .agg(
@@ -154,17 +155,23 @@ def pit_stop_summary(pit_stops: DataFrame, results: DataFrame, races: DataFrame)
     )
 
 
-def _run_so_far(*order: str) -> WindowSpec:
-    return Window.partitionBy(*RUN).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+def _lap_slices(*tables: DataFrame) -> str | None:
+    """How to cut runs into slices, or None if the lap numbers leave no room for a long run."""
+    spans = union_all(rows.selectExpr("max(bigint(lap)) - min(lap) AS span") for rows in tables)
+    (widest,) = spans.agg(F.max("span")).first()
+    return f"lap DIV {LAPS_PER_SLICE}" if (widest or 0) >= LAPS_PER_SLICE else None
 
 
 def _moves(lap_times: DataFrame) -> DataFrame:
     """The laps on which a driver has a place and had one on the lap before."""
-    in_order = Window.partitionBy(*RUN).orderBy("lap")
+    # The last lap of a slice also opens the next one, where it only serves as the lap before.
+    slices = f"sequence(lap DIV {LAPS_PER_SLICE}, (lap + 1L) DIV {LAPS_PER_SLICE})"
+    in_order = Window.partitionBy(*RUN, "slice").orderBy("lap")
     follows = F.lag("lap").over(in_order) + 1 == F.col("lap")
     previous_place = F.when(follows, F.lag("track_place").over(in_order))
     return (
         lap_times.where("track_place IS NOT NULL")
+        .selectExpr("*", f"explode({slices}) AS slice")
         .select(*LAP, "track_place", previous_place.alias("previous_place"))
         .where("previous_place IS NOT NULL")
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import timedelta
 from operator import call
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapstrata.analytics.laps import LAP, RUN, STOP, settled_stops
@@ -166,14 +166,28 @@ def _window_totals(bitmaps: DataFrame) -> DataFrame:
 
 
 def _sessions(crossings: DataFrame, longest_pause: timedelta) -> DataFrame:
-    """Sessions lie more than the pause apart, so a race's duration bounds the length of a list."""
-    session = F.struct(
-        F.min("crossed_at").alias("session_start"),
-        F.max("crossed_at").alias("session_end"),
+    """A list of sessions per run, whose length is bound by the run's duration, not its crossings.
+
+    Crossings within a stretch as long as the pause are sure to share a session, so they are summed
+    up before a run is put in order.
+    """
+    pause = _seconds(longest_pause)
+    stretches = crossings.groupBy(*RUN, F.window("crossed_at", pause)["start"]).agg(
+        F.min("crossed_at").alias("first"),
+        F.max("crossed_at").alias("last"),
         F.count("*").alias("crossings"),
     )
+    in_order = Window.partitionBy(*RUN).orderBy("first")
+    opens = F.col("first") > F.lag("last").over(in_order) + F.expr(f"INTERVAL {pause}")
+    session = F.struct(
+        F.min("first").alias("session_start"),
+        F.max("last").alias("session_end"),
+        F.sum("crossings").alias("crossings"),
+    )
     return (
-        crossings.groupBy(*RUN, F.session_window("crossed_at", _seconds(longest_pause)))
+        stretches.withColumn("opens", opens)
+        .withColumn("session_no", F.count_if("opens").over(in_order))
+        .groupBy(*RUN, "session_no")
         .agg(session.alias("session"))
         .groupBy(*RUN)
         .agg(F.sort_array(F.collect_list("session")).alias("sessions"))

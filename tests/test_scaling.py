@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from lapstrata.analytics import laps
 from lapstrata.operators import ordered
 from lapstrata.operators.joins import lookup
 from lapstrata.operators.merge import Incoming, screen
@@ -80,6 +81,12 @@ def test_slicing_crowded_races_changes_no_result(spark, odd_exports, monkeypatch
     check_query(spark, QUERIES[name], odd_exports)
 
 
+@pytest.mark.parametrize("name", ["lap_gap_to_leader", "race_stints", "race_overtakes"])
+def test_slicing_long_runs_changes_no_result(spark, odd_exports, monkeypatch, name):
+    monkeypatch.setattr(laps, "LAPS_PER_SLICE", 2)
+    check_query(spark, QUERIES[name], odd_exports)
+
+
 def test_a_merge_reads_only_stored_keys_and_writes_only_incoming_rows(spark, lake):
     rows = spark.range(1_000).selectExpr("id", "string(id) AS name")
     table = lake.table("silver.teams").create_like(rows, ["id"])
