@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -79,28 +78,45 @@ class Scratch:
     """Intermediate results, kept as Parquet in the shared checkpoint folder.
 
     Reading one back cuts the lineage, survives lost executors and tells Spark its true size,
-    from which Spark decides whether a join may broadcast it. The results last as long as the
-    application, or to the end of a ``with`` block.
+    from which Spark decides whether a join may broadcast it. A result lasts until it is released,
+    to the end of a ``with`` block, or else as long as the application.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark = spark
-        self._folder = ScratchFolder(spark, purpose)
-        self._numbers = itertools.count()
+        self._purpose = purpose
+        self._folders: dict[DataFrame, ScratchFolder] = {}
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        self._folder.remove()
+        self.release(*self._folders)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         return self.keep_counted(rows)[0]
 
     def keep_counted(self, rows: DataFrame, **tallies: str) -> tuple[DataFrame, dict[str, Any]]:
-        path = f"{self._folder.absolute()}/{next(self._numbers)}"
+        folder = ScratchFolder(self._spark, self._purpose)
+        path = f"{folder.absolute()}/rows"
         counted = write_counted(rows, path, **tallies)
-        return self._spark.read.schema(rows.schema).parquet(path), counted
+        kept = self._spark.read.schema(rows.schema).parquet(path)
+        self._folders[kept] = folder
+        return kept, counted
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Keep rows beyond the ``with`` block, for the caller to read."""
+        return self.hand_over(self.keep(rows))
+
+    def hand_over(self, kept: DataFrame) -> DataFrame:
+        """Let a result that is already kept outlast the ``with`` block."""
+        del self._folders[kept]
+        return kept
+
+    def release(self, *kept: DataFrame) -> None:
+        """Free the space of results that nothing will read again."""
+        for rows in kept:
+            self._folders.pop(rows).remove()
 
 
 def side_by_side(

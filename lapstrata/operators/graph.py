@@ -25,34 +25,52 @@ STEPS_PER_WRITE = 6
 def connected_components(memberships: DataFrame, group: Sequence[str], member: str) -> DataFrame:
     """Each member that has a link, with a ``component`` label shared by all that it can reach.
 
-    A group becomes a star around its lowest member, and then the graph is contracted until no
-    link is left. Every chunk of links offers its nodes a root, and a node merges into the offer
-    with the lowest hash. The hash makes the graph shrink by a constant factor even where chunks
-    hold only scattered links of long chains (Bögeholz, Brand and Todor, ICDE 2020).
+    A group becomes a star around its lowest member.
     """
-    scratch = Scratch(memberships.sparkSession, "components")
     centres = memberships.groupBy(*group).agg(F.min(member).alias("a"))
     links = lookup(memberships, centres, group).selectExpr("a", f"{member} AS b")
+    with Scratch(memberships.sparkSession, "components") as scratch:
+        return scratch.hand_over(linked_components(links, scratch)).toDF(member, "component")
+
+
+def linked_components(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``node`` of the links ``a``, ``b`` with its ``component``, kept in ``scratch``.
+
+    A component is named after one of its nodes. The graph is contracted until no link is left.
+    Every chunk of links offers its nodes a root, and a node merges into the offer with the lowest
+    hash. The hash makes the graph shrink by a constant factor even where chunks hold only
+    scattered links of long chains (Bögeholz, Brand and Todor, ICDE 2020).
+    """
+
+    def keep_proper(pairs: DataFrame) -> tuple[DataFrame, int]:
+        proper = pairs.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        kept, counted = scratch.keep_counted(proper.distinct())
+        return kept, counted["rows"]
+
+    links, _ = keep_proper(links)
     merges = []
     for salt in itertools.count():
-        proper = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        links, counted = scratch.keep_counted(proper.distinct())
-        if merges and not counted["rows"]:
-            break
-        best_offer = F.expr(f"min_by(root, xxhash64(root, {salt})) AS target")
+        best_offer = F.expr(f"min_by(root, xxhash64(root, {salt})) AS component")
         merged = scratch.keep(_roots_within_chunks(links).groupBy("node").agg(best_offer))
         merges.append(merged)
+        moved = links
         for end, other in (("a", "b"), ("b", "a")):
-            moved = links.join(merged.withColumnRenamed("node", end), end)
-            links = moved.selectExpr(f"target AS {end}", other)
+            moved = lookup(moved, merged.withColumnRenamed("node", end), [end])
+            moved = moved.selectExpr(f"component AS {end}", other)
+        contracted, remaining = keep_proper(moved)
+        scratch.release(links)
+        links = contracted
+        if not remaining:
+            break
 
+    scratch.release(links)
     labels = merges.pop()
     for merged in reversed(merges):
-        onward = labels.selectExpr("node AS target", "target AS label")
-        labels = merged.join(onward, "target", "left").selectExpr(
-            "node", "coalesce(label, target) AS target"
-        )
-    return labels.selectExpr(f"node AS {member}", "target AS component")
+        onward = lookup(merged, labels.toDF("component", "label"), ["component"], "left")
+        joined = scratch.keep(onward.selectExpr("node", "coalesce(label, component) AS component"))
+        scratch.release(merged, labels)
+        labels = joined
+    return labels
 
 
 def hop_distances(

@@ -48,12 +48,12 @@ class Location:
         finally:
             stream.close()
 
-    def write_once(self, text: str) -> None:
+    def write_once(self, content: str | bytes) -> None:
         """Create this file, so that readers see all of it or none; never replace one."""
         draft = Location(self._spark, f"{self._path.getParent().toString()}/_{uuid.uuid4().hex}")
         stream = self._files.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft._path, self._path):
