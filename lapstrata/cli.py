@@ -16,8 +16,13 @@ from lapstrata.functions.stamps import parse_stamp
 from lapstrata.marts.dashboards import poles_dashboard, wins_dashboard
 from lapstrata.plans.marts import MARTS, POLES, WINS
 from lapstrata.plans.medallion import LAYERS, run_load
-from lapstrata.plans.rollback import preview_restore, undo_delivery
-from lapstrata.plans.silver import SELECTIONS, SilverLoad
+from lapstrata.plans.rollback import (
+    apply_changed_keys,
+    preview_restore,
+    stored_loads,
+    undo_delivery,
+)
+from lapstrata.plans.silver import SELECTIONS
 from lapstrata.quality.files import dry_run
 from lapstrata.registry import QUERIES
 from lapstrata.sources.control import read_control
@@ -50,18 +55,16 @@ def main(argv: Sequence[str] | None = None) -> int:
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the tables of a control file through bronze, silver and gold, or some of them."""
     control, source = read_control(spark, args.control), _source(spark, args)
-    layers = args.layer or LAYERS
-    return run_load(_lake(spark, args), control, source, layers, args.batches, args.mart)
+    layers, marts = args.layer or LAYERS, MARTS if args.all_marts else args.mart
+    return run_load(_lake(spark, args), control, source, layers, args.batches, marts)
 
 
 def check(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Judge the CSV files of the tables with declared columns, without loading anything."""
-    source = _source(spark, args)
+    """Judge every CSV file of a source by a control file, without loading anything."""
     specs = [spec for spec in read_control(spark, args.control).values() if not spec.is_parquet]
-    delivered = source.batches([spec.file_name for spec in specs])
-    if declared := [spec for spec in specs if spec.columns and delivered[spec.file_name]]:
-        return dry_run(source, declared)
-    raise LoadError("the source holds no CSV file of a table with declared columns")
+    if not specs:
+        raise LoadError("the control file lists no CSV file")
+    return dry_run(_source(spark, args), specs)
 
 
 def show(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -88,12 +91,13 @@ def restore(spark: SparkSession, args: Namespace) -> DataFrame:
 def undo(spark: SparkSession, args: Namespace) -> DataFrame:
     """Take one delivery out of all silver tables and rebuild the gold tables that used it."""
     lake, control = _lake(spark, args), read_control(spark, args.control)
-    loads = [
-        SilverLoad(lake, control[table.name], lake.table(f"bronze.{table.name}"))
-        for table in lake.tables("silver")
-        if table.name in control
-    ]
-    return _summary(spark, undo_delivery(lake, loads, args.delivery))
+    return _summary(spark, undo_delivery(lake, stored_loads(lake, control), args.delivery))
+
+
+def rekey(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rebuild the silver tables whose key the control file has changed, and their gold tables."""
+    lake, control = _lake(spark, args), read_control(spark, args.control)
+    return _summary(spark, apply_changed_keys(lake, control))
 
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -162,6 +166,7 @@ def _parser() -> ArgumentParser:
     _add_source_options(options, required=False)
     options.add_argument("--layer", action="append", choices=LAYERS, help="default: all")
     options.add_argument("--mart", action="append", choices=MARTS, metavar="NAME", help=marts)
+    options.add_argument("--all-marts", action="store_true", help="build every gold table")
     options.add_argument("--batches", choices=SELECTIONS, default="each", help="what silver merges")
 
     _add_source_options(command(check, on_lake=False), required=True)
@@ -183,6 +188,9 @@ def _parser() -> ArgumentParser:
     options.add_argument("--control", required=True, help="YAML file that lists the tables")
     options.add_argument("--delivery", type=parse_stamp, required=True, metavar="TIME")
 
+    options = command(rekey)
+    options.add_argument("--control", required=True, help="YAML file with the corrected keys")
+
     command(sql).add_argument("statement")
     command(dashboard).add_argument("board", choices=_DASHBOARDS)
 

@@ -18,11 +18,13 @@ from lapstrata.sources.control import TableSpec, series_control
 _SHARED_TABLES = (
     "csv_layouts",
     "csv_lines",
+    "csv_findings",
     "csv_usable_files",
     "csv_data_lines",
     "csv_silver_rows",
     "csv_leaderboards",
     "delivered_rows",
+    "merged_rows",
     "championship_scores",
     "wins_after_each_delivery",
     "settled_stops",

@@ -91,7 +91,7 @@ class Scratch:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        self.release(*self._folders)
+        self.clear()
 
     def keep(self, rows: DataFrame) -> DataFrame:
         return self.keep_counted(rows)[0]
@@ -118,6 +118,9 @@ class Scratch:
         for rows in kept:
             self._folders.pop(rows).remove()
 
+    def clear(self) -> None:
+        self.release(*self._folders)
+
 
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]

@@ -79,5 +79,10 @@ def converted(cell: str, cell_type: str) -> str:
     return f"if({spelled}, try_cast({cell} AS {cell_type}), NULL)"
 
 
+def in_one_spelling(text: str) -> str:
+    """Text that is a whole number without its leading zeros, and any other text as it is."""
+    return f"coalesce(CAST({converted(text, 'bigint')} AS string), {text})"
+
+
 def is_filled(cell: str, marker: str = MISSING_MARKER) -> str:
     return f"({cell} != '' AND {cell} != {string_literal(marker)})"

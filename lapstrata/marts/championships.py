@@ -25,6 +25,12 @@ def race_calendar(races: DataFrame, within: Sequence[str]) -> DataFrame:
     return numbered.select(*within, "race_id", "race_no")
 
 
+def last_races(races: DataFrame) -> DataFrame:
+    """The ``race_id`` of each championship's last race."""
+    last = F.expr("max(struct(round_no, race_id)).race_id AS race_id")
+    return _championship_races(races).groupBy(*CHAMPIONSHIP).agg(last).select("race_id")
+
+
 def driver_standings(races: DataFrame, results: DataFrame, sprint_results: DataFrame) -> DataFrame:
     """The drivers' table after every race. A driver who misses a race stays in it."""
     return _standings(races, results, sprint_results, "driver_id").drop("race_points")

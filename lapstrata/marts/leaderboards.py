@@ -13,7 +13,7 @@ from lapstrata.functions.values import driver_name
 
 def most_awarded_drivers(drivers: DataFrame, results: DataFrame) -> DataFrame:
     """Each known driver who has won, with the number of winning results."""
-    return named_win_totals(drivers, _first_places(results, "total_wins"))
+    return named_win_totals(drivers, first_places(results, "total_wins"))
 
 
 def named_win_totals(drivers: DataFrame, totals: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def named_win_totals(drivers: DataFrame, totals: DataFrame) -> DataFrame:
 
 def most_pole_position_drivers(drivers: DataFrame, qualifying: DataFrame) -> DataFrame:
     """Each known driver who has qualified first. Without the id, namesakes stay separate rows."""
-    poles = _first_places(qualifying, "total_pole_positions")
+    poles = first_places(qualifying, "total_pole_positions")
     return poles.join(drivers, "driver_id").select(driver_name(), "total_pole_positions")
 
 
@@ -60,5 +60,6 @@ def most_awarded_constructors(constructors: DataFrame, results: DataFrame) -> Da
     )
 
 
-def _first_places(rows: DataFrame, total: str) -> DataFrame:
+def first_places(rows: DataFrame, total: str) -> DataFrame:
+    """Each ``driver_id`` with a first place, and how many in the column ``total``."""
     return rows.where("place = 1").groupBy("driver_id").agg(F.count("*").alias(total))

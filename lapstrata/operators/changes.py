@@ -13,20 +13,32 @@ from lapstrata.functions.sql_text import all_filled, listed, quoted, string_lite
 def diff(
     before: DataFrame, after: DataFrame, key: Sequence[str], compared: Sequence[str]
 ) -> DataFrame:
-    """What turns ``before`` into ``after``: a row per key that is inserted, updated or deleted.
+    """The ``keyed_diff`` of tables that may also hold rows with an incomplete key.
 
-    Besides the key and ``change_type`` there are the structs ``before`` and ``after`` with the
-    compared columns, and for updates the ``changed_columns``. Two nulls are equal. Rows with an
-    incomplete key have no identity, so one only cancels out against an identical row.
+    Such rows have no identity, so one only cancels out against an identical row.
     """
     columns = list(map(quoted, [*key, *compared]))
     complete = all_filled(key)
 
-    def side(rows: DataFrame, other: DataFrame, name: str) -> DataFrame:
+    def side(rows: DataFrame, other: DataFrame) -> DataFrame:
         rows, other = rows.select(*columns), other.select(*columns)
         keyless = rows.where(f"NOT {complete}").exceptAll(other.where(f"NOT {complete}"))
-        values = f"struct({listed(compared)}) AS {name}"
-        return rows.where(complete).union(keyless).selectExpr(*map(quoted, key), values)
+        return rows.where(complete).union(keyless)
+
+    return keyed_diff(side(before, after), side(after, before), key, compared)
+
+
+def keyed_diff(
+    before: DataFrame, after: DataFrame, key: Sequence[str], compared: Sequence[str]
+) -> DataFrame:
+    """What turns ``before`` into ``after``: a row per key that is inserted, updated or deleted.
+
+    Besides the key and ``change_type`` there are the structs ``before`` and ``after`` with the
+    compared columns, and for updates the ``changed_columns``. Two nulls are equal.
+    """
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.selectExpr(*map(quoted, key), f"struct({listed(compared)}) AS {name}")
 
     differing = ", ".join(
         f"if(before.{quoted(name)} <=> after.{quoted(name)}, NULL, {string_literal(name)})"
@@ -34,8 +46,8 @@ def diff(
     )
     change_type = "if(before IS NULL, 'insert', if(after IS NULL, 'delete', 'update'))"
     return (
-        side(before, after, "before")
-        .join(side(after, before, "after"), list(key), "full")
+        side(before, "before")
+        .join(side(after, "after"), list(key), "full")
         .where("before IS DISTINCT FROM after")
         .withColumn("change_type", F.expr(change_type))
         .selectExpr(

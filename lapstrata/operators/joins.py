@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapstrata.functions.sql_text import quoted
+from lapstrata.functions.sql_text import quoted, string_literal
 
 PAIR_BLOCK_ROWS = 512
+MAX_FILTER_VALUES = 256
 
 
 def lookup(rows: DataFrame, details: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,6 +24,27 @@ def lookup(rows: DataFrame, details: DataFrame, on: Sequence[str], how: str = "i
     return _forget_partitioning(joined, on)
 
 
+def key_filter(rows: DataFrame, key: Sequence[str]) -> str:
+    """A condition on the first key columns that all partners of these rows meet.
+
+    A scan can apply it, so that a small side needn't be joined with all of a large one. It covers
+    at most two columns, and ends before one that has many values or an unsuitable type.
+    """
+    types, conditions = dict(rows.dtypes), ["true"]
+    for name in key[:2]:
+        if types[name] not in ("int", "bigint", "string", "date"):
+            break
+        found = rows.select(quoted(name)).dropna().distinct().take(MAX_FILTER_VALUES + 1)
+        values = [str(value) for (value,) in found]
+        # Text that isn't valid UTF-8 comes back changed, and would no longer match itself.
+        if len(values) > MAX_FILTER_VALUES or any("\ufffd" in value for value in values):
+            break
+        # Parquet holds a long IN list against its statistics only as one range.
+        tests = (f"{quoted(name)} = {types[name]}({string_literal(value)})" for value in values)
+        conditions.append(f"({' OR '.join(tests) or 'false'})")
+    return " AND ".join(conditions)
+
+
 def member_pairs(
     rows: DataFrame, group: Sequence[str], member: str, block_rows: int = PAIR_BLOCK_ROWS
 ) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
 from itertools import batched
 from typing import NamedTuple
@@ -19,17 +19,18 @@ from lapstrata.frames import (
     union_all,
     write_parts,
 )
-from lapstrata.functions.sql_text import quoted
-from lapstrata.functions.stamps import DELIVERED_AT, INGESTED_AT, stamp_number
+from lapstrata.functions.sql_text import quoted, string_literal
+from lapstrata.functions.stamps import DELIVERED_AT, INGESTED_AT, stamp_literal, stamp_number
 from lapstrata.plans import quarantine
 from lapstrata.sources.control import RESERVED_COLUMNS, TableSpec
 from lapstrata.sources.csv_files import CsvSource
-from lapstrata.sources.csv_records import JUDGED_COLUMNS, SOUND, parse_lines
-from lapstrata.sources.csv_types import infer_layout
+from lapstrata.sources.csv_records import JUDGED_COLUMNS, SOUND, typed_lines
+from lapstrata.sources.csv_types import first_deliveries
 from lapstrata.sources.feeds import Feed
+from lapstrata.tables.folders import column_types
 from lapstrata.tables.lake import Lake
 from lapstrata.tables.table import Table
-from lapstrata.tables.writes import append_folder, conform
+from lapstrata.tables.writes import append_folder, check_columns, conform
 
 
 class Offer(NamedTuple):
@@ -65,21 +66,22 @@ def ingest_csv(
 ) -> None:
     """Append the batches of CSV files that the bronze tables don't hold yet.
 
-    Each file is parsed once. Batches are committed last, after their bad lines and files have
-    been noted, so a load that stops at any point can simply be run again.
+    All tables share one scan of the source, in which each file is parsed once. Batches are
+    committed last, after their bad lines and files have been noted, so a load that stops at any
+    point can simply be run again. A table without declared columns is created by its first usable
+    file; until then its files are only noted.
 
-    A stream passes its ``step``. A delivery may then come in parts, and what is skipped is a
-    part that the same step has stored before.
+    A stream passes its ``step``, and a delivery may then come in parts. A batch run skips a
+    delivery whole if a batch run has stored it. Otherwise only the stored files are skipped.
     """
     specs = list(specs)
-    delivered = source.batches([spec.file_name for spec in specs])
-
-    def stage(spec: TableSpec) -> _StagedLines | None:
-        return _stage(lake, spec, source, delivered[spec.file_name], step)
-
-    while staged := [lines for lines in side_by_side(lake.spark, stage, specs) if lines]:
-        _note_files(lake, staged)
-        side_by_side(lake.spark, lambda lines: lines.commit(step), staged)
+    targets = _targets(lake, specs, source, step)
+    backlog = sorted({stamp for target in targets for stamp in target.pending})
+    for stamps in batched(backlog, MAX_BATCHES_PER_PASS):
+        due = (replace(each, pending=sorted({*each.pending} & {*stamps})) for each in targets)
+        for group in _sharing_a_pass(target for target in due if target.pending):
+            _ingest_pass(lake, group, source, step)
+    source.release()
     names = [*(f"bronze.{spec.table_name}" for spec in specs), *quarantine.TABLE_NAMES]
     side_by_side(lake.spark, Table.publish, filter(Table.exists, map(lake.table, names)))
 
@@ -101,8 +103,7 @@ def ingest_report(lake: Lake) -> DataFrame:
 
 def stored_layout(table: Table, spec: TableSpec) -> TableSpec:
     """A spec without declared columns, given those that its bronze table was created with."""
-    types = table.read(0).drop(*RESERVED_COLUMNS).dtypes
-    return spec.with_types(dict(types))
+    return spec.with_types(_stored_types(table))
 
 
 def _write_batches(
@@ -119,75 +120,124 @@ def _write_batches(
 
 
 @dataclass(frozen=True)
-class _StagedLines:
-    """A table's judged lines, written but not committed.
-
-    Part 0 of the folder holds headers and bad lines, and part n the sound rows of the n-th stamp
-    in ``sizes``.
-    """
+class _Target:
+    """A bronze table, the types that it stores, and the deliveries that it has yet to take."""
 
     spec: TableSpec
     table: Table
-    folder: str
-    sizes: dict[datetime, int]
-
-    def headers_and_bad_lines(self) -> DataFrame:
-        ddl = ", ".join(map(" ".join, JUDGED_COLUMNS.items()))
-        return self.table.scan([part_folder(self.folder, 0)], ddl)
-
-    def line_parts(self) -> DataFrame:
-        return self.table.scan([self.folder], f"file_id bigint, {PART} int")
-
-    def commit(self, step: str | None) -> None:
-        for part, (stamp, size) in enumerate(self.sizes.items(), start=1):
-            folder = part_folder(self.folder, part)
-            append_folder(self.table, folder, size, batches=[stamp], step=step)
-
-
-def _stage(
-    lake: Lake, spec: TableSpec, source: CsvSource, delivered: Sequence[datetime], step: str | None
-) -> _StagedLines | None:
-    """Parse and write the next pass of a table's pending batches; None if there are none."""
-    table = lake.table(f"bronze.{spec.table_name}")
-    commits = table.ancestry() if table.exists() else ()
-    held = {stamp for commit in commits if step in (None, commit.step) for stamp in commit.batches}
-    pending = [stamp for stamp in delivered if stamp not in held][:MAX_BATCHES_PER_PASS]
-    if not spec.columns:
-        if table.exists():
+    types: Mapping[str, str]
+    pending: Sequence[datetime]
+
+    def agrees_with(self, other: _Target) -> bool:
+        """Whether the columns that both have are parsed and stored alike."""
+        return self.spec.missing_marker == other.spec.missing_marker and all(
+            (own.name, own.type, self.types.get(own.name))
+            == (theirs.name, theirs.type, other.types.get(theirs.name))
+            for own in self.spec.columns
+            for theirs in other.spec.columns
+            if own.name.lower() == theirs.name.lower()
+        )
+
+
+def _stored_types(table: Table) -> dict[str, str]:
+    types = column_types(table.head.ddl)
+    return {name: kind for name, kind in types.items() if name not in RESERVED_COLUMNS}
+
+
+def _targets(
+    lake: Lake, specs: Sequence[TableSpec], source: CsvSource, step: str | None
+) -> list[_Target]:
+    """Find what each table has to take, and create those whose columns are or become known."""
+    tables = {spec: lake.table(f"bronze.{spec.table_name}") for spec in specs}
+    pending = dict(source.batches([spec.file_name for spec in specs]))
+    for spec, table in tables.items():
+        commits = table.ancestry() if table.exists() else ()
+        done = {stamp for commit in commits if commit.step == step for stamp in commit.batches}
+        pending[spec.file_name] = sorted({*pending[spec.file_name]} - done)
+    unknown = [spec for spec, table in tables.items() if not spec.columns and not table.exists()]
+    guesses = first_deliveries(source, [new for new in unknown if pending[new.file_name]], pending)
+
+    def prepared(spec: TableSpec) -> _Target:
+        table = tables[spec]
+        if spec.file_name in guesses:
+            spec = guesses[spec.file_name].layout_to_store(spec)
+        elif spec in unknown:
+            return _Target(spec, table, {}, pending[spec.file_name])
+        elif not spec.columns:
             spec = stored_layout(table, spec)
-        elif pending:
-            spec = infer_layout(source, spec, pending)
+        table.create(f"{spec.ddl}, file_id bigint, {INGESTED_AT} timestamp_ntz")
+        check_columns(table, [*spec.column_names, "file_id", INGESTED_AT])
+        return _Target(spec, table, _stored_types(table), pending[spec.file_name])
+
+    return side_by_side(lake.spark, prepared, specs)
+
+
+def _sharing_a_pass(targets: Iterable[_Target]) -> list[list[_Target]]:
+    """Groups of tables whose rows fit one set of columns. Usually all do."""
+    groups: list[list[_Target]] = []
+    for target in targets:
+        if group := next((group for group in groups if all(map(target.agrees_with, group))), None):
+            group.append(target)
         else:
-            return None
-    table.create(f"{spec.ddl}, file_id bigint, {INGESTED_AT} timestamp_ntz")
-    if not pending:
-        return None
+            groups.append([target])
+    return groups
+
 
+def _ingest_pass(
+    lake: Lake, targets: Sequence[_Target], source: CsvSource, step: str | None
+) -> None:
+    """Parse, write, note and commit the pending batches of some tables.
+
+    Part 0 of the written folder holds headers and bad lines, and each further part the sound rows
+    of one batch of one table.
+    """
+    specs = [target.spec for target in targets]
+    lines = source.lines(specs, {target.spec.file_name: target.pending for target in targets})
+    stored_files = [
+        target.table.read_batches(begun).select("file_id")
+        for target in targets
+        if target.types and (begun := target.table.batches() & {*target.pending})
+    ]
+    if stored_files:
+        lines = lines.join(union_all(stored_files).distinct(), "file_id", "left_anti")
+
+    batches = [(target, stamp) for target in targets if target.types for stamp in target.pending]
+    parts = " ".join(
+        f"WHEN {DELIVERED_AT} = {stamp_literal(stamp)} "
+        f"AND _file_name = {string_literal(target.spec.file_name)} THEN {part}"
+        for part, (target, stamp) in enumerate(batches, start=1)
+    )
     sound = f"_verdict = '{SOUND}'"
-    notes = [name for name in JUDGED_COLUMNS if name != "file_id"]
-    lines = parse_lines(source, spec, pending).selectExpr(
-        *map(quoted, spec.column_names),
+    types = {quoted(name): kind for target in targets for name, kind in target.types.items()}
+    rows = typed_lines(lines, specs).selectExpr(
+        *(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()),
         "file_id",
         f"{DELIVERED_AT} AS {INGESTED_AT}",
-        *(f"if({sound}, NULL, {name}) AS {name}" for name in notes),
-        f"if({sound}, {stamp_number(DELIVERED_AT, pending)}, 0) AS {PART}",
+        *(f"if({sound}, NULL, {name}) AS {name}" for name in JUDGED_COLUMNS if name != "file_id"),
+        f"CASE WHEN NOT {sound} THEN 0 {parts} END AS {PART}",
     )
-    lines = conform(table, lines, carry=[*notes, PART])
-    folder = table.new_folder()
-    sizes = write_parts(lines, table.path_of(folder), 1 + len(pending))
-    return _StagedLines(spec, table, folder, dict(zip(pending, sizes[1:])))
-
-
-def _note_files(lake: Lake, staged: Sequence[_StagedLines]) -> None:
-    judged = union_all(lines.headers_and_bad_lines() for lines in staged)
-    files = quarantine.file_headers(judged, [lines.spec for lines in staged])
-    counts = (
-        union_all(lines.line_parts() for lines in staged)
-        .groupBy("file_id")
-        .agg(
-            F.expr(f"count_if({PART} > 0) AS rows_stored"),
-            F.expr(f"count_if({PART} = 0) - 1 AS bad_lines"),
-        )
+    host = targets[0].table
+    folder = host.new_shared_folder()
+    sizes = write_parts(rows, host.path_of(folder), 1 + len(batches))
+    source.release()
+    _note_files(lake, specs, host, folder)
+
+    def commit(target: _Target) -> None:
+        for part, (owner, stamp) in enumerate(batches, start=1):
+            if owner is target:
+                written = part_folder(folder, part)
+                append_folder(target.table, written, sizes[part], batches=[stamp], step=step)
+
+    side_by_side(lake.spark, commit, targets)
+
+
+def _note_files(lake: Lake, specs: Sequence[TableSpec], host: Table, folder: str) -> None:
+    written = host.scan([folder], f"{', '.join(map(' '.join, JUDGED_COLUMNS.items()))}, {PART} int")
+    judged = written.where(f"{PART} = 0")
+    files = quarantine.file_headers(judged, specs)
+    counts = written.groupBy("file_id").agg(
+        F.expr(f"count_if({PART} > 0) AS rows_stored"),
+        F.expr(f"count_if({PART} = 0) - 1 AS bad_lines"),
     )
     notes = [
         (quarantine.bad_lines_table(lake), quarantine.bad_lines(judged)),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 from typing import Any
 
@@ -10,18 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapstrata.frames import Scratch, report_frame, side_by_side, union_all
-from lapstrata.functions.csv_cells import converted
-from lapstrata.functions.stamps import DELIVERED_AT, INGESTED_AT
-from lapstrata.functions.values import with_numeric_place
 from lapstrata.marts import leaderboards
-from lapstrata.operators.changes import diff
-from lapstrata.operators.joins import lookup
+from lapstrata.marts.championships import last_races
+from lapstrata.marts.inputs import OTHER_TABLE_NAMES, as_feed_rows
+from lapstrata.operators.changes import keyed_diff
 from lapstrata.plans.marts import LEADERBOARDS, MARTS, POLES, WINS
-from lapstrata.sources.control import club_control
 from lapstrata.tables.lake import Lake
 from lapstrata.tables.table import Table
 from lapstrata.tables.writes import apply_changes, overwrite
 
+WINNING_RESULTS = "state.winning_results"
+
 
 def build_gold(lake: Lake, names: Iterable[str] = LEADERBOARDS) -> list[Table]:
     """Overwrite gold tables from the lake's silver tables and make them queryable by name."""
@@ -39,12 +38,20 @@ def rebuild_mart(lake: Lake, name: str, as_of: datetime | None = None) -> Table:
 
     The commit notes the silver versions and the newest delivery that the table shows.
     """
-    versions = _silver_versions(lake, name, as_of)
-    inputs = [
-        _for_marts(source, lake.table(f"silver.{source}").read(version))
-        for source, version in versions.items()
-    ]
-    return write_mart(lake, name, _with_joinable_ids(inputs), **_provenance(lake, versions))
+    tables = silver_inputs(lake, name)
+    details = _provenance(tables, as_of)
+    inputs = [as_feed_rows(feed, tables[feed].read(at)) for feed, at in details["inputs"].items()]
+    return write_mart(lake, name, inputs, **details)
+
+
+def silver_inputs(lake: Lake, name: str) -> dict[str, Table]:
+    """The silver tables that a gold table is built from, by the names of their feeds."""
+
+    def table_of(feed: str) -> Table:
+        usual, other_name = lake.table(f"silver.{feed}"), OTHER_TABLE_NAMES.get(feed)
+        return lake.table(f"silver.{other_name}") if other_name and not usual.exists() else usual
+
+    return {feed: table_of(feed) for feed in MARTS[name].inputs}
 
 
 def write_mart(lake: Lake, name: str, rows: Iterable[DataFrame], **details: Any) -> Table:
@@ -57,32 +64,28 @@ def write_mart(lake: Lake, name: str, rows: Iterable[DataFrame], **details: Any)
 def refresh_wins(lake: Lake) -> Table:
     """Bring the wins table up to date from what was merged into silver since it was built.
 
-    The table is rebuilt instead if it is new or if silver has been restored in the meantime.
+    Wins are counted from a stored list of the winning results, so old results aren't read again.
     """
-    table = lake.table(f"gold.{WINS}")
-    last_build = next(table.ancestry(), None) if table.exists() else None
-    built_from = last_build.inputs if last_build else {}
-    versions = _silver_versions(lake, WINS)
-    if built_from == versions:
+    table, inputs = lake.table(f"gold.{WINS}"), silver_inputs(lake, WINS)
+    details = _provenance(inputs)
+    if _built_from(table) == details["inputs"]:
         return table
-    merged_only = (
-        lake.table(f"silver.{source}").only_merged_since(version)
-        for source, version in built_from.items()
-    )
-    if not (built_from and all(merged_only)):
-        return rebuild_mart(lake, WINS)
-
-    changes = wins_changes(table.read(), _adjusted_wins(lake, table.read(), built_from))
+    winning = _winning_results(lake.table(WINNING_RESULTS), inputs["results"])
+    totals = winning.groupBy("driver_id").agg(F.count("*").alias("total_wins"))
+    wins = leaderboards.named_win_totals(as_feed_rows("drivers", inputs["drivers"].read()), totals)
+    if not _built_from(table):
+        overwrite(table, wins, **details)
+        return table
+    changes = wins_changes(table.read(), wins).select("driver_id", "change_type", "after.*")
     with Scratch(lake.spark, "wins") as scratch:
-        kept = scratch.keep(changes.select("driver_id", "change_type", "after.*"))
-        apply_changes(table, kept, ["driver_id"], **_provenance(lake, versions))
+        apply_changes(table, scratch.keep(changes), ["driver_id"], **details)
     return table
 
 
 def wins_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The ``diff`` of two states of the wins table."""
     compared = [name for name in before.columns if name != "driver_id"]
-    return diff(before, after, ["driver_id"], compared)
+    return keyed_diff(before, after, ["driver_id"], compared)
 
 
 def both_leaderboards(lake: Lake) -> DataFrame:
@@ -97,62 +100,59 @@ def both_leaderboards(lake: Lake) -> DataFrame:
     return union_all([no_rows, *boards])
 
 
-def _adjusted_wins(lake: Lake, wins: DataFrame, built_from: dict[str, int]) -> DataFrame:
-    """Stored totals, plus wins that came, less wins whose result was replaced.
+def key_figures(lake: Lake) -> DataFrame:
+    """One positive ``figure`` per ``mart`` and ``subject_id``, to check a build at a glance.
 
-    Wins of unknown drivers were never stored, so those of drivers who are new count now.
+    They are each team's wins, each driver's championship points, each season's finishing statuses,
+    each circuit's lap record and each race's laps after a pit stop.
     """
-    drivers, results = lake.table("silver.drivers"), lake.table("silver.results")
-    old_drivers = _for_marts("drivers", drivers.read(built_from["drivers"]))
-    old_wins = _for_marts("results", results.read(built_from["results"])).where("place = 1")
-    changed_drivers = _for_marts("drivers", drivers.changed_since(built_from["drivers"]))
-    changed_results = _for_marts("results", results.changed_since(built_from["results"]))
-
-    new_drivers = changed_drivers.select("driver_id").join(old_drivers, "driver_id", "left_anti")
-    terms = [
-        (wins, "total_wins"),
-        (changed_results.where("place = 1"), "1"),
-        (old_wins.join(changed_results, "result_id", "left_semi"), "-1"),
-        (lookup(old_wins, new_drivers, ["driver_id"], "left_semi"), "1"),
-    ]
-    totals = (
-        union_all(rows.selectExpr("driver_id", f"{worth} AS wins") for rows, worth in terms)
-        .groupBy("driver_id")
-        .agg(F.sum("wins").alias("total_wins"))
-        .where("total_wins > 0")
-    )
-    return leaderboards.named_win_totals(_for_marts("drivers", drivers.read()), totals)
+    finals = last_races(as_feed_rows("races", lake.table("silver.races").read()))
+    figures = {
+        "most_awarded_constructors": ("constructor_id", "sum(total_wins)"),
+        "driver_standings": ("driver_id", "sum(points)"),
+        "finish_status_shares": ("season", "count(status_text)"),
+        "circuit_lap_records": ("circuit_id", "min(lap_ms)"),
+        "race_stints": ("race_id", "sum(if(stint_no > 1, laps, 0))"),
+    }
 
+    def summary(mart: str, subject: str, figure: str) -> DataFrame:
+        rows = lake.table(f"gold.{mart}").read()
+        rows = rows.join(finals, "race_id") if mart == "driver_standings" else rows
+        by_subject = rows.groupBy(F.lit(mart), F.col(subject).cast("bigint"))
+        return by_subject.agg(F.expr(figure).cast("bigint")).toDF("mart", "subject_id", "figure")
 
-def _silver_versions(lake: Lake, name: str, as_of: datetime | None = None) -> dict[str, int]:
-    tables = (lake.table(f"silver.{source}") for source in MARTS[name].inputs)
-    return {table.name: table.version_at(as_of or datetime.max) for table in tables}
+    summaries = union_all(summary(mart, *parts) for mart, parts in figures.items())
+    return summaries.where("subject_id IS NOT NULL AND figure > 0")
 
 
-def _provenance(lake: Lake, versions: dict[str, int]) -> dict[str, Any]:
-    stamps = (
-        stamp
-        for source, version in versions.items()
-        for stamp in lake.table(f"silver.{source}").batches(version)
-    )
-    return {"inputs": versions, "batches": sorted(stamps)[-1:]}
+def _winning_results(stored: Table, results: Table) -> DataFrame:
+    """Bring the list of wins up to date, those of unknown drivers included, and return it.
 
+    Only a new list, or a restore of the results, takes a look at all of them.
+    """
 
-def _for_marts(source: str, rows: DataFrame) -> DataFrame:
-    """Silver rows in the shape of a feed's current rows, even if they kept their header names."""
-    names = {INGESTED_AT: DELIVERED_AT}
-    if layout := club_control().get(source):
-        names |= dict(zip(layout.headers, layout.column_names))
-    return with_numeric_place(rows.withColumnsRenamed(names))
+    def wins(rows: DataFrame) -> DataFrame:
+        return rows.where("place = 1").select("result_id", "driver_id")
 
+    since, version = _built_from(stored).get("results"), results.head.version
+    if since == version:
+        return stored.read()
+    if since is None or not results.only_merged_since(since):
+        winning = wins(as_feed_rows("results", results.read()))
+    else:
+        changed = as_feed_rows("results", results.changed_since(since))
+        winning = stored.read().join(changed, "result_id", "left_anti").union(wins(changed))
+    overwrite(stored, winning, inputs={"results": version})
+    return stored.read()
 
-def _with_joinable_ids(inputs: Sequence[DataFrame]) -> Iterator[DataFrame]:
-    """Read an id as a number wherever another input holds it as one.
 
-    A single junk cell makes inference take a column for text, and would then fail the join.
-    """
-    numeric = {name for rows in inputs for name, kind in rows.dtypes if kind != "string"}
-    for rows in inputs:
-        ids = (name for name, kind in rows.dtypes if kind == "string" and name.endswith("_id"))
-        numbers = {name: F.expr(converted(name, "bigint")) for name in numeric.intersection(ids)}
-        yield rows.withColumns(numbers)
+def _built_from(table: Table) -> Mapping[str, int]:
+    last_build = next(table.ancestry(), None) if table.exists() else None
+    return last_build.inputs if last_build else {}
+
+
+def _provenance(tables: Mapping[str, Table], as_of: datetime | None = None) -> dict[str, Any]:
+    """The versions of some tables now or at a past moment, and their newest delivery."""
+    versions = {feed: table.version_at(as_of or datetime.max) for feed, table in tables.items()}
+    stamps = (stamp for feed, table in tables.items() for stamp in table.batches(versions[feed]))
+    return {"inputs": versions, "batches": sorted(stamps)[-1:]}

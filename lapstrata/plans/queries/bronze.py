@@ -29,7 +29,7 @@ def bronze_ingest_inferred_types(spark: SparkSession, data_dir: str) -> DataFram
 
     There is a row per table, batch and column. ``table_type`` was fixed by the table's first
     batch, and ``batch_type`` is what this batch alone would have given. Lines that don't fit the
-    table's types are among the batch's ``bad_lines``.
+    table's types are among the batch's ``bad_lines``. A column that a file lacks is read as null.
     """
     lake, uploads = Lake.temporary(spark), Uploads.in_folder(spark, data_dir)
     undeclared = {name: spec.without_columns() for name, spec in club_control().items()}
@@ -46,7 +46,7 @@ def bronze_ingest_inferred_types(spark: SparkSession, data_dir: str) -> DataFram
     )
     guessed = batch_types(uploads, layouts or list(undeclared.values()))
     column_in_batch = ["file_name", INGESTED_AT, "column_name"]
-    fit = ("table_type", "marker_type AS batch_type", "rows_stored", "bad_lines")
+    fit = ("table_type", "marker_type AS batch_type", "rows_stored", "bad_lines", "refused_files")
     return (
         ingest_report(lake)
         .join(fixed, "table_name")

@@ -96,7 +96,7 @@ def gold_incremental_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, data_dir, *MARTS[WINS].inputs)
     newest = max(replay.deliveries(), default=None)
     replay.for_each(lambda load: load.catch_up(before=newest))
-    before = gold.rebuild_mart(replay.lake, WINS).read()
+    before = gold.refresh_wins(replay.lake).read()
     replay.for_each(SilverLoad.catch_up)
     return gold.wins_changes(before, gold.refresh_wins(replay.lake).read()).selectExpr(
         "driver_id",

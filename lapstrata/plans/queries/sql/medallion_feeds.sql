@@ -1,15 +1,12 @@
 WITH names AS (
     SELECT unnest(['circuits', 'constructors', 'drivers', 'statuses', 'races', 'results',
                    'sprint_results', 'qualifying', 'lap_times', 'pit_stops']) AS table_name
-), merged AS (
-    SELECT * FROM (SELECT DISTINCT * FROM delivered_rows)
-    QUALIFY NOT keyed OR count(*) OVER (PARTITION BY table_name, delivered_at, row_key) = 1
 )
 SELECT 'bronze' AS layer, table_name, count(delivered_at) AS row_count
 FROM names LEFT JOIN delivered_rows USING (table_name) GROUP BY ALL
 UNION ALL
 SELECT 'silver', table_name, count(DISTINCT row_key) FILTER (keyed) + count(*) FILTER (NOT keyed)
-FROM names LEFT JOIN merged USING (table_name) GROUP BY ALL
+FROM names LEFT JOIN merged_rows USING (table_name) GROUP BY ALL
 UNION ALL
 SELECT 'gold', 'most_awarded_drivers', count(DISTINCT driver_id)
 FROM current_drivers JOIN current_results USING (driver_id) WHERE place_no = 1

@@ -4,15 +4,29 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lapstrata.errors import UnknownVersion
 from lapstrata.functions.stamps import INGESTED_AT, PROCESSED_AT
+from lapstrata.functions.values import driver_name
+from lapstrata.marts.inputs import as_feed_rows
+from lapstrata.marts.leaderboards import first_places
 from lapstrata.plans.gold import both_leaderboards, build_gold
+from lapstrata.plans.medallion import rows_by_batch, run_load
 from lapstrata.plans.queries.replay import Replay, replayed
-from lapstrata.plans.rollback import preview_restore, undo_delivery
+from lapstrata.plans.rollback import (
+    apply_changed_keys,
+    preview_restore,
+    stored_loads,
+    undo_delivery,
+)
+from lapstrata.plans.silver import SilverLoad
+from lapstrata.sources.control import series_control
+from lapstrata.sources.csv_files import SourceFolder
+from lapstrata.tables.lake import Lake
 from lapstrata.tables.table import Table
 
 log = logging.getLogger(__name__)
@@ -91,5 +105,58 @@ def rollback_rebuild_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return both_leaderboards(replay.lake)
 
 
+def undo_older_delivery(spark: SparkSession, data_dir: str, age: int = 3) -> DataFrame:
+    """Silver's rows per batch and both leaderboards, once the third newest delivery is undone."""
+    lake, control = Lake.temporary(spark), series_control()
+    run_load(lake, control, SourceFolder(spark, data_dir))
+    stamps = sorted({stamp for table in lake.tables("bronze") for stamp in table.batches()})
+    if len(stamps) >= age:
+        undo_delivery(lake, stored_loads(lake, control), stamps[-age])
+    silver = rows_by_batch(lake, "silver", "total").selectExpr(
+        "'silver' AS layer", "table_name", INGESTED_AT, "NULL AS driver_name", "total"
+    )
+    gold = both_leaderboards(lake).selectExpr("'gold'", "mart", "NULL", "driver_name", "total")
+    return silver.union(gold)
+
+
+def replay_after_key_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's poles before and after qualifying comes to be keyed by its id alone.
+
+    Under the old key, a pole that is sent again with a corrected team counts twice.
+    """
+    lake = Lake.temporary(spark)
+    control = {name: series_control()[name] for name in ("drivers", "qualifying")}
+    run_load(lake, control, SourceFolder(spark, data_dir))
+    table = lake.table("silver.qualifying")
+    old_version = table.head.version
+    control["qualifying"] = replace(control["qualifying"], primary_key=("qualify_id",))
+    apply_changed_keys(lake, control)
+
+    before = first_places(as_feed_rows("qualifying", table.read(old_version)), "poles_before")
+    after = first_places(as_feed_rows("qualifying", table.read()), "poles_after")
+    names = lake.table("silver.drivers").read().select("driver_id", driver_name())
+    return names.join(before.join(after, "driver_id", "full"), "driver_id").fillna(0)
+
+
+def silver_history_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of all silver tables, read with SQL, after their loads and one restore."""
+    replay = Replay(spark, data_dir, *series_control())
+    replay.for_each(SilverLoad.load_each)
+    replay.lake.publish()
+    circuits = replay.lake.table("silver.circuits")
+    if circuits.head.version:
+        circuits.restore(1)
+        circuits.publish()
+    histories = " UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, * FROM history.silver_{name}" for name in series_control()
+    )
+    return spark.sql(f"""
+        SELECT table_name, version, committed_at, operation, array_max(batches) AS {INGESTED_AT},
+               row_count,
+               row_count - lag(row_count) OVER (PARTITION BY table_name ORDER BY version) AS growth
+        FROM ({histories})
+    """)
+
+
 def _log_history(table: Table) -> None:
     log.info("history of %s: %s", table.full_name, "; ".join(map(str, table.commits)))

@@ -1,4 +1,4 @@
-"""Undoing loads: see what a restore would change, or take one delivery out of silver and gold."""
+"""Undoing loads: preview a restore, take one delivery out, or load again under another key."""
 
 from __future__ import annotations
 
@@ -11,9 +11,10 @@ from lapstrata.errors import TableMismatch
 from lapstrata.frames import side_by_side
 from lapstrata.functions.stamps import INGESTED_AT, PROCESSED_AT
 from lapstrata.operators.changes import diff
-from lapstrata.plans.gold import build_gold
+from lapstrata.plans.gold import build_gold, silver_inputs
 from lapstrata.plans.marts import MARTS
 from lapstrata.plans.silver import SilverLoad
+from lapstrata.sources.control import Control
 from lapstrata.tables.lake import Lake
 from lapstrata.tables.table import Table
 
@@ -35,35 +36,50 @@ def preview_restore(table: Table, version: int) -> DataFrame:
     return diff(current, restored, key, compared)
 
 
-def last_version_without(table: Table, stamp: datetime) -> int | None:
-    """The version just before the table took a delivery; None if it doesn't hold that delivery."""
-    took_it = [commit.version for commit in table.ancestry() if stamp in commit.batches]
-    return min(took_it) - 1 if took_it else None
+def stored_loads(lake: Lake, control: Control) -> list[SilverLoad]:
+    """The loads from bronze of those tables of a control file that silver holds."""
+    names = (table.name for table in lake.tables("silver") if table.name in control)
+    return [SilverLoad(lake, control[name], lake.table(f"bronze.{name}")) for name in names]
 
 
 def undo_delivery(lake: Lake, loads: Iterable[SilverLoad], stamp: datetime) -> list[Table]:
     """Leave silver and gold as if a delivery had never come, and return the tables that changed.
 
-    Each silver table that took it goes back to its last version without it; other deliveries that
-    are lost on the way are merged again. Bronze keeps the delivery, and loads of pending batches
-    pass it over.
+    Each silver table that took it gets one new version: its last one without it, and the other
+    deliveries since merged again. Bronze keeps the delivery, and loads of pending batches pass it
+    over.
     """
+    loads = list(loads)
+    commits = side_by_side(lake.spark, lambda load: load.redo(without=[stamp]), loads)
+    return _with_gold_rebuilt(lake, [load.table for load, new in zip(loads, commits) if new])
 
-    def undo(load: SilverLoad) -> Table | None:
-        version = last_version_without(load.table, stamp)
-        if version is None:
-            return None
-        wanted = load.table.batches() - {stamp}
-        load.table.restore(version)
-        load.merge(sorted(wanted - load.table.batches()))
-        load.table.publish()
-        return load.table
-
-    restored = [table for table in side_by_side(lake.spark, undo, loads) if table]
-    names = {table.name for table in restored}
+
+def apply_changed_keys(lake: Lake, control: Control) -> list[Table]:
+    """Rebuild from bronze the silver tables that the control file now gives another key.
+
+    Each gets one new version with the deliveries that it held, and its old versions stay readable.
+    Returns the tables that changed, the gold tables that use them included.
+    """
+
+    def replay(table: Table) -> None:
+        bronze = lake.table(f"bronze.{table.name}")
+        SilverLoad(lake, control[table.name], bronze, base=0).stage(list(table.batches())).commit()
+
+    rekeyed = [
+        table
+        for table in lake.tables("silver")
+        if table.name in control
+        and set(table.head.primary_key) != set(control[table.name].primary_key)
+    ]
+    side_by_side(lake.spark, replay, rekeyed)
+    return _with_gold_rebuilt(lake, rekeyed)
+
+
+def _with_gold_rebuilt(lake: Lake, changed: list[Table]) -> list[Table]:
+    side_by_side(lake.spark, Table.publish, changed)
     stale = [
         table.name
         for table in lake.tables("gold")
-        if table.name in MARTS and names.intersection(MARTS[table.name].inputs)
+        if table.name in MARTS and set(changed) & set(silver_inputs(lake, table.name).values())
     ]
-    return restored + build_gold(lake, stale)
+    return changed + build_gold(lake, stale)

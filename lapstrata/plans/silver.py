@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import datetime
 from itertools import batched
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lapstrata.errors import AmbiguousMerge
 from lapstrata.frames import MAX_BATCHES_PER_PASS, report_frame, side_by_side
+from lapstrata.functions.csv_cells import in_one_spelling
 from lapstrata.functions.sql_text import quoted
 from lapstrata.functions.stamps import INGESTED_AT, PROCESSED_AT, stamp_in, stamp_literal, utc_now
-from lapstrata.operators.joins import lookup
+from lapstrata.operators.joins import key_filter, lookup
 from lapstrata.operators.merge import Incoming, Pick, repeated_keys, screen
 from lapstrata.sources.control import TableSpec
 from lapstrata.tables.history import Commit
@@ -44,12 +46,19 @@ class SilverLoad:
     ``quarantine.<name>_conflicts``, and that key keeps the row it had. A batch that turns up after
     a newer one replaces only rows that are older than itself.
 
-    Rows are stamped with ``processed_at``, or else with the time of their merge.
+    Rows are stamped with ``processed_at``, or else with the time of their merge. With ``base``,
+    the first merge builds on that version of the table instead of the current one.
     """
 
     def __init__(
-        self, lake: Lake, spec: TableSpec, bronze: Bronze, processed_at: datetime | None = None
+        self,
+        lake: Lake,
+        spec: TableSpec,
+        bronze: Bronze,
+        processed_at: datetime | None = None,
+        base: int | None = None,
     ):
+        self._lake = lake
         self.spec = spec
         self.bronze = bronze
         self._processed_at = processed_at
@@ -57,9 +66,10 @@ class SilverLoad:
         self._winner: Pick = "earliest" if spec.when_matched == "keep" else "latest"
         self._source_ddl = self._rows_of([]).schema.toNullable().toDDL()
         self.conflicts = lake.table(f"quarantine.{spec.table_name}_conflicts")
-        self.table = lake.table(f"silver.{spec.table_name}").create(
-            f"{self._source_ddl}, {PROCESSED_AT} timestamp_ntz", spec.primary_key
-        )
+        self.table = lake.table(f"silver.{spec.table_name}")
+        if base is not None:
+            self.table = self.table.rewound(base, spec.primary_key)
+        self.table.create(f"{self._source_ddl}, {PROCESSED_AT} timestamp_ntz", spec.primary_key)
 
     def pending(self, before: datetime | None = None) -> list[datetime]:
         """Batches that were never merged, or have grown since. A rolled back one stays out."""
@@ -100,6 +110,26 @@ class SilverLoad:
         """Merge these batches, if any, as one version, whether or not they were merged before."""
         return self.stage(stamps).commit() if stamps else []
 
+    def redo(
+        self, again: Collection[datetime] = (), without: Collection[datetime] = ()
+    ) -> list[Commit]:
+        """Make one version as if some batches had come only now, whole, and others never.
+
+        It builds on the last version before any of them, and merges again what has come since.
+        """
+        touched, key = {*again, *without}, set(self.spec.primary_key)
+        writes = list(self.table.ancestry())
+        holding = [count for count, each in enumerate(writes, 1) if touched & set(each.batches)]
+        if not holding:
+            return self.merge(sorted(again))
+        undone, kept = writes[: holding[-1]], writes[holding[-1] :]
+        base = kept[0].version if kept else 0
+        stamps = {*again, *(stamp for commit in undone for stamp in commit.batches)} - {*without}
+        if not stamps and set(self.table.commit_of(base).primary_key) == key:
+            return [self.table.restore(base)]
+        rewound = SilverLoad(self._lake, self.spec, self.bronze, self._processed_at, base)
+        return rewound.stage(sorted(stamps)).commit()
+
     def stage(self, stamps: Sequence[datetime], version_per_batch: bool = False) -> StagedMerge:
         """Write what merging these batches changes, without committing it."""
         stamps, held, sizes = sorted(stamps), self.table.batches(), self.bronze.batch_sizes()
@@ -108,19 +138,35 @@ class SilverLoad:
         pick = "each" if version_per_batch else self._winner
         incoming = self._screen(rows, pick if len(stamps) > 1 else None, size)
         if held.intersection(stamps):
-            incoming = self._without_stored_keyless(incoming)
+            incoming = self._without_stored_keyless(incoming, stamps)
         in_order = all(stamp <= stamps[0] for stamp in held)
         actions = self._actions(incoming, in_order, size)
-        staged = stage_merge(self.table, actions, batches, version_per_batch)
+        staged = stage_merge(self.table, actions, size, batches, version_per_batch)
         self._set_conflicts_aside(rows, staged, batches=stamps)
         return staged
 
     def merge_step(self, rows: DataFrame, step: str) -> None:
-        """Merge the stamped rows of one stream step, once, whatever order batches come in."""
+        """Merge the stamped rows of one stream step, once, whatever order batches come in.
+
+        The commit names the step's deliveries, each with all rows that steps have brought of it.
+        """
         if self.table.has_step(step):
             return
-        incoming = self._without_stored_keyless(self._screen(rows, self._winner))
-        staged = stage_merge(self.table, self._actions(incoming, in_order=False), step=step)
+        sizes = dict(sorted(rows.groupBy(INGESTED_AT).count().dropna().collect()))
+        streamed = {
+            stamp: count
+            for commit in self.table.commits
+            if commit.step
+            for stamp, count in zip(commit.batches, commit.batch_rows)
+        }
+        batches = {stamp: streamed.get(stamp, 0) + count for stamp, count in sizes.items()}
+        size = sum(sizes.values())
+        near = key_filter(rows, self.spec.primary_key) if self.table.head.row_count else "true"
+        incoming = self._screen(rows, self._winner, size)
+        if self.table.batches().intersection(sizes):
+            incoming = self._without_stored_keyless(incoming, sizes)
+        actions = self._actions(incoming, False, size, near)
+        staged = stage_merge(self.table, actions, size, batches, step=step)
         self._set_conflicts_aside(rows, staged, step=step)
         staged.commit()
 
@@ -143,7 +189,13 @@ class SilverLoad:
         )
 
     def _rows_of(self, stamps: Sequence[datetime]) -> DataFrame:
-        return self.bronze.read_batches(stamps).drop("file_id")
+        rows = self.bronze.read_batches(stamps).drop("file_id")
+        if self.spec.is_declared or self.spec.is_parquet:
+            return rows
+        # One junk cell makes inference take a key for text. 1 and 01 must still be one key.
+        texts = (name for name, kind in rows.dtypes if kind == "string")
+        keys = (name for name in texts if name in self.spec.primary_key)
+        return rows.withColumns({name: F.expr(in_one_spelling(quoted(name))) for name in keys})
 
     def _screen(self, rows: DataFrame, pick: Pick | None, incoming_rows: int = 0) -> Incoming:
         key = self.spec.primary_key
@@ -155,18 +207,20 @@ class SilverLoad:
             )
         return screen(rows, key, pick, buckets_for_merge(self.table, incoming_rows))
 
-    def _without_stored_keyless(self, incoming: Incoming) -> Incoming:
+    def _without_stored_keyless(self, incoming: Incoming, stamps: Iterable[datetime]) -> Incoming:
         """A batch that comes again, or in parts, inserts each of its keyless rows only once."""
-        stored = self.table.read_keyless()
+        stored = self.table.read_keyless().where(stamp_in(INGESTED_AT, stamps))
         columns = map(quoted, incoming.keyless.columns)
         return Incoming(incoming.keyed, incoming.keyless.subtract(stored.selectExpr(*columns)))
 
-    def _actions(self, incoming: Incoming, in_order: bool, incoming_rows: int = 0) -> DataFrame:
+    def _actions(
+        self, incoming: Incoming, in_order: bool, incoming_rows: int, near: str = "true"
+    ) -> DataFrame:
         when_matched = self.spec.when_matched
         if when_matched == "replace" and not in_order:
             when_matched = "replace_older"
         processed_at = stamp_literal(self._processed_at or utc_now())
-        actions = match_with_table(self.table, incoming, when_matched, incoming_rows)
+        actions = match_with_table(self.table, incoming, when_matched, incoming_rows, near)
         return actions.selectExpr("*", f"{processed_at} AS {PROCESSED_AT}")
 
     def _set_conflicts_aside(self, rows: DataFrame, staged: StagedMerge, **details: Any) -> None:

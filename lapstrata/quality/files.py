@@ -1,4 +1,4 @@
-"""Checking CSV files against their declared layouts without loading them."""
+"""Checking CSV files against their layouts without loading them."""
 
 from __future__ import annotations
 
@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapstrata.functions.sql_text import string_literal
 from lapstrata.functions.stamps import DELIVERED_AT
 from lapstrata.sources import csv_records
 from lapstrata.sources.control import TableSpec
 from lapstrata.sources.csv_files import CsvSource
-from lapstrata.sources.csv_headers import with_header_findings
+from lapstrata.sources.csv_headers import by_table, with_header_findings
+from lapstrata.sources.csv_types import first_deliveries
 
 _COUNTED_VERDICTS = {
     "sound_lines": csv_records.SOUND,
@@ -22,11 +24,20 @@ _COUNTED_VERDICTS = {
 
 
 def dry_run(source: CsvSource, specs: Sequence[TableSpec]) -> DataFrame:
-    """A row per file: whether it is usable, its lines by verdict, and its header's findings."""
+    """A row for every file, listed or not, with its lines by verdict and its header's findings.
+
+    A file that isn't ``usable`` has a ``reason``. Tables without declared columns are held against
+    the types of their first delivery.
+    """
+    guesses = first_deliveries(source, [spec for spec in specs if not spec.columns])
+    specs = [
+        guesses[spec.file_name].layout_to_check(spec) if spec.file_name in guesses else spec
+        for spec in specs
+    ]
     verdict, line_no = F.col("_verdict"), F.col("_line_no")
     is_fault = (line_no > 1) & (verdict != csv_records.SOUND)
     files = (
-        csv_records.judge_lines(source, specs)
+        csv_records.judge_lines(source, specs, unlisted=True)
         .withColumnsRenamed({"_file_name": "file_name", "_path": "file_path"})
         .groupBy("file_id", "file_name", "file_path", DELIVERED_AT)
         .agg(
@@ -36,4 +47,16 @@ def dry_run(source: CsvSource, specs: Sequence[TableSpec]) -> DataFrame:
             F.min(F.when(is_fault, line_no)).alias("first_bad_line"),
         )
     )
-    return with_header_findings(files, specs).drop("header")
+    reason = f"""
+        CASE WHEN usable THEN NULL
+             WHEN findings[0].finding IN ('unlisted_file', 'no_header') THEN findings[0].finding
+             WHEN arrays_overlap(findings.finding, array('repeated_column', 'unnamed_column'))
+             THEN 'bad_header'
+             ELSE {by_table("file_name", specs, _lacking)}
+        END AS reason
+    """
+    return with_header_findings(files, specs).selectExpr("* EXCEPT (header)", reason)
+
+
+def _lacking(spec: TableSpec) -> str:
+    return string_literal("missing_column" if spec.is_declared else "missing_key")

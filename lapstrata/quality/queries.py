@@ -24,7 +24,23 @@ log = logging.getLogger(__name__)
 def csv_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load would make of each uploaded CSV file, to send back to whoever exported it."""
     report = files.dry_run(Uploads.in_folder(spark, data_dir), list(club_control().values()))
-    return report.drop("file_path", "findings")
+    spelled = "transform(findings, each -> concat_ws(' ', each.finding, each.column_name))"
+    findings = f"array_join(array_sort({spelled}), ', ') AS findings"
+    return report.selectExpr("* EXCEPT (file_path, findings)", findings)
+
+
+def csv_check_undeclared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each uploaded file would be accepted if only names and keys were declared."""
+    specs = [spec.without_columns() for spec in club_control().values()]
+    return files.dry_run(Uploads.in_folder(spark, data_dir), specs).selectExpr(
+        "file_id",
+        "file_name",
+        "coalesce(reason, 'accepted') AS verdict",
+        "sound_lines AS loadable_lines",
+        "quoting_faults + cell_count_faults AS malformed_lines",
+        "cell_type_faults AS misfit_lines",
+        "int(first_bad_line) AS first_bad_line",
+    )
 
 
 def bronze_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:

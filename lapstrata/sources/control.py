@@ -43,7 +43,7 @@ class TableSpec:
     whether a delivered row replaces the stored row of its key or leaves it. ``repeated_keys``
     says what happens to a batch that holds a key twice: "screen" counts identical rows once
     and quarantines differing ones, "refuse" fails the merge. CSV cells that are empty or equal
-    the ``missing_marker`` are null.
+    the ``missing_marker`` are null. ``guessed`` marks columns that were inferred.
     """
 
     table_name: str
@@ -53,6 +53,7 @@ class TableSpec:
     when_matched: str = "replace"
     repeated_keys: str = "screen"
     missing_marker: str = MISSING_MARKER
+    guessed: bool = False
 
     def __post_init__(self) -> None:
         where = f"table {self.table_name!r}"
@@ -82,6 +83,20 @@ class TableSpec:
     def is_parquet(self) -> bool:
         return self.file_name.endswith(".parquet")
 
+    @property
+    def is_declared(self) -> bool:
+        return bool(self.columns) and not self.guessed
+
+    @property
+    def key_headers(self) -> tuple[str, ...]:
+        headers = dict(zip(self.column_names, self.headers))
+        return tuple(headers.get(name, name) for name in self.primary_key)
+
+    @property
+    def needed_headers(self) -> Sequence[str]:
+        """What a file's header has to name."""
+        return self.headers if self.is_declared else self.key_headers
+
     @property
     def column_names(self) -> list[str]:
         return [column.name for column in self.columns]
@@ -97,13 +112,11 @@ class TableSpec:
     def with_types(self, types: Mapping[str, str]) -> TableSpec:
         """This entry with columns of these types, which keep the names that headers give them."""
         columns = (ColumnSpec(name, column_type, name) for name, column_type in types.items())
-        return replace(self, columns=tuple(columns))
+        return replace(self, columns=tuple(columns), guessed=not self.is_declared)
 
     def without_columns(self) -> TableSpec:
         """This entry as it would read if its layout were left to be inferred."""
-        headers = dict(zip(self.column_names, self.headers))
-        key = tuple(headers.get(name, name) for name in self.primary_key)
-        return replace(self, columns=(), primary_key=key)
+        return replace(self, columns=(), primary_key=self.key_headers, guessed=False)
 
 
 Control = dict[str, TableSpec]
@@ -140,6 +153,11 @@ def club_control() -> Control:
     return dict(_packaged("club_files.yaml"))
 
 
+def archive_control() -> Control:
+    """The fourteen CSV files of a complete archive, none with declared columns."""
+    return dict(_packaged("archive_files.yaml"))
+
+
 @cache
 def _packaged(file_name: str) -> Control:
     return parse_control(files(__package__).joinpath(file_name).read_text(encoding="utf-8"))

@@ -11,23 +11,23 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime, timedelta
 from functools import cached_property
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapstrata.errors import MissingSource
-from lapstrata.frames import Scratch, report_frame, union_all
+from lapstrata.frames import Scratch, report_frame
 from lapstrata.functions.csv_cells import first_line_of, first_record_of, lines_of, records_of
 from lapstrata.functions.sql_text import string_in, string_literal
 from lapstrata.functions.stamps import DELIVERED_AT, parse_stamp, stamp_in, stamp_literal
 from lapstrata.operators.joins import lookup
 from lapstrata.sources.control import TableSpec
 from lapstrata.sources.csv_headers import locate_columns
-from lapstrata.storage import Location
+from lapstrata.storage import Location, listed_files
 
 UPLOADS_FILE = "source_files.parquet"
 UPLOAD_COLUMNS = f"file_id bigint, file_name string, csv_text string, {DELIVERED_AT} timestamp_ntz"
@@ -37,16 +37,31 @@ _MIN_TASK_BYTES, _MAX_TASK_BYTES = 1024 * 1024, 128 * 1024 * 1024
 _LINES_PER_BLOCK = 1_024
 _FILE_COLUMNS = ("file_id", "_file_name", "_path", DELIVERED_AT, "_width", "_positions")
 _COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)$"
+_NUMBER = "serial + offset"
+# With this, the text reader passes over a longer record instead of holding it in memory.
+_SHORT_RECORDS = {"mapreduce.input.linerecordreader.line.maxlength": WHOLE_FILE_BYTES}
+
+# The stamps of some deliveries for each file name, oldest first.
+Deliveries = Mapping[str, Sequence[datetime]]
 
 
 class CsvSource(Protocol):
-    def batches(self, file_names: Sequence[str]) -> dict[str, list[datetime]]:
-        """For each of these names, the stamps of the deliveries that hold it, oldest first."""
+    def batches(self, file_names: Sequence[str]) -> Deliveries:
+        """The deliveries that hold each of these names."""
 
     def lines(
-        self, specs: Sequence[TableSpec], stamps: Sequence[datetime] | None = None
+        self,
+        specs: Sequence[TableSpec],
+        deliveries: Deliveries | None = None,
+        unlisted: bool = False,
     ) -> DataFrame:
-        """The lines of these tables' files in some deliveries, or in all of them."""
+        """The lines of these tables' files in some deliveries, or in all of them, from one scan.
+
+        With ``unlisted``, files of all other names come too, as unusable ones.
+        """
+
+    def release(self) -> None:
+        """Free what was stored for the lines handed out so far, which mustn't be read again."""
 
 
 class Uploads:
@@ -64,29 +79,43 @@ class Uploads:
     def in_folder(cls, spark: SparkSession, folder: str, multiline: bool = False) -> Uploads:
         return cls(spark.read.schema(UPLOAD_COLUMNS).parquet(f"{folder}/{UPLOADS_FILE}"), multiline)
 
-    def batches(self, file_names: Sequence[str]) -> dict[str, list[datetime]]:
+    def batches(self, file_names: Sequence[str]) -> Deliveries:
         listed = self.files.where(F.col("file_name").isin(list(file_names)))
         stamps = listed.groupBy("file_name").agg(F.array_sort(F.collect_set(DELIVERED_AT)))
         return {name: [] for name in file_names} | dict(stamps.collect())
 
     def lines(
-        self, specs: Sequence[TableSpec], stamps: Sequence[datetime] | None = None
+        self,
+        specs: Sequence[TableSpec],
+        deliveries: Deliveries | None = None,
+        unlisted: bool = False,
     ) -> DataFrame:
-        files = self.files.where(string_in("file_name", (spec.file_name for spec in specs)))
-        if stamps is not None:
-            files = files.where(stamp_in(DELIVERED_AT, stamps))
-        texts = files.selectExpr("*", "CAST(NULL AS string) AS _path")
-        lines = _lines_of_texts(texts, specs, self._multiline)
-        if self._fills_the_cluster:
-            return lines
-        # Parsing costs far more than reading, so a few long files mustn't leave cores idle.
+        files = self.files.selectExpr("*", "CAST(NULL AS string) AS _path")
+        names = [spec.file_name for spec in specs]
+        if deliveries is not None:
+            wanted = (
+                f"file_name = {string_literal(name)} AND {stamp_in(DELIVERED_AT, deliveries[name])}"
+                for name in names
+            )
+            files = files.where(" OR ".join(wanted))
+        elif not unlisted:
+            files = files.where(string_in("file_name", names))
+        # Parsing costs far more than moving text. This spreads a long file over many tasks, and
+        # gathers the short files of a batch, so that few tasks write to its folder.
+        lines = _lines_of_texts(files, specs, self._multiline)
         blocks = lines.selectExpr("*", f"_line_no DIV {_LINES_PER_BLOCK} AS _block")
-        return blocks.hint("rebalance", "file_id", "_block").drop("_block")
+        return blocks.hint("rebalance", "_file_name", DELIVERED_AT, "_block").drop("_block")
 
-    @cached_property
-    def _fills_the_cluster(self) -> bool:
-        cores = self.files.sparkSession.sparkContext.defaultParallelism
-        return self.files.rdd.getNumPartitions() > cores
+    def release(self) -> None:
+        """Nothing is stored."""
+
+
+class _Place(NamedTuple):
+    """A file, or a folder of files, that was delivered under a name."""
+
+    path: str
+    file_name: str
+    stamp: datetime
 
 
 class SourceFolder:
@@ -94,11 +123,12 @@ class SourceFolder:
 
     A subfolder named with an ISO 8601 time, such as ``20240301T060000``, is the delivery of that
     time. Files that lie directly in the folder are one more delivery, of the time ``stamp``.
-    That defaults to when the latest of them was written, so a rerun knows them again. Within a
-    delivery, ``results.csv`` is a file or a folder of files.
+    Without one, each is stamped with when it was written, so it is new only once it changes.
+    Within a delivery, ``results.csv`` is a file or a folder of files.
 
-    Small files are read whole, in one pass. Larger and compressed ones are read by lines, so
-    that a huge file is spread over many tasks. ``multiline`` files can only be read whole.
+    Small files are read whole, in one pass. Larger and compressed ones are read by lines, with
+    the same result, so that a huge file is spread over many tasks. ``multiline`` files can only
+    be read whole.
     """
 
     def __init__(
@@ -115,60 +145,93 @@ class SourceFolder:
         self.path = folder.absolute()
         self._stamp = stamp
         self._multiline = multiline
+        self._scratch = Scratch(spark, "lines")
         self._by_lines = (
             f"(_metadata.file_size > {whole_file_bytes} "
             f"OR _metadata.file_name RLIKE r'{_COMPRESSED}')"
         )
 
-    @cached_property
-    def _paths(self) -> dict[str, dict[str, datetime]]:
-        """For each file name, the places where it lies and their stamps."""
-        found, loose = defaultdict(dict), {}
-        for entry in Location(self.spark, self.path).children():
-            try:
-                stamp = parse_stamp(entry)
-            except ValueError:
-                loose[entry] = f"{self.path}/{entry}"
-                continue
-            for file_name in Location(self.spark, f"{self.path}/{entry}").children():
-                found[file_name][f"{self.path}/{entry}/{file_name}"] = stamp
-        written = (Location(self.spark, path).modified_at() for path in loose.values())
-        stamp = self._stamp or max(written, default=None)
-        for file_name, path in loose.items():
-            found[file_name][path] = stamp
-        return dict(found)
-
-    def batches(self, file_names: Sequence[str]) -> dict[str, list[datetime]]:
-        return {name: sorted(set(self._paths.get(name, {}).values())) for name in file_names}
+    def batches(self, file_names: Sequence[str]) -> Deliveries:
+        return {name: sorted({place.stamp for place in self._places(name)}) for name in file_names}
 
     def lines(
-        self, specs: Sequence[TableSpec], stamps: Sequence[datetime] | None = None
+        self,
+        specs: Sequence[TableSpec],
+        deliveries: Deliveries | None = None,
+        unlisted: bool = False,
     ) -> DataFrame:
-        return union_all(self._lines_of_table(spec, stamps) for spec in specs)
-
-    def _lines_of_table(self, spec: TableSpec, stamps: Sequence[datetime] | None) -> DataFrame:
-        places = self._paths[spec.file_name]
-        places = {path: at for path, at in places.items() if stamps is None or at in stamps}
-        listing = self.spark.read.load(list(places), "binaryFile", recursiveFileLookup=True)
+        names = {spec.file_name for spec in specs}
+        if unlisted:
+            names |= {name for name in self._entries if not name.endswith(".parquet")}
+        places = [
+            place
+            for name in sorted(names)
+            for place in self._places(name)
+            if deliveries is None or place.stamp in deliveries[name]
+        ]
+        if not places:
+            return Uploads(report_frame(self.spark, [], UPLOAD_COLUMNS)).lines(specs)
+        listing = self._read(places, "binaryFile")
         filled, large, total_bytes = listing.selectExpr(
             "count(*)", f"count_if({self._by_lines})", "coalesce(sum(length), 0)"
         ).first()
 
         if self._multiline:
-            whole = self.spark.read.text(list(places), wholetext=True, recursiveFileLookup=True)
+            whole = self._read(places, "text", wholetext=True)
         else:
             whole = listing.where(f"NOT {self._by_lines}").withColumnRenamed("content", "value")
         texts = whole.selectExpr(
             f"{_decoded('_metadata.file_path')} AS _path",
             f"{_without_byte_order_mark('CAST(value AS string)')} AS csv_text",
         )
-        if len(listed := listing.inputFiles()) > filled:
-            texts = texts.unionByName(self._empty_files(listed, listing))
-        files = _identified(texts.coalesce(self._tasks_for(total_bytes)), spec, places)
-        lines = _lines_of_texts(files, [spec], self._multiline)
+        seen, long_lines = texts.select("_path"), None
         if large and not self._multiline:
-            lines = lines.unionByName(self._lines_of_large_files(spec, places))
-        return lines
+            splits, long_lines = self._lines_of_large_files(specs, places)
+            seen = seen.union(splits.select("_path"))
+        # Files without content give no rows, and they have to be reported.
+        every, count = listed_files(listing)
+        if count > filled or large:
+            blank = every.selectExpr(f"{_decoded('uri')} AS _path", "'' AS csv_text")
+            texts = texts.unionByName(blank.join(seen, "_path", "left_anti"))
+        files = _identified(texts.coalesce(self._tasks_for(total_bytes)), places)
+        lines = _lines_of_texts(files, specs, self._multiline)
+        return lines if long_lines is None else lines.unionByName(long_lines)
+
+    def release(self) -> None:
+        self._scratch.clear()
+
+    @cached_property
+    def _entries(self) -> dict[str, dict[str, datetime | None]]:
+        """For each file name, the paths where it lies and their stamps, as far as known."""
+        found = defaultdict(dict)
+        for entry in Location(self.spark, self.path).children():
+            try:
+                stamp = parse_stamp(entry)
+            except ValueError:
+                found[entry][f"{self.path}/{entry}"] = self._stamp
+                continue
+            for file_name in Location(self.spark, f"{self.path}/{entry}").children():
+                found[file_name][f"{self.path}/{entry}/{file_name}"] = stamp
+        return dict(found)
+
+    def _places(self, file_name: str) -> list[_Place]:
+        stamps = self._entries.get(file_name, {})
+        stamps |= {path: self._written_at(path) for path, at in stamps.items() if at is None}
+        return [_Place(path, file_name, stamp) for path, stamp in stamps.items()]
+
+    def _written_at(self, path: str) -> datetime:
+        """When a file was last written, or the latest file in a folder."""
+        location, millis = Location(self.spark, path), None
+        if not location.is_file():
+            files = self.spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+            (millis,) = files.selectExpr("unix_millis(max(modificationTime))").first()
+        if millis is None:
+            return location.modified_at()
+        return datetime(1970, 1, 1) + timedelta(milliseconds=millis)
+
+    def _read(self, places: Iterable[_Place], kind: str, **options: object) -> DataFrame:
+        paths = [place.path for place in places]
+        return self.spark.read.load(paths, kind, recursiveFileLookup=True, **options)
 
     def _tasks_for(self, total_bytes: int) -> int:
         """Spark would give each task only a few dozen small files, and each task writes files."""
@@ -176,40 +239,61 @@ class SourceFolder:
         task_bytes = min(max(total_bytes / cores, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
         return max(math.ceil(total_bytes / task_bytes), 1)
 
-    def _empty_files(self, listed: Sequence[str], listing: DataFrame) -> DataFrame:
-        """Spark lists files of no bytes but never scans them, and they have to be reported."""
-        every = report_frame(self.spark, ([uri] for uri in listed), "uri string")
-        scanned = listing.selectExpr(f"{_decoded('_metadata.file_path')} AS _path")
-        texts = every.selectExpr(f"{_decoded('uri')} AS _path", "'' AS csv_text")
-        return texts.join(scanned, "_path", "left_anti")
-
-    def _lines_of_large_files(self, spec: TableSpec, places: dict[str, datetime]) -> DataFrame:
-        """Number the lines of files that Spark reads in several splits, without shuffling them.
+    def _lines_of_large_files(
+        self, specs: Sequence[TableSpec], places: Sequence[_Place]
+    ) -> tuple[DataFrame, DataFrame]:
+        """The splits in which Spark reads files, and their lines, numbered without a shuffle.
 
         A line's number is its place in its split plus the lines of the splits before. The lines
         are stored first, as two scans need not split a file at the same bytes.
         """
-        text = self.spark.read.text(list(places), lineSep="\n", recursiveFileLookup=True)
-        scratch = Scratch(self.spark, "lines")
-        lines = scratch.keep(
-            text.where(self._by_lines).selectExpr(
-                "_metadata.file_path AS uri",
-                "_metadata.file_block_start AS split",
-                "monotonically_increasing_id() AS serial",
-                r"regexp_replace(value, r'\r\z', '') AS _line",
-            )
+        lines, counted = self._scratch.keep_counted(
+            self._records(places, "\n"), any_cr=r"bool_or(endswith(record, '\r'))"
         )
         so_far = Window.partitionBy("uri").orderBy("split")
         splits = (
             lines.groupBy("uri", "split")
-            .agg(F.count("*").alias("lines"), F.min(F.struct("serial", "_line")).alias("first"))
+            .agg(F.count("*").alias("lines"), F.min(F.struct("serial", "record")).alias("first"))
             .withColumn("offset", F.sum("lines").over(so_far) - F.expr("lines + first.serial - 1"))
-            .withColumn("header", F.first("first._line").over(so_far))
+            .withColumn("header", F.first("first.record").over(so_far))
+            .withColumn("last_no", F.sum("lines").over(Window.partitionBy("uri")))
             .withColumn("_path", F.expr(_decoded("uri")))
         )
-        splits = scratch.keep(_described(_identified(splits, spec, places), [spec]))
-        return lookup(lines, splits, ["uri", "split"]).selectExpr(
-            *_FILE_COLUMNS, "serial + offset AS _line_no", "_line"
+        splits = splits.withColumn("crlf", F.lit(False))
+        if counted["any_cr"]:
+            numbered = lookup(lines, splits, ["uri", "split"]).withColumn("number", F.expr(_NUMBER))
+            splits = splits.drop("crlf").join(self._ending_in_crlf(numbered, places), "uri", "left")
+
+        def without_end(record: str, number: str) -> str:
+            ended = rf"endswith({record}, '\r') AND ({number} < last_no OR crlf)"
+            shorter = f"CAST(substr(binary({record}), 1, octet_length({record}) - 1) AS string)"
+            return f"if({ended}, {shorter}, {record})"
+
+        splits = splits.withColumn("header", F.expr(without_end("header", "1")))
+        splits = self._scratch.keep(_described(_identified(splits, places), specs))
+        return splits, lookup(lines, splits, ["uri", "split"]).selectExpr(
+            *_FILE_COLUMNS, f"{_NUMBER} AS _line_no", f"{without_end('record', _NUMBER)} AS _line"
+        )
+
+    def _ending_in_crlf(self, lines: DataFrame, places: Sequence[_Place]) -> DataFrame:
+        """The files that end in CRLF, which their lines alone don't tell from a last CR.
+
+        Cut at its CRs, such a file has one more piece that is just an LF than its lines explain.
+        """
+        opening = lines.where(r"startswith(record, '\r')")
+        before_cr = opening.selectExpr("uri", "number - 1 AS number")
+        after_cr = lines.where(r"endswith(record, '\r') OR (number = 1 AND record = '')")
+        explained = after_cr.join(before_cr, ["uri", "number"], "left_semi").select("uri")
+        pieces = self._records(places, "\r", **_SHORT_RECORDS).where(r"record = '\n'")
+        return pieces.select("uri").exceptAll(explained).withColumn("crlf", F.lit(True))
+
+    def _records(self, places: Sequence[_Place], separator: str, **options: object) -> DataFrame:
+        text = self._read(places, "text", lineSep=separator, **options)
+        return text.where(self._by_lines).selectExpr(
+            "_metadata.file_path AS uri",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS serial",
+            "value AS record",
         )
 
 
@@ -227,18 +311,15 @@ def _described(files: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     return locate_columns(files, specs).withColumnRenamed("file_name", "_file_name")
 
 
-def _identified(files: DataFrame, spec: TableSpec, places: dict[str, datetime]) -> DataFrame:
+def _identified(files: DataFrame, places: Iterable[_Place]) -> DataFrame:
     """Give files the name and stamp of the place where they lie, and an id that reruns share."""
     cases = " ".join(
-        f"WHEN startswith(_path, {string_literal(path)}) THEN {stamp_literal(stamp)}"
-        for path, stamp in places.items()
-    )
-    stamped = files.selectExpr("*", f"CASE {cases} END AS {DELIVERED_AT}")
-    return stamped.selectExpr(
-        "*",
-        f"{string_literal(spec.file_name)} AS file_name",
-        f"xxhash64(_path, {DELIVERED_AT}) AS file_id",
+        f"WHEN startswith(_path || '/', {string_literal(f'{path}/')}) THEN "
+        f"({string_literal(name)} AS file_name, {stamp_literal(stamp)} AS {DELIVERED_AT})"
+        for path, name, stamp in places
     )
+    placed = files.selectExpr("*", f"CASE {cases} END AS _place").selectExpr("*", "_place.*")
+    return placed.selectExpr("* EXCEPT (_place)", f"xxhash64(_path, {DELIVERED_AT}) AS file_id")
 
 
 def _without_byte_order_mark(text: str) -> str:

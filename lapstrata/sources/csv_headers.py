@@ -13,7 +13,12 @@ from lapstrata.functions.csv_cells import cells_of, text_of
 from lapstrata.functions.sql_text import evaluated_once, string_array, string_literal
 from lapstrata.sources.control import TableSpec
 
-_REPEATED = "filter(_layout, name -> size(array_remove(_names, name)) < size(_names) - 1)"
+_REPEATED = """
+    filter(if(_declared, _layout, array_distinct(_names)),
+           name -> name != '' AND size(array_remove(_names, name)) < size(_names) - 1)
+"""
+_UNNAMED = "NOT _declared AND array_contains(_names, '')"
+_HELPERS = "_names, _layout, _needed, _declared"
 _MISSING = "array_except(_layout, _names)"
 _EXTRA = "array_except(_names, _layout)"
 _REORDERED = "array_intersect(_names, _layout) != array_intersect(_layout, _names)"
@@ -33,14 +38,16 @@ def by_table(file_name: str, specs: Iterable[TableSpec], sql: Callable[[TableSpe
 def locate_columns(files: DataFrame, specs: Iterable[TableSpec]) -> DataFrame:
     """Add each file's ``_width`` in cells and the ``_positions`` of its layout's columns in it.
 
-    Positions are null for an unusable file, which doesn't name each column exactly once.
+    Positions are null for an unusable file. A header has to name each declared column exactly
+    once. Without a declaration it needs the key and no empty or repeated name, and a column that
+    it lacks has the position -1.
     """
     positions = "transform(_layout, name -> CAST(array_position(_names, name) AS int) - 1)"
-    usable = f"_names = _layout OR size({_MISSING}) + size({_REPEATED}) = 0"
+    faults = f"size(array_except(_needed, _names)) + size({_REPEATED}) + int({_UNNAMED})"
     return _with_names_and_layout(files, specs).selectExpr(
-        "* EXCEPT (_names, _layout)",
+        f"* EXCEPT ({_HELPERS})",
         "size(_names) AS _width",
-        f"if({usable}, {positions}, NULL) AS _positions",
+        f"if(_names = _layout OR {faults} = 0, {positions}, NULL) AS _positions",
     )
 
 
@@ -56,21 +63,22 @@ def with_header_findings(files: DataFrame, specs: Iterable[TableSpec]) -> DataFr
              ELSE concat({_findings("missing_column", _MISSING)},
                          {_findings("extra_column", _EXTRA)},
                          {_findings("repeated_column", _REPEATED)},
+                         if({_UNNAMED}, {_findings("unnamed_column")}, array()),
                          if({_REORDERED}, {_findings("reordered")}, array()))
         END AS findings
     """
-    return _with_names_and_layout(files, specs).selectExpr("* EXCEPT (_names, _layout)", findings)
+    return _with_names_and_layout(files, specs).selectExpr(f"* EXCEPT ({_HELPERS})", findings)
 
 
 def _with_names_and_layout(files: DataFrame, specs: Iterable[TableSpec]) -> DataFrame:
-    layout = by_table("file_name", specs, _layout_of)
-    names = evaluated_once(header_names("header"), "_names")
-    return files.selectExpr("*", names, f"{layout} AS _layout")
-
-
-def _layout_of(spec: TableSpec) -> str:
     # Until a table's columns are inferred, its key is all that is known of its layout.
-    return string_array(spec.headers or spec.primary_key)
+    of_table = {
+        "_layout": lambda spec: string_array(spec.headers or spec.primary_key),
+        "_needed": lambda spec: string_array(spec.needed_headers),
+        "_declared": lambda spec: str(spec.is_declared),
+    }
+    helpers = (f"{by_table('file_name', specs, sql)} AS {name}" for name, sql in of_table.items())
+    return files.selectExpr("*", evaluated_once(header_names("header"), "_names"), *helpers)
 
 
 def _findings(finding: str, columns: str = "array(CAST(NULL AS string))") -> str:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -41,24 +40,33 @@ def read_csv(source: CsvSource, spec: TableSpec) -> DataFrame:
     return sound.selectExpr("file_id", *map(quoted, spec.column_names))
 
 
-def parse_lines(
-    source: CsvSource, spec: TableSpec, stamps: Sequence[datetime] | None = None
-) -> DataFrame:
+def parse_lines(source: CsvSource, spec: TableSpec) -> DataFrame:
     """One table's headers and data lines, with JUDGED_COLUMNS and the typed layout columns."""
-    cells, values, misfits = [], [], []
-    for index, column in enumerate(spec.columns):
-        cell, name = f"_cell{index}", quoted(column.name)
-        cells.append(f"get(_cells, _positions[{index}]) AS {cell}")
-        values.append(f"{typed(cell, column.type, spec.missing_marker)} AS {name}")
-        misfits.append(f"{name} IS NULL AND {is_filled(cell, spec.missing_marker)}")
-    lines = split_lines(source.lines([spec], stamps)).selectExpr(*JUDGED_COLUMNS, *cells)
-    names = map(quoted, spec.column_names)
-    return _judged(lines.selectExpr("*", *values), " OR ".join(misfits), *names)
+    return typed_lines(source.lines([spec]), [spec])
+
 
+def typed_lines(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    """The JUDGED_COLUMNS and the columns of all these tables; a line fills those of its own.
 
-def judge_lines(source: CsvSource, specs: Sequence[TableSpec]) -> DataFrame:
+    The tables must share their missing marker, and the types of columns with the same name.
+    """
+    marker = specs[0].missing_marker
+    types = {column.name: column.type for spec in specs for column in spec.columns}
+    cells, values, misfits = [], [], ["false"]
+    for number, (name, cell_type) in enumerate(types.items()):
+        cell = f"_cell{number}"
+        cells.append(f"get(_cells, get(_positions, {_index_of(name, specs)})) AS {cell}")
+        values.append(f"{typed(cell, cell_type, marker)} AS {quoted(name)}")
+        if cell_type != "string":
+            misfits.append(f"{quoted(name)} IS NULL AND {is_filled(cell, marker)}")
+    picked = split_lines(lines).selectExpr(*JUDGED_COLUMNS, *cells)
+    return _judged(picked.selectExpr("*", *values), " OR ".join(misfits), *map(quoted, types))
+
+
+def judge_lines(source: CsvSource, specs: Sequence[TableSpec], unlisted: bool = False) -> DataFrame:
     """The JUDGED_COLUMNS alone, for the files of several tables in one pass over the source."""
-    return _judged(split_lines(source.lines(specs)), by_table("_file_name", specs, _has_misfit))
+    lines = split_lines(source.lines(specs, unlisted=unlisted))
+    return _judged(lines, by_table("_file_name", specs, _has_misfit))
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -79,8 +87,14 @@ def split_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _index_of(name: str, specs: Sequence[TableSpec]) -> str:
+    """SQL for a column's number in the layout of a line's table; null if that lacks it."""
+    having = [spec for spec in specs if name in spec.column_names]
+    return by_table("_file_name", having, lambda spec: str(spec.column_names.index(name)))
+
+
 def _has_misfit(spec: TableSpec) -> str:
-    cell, marker = "_cells[_positions[index]]", spec.missing_marker
+    cell, marker = "get(_cells, _positions[index])", spec.missing_marker
     indexes = defaultdict(list)
     for index, column in enumerate(spec.columns):
         indexes[column.type].append(str(index))

@@ -6,19 +6,18 @@ result never depends on the day of the run.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapstrata.errors import ControlError
-from lapstrata.functions.csv_cells import CELL_TYPES, converted
+from lapstrata.functions.csv_cells import CELL_TYPES, converted, text_of
 from lapstrata.functions.sql_text import string_array, string_literal
 from lapstrata.functions.stamps import DELIVERED_AT
-from lapstrata.sources.control import TableSpec
-from lapstrata.sources.csv_files import CsvSource
-from lapstrata.sources.csv_headers import by_table, header_names
+from lapstrata.sources.control import RESERVED_COLUMNS, ColumnSpec, TableSpec
+from lapstrata.sources.csv_files import CsvSource, Deliveries
+from lapstrata.sources.csv_headers import by_table
 from lapstrata.sources.csv_records import split_lines
 
 # A cell's fit is a bit per type, so the types that fit a whole column are a bitwise AND.
@@ -26,22 +25,45 @@ _TYPE_BITS = {name: 1 << bit for bit, name in enumerate(CELL_TYPES) if name != "
 _ALSO_FITS = {"int": ("bigint", "double"), "bigint": ("double",)}
 
 
-def batch_types(
-    source: CsvSource, specs: Sequence[TableSpec], stamps: Sequence[datetime] | None = None
-) -> DataFrame:
+@dataclass(frozen=True)
+class FirstDelivery:
+    """The type of every name in the headers of a delivery, and the header that most files have."""
+
+    types: Mapping[str, str]
+    header: Sequence[str]
+
+    def layout_to_store(self, spec: TableSpec) -> TableSpec:
+        """The usual header's columns, less those whose names a table can't have."""
+        spellings = {name.lower(): name for name in (*reversed(self.header), *spec.primary_key)}
+        storable = {
+            name
+            for lowered, name in spellings.items()
+            if lowered not in RESERVED_COLUMNS and not name.startswith("_")
+        }
+        return spec.with_types({name: self.types[name] for name in self.header if name in storable})
+
+    def layout_to_check(self, spec: TableSpec) -> TableSpec:
+        """A column for every name."""
+        names = {header: f"column_{number}" for number, header in enumerate(self.types)}
+        in_order = dict.fromkeys([*self.header, *sorted(self.types)])
+        columns = tuple(ColumnSpec(names[name], self.types[name], name) for name in in_order)
+        key = tuple(map(names.get, spec.primary_key))
+        return replace(spec, columns=columns, primary_key=key, guessed=True)
+
+
+def batch_types(source: CsvSource, specs: Sequence[TableSpec]) -> DataFrame:
     """The narrowest type of each column in each batch, judged from all its non-empty cells.
 
     ``raw_type`` takes the missing marker for ordinary text, ``marker_type`` ignores it, and
     ``marker_cells`` counts it. Lines with bad quoting or the wrong number of cells have no say.
     """
-    marker = by_table("_file_name", specs, lambda spec: string_literal(spec.missing_marker))
     headers = by_table("_file_name", specs, lambda spec: string_array(spec.headers))
     cells = (
-        split_lines(source.lines(specs, stamps))
+        split_lines(source.lines(specs))
         .where("_verdict IS NULL")
-        .selectExpr("*", f"{marker} AS marker")
+        .selectExpr("*", f"{_marker(specs)} AS marker")
         .selectExpr("*", "posexplode(_positions) AS (column_no, position)")
-        .selectExpr("*", "_cells[position] AS text")
+        .selectExpr("*", "get(_cells, position) AS text")
         .selectExpr("*", "text = marker AND text != '' AS marked", f"{_fit('text')} AS fit")
     )
     columns = cells.groupBy("_file_name", DELIVERED_AT, "column_no").agg(
@@ -59,27 +81,51 @@ def batch_types(
     )
 
 
-def infer_layout(source: CsvSource, spec: TableSpec, stamps: Sequence[datetime]) -> TableSpec:
-    """Fill in a table's columns from the oldest of these deliveries that names its key.
+def first_deliveries(
+    source: CsvSource, specs: Sequence[TableSpec], deliveries: Deliveries | None = None
+) -> dict[str, FirstDelivery]:
+    """By file name, what the oldest delivery with well-formed lines says of a table's columns.
 
-    The header that most files of that delivery carry gives the columns, and their cells give the
-    types. Headers with an empty or repeated name are passed over.
+    One scan serves all tables. Without such lines the oldest usable header gives columns of text,
+    and a table without a usable header is left out.
     """
-    proper_names = "array_remove(array_distinct(transform(names, name -> lower(name))), '')"
-    header = (
-        source.lines([spec], stamps)
-        .where("_line_no = 1 AND _positions IS NOT NULL")
-        .groupBy(DELIVERED_AT, F.expr(header_names("_line")).alias("names"))
-        .count()
-        .where(f"size({proper_names}) = size(names)")
-        .orderBy(DELIVERED_AT, F.desc("count"), "names")
-        .first()
+    if not specs:
+        return {}
+    delivery = ["_file_name", DELIVERED_AT]
+    file = [*delivery, "file_id"]
+    summary = (F.expr("bit_and(fit) AS fit"), F.expr("bool_or(filled) AS filled"))
+    files = (
+        split_lines(source.lines(specs, deliveries))
+        .where("_positions IS NOT NULL AND (_line_no = 1 OR _verdict IS NULL)")
+        .selectExpr(*file, "_line_no > 1 AS filled", "posexplode(_cells) AS (position, text)")
+        .selectExpr("*", f"if(filled AND text != {_marker(specs)}, {_fit('text')}, NULL) AS fit")
+        .groupBy(*file, "position", F.expr(f"if(filled, NULL, {text_of('text')}) AS name"))
+        .agg(*summary)
+        .groupBy(*file, "position")
+        .agg(*summary, F.max("name").alias("name"))
+        .groupBy(*file)
+        .agg(F.expr("sort_array(collect_list((position, name, fit, filled))) AS columns"))
+    )
+    oldest = (
+        files.selectExpr(*delivery, "columns.name AS header", "inline(columns)")
+        .groupBy(*delivery, "header", "name")
+        .agg(*summary, F.expr("-count(*) AS rarity"))
+        .groupBy(*delivery, "name")
+        .agg(*summary, F.expr("min((rarity, header)) AS usual"))
+        .groupBy(*delivery)
+        .agg(
+            F.expr(f"collect_list((name, {_narrowest('fit')})) AS types"),
+            F.expr("min(usual).header AS header"),
+            F.expr("NOT bool_or(filled) AS bare"),
+        )
+        .groupBy("_file_name")
+        .agg(F.expr(f"min_by((types, header), (bare, {DELIVERED_AT}))"))
     )
-    if header is None:
-        raise ControlError(f"no {spec.file_name} has a header that names {list(spec.primary_key)}")
-    as_text = dict.fromkeys(header.names, "string")
-    guesses = batch_types(source, [spec.with_types(as_text)], [header[DELIVERED_AT]])
-    return spec.with_types(as_text | dict(guesses.select("column_name", "marker_type").collect()))
+    return {name: FirstDelivery(dict(types), header) for name, (types, header) in oldest.collect()}
+
+
+def _marker(specs: Sequence[TableSpec]) -> str:
+    return by_table("_file_name", specs, lambda spec: string_literal(spec.missing_marker))
 
 
 def _fit(text: str) -> str:

@@ -9,7 +9,7 @@ import tempfile
 import uuid
 from datetime import datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -76,6 +76,18 @@ class ScratchFolder(Location):
         self._files.cancelDeleteOnExit(self._path)
 
 
+def listed_files(source: DataFrame) -> tuple[DataFrame, int]:
+    """The ``uri`` of each file that Spark has listed for a source, and their number.
+
+    Unlike a scan, this includes files of no bytes. The names stay in the JVM that listed them.
+    """
+    spark, uris = source.sparkSession, source._jdf.inputFiles()
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    sequence = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(uris)
+    names = spark._jsparkSession.createDataset(sequence, as_text)
+    return DataFrame(names.toDF(), spark).toDF("uri"), len(uris)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():

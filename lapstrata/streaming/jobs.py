@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from lapstrata.sources.control import club_control
-from lapstrata.sources.csv_files import UPLOADS_FILE
+from lapstrata.sources.csv_files import UPLOAD_COLUMNS, UPLOADS_FILE
 from lapstrata.sources.feeds import series_feeds
 from lapstrata.streaming import laps, layers
 from lapstrata.streaming.runner import StreamRunner
@@ -27,8 +27,14 @@ def _ingest_uploads(runner: StreamRunner, exports: str) -> Table:
     return layers.ingest_uploads(runner, club_control(), f"{exports}/{UPLOADS_FILE}")
 
 
+def _load_uploads(runner: StreamRunner, exports: str) -> Table:
+    files = runner.read(f"{exports}/{UPLOADS_FILE}", UPLOAD_COLUMNS)
+    return layers.load_uploads(runner, club_control(), files)
+
+
 JOBS: dict[str, Job] = {
     "bronze_ingest": _ingest_uploads,
+    "silver_uploads": _load_uploads,
     "silver_upsert": _on_feeds(layers.upsert_feed, "results"),
     "gold_wins": _on_feeds(layers.maintain_wins, "results", "drivers"),
     "lap_dedup": _on_feeds(laps.distinct_readings, "lap_times"),

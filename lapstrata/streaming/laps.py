@@ -20,8 +20,7 @@ from lapstrata.operators.joins import lookup
 from lapstrata.operators.latest import latest_rows
 from lapstrata.sources.feeds import Feed
 from lapstrata.streaming.runner import StreamRunner
-from lapstrata.streaming.state import accumulate, changed_groups, changed_rows, unchanged_rows
-from lapstrata.tables.merges import merge
+from lapstrata.streaming.state import Step, changed_rows
 from lapstrata.tables.table import Table
 
 WINDOW = ["race_id", "window_start"]
@@ -38,8 +37,8 @@ def distinct_readings(runner: StreamRunner, lap_times: Feed) -> Table:
     rows = runner.read_feed(lap_times).select(*LAP, F.struct(*values).alias("reading"))
     table = runner.lake.table("silver.lap_readings").create_like(rows, rows.columns)
 
-    def store(readings: DataFrame, step: str) -> None:
-        merge(table, readings.distinct(), "keep", step)
+    def store(readings: DataFrame, name: str) -> None:
+        Step(readings, name, RUN).merge(table, readings.distinct(), "keep")
         table.publish()
 
     runner.run(table.full_name, rows, store)
@@ -71,9 +70,10 @@ def activity_windows(
     stored = runner.lake.table("silver.lap_bitmaps").create_like(rows, BITMAP)
     table = runner.lake.table("gold.lap_windows").create_like(_window_totals(stored.read()), WINDOW)
 
-    def store(crossings: DataFrame, step: str) -> None:
-        accumulate(stored, crossings, _bitmaps, step)
-        merge(table, _window_totals(changed_groups(stored, WINDOW)), step=step)
+    def store(crossings: DataFrame, name: str) -> None:
+        step = Step(crossings, name, WINDOW)
+        step.accumulate(stored, _bitmaps)
+        step.merge(table, _window_totals(step.changed_groups(stored)))
         table.publish()
 
     runner.run(table.full_name, rows, store)
@@ -92,9 +92,10 @@ def track_sessions(
     table = runner.lake.table("gold.track_sessions")
     table.create_like(_sessions(stored.read(), longest_pause), RUN)
 
-    def store(crossings: DataFrame, step: str) -> None:
-        merge(stored, crossings.distinct(), "keep", step)
-        merge(table, _sessions(changed_groups(stored, RUN), longest_pause), step=step)
+    def store(crossings: DataFrame, name: str) -> None:
+        step = Step(crossings, name, RUN)
+        step.merge(stored, crossings.distinct(), "keep")
+        step.merge(table, _sessions(step.changed_groups(stored), longest_pause))
         table.publish()
 
     runner.run(table.full_name, rows, store)
@@ -119,18 +120,20 @@ def pit_stop_laps(runner: StreamRunner, pit_stops: Feed, lap_times: Feed) -> Tab
     stops = lake.table("silver.latest_stops").create_like(stop_rows, STOP)
     table = lake.table("gold.pit_stop_laps").create_like(_matched(stop_rows, lap_rows), STOP)
 
-    def store(events: DataFrame, step: str) -> None:
+    def store(events: DataFrame, name: str) -> None:
+        step = Step(events, name, RUN)
+
         def store_laps() -> None:
             rows = events.where("stop_no IS NULL").select(*lap_rows.columns)
-            merge(laps, latest_rows(rows, LAP, INGESTED_AT), "replace_older", step)
+            step.merge(laps, latest_rows(rows, LAP, INGESTED_AT), "replace_older")
 
         def store_stops() -> None:
-            accumulate(stops, events, lambda rows: settled_stops(rows, INGESTED_AT), step)
+            step.accumulate(stops, lambda rows: settled_stops(rows, INGESTED_AT))
 
         side_by_side(lake.spark, call, [store_laps, store_stops])
-        by_stop = _matched(changed_rows(stops), laps.read())
-        by_lap = _matched(unchanged_rows(stops), changed_rows(laps))
-        merge(table, by_stop.union(by_lap), step=step)
+        by_stop = _matched(changed_rows(stops), step.read(laps))
+        by_lap = _matched(step.unchanged_rows(stops), changed_rows(laps))
+        step.merge(table, by_stop.union(by_lap))
         table.publish()
 
     events = lap_rows.unionByName(stop_rows.dropna(subset=STOP), allowMissingColumns=True)

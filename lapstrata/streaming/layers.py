@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from lapstrata.frames import side_by_side
 from lapstrata.plans.bronze import ingest_csv
 from lapstrata.plans.gold import refresh_wins
 from lapstrata.plans.quarantine import file_log_table
@@ -25,6 +26,28 @@ def ingest_uploads(runner: StreamRunner, control: Control, uploads_path: str) ->
     return file_log_table(runner.lake)
 
 
+def load_uploads(runner: StreamRunner, control: Control, files: DataFrame) -> Table:
+    """Take a stream of uploads through bronze and silver. Returns the log of files.
+
+    Batch runs may load the same tables before and after. When a delivery grows, silver takes it
+    anew, so that differing rows for a key are set aside even if they come in different steps.
+    """
+    lake = runner.lake
+
+    def settle(bronze: Table) -> None:
+        silver = SilverLoad(lake, control[bronze.name], bronze)
+        silver.redo(silver.pending())
+        silver.table.publish()
+
+    def load(landed: DataFrame, step: str) -> None:
+        ingest_csv(lake, control.values(), Uploads(landed), step)
+        listed = (table for table in lake.tables("bronze") if table.name in control)
+        side_by_side(lake.spark, settle, listed)
+
+    runner.run("uploads", files, load)
+    return file_log_table(lake)
+
+
 def upsert_feed(runner: StreamRunner, feed: Feed) -> Table:
     """Keep a silver table up to date from a feed. A row never replaces a later-delivered one."""
     silver = SilverLoad(runner.lake, feed.spec, feed)

@@ -8,9 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapstrata.functions.stamps import INGESTED_AT, PROCESSED_AT
+from lapstrata.functions.stamps import DELIVERED_AT, INGESTED_AT, PROCESSED_AT, stamp_in
+from lapstrata.plans.medallion import rows_by_batch, run_load
+from lapstrata.sources.control import club_control
+from lapstrata.sources.csv_files import UPLOAD_COLUMNS, UPLOADS_FILE, Uploads
 from lapstrata.streaming.jobs import JOBS
 from lapstrata.streaming.laps import reading_rows, session_rows
+from lapstrata.streaming.layers import load_uploads
 from lapstrata.streaming.runner import StreamRunner
 from lapstrata.tables.lake import Lake
 
@@ -52,5 +56,27 @@ def stream_pit_lap_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return _streamed(spark, data_dir, "pit_lap_join")
 
 
+def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A rollout drill: the rows of each batch in bronze and silver after three kinds of run.
+
+    A batch run backfills the second and third delivery, a stream brings all but the first, and a
+    last batch run is offered everything. No file is doubled, and no old row replaces a newer one.
+    """
+    root, control, layers = Lake.temporary(spark).root, club_control(), ["bronze", "silver"]
+    uploads = Uploads.in_folder(spark, data_dir)
+    stamps = sorted(stamp for (stamp,) in uploads.files.select(DELIVERED_AT).distinct().collect())
+
+    backfill = Uploads(uploads.files.where(stamp_in(DELIVERED_AT, stamps[1:3])))
+    run_load(Lake(spark, root), control, backfill, layers)
+    runner = StreamRunner(Lake(spark, root))
+    landing = runner.read(f"{data_dir}/{UPLOADS_FILE}", UPLOAD_COLUMNS)
+    load_uploads(runner, control, landing.where(f"NOT {stamp_in(DELIVERED_AT, stamps[:1])}"))
+    lake = Lake(spark, root)
+    run_load(lake, control, uploads, layers)
+
+    bronze, silver = (rows_by_batch(lake, layer, f"{layer}_rows") for layer in layers)
+    return bronze.join(silver, ["table_name", INGESTED_AT], "left").fillna(0, "silver_rows")
+
+
 def _streamed(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     return JOBS[job](StreamRunner(Lake.temporary(spark)), data_dir).read()

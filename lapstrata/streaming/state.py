@@ -1,51 +1,76 @@
 """Keyed tables as the memory of a stream.
 
 Rows are corrected years after they were first sent, so nothing that a job has seen can expire.
-Spark's state store would hold all of it on the executors. A table keeps it in shared storage, and
-a step computes only with the keys that it touches.
+Spark's state store would hold all of it on the executors. A table keeps it in shared storage,
+sorted by key, and a step reads only the pages with the keys that it touches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from lapstrata.frames import Scratch
-from lapstrata.operators.joins import lookup
+from lapstrata.operators.joins import key_filter, lookup
+from lapstrata.operators.merge import WhenMatched
 from lapstrata.tables.merges import merge
 from lapstrata.tables.table import Table
 
 
-def accumulate(
-    table: Table, rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame], step: str
-) -> None:
-    """Add the rows of a step to a stored aggregate, once.
+@dataclass
+class Step:
+    """One step of a stream, at work on tables whose keys all begin with the columns ``scope``."""
 
-    ``aggregate`` gives a row per key of the table, and must take its own results as input too.
-    """
-    with Scratch(table.spark, table.name) as scratch:
-        totals = aggregate(rows)
-        if table.head.row_count:
-            totals = scratch.keep(totals)
-            stored = table.read().join(totals, list(table.head.primary_key), "left_semi")
-            totals = aggregate(totals.unionByName(stored))
-        merge(table, totals, step=step)
+    rows: DataFrame
+    name: str
+    scope: Sequence[str]
 
+    def read(self, table: Table, version: int | None = None) -> DataFrame:
+        """The stored rows that the step can affect, and perhaps a few more."""
+        return table.read(version).where(self._near)
 
-def changed_rows(table: Table) -> DataFrame:
-    """The rows that the table's last merge inserted or updated."""
-    return table.changed_since(table.head.version - 1)
+    def merge(self, table: Table, rows: DataFrame, when_matched: WhenMatched = "replace") -> None:
+        """Merge rows within the step's scope that hold each key once, unless that is done."""
+        near = self._near if table.head.row_count else "true"
+        merge(table, rows, when_matched, self.name, self._size, near)
+
+    def accumulate(self, table: Table, aggregate: Callable[[DataFrame], DataFrame]) -> None:
+        """Add the step's rows to a stored aggregate, once.
+
+        ``aggregate`` gives a row per key of the table, and must take its own results as input too.
+        """
+        with Scratch(table.spark, table.name) as scratch:
+            totals = aggregate(self.rows)
+            if table.head.row_count:
+                totals = scratch.keep(totals)
+                stored = self.read(table).join(totals, list(table.head.primary_key), "left_semi")
+                totals = aggregate(totals.unionByName(stored))
+            self.merge(table, totals)
 
+    def unchanged_rows(self, table: Table) -> DataFrame:
+        """The rows within reach that the table's last merge left alone."""
+        before = self.read(table, table.head.version - 1)
+        return before.join(changed_rows(table), list(table.head.primary_key), "left_anti")
 
-def unchanged_rows(table: Table) -> DataFrame:
-    """The rows that the table's last merge left alone."""
-    before = table.read(table.head.version - 1)
-    return before.join(changed_rows(table), list(table.head.primary_key), "left_anti")
+    def changed_groups(self, table: Table) -> DataFrame:
+        """All rows that share their scope columns with one that the last merge changed."""
+        if table.head.rows_inserted == table.head.row_count:
+            return table.read()
+        changed = changed_rows(table).select(*self.scope).distinct()
+        return lookup(self.read(table), changed, self.scope, "left_semi")
 
+    @cached_property
+    def _near(self) -> str:
+        return key_filter(self.rows, self.scope)
 
-def changed_groups(table: Table, group: Sequence[str]) -> DataFrame:
-    """All rows of the groups in which the table's last merge changed something."""
-    if table.head.rows_inserted == table.head.row_count:
-        return table.read()
-    return lookup(table.read(), changed_rows(table).select(*group).distinct(), group, "left_semi")
+    @cached_property
+    def _size(self) -> int:
+        return self.rows.count()
+
+
+def changed_rows(table: Table) -> DataFrame:
+    """The rows that the table's last merge inserted or updated."""
+    return table.changed_since(table.head.version - 1)

@@ -19,6 +19,7 @@ from lapstrata.functions.sql_text import listed, quoted, string_literal
 
 FOLDERS_DATABASE = "lake_folders"
 FOLDER_COLUMN = "_folder"
+HISTORY_DATABASE = "history"
 
 _creating_database = threading.Lock()
 
@@ -34,7 +35,7 @@ class Buckets(NamedTuple):
         return f"CLUSTERED BY ({listed(self.key)}) INTO {self.number} BUCKETS"
 
 
-@dataclass(frozen=True)
+@dataclass
 class CatalogEntries:
     """The entries of the table ``database.name``, which lies under ``root``."""
 
@@ -43,11 +44,20 @@ class CatalogEntries:
     database: str
     name: str
     _registering: threading.Lock = field(default_factory=threading.Lock)
+    _registered: dict[str, set[str]] = field(default_factory=dict)
+    _history_named: bool = False
 
     def replace_view(self, query: str) -> None:
         view = self._qualified(self.database, self.name)
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
 
+    def name_history(self, query: str) -> None:
+        """Create the view ``history.<database>_<name>``, which never needs replacing."""
+        if not self._history_named:
+            view = self._qualified(HISTORY_DATABASE, f"{self.database}_{self.name}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+            self._history_named = True
+
     def register_folders(self, paths: Mapping[str, str], ddl: str, buckets: Buckets | None) -> str:
         """Make folders, given by name and path, partitions of a table, and return its name."""
         home = string_literal(f"{self.root}/{self.name}")
@@ -56,13 +66,19 @@ class CatalogEntries:
             {buckets.clause if buckets else ""} LOCATION {home}
         """
         table = self._external_table(hashlib.sha256(definition.encode()).hexdigest())
-        partitions = (
-            f"PARTITION ({FOLDER_COLUMN} = {string_literal(name)}) LOCATION {string_literal(path)}"
-            for name, path in paths.items()
-        )
         with self._registering:
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {definition}")
-            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")
+            if table not in self._registered or not self.spark.catalog.tableExists(table):
+                self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {definition}")
+                self._registered[table] = set()
+            partitions = " ".join(
+                f"PARTITION ({FOLDER_COLUMN} = {string_literal(name)}) "
+                f"LOCATION {string_literal(path)}"
+                for name, path in paths.items()
+                if name not in self._registered[table]
+            )
+            if partitions:
+                self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
+                self._registered[table].update(paths)
         return table
 
     def save(self, writer: DataFrameWriter, path: str, buckets: Buckets | None) -> None:
@@ -71,7 +87,8 @@ class CatalogEntries:
             writer.parquet(path)
             return
         table = self._external_table(uuid.uuid4().hex)
-        writer.bucketBy(buckets.number, *buckets.key).saveAsTable(table, "parquet", path=path)
+        bucketed = writer.bucketBy(buckets.number, *buckets.key).sortBy(*buckets.key)
+        bucketed.saveAsTable(table, "parquet", path=path)
         self.spark.sql(f"DROP TABLE {table}")
 
     def _external_table(self, variant: str) -> str:

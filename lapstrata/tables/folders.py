@@ -58,5 +58,9 @@ def column_names(ddl: str) -> list[str]:
     return StructType.fromDDL(ddl).names
 
 
+def column_types(ddl: str) -> dict[str, str]:
+    return {column.name: column.dataType.simpleString() for column in StructType.fromDDL(ddl)}
+
+
 def _in_template(name: str) -> str:
     return quoted(name).replace("{", "{{").replace("}", "}}")

@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from lapstrata.errors import ConcurrentWrite
+from lapstrata.functions.sql_text import quoted
 from lapstrata.storage import Location
 
 _COLUMNS = """
@@ -36,7 +37,7 @@ class Commit:
 
     A merge puts rows with a null in their key in ``keyless``. They never change, so they stay out
     of joins and of the snapshots of later merges. A restore writes no rows and names its
-    ``source_version``.
+    ``source_version``. A merge that names one builds on it instead of the version before.
     """
 
     operation: str
@@ -77,14 +78,25 @@ class History:
         self._commits: list[Commit] = []
         self._next_file = self._file(0)
 
-    def frame(self) -> DataFrame:
-        return self._spark.read.schema(_COLUMNS).json(self._folder, mode="FAILFAST")
+    def frame(self, path: str | None = None) -> DataFrame:
+        return self._spark.read.schema(_COLUMNS).json(path or self._folder, mode="FAILFAST")
+
+    def query(self) -> str:
+        """SQL that lists the folder anew whenever it runs, so a view of it shows later commits."""
+        return f"""
+            SELECT version, committed_at, operation, batches, row_count, rows_inserted,
+                   rows_updated, rows_deleted, source_version, step
+            FROM (SELECT inline(array(from_json(value, '{_COLUMNS}')))
+                  FROM text.{quoted(self._folder)})
+        """
 
     def commits(self) -> list[Commit]:
-        """Every commit, indexed by version. The files are reread only if there is a new one."""
-        if self._next_file.exists():
-            stored = (Commit(**row.asDict()) for row in self.frame().collect())
-            self._remember(sorted(stored, key=lambda commit: commit.version))
+        """Every commit, indexed by version. Each file is read only once."""
+        if not self._commits and self._next_file.exists():
+            self._remember(sorted(self._read(self._folder), key=lambda commit: commit.version))
+        while (file := self._next_file).exists():
+            (commit,) = self._read(file.absolute())
+            self._remember([*self._commits[: commit.version], commit])
         return self._commits
 
     def add(self, commit: Commit) -> None:
@@ -96,6 +108,9 @@ class History:
             raise ConcurrentWrite(f"{error}; run the job again") from error
         self._remember([*self._commits[: commit.version], commit])
 
+    def _read(self, path: str) -> list[Commit]:
+        return [Commit(**row.asDict()) for row in self.frame(path).collect()]
+
     def _remember(self, commits: list[Commit]) -> None:
         self._commits = commits
         self._next_file = self._file(len(commits))

@@ -6,12 +6,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from lapstrata.errors import MissingTable
+from lapstrata.errors import LoadError, MissingTable
 from lapstrata.frames import side_by_side
 from lapstrata.storage import Location, ScratchFolder
 from lapstrata.tables.table import Table
 
-DATABASES = ("bronze", "silver", "gold", "quarantine", "audit")
+DATABASES = ("bronze", "silver", "gold", "quarantine", "audit", "state")
 
 
 class Lake:
@@ -27,7 +27,15 @@ class Lake:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Lake:
-        """An empty lake in the shared checkpoint folder that lasts as long as the application."""
+        """An empty lake in the shared checkpoint folder that lasts as long as the application.
+
+        Its tables take the usual SQL names, so it is refused where those outlast the session.
+        """
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            raise LoadError(
+                "a temporary lake would replace the views of real tables in the metastore; "
+                "use a session with spark.sql.catalogImplementation=in-memory"
+            )
         return cls(spark, ScratchFolder(spark, "lake").absolute())
 
     def table(self, full_name: str) -> Table:

@@ -1,7 +1,8 @@
 """Merging rows into a table by its primary key.
 
 A merge writes only the incoming rows, and of the stored rows it reads only the key. A large table
-is bucketed by that key, so that neither a merge nor a reader has to shuffle what is stored.
+is bucketed by that key, so that neither a merge nor a reader has to shuffle what is stored. Files
+are sorted by the key, so that a filter on it lets Parquet's statistics skip most of each.
 """
 
 from __future__ import annotations
@@ -11,10 +12,10 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 from itertools import batched, takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
-from lapstrata.frames import PART, part_folder, write_counted, write_parts
-from lapstrata.functions.sql_text import all_filled
+from lapstrata.frames import PART, Save, part_folder, write_counted, write_parts
+from lapstrata.functions.sql_text import all_filled, quoted
 from lapstrata.functions.stamps import INGESTED_AT, stamp_number
 from lapstrata.operators.merge import ACTION, Incoming, WhenMatched, partitioned
 from lapstrata.tables.folders import VERSION_COLUMN
@@ -35,6 +36,8 @@ SNAPSHOT_AFTER_SHARE = 0.2
 ROWS_PER_BUCKET = 2_000_000
 MIN_BUCKETS, MAX_BUCKETS = 16, 65_536
 BUCKET_GROWTH = 4
+# A page is the least that a reader can skip.
+ROWS_PER_PAGE = 1_024
 
 
 @dataclass(frozen=True)
@@ -55,12 +58,18 @@ class StagedMerge:
 
 
 def merge(
-    table: Table, rows: DataFrame, when_matched: WhenMatched = "replace", step: str | None = None
+    table: Table,
+    rows: DataFrame,
+    when_matched: WhenMatched = "replace",
+    step: str | None = None,
+    incoming_rows: int = 0,
+    near: str = "true",
 ) -> None:
     """Merge rows that hold each key once, unless they come from a ``step`` that is committed."""
     if step is None or not table.has_step(step):
-        actions = match_with_table(table, Incoming.of_unique(rows), when_matched)
-        stage_merge(table, actions, step=step).commit()
+        incoming = Incoming.of_unique(rows)
+        actions = match_with_table(table, incoming, when_matched, incoming_rows, near)
+        stage_merge(table, actions, incoming_rows, step=step).commit()
 
 
 def buckets_for_merge(table: Table, incoming_rows: int) -> int | None:
@@ -70,13 +79,21 @@ def buckets_for_merge(table: Table, incoming_rows: int) -> int | None:
 
 
 def match_with_table(
-    table: Table, incoming: Incoming, when_matched: WhenMatched, incoming_rows: int = 0
+    table: Table,
+    incoming: Incoming,
+    when_matched: WhenMatched,
+    incoming_rows: int = 0,
+    near: str = "true",
 ) -> DataFrame:
-    """The incoming rows, each with the ACTION that merging it into the table takes."""
+    """The incoming rows, each with the ACTION that merging it into the table takes.
+
+    ``near`` is a condition that all their keys meet. Only stored rows that meet it too are read.
+    """
     head = table.head
     key = list(head.primary_key)
     incoming = incoming.bucketed(key, buckets_for_merge(table, incoming_rows))
     stored = table.read() if when_matched == "replace_older" else table.read_keys()
+    stored = stored.where(near)
     if head.row_count >= max(LARGE_TABLE_ROWS, LARGE_TABLE_RATIO * incoming_rows):
         # Spark can broadcast a small batch into this join, though not into the outer one.
         stored = stored.join(incoming.keyed, key, "left_semi")
@@ -86,6 +103,7 @@ def match_with_table(
 def stage_merge(
     table: Table,
     actions: DataFrame,
+    incoming_rows: int = 0,
     batches: Mapping[datetime, int] | None = None,
     version_per_batch: bool = False,
     step: str | None = None,
@@ -95,7 +113,7 @@ def stage_merge(
     ``batches`` are the stamps that the rows came with, oldest first, and their sizes.
     """
     batches = batches or {}
-    head = replace(table.head, buckets=buckets_for_merge(table, sum(batches.values())))
+    head = replace(table.head, buckets=buckets_for_merge(table, incoming_rows))
     loads = [[stamp] for stamp in batches] if version_per_batch else [list(batches)]
     number = stamp_number(INGESTED_AT, batches) if version_per_batch else "1"
     # Part 0 holds the conflicts. Then each version has three: inserts, keyless rows and updates.
@@ -108,8 +126,9 @@ def stage_merge(
     version = f"{head.version}L + {number} AS {VERSION_COLUMN}"
     rows = actions.selectExpr(f"* EXCEPT ({ACTION})", version, f"{part} AS {PART}")
     rows = conform(table, rows, carry=[VERSION_COLUMN, PART])
+    rows = rows.sortWithinPartitions(PART, *map(quoted, head.primary_key))
     folder = table.new_folder()
-    sizes = write_parts(rows, table.path_of(folder), 1 + 3 * len(loads), table.saving_like(head))
+    sizes = write_parts(rows, table.path_of(folder), 1 + 3 * len(loads), _saving(table, head))
 
     folders = [part_folder(folder, part) if size else None for part, size in enumerate(sizes)]
     drafts = [head]
@@ -132,6 +151,13 @@ def stage_merge(
     return StagedMerge(table, drafts[1:], table.scan(folders[:1]) if sizes[0] else None)
 
 
+def _saving(table: Table, shape: Commit) -> Save:
+    def save(writer: DataFrameWriter, path: str) -> None:
+        table.saving_like(shape)(writer.option("parquet.page.row.count.limit", ROWS_PER_PAGE), path)
+
+    return save
+
+
 def _buckets_for(rows: int) -> int | None:
     filled = rows // ROWS_PER_BUCKET
     return min(filled, MAX_BUCKETS) if filled >= MIN_BUCKETS else None
@@ -147,5 +173,6 @@ def _with_snapshot_if_due(table: Table, draft: Commit) -> Commit:
         return draft
     folded = replace(draft, snapshot=table.new_folder(), buckets=_buckets_for(draft.row_count))
     rows = partitioned(table.keyed_rows_after(draft), folded.primary_key, folded.buckets)
-    write_counted(rows, table.path_of(folded.snapshot), table.saving_like(folded))
+    rows = rows.sortWithinPartitions(*map(quoted, folded.primary_key))
+    write_counted(rows, table.path_of(folded.snapshot), _saving(table, folded))
     return folded

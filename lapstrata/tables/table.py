@@ -6,6 +6,7 @@ commits alone, so they never see a write that stopped halfway. A table has one w
 
 from __future__ import annotations
 
+import copy
 import logging
 import uuid
 from collections import Counter
@@ -15,14 +16,13 @@ from datetime import datetime
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from lapstrata.errors import MissingTable, TableMismatch, UnknownVersion
 from lapstrata.frames import Save
 from lapstrata.functions.sql_text import quoted, string_in
 from lapstrata.functions.stamps import utc_now
 from lapstrata.tables.catalog import FOLDER_COLUMN, Buckets, CatalogEntries
-from lapstrata.tables.folders import VERSION_COLUMN, Folders
+from lapstrata.tables.folders import VERSION_COLUMN, Folders, column_types
 from lapstrata.tables.history import Commit, History
 
 log = logging.getLogger(__name__)
@@ -38,6 +38,7 @@ class Table:
         self._root = root
         self._catalog = CatalogEntries(spark, root, database, name)
         self._history = History(spark, f"{root}/{name}/history")
+        self._stand_in: Commit | None = None
 
     def exists(self) -> bool:
         return bool(self._history.commits())
@@ -57,7 +58,8 @@ class Table:
     @property
     def commits(self) -> list[Commit]:
         if commits := self._history.commits():
-            return commits
+            last = self._stand_in
+            return [*commits[: last.version], last] if last else commits
         raise MissingTable(f"there is no table {self.full_name} under {self._root}")
 
     @property
@@ -81,11 +83,9 @@ class Table:
         number = self.commit_of(version).version
         while number > 0:
             commit = commits[number]
-            if commit.source_version is None:
+            if commit.operation != "RESTORE":
                 yield commit
-                number -= 1
-            else:
-                number = commit.source_version
+            number = number - 1 if commit.source_version is None else commit.source_version
 
     def has_step(self, step: str) -> bool:
         """Whether a stream step has been committed, so that a replay of it must write nothing."""
@@ -106,11 +106,16 @@ class Table:
         """The version in force at a moment.
 
         A version that loaded deliveries is in force from the latest of them, any other from when
-        it was committed, and none before the version that it follows.
+        it was committed, and none before the version that it follows. Going back and merging the
+        same deliveries again doesn't count as loading them.
         """
+        loaded = set()
         for commit in self.commits[1:]:
-            if max(commit.batches, default=commit.committed_at) > moment:
+            batches = set(zip(commit.batches, commit.batch_rows))
+            repeats = commit.source_version is not None and batches <= loaded
+            if max(() if repeats else commit.batches, default=commit.committed_at) > moment:
                 return commit.version - 1
+            loaded |= batches
         return self.head.version
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -131,7 +136,7 @@ class Table:
     def only_merged_since(self, version: int) -> bool:
         """Whether all commits after a version are merges, so that ``changed_since`` tells all."""
         later = self.commits[self.commit_of(version).version + 1 :]
-        return all(commit.operation == "MERGE" for commit in later)
+        return all(each.operation == "MERGE" and each.source_version is None for each in later)
 
     def changed_since(self, version: int) -> DataFrame:
         """The current rows that merges after a version inserted or updated."""
@@ -175,6 +180,10 @@ class Table:
         """A name for a data folder that no other write, finished or not, has used."""
         return f"{self.head.version + 1}-{uuid.uuid4().hex[:12]}"
 
+    def new_shared_folder(self) -> str:
+        """Such a name for a write that serves several tables. All of a database can use it."""
+        return f"../../shared-data/{uuid.uuid4().hex}"
+
     def path_of(self, folder: str) -> str:
         return f"{self._root}/{self.name}/data/{folder}"
 
@@ -190,22 +199,38 @@ class Table:
     def commit(self, draft: Commit) -> Commit:
         """Make a draft the current version. This fails if the table has moved on since."""
         commit = replace(draft, committed_at=max(utc_now(), self.head.committed_at))
+        if self._stand_in:
+            commit = replace(commit, source_version=self._stand_in.source_version)
         self._history.add(commit)
+        self._stand_in = None
         log.info("%s %s", self.full_name, commit)
         return commit
 
     def restore(self, version: int) -> Commit:
         """Make an earlier version current again, as a new version. No rows are copied."""
-        old = self.commit_of(version)
-        draft = self.head.draft_next(
-            "RESTORE", old.row_count, source_version=version, ddl=old.ddl, buckets=old.buckets
-        )
-        return self.commit(draft)
+        return self.commit(self._draft_restore(version))
+
+    def rewound(self, version: int, primary_key: Sequence[str]) -> Table:
+        """The table as if restored, so that going back and the next merge become one version.
+
+        Only version 0, which has no rows, can be given another key.
+        """
+        twin, head, draft = copy.copy(self), self.head, self._draft_restore(version)
+        if version == 0:
+            draft = replace(draft, primary_key=primary_key)
+        twin._stand_in = replace(draft, version=head.version, committed_at=head.committed_at)
+        return twin
 
     def publish(self) -> None:
-        """Point the SQL name of the table at its current version."""
+        """Point the table's SQL name at its current version, and give its history a name too."""
         head = self.head
         self._catalog.replace_view(self._catalog_sql(head, self._folders_of(head)))
+        self._catalog.name_history(self._history.query())
+
+    def _draft_restore(self, version: int) -> Commit:
+        old = self.commit_of(version)
+        shape = {"ddl": old.ddl, "primary_key": old.primary_key, "buckets": old.buckets}
+        return self.head.draft_next("RESTORE", old.row_count, source_version=version, **shape)
 
     def _folders_of(self, commit: Commit) -> Folders:
         return Folders.of(self.ancestry(commit.version))
@@ -245,8 +270,5 @@ def _versioned(shape: Commit) -> str:
 
 
 def _no_rows_sql(ddl: str) -> str:
-    nulls = (
-        f"CAST(NULL AS {column.dataType.simpleString()}) AS {quoted(column.name)}"
-        for column in StructType.fromDDL(ddl)
-    )
+    nulls = (f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in column_types(ddl).items())
     return f"SELECT {', '.join(nulls)} WHERE false"

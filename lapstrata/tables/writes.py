@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from lapstrata.errors import TableMismatch
 from lapstrata.frames import write_counted
 from lapstrata.functions.sql_text import quoted
+from lapstrata.tables.folders import column_names, column_types
 from lapstrata.tables.history import Commit
 from lapstrata.tables.table import Table
 
@@ -69,14 +69,16 @@ def apply_changes(table: Table, changes: DataFrame, key: Sequence[str], **detail
 
 def conform(table: Table, rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Rows in the table's columns and types, matched by name, plus the columns to ``carry``."""
-    schema = StructType.fromDDL(table.head.ddl)
-    offered = rows.columns
-    if missing := [name for name in schema.names if name not in offered]:
+    check_columns(table, [name for name in rows.columns if name not in carry])
+    types = column_types(table.head.ddl)
+    casts = (f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in types.items())
+    return rows.selectExpr(*casts, *carry)
+
+
+def check_columns(table: Table, offered: Sequence[str]) -> None:
+    """Refuse rows that lack a column of the table, and warn of those that it lacks."""
+    stored = column_names(table.head.ddl)
+    if missing := [name for name in stored if name not in offered]:
         raise TableMismatch(f"rows for {table.full_name} lack the columns {missing}")
-    if extra := [name for name in offered if name not in (*schema.names, *carry)]:
+    if extra := [name for name in offered if name not in stored]:
         log.warning("%s has no columns %s; they are not stored", table.full_name, extra)
-    casts = (
-        f"CAST({quoted(column.name)} AS {column.dataType.simpleString()}) AS {quoted(column.name)}"
-        for column in schema
-    )
-    return rows.selectExpr(*casts, *carry)

@@ -1,5 +1,6 @@
 """The bronze layer. The CSV texts are made up for the tests, faults included."""
 
+import gzip
 import os
 from datetime import timedelta, timezone
 
@@ -18,6 +19,7 @@ from tests.support import day, rows_of, write_exports
 
 COLUMNS = (ColumnSpec("id", "int", "id"), ColumnSpec("points", "int", "points"))
 TEAMS = TableSpec("teams", "teams.csv", ("id",), COLUMNS)
+UNDECLARED = TEAMS.without_columns()
 FILES = [
     (1, "teams.csv", "id,points\n1,5\n1,5\n,\\N\n2", day(1)),
     (2, "teams.csv", "points,id,note\n7,1,x\n7.5,2,y", day(2)),
@@ -77,6 +79,55 @@ def test_loose_files_are_a_new_batch_only_once_they_change(spark, lake, tmp_path
     assert stored == [(1, day(1)), (2, day(2))]
 
 
+def test_other_loose_files_do_not_reload_a_table(spark, lake, tmp_path):
+    landing, cars = tmp_path / "landing", TableSpec("cars", "cars.csv", ("id",))
+    landing.mkdir()
+    for second, name in enumerate(["teams.csv", "notes.txt", "cars.csv"]):
+        (landing / name).write_text("id,points\n1,1")
+        os.utime(landing / name, (second, second))
+        ingest_csv(lake, [TEAMS, cars], SourceFolder(spark, str(landing)))
+    assert [table.head.row_count for table in lake.tables("bronze")] == [1, 1]
+
+
+def test_an_empty_compressed_file_alone_is_refused(spark, lake, tmp_path):
+    folder = tmp_path / "landing" / "teams.csv"
+    folder.mkdir(parents=True)
+    (folder / "empty.gz").write_bytes(gzip.compress(b""))
+    ingest_csv(lake, [TEAMS], SourceFolder(spark, str(folder.parent), day(1)))
+    assert rows_of(ingest_report(lake)) == [("teams", day(1), 1, 1, 0, 0)]
+
+
+def test_a_table_loads_after_more_unusable_deliveries_than_fit_a_pass(lake):
+    stamps = [day(1) + timedelta(hours=n) for n in range(MAX_BATCHES_PER_PASS + 1)]
+    unusable = [(n, "teams.csv", None, stamp) for n, stamp in enumerate(stamps)]
+    ingest(lake, [*unusable, (99, "teams.csv", "id\n1", day(9))], UNDECLARED)
+    assert rows_of(lake.table("bronze.teams").read()) == [(1, 99, day(9))]
+
+
+def test_a_table_without_a_usable_file_waits_and_stops_no_other(spark, lake):
+    files = [(1, "teams.csv", None, day(1)), (2, "cars.csv", "id,Points\nx,1.5", day(1))]
+    specs = [UNDECLARED, TableSpec("cars", "cars.csv", ("id",))]
+    ingest(lake, files, UNDECLARED)
+    ingest_csv(lake, specs, Uploads(report_frame(spark, files, UPLOAD_COLUMNS)))
+    assert [table.name for table in lake.tables("bronze")] == ["cars"]
+    assert rows_of(spark.table(quarantine.REFUSED_FILES), "file_id") == [(1,)]
+
+    files += [(3, "teams.csv", "id,points\n1,2", day(2)), (4, "cars.csv", "id\ny", day(2))]
+    ingest_csv(lake, specs, Uploads(report_frame(spark, files, UPLOAD_COLUMNS)))
+    assert rows_of(spark.table("bronze.teams")) == [(1, 2, 3, day(2))]
+    assert rows_of(spark.table("bronze.cars")) == [("x", 1.5, 2, day(1)), ("y", None, 4, day(2))]
+
+
+def test_an_inferred_column_may_be_absent_later(spark, lake):
+    texts = ["id,points", "id,points,note\n1,5,x", "id,points\n2,6"]
+    ingest(lake, [(n, "teams.csv", text, day(n)) for n, text in enumerate(texts, 1)], UNDECLARED)
+    assert rows_of(spark.table("bronze.teams")) == [(1, 5, "x", 2, day(2)), (2, 6, None, 3, day(3))]
+    assert rows_of(spark.table(quarantine.FILE_LOG), "file_id", "findings")[1:] == [
+        (2, []),
+        (3, [("missing_column", "note")]),
+    ]
+
+
 def test_a_load_that_stops_between_commits_can_be_run_again(lake, monkeypatch):
     append_folder = bronze.append_folder
 
@@ -102,8 +153,8 @@ def test_inferred_types_are_fixed_by_the_first_batch(lake):
     ingest(lake, FILES, undeclared)
     stored = lake.table("bronze.teams").read()
     assert stored.dtypes[:2] == [("id", "int"), ("points", "int")]
-    assert rows_of(stored) == STORED
-    assert rows_of(ingest_report(lake)) == REPORT
+    assert rows_of(stored) == [*STORED, (3, None, 3, day(3))]
+    assert rows_of(ingest_report(lake)) == [*REPORT[:2], ("teams", day(3), 1, 0, 0, 1)]
 
 
 def test_a_changed_declaration_cannot_change_the_stored_columns(lake):
@@ -122,8 +173,8 @@ def test_the_report_on_inferred_types_shows_drift(spark, tmp_path):
     ]
     report = bronze_ingest_inferred_types(spark, write_exports(tmp_path, source_files=files))
     assert rows_of(report.where("column_name = 'number'")) == [
-        ("drivers", day(1), "number", "int", "int", 2, 0),
-        ("drivers", day(2), "number", "int", "string", 1, 1),
+        ("drivers", day(1), "number", "int", "int", 2, 0, 0),
+        ("drivers", day(2), "number", "int", "string", 1, 1, 0),
     ]
 
 

@@ -106,12 +106,35 @@ def test_layers_can_run_apart_and_under_roots_of_their_own(run, options, tmp_pat
 
 
 def test_a_check_reports_faults_and_loads_nothing(run, options, tmp_path):
+    (tmp_path / "landing" / "Results.csv").write_text("resultId\n1")
+    (tmp_path / "landing" / "seasons.csv").write_text("season\n2024")
     report = run("check", options["control"], options["source"])
-    counts = rows_of(report, "sound_lines", "cell_type_faults", "first_bad_line")
-    assert counts == [(2, 0, None), (2, 1, 4)]
+    counts = ("sound_lines", "cell_type_faults", "first_bad_line")
+    assert rows_of(report, "file_name", "reason", *counts) == [
+        ("Results.csv", "unlisted_file", 0, 0, None),
+        ("drivers.csv", None, 2, 0, None),
+        ("results.csv", None, 2, 0, None),
+        ("results.csv", None, 2, 1, 4),
+        ("seasons.csv", "missing_key", 0, 0, None),
+    ]
     assert not (tmp_path / "lake").exists()
 
 
+def test_a_changed_key_is_refused_by_a_load_and_replayed_once(run, options, tmp_path):
+    lake, control = options["lake"], options["control"]
+    run("load", *options.values())
+    (tmp_path / "tables.yaml").write_text(CONTROL.replace("[result_id]", "[result_id, place]"))
+    assert main(["load", *options.values()]) == 1
+    changed = [("gold.most_awarded_drivers", 2, 2), ("silver.results", 3, 4)]
+    assert rows_of(run("rekey", lake, control)) == changed
+    assert rows_of(run("rekey", lake, control)) == []
+    assert run("show", "silver.results", lake, "--version=2").count() == 2
+    history = run("sql", "SELECT row_count, source_version FROM history.silver_results", lake)
+    assert rows_of(history) == [(0, None), (2, None), (2, None), (4, 0)]
+    run("undo", lake, control, "--delivery=20240301T060000")
+    assert rows_of(run("show", "silver.results", lake), "result_id", "place") == AFTER_APPEAL
+
+
 def test_a_stream_and_a_ready_made_query_agree(run, options, odd_exports):
     exports = f"--exports={odd_exports}"
     size = run("query", "upsert_results", exports).count()

@@ -10,18 +10,18 @@ from datetime import date
 
 import pytest
 
-from lapstrata.errors import ControlError
 from lapstrata.frames import report_frame
 from lapstrata.functions.csv_cells import cells_of, text_of, typed
 from lapstrata.sources.control import ColumnSpec, TableSpec
 from lapstrata.sources.csv_files import UPLOAD_COLUMNS, SourceFolder, Uploads
 from lapstrata.sources.csv_headers import with_header_findings
 from lapstrata.sources.csv_records import judge_lines, parse_lines, read_csv
-from lapstrata.sources.csv_types import infer_layout
+from lapstrata.sources.csv_types import first_deliveries
 from tests.support import day, rows_of, settings, sorted_rows
 
 COLUMNS = (ColumnSpec("team_id", "int", "teamId"), ColumnSpec("name", "string", "name"))
 TEAMS = TableSpec("teams", "teams.csv", ("team_id",), COLUMNS)
+UNDECLARED = TableSpec("teams", "teams.csv", ("id",))
 
 
 def uploads(spark, *texts, multiline=False):
@@ -133,15 +133,19 @@ def test_inference_ignores_the_marker_and_leaves_clock_times_as_text(spark):
     header = "id,alt,big,lat,dob,clock,none\n"
     lines = "1,\\N,1,2,2000-01-31,17:05:23,\n", "2,-7,3000000000,2.5,,1:30.013,\\N"
     source = uploads(spark, "id,rare\n3,4", *(header + line for line in lines))
-    spec = infer_layout(source, TableSpec("teams", "teams.csv", ("id",)), [day(1)])
+    spec = first_deliveries(source, [UNDECLARED])["teams.csv"].layout_to_store(UNDECLARED)
     assert spec.ddl.replace("`", "") == (
         "id int, alt int, big bigint, lat double, dob date, clock string, none string"
     )
 
 
 def test_inference_needs_a_header_that_names_the_key(spark):
-    with pytest.raises(ControlError, match="no teams.csv has a header that names"):
-        infer_layout(uploads(spark, "a,b\n1,2"), TableSpec("teams", "teams.csv", ("id",)), [day(1)])
+    assert first_deliveries(uploads(spark, "a,b\n1,2", "id,a,a", "id,"), [UNDECLARED]) == {}
+
+
+def test_inference_leaves_out_names_that_a_table_cannot_have(spark):
+    (first,) = first_deliveries(uploads(spark, "ID,id,file_id,_x,a,A"), [UNDECLARED]).values()
+    assert first.layout_to_store(UNDECLARED).column_names == ["id", "a"]
 
 
 def test_a_source_folder_stamps_files_by_where_they_lie(spark, tmp_path):
@@ -194,3 +198,19 @@ def test_a_large_file_is_split_over_tasks_and_reads_like_a_small_one(spark, tmp_
         split = parse_lines(SourceFolder(spark, str(tmp_path), day(1), whole_file_bytes=0), TEAMS)
         assert split.rdd.getNumPartitions() > 5
         assert sorted_rows(split.collect()) == sorted_rows(whole)
+
+
+@pytest.mark.parametrize(("suffix", "whole_file_bytes"), [("", 1_000), ("", 0), (".gz", 1_000)])
+def test_line_ends_and_empty_files_always_read_alike(spark, tmp_path, suffix, whole_file_bytes):
+    ends = ["", "\r", "\n", "\r\n", "\r\r\n", "\r\n\r", "\r\n\r\n", "\n\r"]
+    texts = ["", *(start + end for start in ("name,teamId", "name,teamId\r\na,1") for end in ends)]
+    (tmp_path / "teams.csv").mkdir()
+    for number, text in enumerate(texts):
+        content = gzip.compress(text.encode()) if suffix else text.encode()
+        (tmp_path / "teams.csv" / f"{number}{suffix}").write_bytes(content)
+    source = SourceFolder(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
+    shown = ("_line_no", "_line", "_verdict")
+    number = "bigint(replace(substring_index(_path, '/', -1), '.gz'))"
+    expected = rows_of(parse_lines(uploads(spark, *texts), TEAMS), "file_id", *shown)
+    assert rows_of(parse_lines(source, TEAMS).selectExpr(number, *shown)) == expected
+    assert (10, 2, "a,1\r", "cell_type") in expected

@@ -23,6 +23,16 @@ def test_scratch_results_lie_in_the_shared_folder_and_only_they_are_removed(spar
     assert rows_of(other) == [(0,)]
 
 
+def test_a_scratch_result_can_go_early_or_outlast_its_block(spark):
+    with Scratch(spark, "example") as scratch:
+        spent = scratch.keep(spark.range(2))
+        file = Path(urlparse(spent.inputFiles()[0]).path)
+        result = scratch.result(spent.where("id = 1"))
+        scratch.release(spent)
+        assert not file.exists()
+    assert rows_of(result) == [(1,)]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="set spark.checkpoint.dir"):

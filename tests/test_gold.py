@@ -122,6 +122,9 @@ def test_undoing_an_older_delivery_equals_never_having_had_it(spark, odd_exports
     }
     replay = loaded(odd_exports)
     undo_delivery(replay.lake, replay.loads, bad)
+    for load in replay.loads:
+        assert load.table.head.version == len(DELIVERIES) + 1
+        assert load.table.version_at(DELIVERIES[-1]) == len(DELIVERIES)
     assert contents(replay.lake) == contents(loaded(write_exports(tmp_path, **without)).lake)
     assert replay.for_each(SilverLoad.pending) == [[], [], []]
     assert undo_delivery(replay.lake, replay.loads, bad) == []

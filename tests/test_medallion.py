@@ -1,11 +1,16 @@
 """Whole loads. The CSV texts are made up for the tests, faults included."""
 
+from types import SimpleNamespace
+
 import pytest
 
+from lapstrata.errors import LoadError
+from lapstrata.plans.gold import key_figures
+from lapstrata.plans.marts import MARTS
 from lapstrata.plans.medallion import run_load
 from lapstrata.plans.queries.medallion import medallion_inferred_types
-from lapstrata.sources.control import club_control
-from lapstrata.sources.csv_files import Uploads
+from lapstrata.sources.control import archive_control, club_control
+from lapstrata.sources.csv_files import SourceFolder, Uploads
 from lapstrata.tables.lake import DATABASES, Lake
 from lapstrata.tables.table import Table
 from tests.support import day, rows_of, write_exports
@@ -62,3 +67,55 @@ def test_a_load_without_declared_columns_reaches_both_leaderboards(spark, tmp_pa
         ("most_awarded_drivers", "Ana Rey, Jr.", 2),
         ("most_pole_position_drivers", None, 1),
     ]
+
+
+def test_a_junk_id_does_not_make_one_driver_two(spark, tmp_path):
+    texts = [
+        ("drivers.csv", "driverId,forename,surname\n1,Ana,Rey\nn/a,Jo,Kim"),
+        ("drivers.csv", "driverId,forename,surname\n01,Ana,Roy"),
+        ("results.csv", "resultId,driverId,position\n1,1,1"),
+    ]
+    uploads = [
+        {"file_id": n, "file_name": name, "csv_text": text, "delivered_at": day(n)}
+        for n, (name, text) in enumerate(texts, 1)
+    ]
+    boards = medallion_inferred_types(spark, write_exports(tmp_path, source_files=uploads))
+    assert rows_of(boards) == [("most_awarded_drivers", "Ana Roy", 1)]
+
+
+def test_every_gold_table_builds_from_an_archive_without_declared_columns(spark, lake, tmp_path):
+    results = "resultId,raceId,driverId,constructorId,grid,position,positionOrder,points,statusId\n"
+    archive = {
+        "circuits": "circuitId,name,country\n1,Ring,Utopia",
+        "constructor_results": "constructorResultsId,points\n1,5",
+        "constructor_standings": "constructorStandingsId,points\n1,5",
+        "constructors": "constructorId,constructorRef,name\n1,red,Red",
+        "driver_standings": "driverStandingsId,points\n1,5",
+        "drivers": "driverId,forename,surname\n1,Ana,Rey\n2,Jo,Kim",
+        "lap_times": "raceId,driverId,lap,position,milliseconds\n1,1,1,1,900\n1,1,2,1,n/a",
+        "pit_stops": "raceId,driverId,stop,lap,time,milliseconds\n1,1,1,1,17:05:23,21000",
+        "qualifying": "qualifyId,raceId,driverId,constructorId,position,q1\n1,1,2,1,1,1:30.013",
+        "races": "raceId,year,round,circuitId,name,date\n1,2020,1,1,Opener,2020-05-01",
+        "results": results + "1,1,1,1,2,1,1,10,1\n2,1,2,1,1,\\N,2,0,2",
+        "seasons": "year\n2020",
+        "sprint_results": results + "1,1,2,1,1,1,1,3,1",
+        "status": "statusId,status\n1,Finished\n2,Engine",
+    }
+    for name, text in archive.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    sizes = run_load(lake, archive_control(), SourceFolder(spark, str(tmp_path)), marts=MARTS)
+    assert sizes.count() == 2 * len(archive) + len(MARTS)
+    assert rows_of(spark.table("gold.pit_stop_summary")) == [(2020, 1, 1, 21_000, 21_000.0)]
+    assert rows_of(key_figures(lake)) == [
+        ("circuit_lap_records", 1, 900),
+        ("driver_standings", 1, 10),
+        ("driver_standings", 2, 3),
+        ("finish_status_shares", 2020, 2),
+        ("most_awarded_constructors", 1, 1),
+        ("race_stints", 1, 1),
+    ]
+
+
+def test_a_temporary_lake_keeps_out_of_a_metastore():
+    with pytest.raises(LoadError, match="in-memory"):
+        Lake.temporary(SimpleNamespace(conf={"spark.sql.catalogImplementation": "hive"}))

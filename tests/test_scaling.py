@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from lapstrata.analytics import laps
 from lapstrata.operators import ordered
-from lapstrata.operators.joins import lookup
+from lapstrata.operators.joins import key_filter, lookup
 from lapstrata.operators.merge import Incoming, screen
+from lapstrata.plans import gold
+from lapstrata.plans.bronze import ingest_csv
+from lapstrata.plans.marts import WINS
+from lapstrata.plans.queries.replay import Replay
 from lapstrata.plans.silver import SilverLoad
 from lapstrata.registry import QUERIES
 from lapstrata.sources.control import club_control
@@ -17,7 +21,15 @@ from lapstrata.sources.csv_records import read_csv
 from lapstrata.sources.feeds import current_rows, series_feeds
 from lapstrata.tables import merges
 from lapstrata.tables.merges import match_with_table, merge
-from tests.support import check_query, executed_plan, rows_of, settings, write_exports
+from tests.support import (
+    check_query,
+    day,
+    executed_plan,
+    rows_of,
+    rows_read,
+    settings,
+    write_exports,
+)
 
 # With these, Spark treats a few thousand rows as it would treat billions.
 AS_IF_LARGE = {
@@ -56,14 +68,56 @@ def test_a_lookup_spreads_a_hot_key_over_tasks(spark, as_if_large):
     assert largest_share_of_a_task(needing_both_sides(lookup(rows, details, ["key"]))) < 0.2
 
 
-def test_one_long_upload_is_parsed_by_many_tasks(spark, tmp_path, as_if_large):
+@pytest.mark.parametrize("partitions", [1, 200])
+def test_one_long_upload_is_parsed_by_many_tasks(spark, tmp_path, as_if_large, partitions):
     spec = club_control()["qualifying"]
     text = "\n".join([",".join(spec.headers), *(f"{n},1,1,1,1,1,,," for n in range(60_000))])
     upload = {"file_id": 1, "file_name": spec.file_name, "csv_text": text}
     uploads = Uploads.in_folder(spark, write_exports(tmp_path, source_files=[upload]))
+    uploads = Uploads(uploads.files.repartition(partitions))
     assert largest_share_of_a_task(read_csv(uploads, spec)) < 0.3
 
 
+@pytest.mark.parametrize(("declared", "scans"), [(True, 1), (False, 2)])
+def test_all_tables_share_the_scans_of_csv_texts(lake, tmp_path, monkeypatch, declared, scans):
+    specs = club_control().values()
+    files = [
+        {"file_id": n, "file_name": spec.file_name, "csv_text": ",".join(spec.headers)}
+        for n, spec in enumerate(specs)
+    ]
+    uploads = Uploads.in_folder(lake.spark, write_exports(tmp_path / "in", source_files=files))
+    handed_out, lines = [], uploads.lines
+
+    def recorded(*arguments):
+        handed_out.append(lines(*arguments))
+        return handed_out[-1]
+
+    monkeypatch.setattr(uploads, "lines", recorded)
+    ingest_csv(lake, (spec if declared else spec.without_columns() for spec in specs), uploads)
+    assert [executed_plan(frame).count("FileScan") for frame in handed_out] == [1] * scans
+
+
+def test_a_refresh_of_the_wins_does_not_read_old_results(spark, tmp_path):
+    results = [{"result_id": n, "driver_id": n % 7, "place": str(n % 50)} for n in range(10_000)]
+    results.append({"result_id": 1, "driver_id": 2, "place": "1", "delivered_at": day(2)})
+    exports = write_exports(tmp_path, results=results, drivers=[{"driver_id": 1}, {"driver_id": 2}])
+    replay = Replay(spark, exports, "drivers", "results")
+    replay.for_each(lambda load: load.catch_up(before=day(2)))
+    gold.refresh_wins(replay.lake)
+    replay.for_each(SilverLoad.catch_up)
+    assert rows_read(spark, lambda: gold.refresh_wins(replay.lake)) < 500
+    refreshed = rows_of(replay.lake.table(f"gold.{WINS}").read())
+    assert rows_read(spark, lambda: gold.rebuild_mart(replay.lake, WINS)) > 10_000
+    assert rows_of(replay.lake.table(f"gold.{WINS}").read()) == refreshed
+
+
+def test_a_key_filter_passes_every_partner(spark):
+    rows = spark.range(1_000).selectExpr("id % 2 AS few", "id", "string(unhex('ff')) AS broken")
+    assert rows.where(key_filter(rows.where("id = 3"), ["few", "id"])).count() == 1
+    for key in (["few", "id"], ["id", "few"], ["broken"]):
+        assert rows.where(key_filter(rows, key)).count() == 1_000
+
+
 @pytest.mark.parametrize("value", ["id", "string(id)"])
 def test_the_rows_of_a_hot_key_collapse_before_the_shuffle(spark, value):
     rows = spark.range(1_000).selectExpr(
@@ -74,9 +128,10 @@ def test_the_rows_of_a_hot_key_collapse_before_the_shuffle(spark, value):
 
 
 @pytest.mark.parametrize("name", ["lap_gap_to_leader", "driver_elo", "driver_pagerank"])
-def test_slicing_crowded_races_changes_no_result(spark, odd_exports, monkeypatch, name):
-    monkeypatch.setattr(ordered, "CROWDED_ROWS", 1)
-    monkeypatch.setattr(ordered, "MAX_CROWDED_IDS", 4)
+@pytest.mark.parametrize("most", [1, 100])
+def test_slicing_crowded_races_changes_no_result(spark, odd_exports, monkeypatch, name, most):
+    monkeypatch.setattr(ordered, "CROWDED_ROWS", 6)
+    monkeypatch.setattr(ordered, "MAX_CROWDED_IDS", most)
     monkeypatch.setattr(ordered, "POSITIONS_PER_SLICE", 2)
     check_query(spark, QUERIES[name], odd_exports)
 

@@ -8,6 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lapstrata.plans.medallion import run_load
+from lapstrata.plans.rollback import undo_delivery
+from lapstrata.plans.silver import SilverLoad
+from lapstrata.sources.control import club_control
+from lapstrata.sources.csv_files import Uploads
+from lapstrata.sources.feeds import series_feeds
 from lapstrata.streaming import laps, queries
 from lapstrata.streaming.jobs import JOBS
 from lapstrata.streaming.runner import StreamRunner
@@ -15,7 +21,7 @@ from lapstrata.tables import merges
 from lapstrata.tables.lake import Lake
 from lapstrata.tables.table import Table
 from tests.odd_exports import odd_tables
-from tests.support import assert_matches_definition, day, export_table, rows_of
+from tests.support import assert_matches_definition, day, export_table, rows_of, rows_read
 
 STREAMED = {
     "bronze_ingest": ["source_files"],
@@ -50,8 +56,10 @@ class Landing:
 
     def run(self, job, **settings):
         """Run a job that knows only what is stored, and return its table."""
-        runner = StreamRunner(Lake(self._spark, self._lake), **settings)
-        return JOBS[job](runner, str(self.exports))
+        return JOBS[job](StreamRunner(self.lake(), **settings), str(self.exports))
+
+    def lake(self):
+        return Lake(self._spark, self._lake)
 
 
 @pytest.fixture
@@ -69,7 +77,7 @@ def stop_after_first_commit(monkeypatch):
     monkeypatch.setattr(Table, "commit", commit_and_stop)
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", STREAMED)
 def test_order_grouping_and_a_crash_leave_the_result_unchanged(landing, monkeypatch, job):
     tables = odd_tables(seed=2)
     streamed = {name: tables.pop(name) for name in STREAMED[job]}
@@ -147,3 +155,84 @@ def test_a_stop_is_settled_over_all_steps_and_matched_with_the_latest_lap(landin
     corrected = {**lap, "lap_ms": None, "delivered_at": day(2)}
     longer = {**stop, "duration_ms": 25}
     assert match_after(pit_stops=[longer], lap_times=[corrected]) == [(20, None)]
+
+
+@pytest.mark.parametrize("job", [job for job in STREAMED if job != "bronze_ingest"])
+def test_a_step_of_one_row_reads_a_small_share_of_the_state(spark, landing, job):
+    def rows(numbers):
+        crossed = (day(1) + timedelta(minutes=number) for number in numbers)
+        keys = ({"race_id": n // 50, "driver_id": n % 2, "lap": n} for n in numbers)
+        laps = [key | {"crossed_at": time} for key, time in zip(keys, crossed)]
+        stops = [lap | {"stop_no": 1} for lap in laps[::50]]
+        results = [{"result_id": number} for number in numbers]
+        tables = {"lap_times": laps, "pit_stops": stops, "results": results}
+        return {name: tables[name] for name in STREAMED[job]}
+
+    size = 100_000
+    landing.land(drivers=[], **rows(range(0, 2 * size, 2)))
+    landing.run(job)
+    landing.land(**rows([size + 1]))
+    assert 0 < rows_read(spark, lambda: landing.run(job)) < size / 10
+
+
+def test_a_large_first_step_is_bucketed(landing, monkeypatch):
+    monkeypatch.setattr(merges, "ROWS_PER_BUCKET", 10)
+    landing.land(**odd_tables(seed=3))
+    assert landing.run("lap_dedup").head.buckets and landing.run("silver_upsert").head.buckets
+
+
+def test_streamed_deliveries_resist_an_older_batch_and_can_be_undone(spark, landing):
+    def send(*rows):
+        landing.land(results=[{"result_id": key, "delivered_at": day(at)} for key, at in rows])
+
+    def stored():
+        rows = rows_of(load.table.read(), "result_id", "ingestion_timestamp")
+        return [(key, stamp.day) for key, stamp in rows]
+
+    for rows in ([(1, 3)], [(1, 5), (2, 5)], [(3, 3)]):
+        send(*rows)
+        landing.run("silver_upsert")
+    send((1, 1), (4, 1))
+    lake, feed = landing.lake(), series_feeds(spark, str(landing.exports))["results"]
+    load = SilverLoad(lake, feed.spec, feed)
+    assert [load.table.version_at(day(number)) for number in (2, 4, 6)] == [0, 1, 3]
+    assert load.pending() == [day(1)]
+    load.load_each()
+    assert stored() == [(1, 5), (2, 5), (3, 3), (4, 1)]
+    undo_delivery(lake, [load], day(5))
+    assert stored() == [(1, 3), (3, 3), (4, 1)]
+    assert load.pending() == []
+
+
+def test_batch_runs_and_a_stream_load_each_file_once(spark, landing, monkeypatch):
+    control, numbers = {"drivers": club_control()["drivers"]}, itertools.count()
+
+    def send(number, *lines):
+        header = ",".join(control["drivers"].headers)
+        text = "\n".join([header, *(line + "," * 7 for line in lines)])
+        file = {"file_id": next(numbers), "file_name": "drivers.csv", "csv_text": text}
+        landing.land(source_files=[file | {"delivered_at": day(number)}])
+
+    def run_batch():
+        run_load(landing.lake(), control, Uploads.in_folder(spark, str(landing.exports)))
+
+    send(2, "1,backfilled", ",keyless")
+    run_batch()
+    send(3, "1,disputed", "2,streamed")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="was lost"):
+        stop_after_first_commit(patch)
+        landing.run("silver_uploads")
+    landing.run("silver_uploads")
+    send(3, "1,contradicted")
+    landing.run("silver_uploads")
+    expected = [(None, "keyless"), (1, "backfilled"), (2, "streamed")]
+    assert rows_of(spark.table("silver.drivers"), "driver_id", "driver_ref") == expected
+
+    send(1, "2,old", "3,old")
+    send(3, "4,late")
+    run_batch()
+    landing.run("silver_uploads")
+    assert spark.table("bronze.drivers").count() == 8
+    assert spark.table("quarantine.drivers_conflicts").count() == 2
+    expected += [(3, "old"), (4, "late")]
+    assert rows_of(spark.table("silver.drivers"), "driver_id", "driver_ref") == expected
