@@ -48,14 +48,18 @@ def gaps_to_leader(lap_times: DataFrame) -> DataFrame:
     A driver's trace ends at their first lost or untimed lap, as the elapsed time is then unknown.
     """
     timed = lap_times.where("lap >= 1 AND lap_ms > 0").select(*LAP, "lap_ms")
+    with Scratch(timed.sparkSession, "runs") as scratch:
+        runs = lap_times.groupBy(*RUN).agg(F.max("lap").alias("last_lap"))
+        runs, counted = scratch.keep_counted(runs, longest="max(last_lap)")
+        crowded = crowded_ids(runs, "race_id")
     earlier = {"earlier_ms": ("sum", "lap_ms"), "earlier_laps": ("sum", "1")}
     trace = (
-        with_preceding(timed, RUN, ["lap"], _lap_slices(lap_times), **earlier)
+        with_preceding(timed, RUN, ["lap"], _lap_slices(counted["longest"]), **earlier)
         .where("earlier_laps + 1 = lap")
         .selectExpr(*LAP, "earlier_ms + lap_ms AS elapsed_ms")
     )
     slice_by = None
-    if crowded := crowded_ids(lap_times.select(*RUN).distinct(), "race_id"):
+    if crowded:
         trace = Scratch(trace.sparkSession, "trace").keep(trace)
         slice_by = f"if({crowded}, elapsed_ms DIV {ELAPSED_MS_PER_SLICE}, NULL)"
     return with_preceding(
@@ -78,7 +82,9 @@ def stints(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     pit_laps = pit_stops.select(*LAP).dropna().distinct()
     paced = lap_times.selectExpr(*LAP, "if(lap_ms > 0, lap_ms, NULL) AS pace_ms", "0 AS stops")
     events = paced.union(pit_laps.selectExpr(*LAP, "NULL", "1"))
-    slice_by = _lap_slices(lap_times, pit_stops)
+    span = "max(bigint(lap)) - min(lap) AS span"
+    spans = (rows.selectExpr(span) for rows in (lap_times, pit_stops))
+    slice_by = _lap_slices(*union_all(spans).agg(F.max("span")).first())
     return (
         with_preceding(events, RUN, ["lap", "stops"], slice_by, earlier_stops=("sum", "stops"))
         .selectExpr("*", "int(earlier_stops + 1) AS stint_no")
@@ -155,11 +161,9 @@ def pit_stop_summary(pit_stops: DataFrame, results: DataFrame, races: DataFrame)
     )
 
 
-def _lap_slices(*tables: DataFrame) -> str | None:
-    """How to cut runs into slices, or None if the lap numbers leave no room for a long run."""
-    spans = union_all(rows.selectExpr("max(bigint(lap)) - min(lap) AS span") for rows in tables)
-    (widest,) = spans.agg(F.max("span")).first()
-    return f"lap DIV {LAPS_PER_SLICE}" if (widest or 0) >= LAPS_PER_SLICE else None
+def _lap_slices(span: int | None) -> str | None:
+    """How to cut runs into slices, or None if their lap numbers span too little for a long run."""
+    return f"lap DIV {LAPS_PER_SLICE}" if (span or 0) >= LAPS_PER_SLICE else None
 
 
 def _moves(lap_times: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapstrata.frames import Scratch, union_all
+from lapstrata.frames import Scratch, report_frame, union_all
 from lapstrata.operators.joins import lookup
 from lapstrata.operators.ordered import crowded_ids, with_total_behind
 
@@ -26,11 +26,6 @@ def pagerank(results: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     A driver passes the same share along each link, so what flows to a driver in a race is the
     total of the shares behind them. Whatever doesn't flow along links is spread evenly.
     """
-    scratch = Scratch(results.sparkSession, "pagerank")
-    finishes = scratch.keep(_finishes(results))
-    crowded = crowded_ids(finishes, "race_id")
-    linked = with_total_behind(finishes, "race_id", "-place_order", "1", "links", crowded)
-    finishes = scratch.keep(linked.select("race_id", "driver_id", "place_order", "links"))
 
     def totals(entries: DataFrame) -> tuple[DataFrame, str]:
         drivers, counted = scratch.keep_counted(
@@ -41,14 +36,22 @@ def pagerank(results: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         )
         return drivers, f"(inflow + {(1 - counted['linked']) / max(counted['rows'], 1)!r}D)"
 
-    drivers, score = totals(finishes.selectExpr("*", "0D AS flow"))
-    for _ in range(iterations):
-        shares = drivers.selectExpr("driver_id", f"try_divide({score}, all_links) AS share")
-        entries = finishes.join(shares, "driver_id")
-        drivers, score = totals(
-            with_total_behind(entries, "race_id", "place_order", "share", "flow", crowded)
-        )
-    return drivers.selectExpr("driver_id", f"{score} AS score")
+    with Scratch(results.sparkSession, "pagerank") as scratch:
+        finishes = scratch.keep(_finishes(results))
+        crowded = crowded_ids(finishes, "race_id")
+        linked = with_total_behind(finishes, "race_id", "-place_order", "1", "links", crowded)
+        linked = scratch.keep(linked.select("race_id", "driver_id", "place_order", "links"))
+        scratch.release(finishes)
+
+        drivers, score = totals(linked.selectExpr("*", "0D AS flow"))
+        for _ in range(iterations):
+            shares = drivers.selectExpr("driver_id", f"try_divide({score}, all_links) AS share")
+            entries, spent = linked.join(shares, "driver_id"), drivers
+            drivers, score = totals(
+                with_total_behind(entries, "race_id", "place_order", "share", "flow", crowded)
+            )
+            scratch.release(spent)
+        return scratch.hand_over(drivers).selectExpr("driver_id", f"{score} AS score")
 
 
 def elo(results: DataFrame, races: DataFrame, season_step: float = 200.0) -> DataFrame:
@@ -57,28 +60,31 @@ def elo(results: DataFrame, races: DataFrame, season_step: float = 200.0) -> Dat
     Every two drivers in a race duel. At the end of a season a rating moves by ``season_step``
     times the driver's mean of actual less expected score, by the ratings at the season's start.
     """
-    scratch = Scratch(results.sparkSession, "elo")
-    seasons = races.select("race_id", "season").dropna()
-    entries = scratch.keep(lookup(_finishes(results), seasons, ["race_id"]))
-    crowded = crowded_ids(entries, "race_id")
-    for position, name in (("place_order", "beaten"), ("-place_order", "beaten_by")):
-        entries, counted = scratch.keep_counted(
-            with_total_behind(entries, "race_id", position, "1", name, crowded),
-            seasons="array_sort(collect_set(season))",
-        )
-
-    ratings = entries.selectExpr("season", "driver_id", "0L AS duels", "0D AS rating").limit(0)
-    after_seasons = [ratings]
-    span = {"low": START_RATING, "high": START_RATING}
-    for season in counted["seasons"]:
-        played = _play_season(entries.where(f"season = {season}"), ratings, season_step, **span)
-        ratings, span = scratch.keep_counted(
-            played.selectExpr(f"{season} AS season", "*"),
-            low=f"least(min(rating), {START_RATING}D)",
-            high=f"greatest(max(rating), {START_RATING}D)",
-        )
-        del span["rows"]
-        after_seasons.append(ratings)
+    with Scratch(results.sparkSession, "elo") as scratch:
+        seasons = races.select("race_id", "season").dropna()
+        entries = scratch.keep(lookup(_finishes(results), seasons, ["race_id"]))
+        crowded = crowded_ids(entries, "race_id")
+        for position, name in (("place_order", "beaten"), ("-place_order", "beaten_by")):
+            extended, counted = scratch.keep_counted(
+                with_total_behind(entries, "race_id", position, "1", name, crowded),
+                seasons="array_sort(collect_set(season))",
+            )
+            scratch.release(entries)
+            entries = extended
+
+        columns = "season int, driver_id bigint, duels bigint, rating double"
+        ratings = report_frame(results.sparkSession, [], columns)
+        after_seasons = [ratings]
+        span = {"low": START_RATING, "high": START_RATING}
+        for season in counted["seasons"]:
+            played = _play_season(entries.where(f"season = {season}"), ratings, season_step, **span)
+            ratings, span = scratch.keep_counted(
+                played.selectExpr(f"{season} AS season", "*"),
+                low=f"least(min(rating), {START_RATING}D)",
+                high=f"greatest(max(rating), {START_RATING}D)",
+            )
+            del span["rows"]
+            after_seasons.append(scratch.hand_over(ratings))
     return union_all(after_seasons).where("duels > 0")
 
 

@@ -33,14 +33,15 @@ def head_to_head(results: DataFrame) -> DataFrame:
 
 def connected_groups(results: DataFrame) -> DataFrame:
     """Each driver's group of drivers linked by chains of teammates, named by its lowest id."""
-    seats = _seats(results)
-    components = connected_components(seats.dropna(subset=LINE_UP), LINE_UP, "driver_id")
-    members = Scratch(results.sparkSession, "groups").keep(
-        seats.select("driver_id")
-        .distinct()
-        .join(components, "driver_id", "left")
-        .selectExpr("driver_id", "coalesce(component, driver_id) AS component")
-    )
+    with Scratch(results.sparkSession, "groups") as scratch:
+        seats = scratch.keep(_seats(results))
+        components = connected_components(seats.dropna(subset=LINE_UP), LINE_UP, "driver_id")
+        members = scratch.result(
+            seats.select("driver_id")
+            .distinct()
+            .join(components, "driver_id", "left")
+            .selectExpr("driver_id", "coalesce(component, driver_id) AS component")
+        )
     groups = members.groupBy("component").agg(
         F.min("driver_id").alias("group_id"), F.count("*").alias("group_size")
     )
@@ -49,15 +50,16 @@ def connected_groups(results: DataFrame) -> DataFrame:
 
 def distance_from_top_winner(results: DataFrame) -> DataFrame:
     """Each driver's teammate links to the driver with the most wins; null without a chain."""
-    seats = _seats(results)
-    drivers = seats.groupBy("driver_id").agg(F.expr("count_if(place = 1) AS wins"))
-    origin = drivers.orderBy(F.desc("wins"), "driver_id").limit(1)
-    reached = hop_distances(seats.dropna(subset=LINE_UP), LINE_UP, "driver_id", origin)
+    with Scratch(results.sparkSession, "seats") as scratch:
+        seats = scratch.keep(_seats(results))
+        wins = F.expr("count_if(place = 1) AS wins")
+        drivers = scratch.result(seats.groupBy("driver_id").agg(wins))
+        origin = drivers.orderBy(F.desc("wins"), "driver_id").limit(1)
+        reached = hop_distances(seats.dropna(subset=LINE_UP), LINE_UP, "driver_id", origin)
     return drivers.join(reached, "driver_id", "left").selectExpr(
         "driver_id", "hops", "via AS via_driver_id"
     )
 
 
 def _seats(results: DataFrame) -> DataFrame:
-    seats = results.select(*LINE_UP, "driver_id", "place").where("driver_id IS NOT NULL")
-    return Scratch(results.sparkSession, "seats").keep(seats)
+    return results.select(*LINE_UP, "driver_id", "place").where("driver_id IS NOT NULL")

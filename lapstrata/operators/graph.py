@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapstrata.frames import Scratch
+from lapstrata.frames import Scratch, union_all
 from lapstrata.operators.joins import lookup
 
 # How many Arrow batches of links a task holds at once; about a million links by default.
 BATCHES_PER_CHUNK = 100
-STEPS_PER_WRITE = 6
+HOPS_PER_PRUNING = 8
 
 
 def connected_components(memberships: DataFrame, group: Sequence[str], member: str) -> DataFrame:
@@ -78,50 +78,42 @@ def hop_distances(
 ) -> DataFrame:
     """Each member that ``origins`` reach, with its ``hops`` and the lowest neighbour ``via`` which.
 
-    In each step the nodes whose route has just improved offer it to their neighbours, and every
-    node keeps the best that it knows. This ends when no route improves.
+    This is a breadth-first search. A hop joins only the frontier, which Spark broadcasts while it
+    is small. Every few hops the links into settled members are dropped, so the scans shrink too.
     """
-    scratch = Scratch(memberships.sparkSession, "distances")
-    types = dict(memberships.dtypes)
-    no_group = ", ".join(f"CAST(NULL AS {types[name]}) AS {name}" for name in group)
-
-    def node(name: str) -> str:
-        return f"struct({name} AS member, {no_group})"
-
-    nobody = f"nullif({member}, {member})"
-    routes = scratch.keep(
-        origins.selectExpr(
-            f"{node(member)} AS node", "0 AS hops", f"{nobody} AS via", "true AS improved"
+    with Scratch(memberships.sparkSession, "distances") as scratch:
+        # Two members are linked directly, however many groups they share. A larger group is
+        # entered once, from its lowest member on the frontier.
+        sizes = memberships.groupBy(*group).agg(
+            F.count("*").alias("size"), F.min(member).alias("low"), F.max(member).alias("high")
         )
-    )
-    # Two members are linked directly, however many groups they share. A larger group is a node of
-    # its own, which takes a hop to enter and none to leave.
-    sizes = memberships.groupBy(*group).agg(
-        F.count("*").alias("size"), F.min(member).alias("low"), F.max(member).alias("high")
-    )
-    couples = sizes.where("size = 2 AND low < high").selectExpr(
-        f"{node('low')} AS a", f"{node('high')} AS b", "1 AS back"
-    )
-    spokes = lookup(memberships, sizes.where("size > 2"), group, "left_semi").selectExpr(
-        node(member), f"struct({nobody} AS member, {', '.join(group)})", "0"
-    )
-    # A free edge from each node to itself carries its route on to the next step.
-    both_ways_and_loops = "stack(4, a, b, 1, b, a, back, a, a, 0, b, b, 0) AS (node, next, cost)"
-    edges = couples.union(spokes).selectExpr(both_ways_and_loops)
-    edges = scratch.keep(edges.union(routes.selectExpr("node", "node", "0")).distinct())
-
-    best_offer = F.expr("""
-        min(struct(hops + cost AS hops, if(cost = 1, node.member, via) AS via,
-                   node != next AS improved)) AS best
-    """)
-    while True:
-        for _ in range(STEPS_PER_WRITE):
-            offers = lookup(edges, routes, ["node"]).where("improved OR node = next")
-            routes = offers.groupBy("next").agg(best_offer).selectExpr("next AS node", "best.*")
-        routes, counted = scratch.keep_counted(routes, improved="count_if(improved)")
-        if not counted["improved"]:
-            reached = routes.where("node.member IS NOT NULL")
-            return reached.selectExpr(f"node.member AS {member}", "hops", "via")
+        couples = sizes.where("size = 2 AND low < high")
+        couples = couples.selectExpr(f"stack(2, low, high, high, low) AS (via, {member})")
+        crowds = lookup(memberships, sizes.where("size > 2"), group, "left_semi")
+        links = [scratch.keep(couples.distinct()), scratch.keep(crowds.select(*group, member))]
+
+        nobody = f"nullif({member}, {member}) AS via"
+        recent, settled = [scratch.keep(origins.selectExpr(member, "0 AS hops", nobody))], []
+        for hops in itertools.count(1):
+            couples, crowds = links
+            frontier = recent[-1].selectExpr(f"{member} AS via")
+            entered = crowds.withColumnRenamed(member, "via").join(frontier, "via", "left_semi")
+            through = lookup(crowds, entered.groupBy(*group).agg(F.min("via").alias("via")), group)
+            offers = couples.join(frontier, "via", "left_semi").union(through.select("via", member))
+            # A neighbour of the frontier is at most one hop nearer than the frontier itself.
+            new = offers.join(union_all(recent[-2:]), member, "left_anti").groupBy(member)
+            reached, counted = scratch.keep_counted(
+                new.agg(F.lit(hops).alias("hops"), F.min("via").alias("via"))
+            )
+            if not counted["rows"]:
+                return scratch.result(union_all([*settled, *recent]))
+            if len(recent) == HOPS_PER_PRUNING:
+                settled.append(scratch.keep(union_all(recent)))
+                left = (rows.join(settled[-1], member, "left_anti") for rows in links)
+                kept = [scratch.keep(rows.select(*old.columns)) for rows, old in zip(left, links)]
+                scratch.release(*links, *recent)
+                links, recent = kept, []
+            recent.append(reached)
 
 
 def _roots_within_chunks(links: DataFrame) -> DataFrame:

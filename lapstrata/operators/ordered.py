@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from lapstrata.functions.sql_text import listed
 from lapstrata.operators.joins import lookup
 
-# An id counts as crowded from this many rows on. Only the heaviest are singled out, which leaves
-# every other id with less than a thousandth of all rows.
+# An id counts as crowded from this many rows on. If more are than a condition can list, all ids are
+# treated as crowded.
 CROWDED_ROWS = 100_000
 MAX_CROWDED_IDS = 1_000
 POSITIONS_PER_SLICE = 4_096
@@ -35,7 +35,9 @@ def crowded_ids(rows: DataFrame, column: str) -> str | None:
     It only steers how work is spread; results are the same whichever ids it picks.
     """
     sizes = rows.groupBy(column).count().dropna().where(f"count >= {CROWDED_ROWS}")
-    heaviest = sizes.orderBy(F.desc("count")).take(MAX_CROWDED_IDS)
+    heaviest = sizes.orderBy(F.desc("count")).take(MAX_CROWDED_IDS + 1)
+    if len(heaviest) > MAX_CROWDED_IDS:
+        return "true"
     return f"{column} IN ({', '.join(str(row[column]) for row in heaviest)})" if heaviest else None
 
 

@@ -81,12 +81,14 @@ def test_totals_behind_leave_out_ties(spark, crowded):
     assert rows_of(totals) == sorted(expected)
 
 
-def test_only_the_heaviest_ids_count_as_crowded(spark, monkeypatch):
+def test_no_crowded_id_is_left_out_however_many_there_are(spark, monkeypatch):
     rows = report_frame(spark, zip([1] * 5 + [2] * 4 + [3] * 3 + [4] + [None] * 9), "id int")
     assert ordered.crowded_ids(rows, "id") is None
     monkeypatch.setattr(ordered, "CROWDED_ROWS", 3)
+    monkeypatch.setattr(ordered, "MAX_CROWDED_IDS", 3)
+    assert ordered.crowded_ids(rows, "id") == "id IN (1, 2, 3)"
     monkeypatch.setattr(ordered, "MAX_CROWDED_IDS", 2)
-    assert ordered.crowded_ids(rows, "id") == "id IN (1, 2)"
+    assert ordered.crowded_ids(rows, "id") == "true"
 
 
 def test_equal_scores_share_a_standing_and_leave_a_gap(spark):
@@ -171,7 +173,7 @@ def test_components_are_found_however_little_a_task_sees(spark, monkeypatch, lin
 def test_distances_equal_a_breadth_first_search(spark):
     origin, memberships = tangled_memberships()
     expected = routes_by_hand(neighbours_in(memberships), origin)
-    assert max(hops for hops, _ in expected.values()) > 2 * graph.STEPS_PER_WRITE
+    assert max(hops for hops, _ in expected.values()) > 2 * graph.HOPS_PER_PRUNING
 
     frame = report_frame(spark, memberships, "team int, car bigint")
     origins = report_frame(spark, [(origin,)], "car bigint")
