@@ -24,7 +24,9 @@ BUCKET_BYTES = 24 << 20
 HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 1 << 16
 
-_SIGHTING = np.dtype([("key", "i8"), ("owner", "i8"), ("place", "i4"), ("repeated", "?")])
+# The fields that vary least within a packet lie side by side, where they compress best.
+_SIGHTING = np.dtype([("key", "i8"), ("place", "i4"), ("repeated", "?"), ("owner", "i8")])
+_PLACE = np.dtype([("place", "i4"), ("owner", "i8")])
 
 # For a batch of rows: unsigned keys, a hash of each that picks its bucket, its owner and place.
 Sightings = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
@@ -48,15 +50,23 @@ def deliver(
     dtype: np.dtype,
     work: Callable[[int, np.ndarray], Columns],
     columns: str = PACKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Apply ``work`` to each address and all the records sent to it, which come in no order."""
+    """Apply ``work`` to each address and all the records sent to it, which come in no order.
+
+    If the addresses count so many ``buckets``, each gets a task of its own.
+    """
     schema = arrow_schema(columns)
 
     def run(arrived: pa.Table) -> pa.Table:
         records = unpack(arrived["records"].combine_chunks(), dtype)
         return pa.Table.from_pydict(work(arrived["address"][0].as_py(), records), schema)
 
-    return packets.groupBy("address").applyInArrow(run, columns)
+    if buckets is None:
+        return packets.groupBy("address").applyInArrow(run, columns)
+    dealt = packets.withColumn("task", F.pmod("address", F.lit(buckets)).cast("int"))
+    dealt = dealt.repartitionById(buckets, "task")
+    return dealt.groupBy("task", "address").applyInArrow(run, columns)
 
 
 def bucket_count(spark: SparkSession, records: int, dtype: np.dtype) -> int:
@@ -65,7 +75,7 @@ def bucket_count(spark: SparkSession, records: int, dtype: np.dtype) -> int:
 
 
 def repeated_places(rows: DataFrame, sightings: Sightings, expected: int) -> DataFrame:
-    """Each ``owner`` with the ``places``, as packets of int32, whose key is sighted twice or more.
+    """Each ``owner`` with the ``places``, as bytes of int32, whose key is sighted twice or more.
 
     A key that is already known to repeat needn't meet its copies. That holds for repeats within a
     batch, and for the commonest keys of a sample of the rows, so no bucket fills up with one key.
@@ -98,11 +108,15 @@ def repeated_places(rows: DataFrame, sightings: Sightings, expected: int) -> Dat
         order, _, alone = _by_key(records)
         repeated = records["repeated"].copy()
         repeated[order[~alone]] = True
-        return pack(records["owner"][repeated], records["place"][repeated])
+        found = np.empty(repeated.sum(), _PLACE)
+        found["place"], found["owner"] = records["place"][repeated], records["owner"][repeated]
+        return pack(mix(found["owner"].view(np.uint64)) % buckets, found)
+
+    def gather(_: int, found: np.ndarray) -> Columns:
+        return pack(found["owner"].copy(), found["place"].copy())
 
-    answers = deliver(map_texts(rows, send, PACKETS), _SIGHTING, answer)
-    by_owner = answers.groupBy(F.col("address").alias("owner"))
-    return by_owner.agg(F.collect_list("records").alias("places"))
+    answers = deliver(map_texts(rows, send, PACKETS), _SIGHTING, answer, buckets=buckets)
+    return deliver(answers, _PLACE, gather, buckets=buckets).toDF("owner", "places")
 
 
 def _by_key(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapstrata.frames import Scratch
-from lapstrata.llm.arrays import binary_array, bounds_of, excerpts, flat_bytes, list_array, runs
+from lapstrata.llm.arrays import binary_array, excerpts, flat_bytes, list_array, runs
 from lapstrata.llm.documents import KEY_TYPE, document_key, text_bytes
 from lapstrata.llm.hashing import range_hashes
-from lapstrata.llm.packets import repeated_places, unpack
+from lapstrata.llm.packets import repeated_places
 from lapstrata.llm.phrases import MIN_WINDOW_BYTES, Phrases, anchor_choices
 from lapstrata.llm.suffix_array import adjacent_prefixes
 from lapstrata.llm.tasks import SLICE_BYTES, Columns, map_batches, map_texts, text_slices, workspace
@@ -120,11 +120,10 @@ def _stretches(texts: DataFrame, window: int, scratch: Scratch) -> tuple[DataFra
     return kept
 
 
-def _until_unique(phrases: Phrases, places: pa.ListArray) -> np.ndarray:
+def _until_unique(phrases: Phrases, places: pa.Array) -> np.ndarray:
     """How many phrases from each anchor on are repeated, given the places of those per text."""
-    packets = places.flatten()
-    counts = np.diff(flat_bytes(packets)[1][bounds_of(places.value_lengths().to_numpy())]) // 4
-    repeated = np.repeat(phrases.anchor_bounds[:-1], counts) + unpack(packets, np.int32)
+    data, bounds = flat_bytes(places)
+    repeated = np.repeat(phrases.anchor_bounds[:-1], np.diff(bounds) // 4) + data.view(np.int32)
     numbers = np.arange(len(phrases.anchors))
     next_unique = numbers.copy()
     # Segments whose owner hashes collide get each other's places too, which only keeps more text.
@@ -167,7 +166,7 @@ def _repeated_spans(blocks: DataFrame, total_bytes: int, window: int) -> DataFra
         for batch in batches:
             for row in range(len(batch)):
                 phrases, repeated, _ = _Verdicts.of(batch, row, window)
-                repeated[unpack(batch["places"].slice(row, 1).flatten(), np.int32)] = True
+                repeated[np.frombuffer(batch["places"][row].as_py() or b"", np.int32)] = True
                 first, end = runs(repeated)
                 stretch = np.searchsorted(phrases.bounds, first, "right") - 1
                 shift = batch["starts"][row].values.to_numpy()[stretch] - phrases.bounds[stretch]

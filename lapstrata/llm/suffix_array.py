@@ -159,7 +159,7 @@ def _named_triples(text: DataFrame, size: int, scratch: Scratch) -> DataFrame:
             names = (bucket << 32) + 1 + np.unique(records["key"], return_inverse=True)[1]
         return _answers(records["block"], records["slot"], names)
 
-    return scratch.keep(_gathered(deliver(source.send(route), _TRIPLE, name)))
+    return scratch.keep(_gathered(deliver(source.send(route), _TRIPLE, name, buckets=buckets)))
 
 
 def _merged(
@@ -195,8 +195,11 @@ def _merged(
         twice = near[find_sorted(splitters.value[1], near_keys)[0]]
         return pack(np.append(addresses, addresses[twice] + 1), np.append(records, records[twice]))
 
+    def sort(bucket: int, records: np.ndarray) -> Columns:
+        return visit(bucket, _merge(records))
+
     packets = _Source(ranked, np.arange, suffixes, dtype).send(route)
-    return deliver(packets, dtype, lambda bucket, records: visit(bucket, _merge(records)))
+    return deliver(packets, dtype, sort, buckets=buckets)
 
 
 def _merge(suffixes: np.ndarray) -> np.ndarray:
