@@ -42,12 +42,23 @@ class BytePairCodec:
         self._ranks = spark.sparkContext.broadcast(Ranks(Path(ranks_path).read_bytes()))
         self._pattern = regex.compile(pattern)
 
-    def encode(self, docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+    def encode(
+        self, docs: DataFrame, chunking: Chunking = Chunking(), round_trip: bool = False
+    ) -> DataFrame:
         """For each row: ``doc_id`` and the ``ids`` of its whole text.
 
+        With ``round_trip`` the ids are also ``decoded``. That equals applying ``decode``, but
+        spares every task a second Python process.
+
         A null or empty text has no ids. Each row is reported, whether its id is null or repeated.
         Other columns are ignored.
         """
+
+        def encode_whole(batch: pa.RecordBatch) -> Columns:
+            ids = self._ids(self._pattern.findall(text.as_py()) for text in batch["text"])
+            decoded = {"decoded": self._ranks.value.decode(ids)} if round_trip else {}
+            return {"doc_id": batch["doc_id"], "ids": ids, **decoded}
+
         short, long = chunking.divide(docs)
         with workspace(docs.sparkSession, "bpe") as scratch:
             chunks = spliced_chunks(long, self._survey, chunking, scratch)
@@ -57,7 +68,10 @@ class BytePairCodec:
             joined = scratch.result(encoded.groupBy("digest").agg(in_order))
         stitched = lookup(long.select("doc_id", "digest"), joined, ["digest"]).drop("digest")
         columns = "doc_id bigint, ids array<int>"
-        return map_texts(short, self._encode_whole, columns, ENCODING_BYTES).unionByName(stitched)
+        if round_trip:
+            columns += ", decoded binary"
+            stitched = stitched.withColumn("decoded", self.decode(F.col("ids")))
+        return map_texts(short, encode_whole, columns, ENCODING_BYTES).unionByName(stitched)
 
     def decode(self, ids: Column) -> Column:
         """The bytes of an array of ids. A part of a text's ids needn't give valid UTF-8.
@@ -79,10 +93,6 @@ class BytePairCodec:
         sure = max(0, len(lengths) - UNSURE_PIECES)
         return Survey(bounds_of(lengths)[:sure], np.arange(sure), len(lengths))
 
-    def _encode_whole(self, batch: pa.RecordBatch) -> Columns:
-        split = (self._pattern.findall(text.as_py()) for text in batch["text"])
-        return {"doc_id": batch["doc_id"], "ids": self._ids(split)}
-
     def _encode_chunks(self, batch: pa.RecordBatch) -> Columns:
         chunks = zip(*batch.select(["text", "begin", "units"]).to_pydict().values())
         owned = (self._pattern.findall(text, begin)[:units] for text, begin, units in chunks)

@@ -100,11 +100,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, with a digest of the ids and of the bytes."""
     codec = BytePairCodec(spark, tokenizer_file(RANKS))
-    return codec.encode(read_table(spark, data_dir, "documents")).select(
+    return codec.encode(read_table(spark, data_dir, "documents"), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

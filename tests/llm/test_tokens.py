@@ -81,7 +81,8 @@ def test_stitched_ids_equal_whole_ids_and_decode_to_the_text(spark, rows, name):
 def test_a_huge_text_with_a_huge_word(spark, tmp_path):
     text = f"{prose(200_000, 1)} {'abc' * 20_000} {prose(9000, 2)}"
     docs, ids = documents(spark, [(1, text)]), library(queries.RANKS)(text)
-    assert rows_of(BytePairCodec(spark, tokenizer_file(queries.RANKS)).encode(docs)) == [(1, ids)]
+    codec = BytePairCodec(spark, tokenizer_file(queries.RANKS))
+    assert rows_of(codec.encode(docs, round_trip=True)) == [(1, ids, text.encode())]
     assert count_tokens(docs, tokenizer_file(queries.TOKENIZER)).first().n_tokens == len(ids)
     assert stored(spark, docs, tmp_path) == [(1, 0, [*ids, 0])]
 
