@@ -53,11 +53,11 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``ids``, none for a null or empty text, and a digest of what they decode to."""
     codec = BytePairCodec(spark, tokenizer_file(RANKS))
-    return codec.encode(docs).select(
+    return codec.encode(docs, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         "ids",
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
