@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapstrata.llm.arrays import bounds_of, portions
-from lapstrata.llm.chunks import Chunking, Survey, spliced_chunks
+from lapstrata.llm.chunks import Chunking, Scan, spliced_chunks
 from lapstrata.llm.merges import Ranks
 from lapstrata.llm.tasks import Columns, map_texts, supply_workers, workspace
 from lapstrata.operators.joins import lookup
@@ -61,7 +61,7 @@ class BytePairCodec:
 
         short, long = chunking.divide(docs)
         with workspace(docs.sparkSession, "bpe") as scratch:
-            chunks = spliced_chunks(long, self._survey, chunking, scratch)
+            chunks = spliced_chunks(long, self._scan, chunking, scratch)
             columns = "digest binary, number int, ids array<int>"
             encoded = map_texts(chunks, self._encode_chunks, columns, ENCODING_BYTES)
             in_order = F.expr("flatten(sort_array(collect_list((number, ids))).ids) AS ids")
@@ -88,10 +88,10 @@ class BytePairCodec:
 
         return decoded(F.coalesce(ids, F.array()))
 
-    def _survey(self, text: str) -> Survey:
+    def _scan(self, text: str) -> Scan:
         lengths = np.fromiter(map(len, self._pattern.findall(text)), np.int64)
         sure = max(0, len(lengths) - UNSURE_PIECES)
-        return Survey(bounds_of(lengths)[:sure], np.arange(sure), len(lengths))
+        return Scan(bounds_of(lengths)[:sure], np.arange(sure), len(lengths))
 
     def _encode_chunks(self, batch: pa.RecordBatch) -> Columns:
         chunks = zip(*batch.select(["text", "begin", "units"]).to_pydict().values())

@@ -1,6 +1,6 @@
 """Splitting huge texts over many tasks for work that normally runs from left to right.
 
-A text is cut into overlapping chunks, which are surveyed independently. A survey names the
+A text is cut into overlapping chunks, which are scanned independently. A scan names the
 boundaries that it can vouch for. Two neighbours are spliced at the first boundary that both name,
 and a text with a seam that has none is cut again with a wider overlap. At worst it ends up as one
 chunk, so the result never depends on the chunking.
@@ -50,7 +50,7 @@ class Chunking:
         return texts.where(~is_long), texts.where(is_long).withColumn("digest", digest)
 
 
-class Survey(NamedTuple):
+class Scan(NamedTuple):
     """A chunk's reliable boundaries in characters, the units before each, and all its units."""
 
     boundaries: np.ndarray
@@ -59,7 +59,7 @@ class Survey(NamedTuple):
 
 
 def spliced_chunks(
-    texts: DataFrame, survey: Callable[[str], Survey], chunking: Chunking, scratch: Scratch
+    texts: DataFrame, scan: Callable[[str], Scan], chunking: Chunking, scratch: Scratch
 ) -> DataFrame:
     """The chunks of each distinct ``digest``: ``number``, ``text``, ``begin`` and ``units``.
 
@@ -69,9 +69,9 @@ def spliced_chunks(
     spliced = []
     while True:
         chunks = _cut(texts, chunking).dropDuplicates(["digest", "number"])
-        surveyed = scratch.keep(_surveyed(chunks, survey, chunking))
-        seams, counted = scratch.keep_counted(_seams(surveyed), failed="count_if(failed)")
-        chunks = surveyed.select("digest", "number", "text")
+        scanned = scratch.keep(_scanned(chunks, scan, chunking))
+        seams, counted = scratch.keep_counted(_seams(scanned), failed="count_if(failed)")
+        chunks = scanned.select("digest", "number", "text")
         spliced.append(chunks.join(seams.where("NOT failed").drop("failed"), ["digest", "number"]))
         if not counted["failed"]:
             return union_all(spliced)
@@ -97,34 +97,34 @@ def _cut(texts: DataFrame, chunking: Chunking) -> DataFrame:
     return map_batches(texts.select("digest", "text"), cut, columns)
 
 
-def _surveyed(chunks: DataFrame, survey: Callable[[str], Survey], chunking: Chunking) -> DataFrame:
+def _scanned(chunks: DataFrame, scan: Callable[[str], Scan], chunking: Chunking) -> DataFrame:
     """Chunks with maps from the boundaries in their two overlaps to the units before those."""
 
-    def within(found: Survey, start: int) -> list[tuple[int, int]]:
+    def within(found: Scan, start: int) -> list[tuple[int, int]]:
         zone = slice(*np.searchsorted(found.boundaries, [start, start + chunking.overlap]))
         places = found.boundaries[zone] - start
         return list(zip(places.tolist(), found.units_before[zone].tolist()))
 
     def run(batch: pa.RecordBatch) -> Columns:
-        surveys = [survey(text) for text in batch["text"].to_pylist()]
+        scans = [scan(text) for text in batch["text"].to_pylist()]
         return {
             **dict(zip(batch.column_names, batch.columns)),
-            "head": [within(found, 0) for found in surveys],
-            "tail": [within(found, chunking.step) for found in surveys],
-            "total": [found.units for found in surveys],
+            "head": [within(found, 0) for found in scans],
+            "tail": [within(found, chunking.step) for found in scans],
+            "total": [found.units for found in scans],
         }
 
     overlaps = "head map<int, int>, tail map<int, int>, total int"
     return map_texts(chunks, run, f"digest binary, number int, text string, {overlaps}")
 
 
-def _seams(surveyed: DataFrame) -> DataFrame:
+def _seams(scanned: DataFrame) -> DataFrame:
     """What each chunk owns, and whether any seam of its text has ``failed``."""
     whole = Window.partitionBy("digest")
     in_order = whole.orderBy("number")
     common = F.array_intersect(F.map_keys(F.lag("tail").over(in_order)), F.map_keys("head"))
     return (
-        surveyed.drop("text")
+        scanned.drop("text")
         .withColumn("begin", F.when(F.col("number") == 0, 0).otherwise(F.array_min(common)))
         .withColumn("end", F.lead("begin").over(in_order))
         .select(

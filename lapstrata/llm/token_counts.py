@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapstrata.llm.chunks import Chunking, Survey, spliced_chunks
+from lapstrata.llm.chunks import Chunking, Scan, spliced_chunks
 from lapstrata.llm.tasks import Columns, map_texts, workspace
 from lapstrata.llm.vocabularies import ENCODING_BYTES, broadcast_tokenizer
 from lapstrata.operators.joins import lookup
@@ -41,18 +41,18 @@ def count_tokens(
         columns = "doc_id bigint, n_bytes bigint, n_tokens bigint"
         return map_texts(texts.select("doc_id", "text", n_bytes), count, columns, ENCODING_BYTES)
 
-    def survey(text: str) -> Survey:
+    def scan(text: str) -> Scan:
         starts, ends = np.array(tokenizer.value.offsets(text), np.int64).reshape(-1, 2).T
         stable = np.array([cut.start() for cut in tokenizer.value.stable_cut.finditer(text)], int)
         before = np.searchsorted(starts, stable)
         unspanned = np.append(0, ends)[before] <= stable
-        return Survey(stable[unspanned], before[unspanned], len(starts))
+        return Scan(stable[unspanned], before[unspanned], len(starts))
 
     short, long = chunking.divide(docs)
     if not tokenizer.value.stable_cut:
         return in_one_piece(short).unionByName(in_one_piece(long))
     with workspace(docs.sparkSession, "token-counts") as scratch:
-        chunks = spliced_chunks(long, survey, chunking, scratch)
+        chunks = spliced_chunks(long, scan, chunking, scratch)
         totals = scratch.result(chunks.groupBy("digest").agg(F.sum("units").alias("n_tokens")))
     spliced = lookup(long.select("doc_id", n_bytes, "digest"), totals, ["digest"])
     return in_one_piece(short).unionByName(spliced.drop("digest"))
