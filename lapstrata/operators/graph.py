@@ -19,6 +19,7 @@ from lapstrata.operators.joins import lookup
 
 # How many Arrow batches of links a task holds at once; about a million links by default.
 BATCHES_PER_CHUNK = 100
+LINKS_PER_TASK = 250_000
 HOPS_PER_PRUNING = 8
 
 
@@ -47,11 +48,13 @@ def linked_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         kept, counted = scratch.keep_counted(proper.distinct())
         return kept, counted["rows"]
 
-    links, _ = keep_proper(links)
+    links, remaining = keep_proper(links)
     merges = []
     for salt in itertools.count():
         best_offer = F.expr(f"min_by(root, xxhash64(root, {salt})) AS component")
-        merged = scratch.keep(_roots_within_chunks(links).groupBy("node").agg(best_offer))
+        # Fuller chunks contract more, so a graph in many small files isn't left scattered.
+        chunks = links.coalesce(1 + remaining // LINKS_PER_TASK)
+        merged = scratch.keep(_roots_within_chunks(chunks).groupBy("node").agg(best_offer))
         merges.append(merged)
         moved = links
         for end, other in (("a", "b"), ("b", "a")):
