@@ -7,19 +7,20 @@
 3. Nodes that meet in a list are filtered by the estimate from the sketch of their union.
 4. The survivors are verified on their full sets of shingles, and links form components.
 
-No list is expanded into all its pairs. Its members first meet one pivot, which joins a crowd of
-near copies in linear time. What that leaves in different components is compared in bounded tiles.
+No list is expanded into all its pairs. Its members meet its most central one, the pivot, which
+joins a crowd of near copies in linear time. Those that this leaves in different components are
+compared exactly, in tiles of bounded size that each give only the links needed to join them.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
@@ -37,7 +38,10 @@ from lapstrata.operators.joins import lookup
 # How many standard errors an estimate may fall short of the threshold. With the default settings
 # a pair exactly at the threshold is lost less than once in ten million times, a closer one less.
 ESTIMATE_SLACK = 6
-TILE_ROWS = 256
+# A side of a tile has about this many rows, where a large set counts as several.
+TILE_ROWS = 512
+SHINGLES_PER_ROW = 2048
+COLUMNS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -57,6 +61,23 @@ class Similarity:
         if min(self.shingle_words, self.sketch_size) < 1 or not 0 < self.min_percent <= 100:
             raise ValueError(f"unusable settings: {self}")
 
+    def suffices(self, common, size_a, size_b):
+        """Whether so many common shingles link two sets; for numbers, arrays and columns alike."""
+        return 100 * common >= self.min_percent * (size_a + size_b - common)
+
+    def links(self, text_a: bytes, text_b: bytes) -> bool:
+        """Whether two texts with words are linked, judged by the words themselves."""
+        a, b = (_shingle_set(text, self.shingle_words) for text in (text_a, text_b))
+        return self.suffices(len(a & b), len(a), len(b))
+
+    def hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """The distinct hashes of each text's shingles, in ascending order."""
+        words = Words.of(texts, WHITE_SPACE)
+        starts, bounds = words.run_starts(self.shingle_words)
+        shingles = words.run_hashes(self.shingle_words)[starts]
+        ordered = (np.sort(shingles[first:end]) for first, end in pairwise(bounds))
+        return [values[is_first(values)] for values in ordered]
+
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
@@ -98,7 +119,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(document_key(docs), text_bytes(docs))
     with workspace(docs.sparkSession, "near-duplicates") as scratch:
         members, nodes = _distinct_sets(texts, similarity, scratch)
-        components = _LinkSearch(texts, nodes, similarity, scratch).components()
+        components = _components(texts, nodes, similarity, scratch)
         placed = lookup(members.where("node IS NOT NULL"), components, ["node"], "left")
         placed = placed.selectExpr("doc", "size", "coalesce(component, node) AS component")
         first = F.expr("min(struct(doc.doc_id IS NULL, doc)).doc AS first")
@@ -121,11 +142,7 @@ def _distinct_sets(
     """Each row's node, null for an empty set, and each node's sketch with a document of it."""
 
     def sketch(batch: pa.RecordBatch) -> Columns:
-        words = Words.of(batch["text"], WHITE_SPACE)
-        starts, bounds = words.run_starts(similarity.shingle_words)
-        shingles = words.run_hashes(similarity.shingle_words)[starts]
-        ordered = (np.sort(shingles[first:end]) for first, end in pairwise(bounds))
-        sets = [values[is_first(values)] for values in ordered]
+        sets = similarity.hashed_sets(batch["text"])
         lowest = [values[: similarity.sketch_size] for values in sets]
         return {
             "doc": batch["doc"],
@@ -144,151 +161,145 @@ def _distinct_sets(
     return members, nodes
 
 
-class _LinkSearch:
-    """Finds enough verified links among distinct sets to know their components."""
-
-    def __init__(
-        self, texts: DataFrame, nodes: DataFrame, similarity: Similarity, scratch: Scratch
-    ):
-        self._similarity = similarity
-        self._scratch = scratch
-        self._lists = scratch.keep(self._inverted_lists(nodes))
-        listed = nodes.join(self._lists, "node", "left_semi")
-        with_texts = lookup(texts, listed.select("doc", "node"), ["doc"]).select("node", "text")
-        self._texts = scratch.keep(with_texts.dropDuplicates(["node"]))
-        self._sketches = scratch.keep(listed.select("node", "size", "sketch"))
-        self._links = self._lists.selectExpr("node AS a", "node AS b").limit(0)
-        scratch.release(nodes)
-
-    def components(self) -> DataFrame:
-        """The ``component`` of each ``node`` that has a link."""
-        lists, open_before = self._lists, math.inf
-        while True:
-            led = self._with_pivots(lists)
-            star = led.where(f"component != pivot.component AND {self._fit('size', 'pivot.size')}")
-            pairs = star.selectExpr("pivot.node AS a", "node AS b").distinct()
-            components = self._link(self._beside(pairs, self._sketches).where(self._promising()))
-            others = led.where("node != pivot.node").select("value", "previous", "node", "size")
-            unsettled, counted = self._scratch.keep_counted(
-                self._unsettled(others, components), pairs="sum(if(outsider, members, 0))"
-            )
-            self._scratch.release(lists)
-            lists = unsettled
-            if not counted["rows"]:
-                return components
-            # New pivots pay while many pairs are open and the last ones closed at least half.
-            if not TILE_ROWS * counted["rows"] < counted["pairs"] <= open_before / 2:
-                return self._link(self._promising_rest(lists))
-            open_before = counted["pairs"]
-
-    def _inverted_lists(self, nodes: DataFrame) -> DataFrame:
-        """The entries ``value``, ``node`` of all lists with several members.
-
-        In the order of rarity, the first value that two sketches share is followed by all others
-        that they share. So a value needs no entry if fewer than the required overlap follow it.
-        ``previous`` is the node's next rarer value among those that other sketches have too.
-        """
-        retained = nodes.select("node", "size", F.explode("sketch").alias("value"))
-        shared = retained.groupBy("value").count().where("count > 1")
-        commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "value")
-        entries = (
-            lookup(retained, shared, ["value"])
-            .withColumn("remaining", F.row_number().over(commonest_first))
-            .withColumn("previous", F.lead("value").over(commonest_first))
-            .where(f"remaining >= {required_overlap('size', self._similarity)}")
-            .selectExpr("value", "previous", "node", "size", "node AS component")
-        )
-        entries = self._scratch.keep(entries)
-        return lookup(
-            entries, entries.groupBy("value").count().where("count > 1"), ["value"], "left_semi"
-        )
-
-    @staticmethod
-    def _with_pivots(lists: DataFrame) -> DataFrame:
-        """Pivots are drawn in one order for all lists, so a crowd's lists mostly agree on one."""
-        pivot = F.expr("min_by(struct(node, size, component), xxhash64(node)) AS pivot")
-        return lookup(lists, lists.groupBy("value").agg(pivot), ["value"])
-
-    @staticmethod
-    def _unsettled(entries: DataFrame, components: DataFrame) -> DataFrame:
-        """The lists that span components. An ``outsider`` isn't in its list's largest one."""
-        entries = lookup(entries, components, ["node"], "left")
-        entries = entries.withColumn("component", F.coalesce("component", "node"))
-        shares = entries.groupBy("value", "component").count()
-        mixed = shares.groupBy("value").agg(
-            F.count("*").alias("components"),
-            F.sum("count").alias("members"),
-            F.expr("max(struct(count, component)).component AS largest"),
-        )
-        return lookup(entries, mixed.where("components > 1"), ["value"]).select(
-            *entries.columns, "members", F.expr("component != largest AS outsider")
-        )
-
-    def _promising_rest(self, lists: DataFrame) -> DataFrame:
-        """Compare each outsider with the members of its list that are in other components.
-
-        Two nodes with the same previous value have met in that value's list already.
-        """
-        entries = lookup(lists, self._sketches.drop("size"), ["node"])
-        fields = ("node", "size", "component", "previous", "outsider", "sketch")
-
-        def side(rows: DataFrame, name: str) -> DataFrame:
-            return rows.select("value", *(F.col(own).alias(f"{own}_{name}") for own in fields))
-
-        left, right = side(entries.where("outsider"), "a"), side(entries, "b")
-        left, right = tiled(left, right, ["value"], TILE_ROWS)
-        met = left.join(right, ["value", *TILE]).where(f"""
-            component_a != component_b AND (node_a < node_b OR NOT outsider_b)
-            AND (previous_a = previous_b) IS NOT TRUE AND {self._promising()}
-        """)
-        ends = ("least(node_a, node_b) AS a", "greatest(node_a, node_b) AS b")
-        return met.selectExpr(*ends).distinct()
-
-    def _fit(self, size_a: str, size_b: str) -> str:
-        """SQL for whether sets of two sizes can be similar enough."""
-        sizes = f"{size_a}, {size_b}"
-        return f"100 * least({sizes}) >= {self._similarity.min_percent} * greatest({sizes})"
-
-    def _promising(self) -> str:
-        """SQL for whether enough of the k lowest values of a pair's union are in both sketches."""
-        required = ", ".join(required_overlap(f"size_{end}", self._similarity) for end in "ab")
-        common = "array_intersect(sketch_a, sketch_b)"
-        union = "sort_array(array_union(sketch_a, sketch_b))"
-        lowest = f"slice({union}, 1, {self._similarity.sketch_size})"
-        return f"""
-            {self._fit("size_a", "size_b")} AND size({common}) >= greatest({required})
-            AND size(array_intersect({common}, {lowest})) >= greatest({required})
-        """
-
-    def _link(self, pairs: DataFrame) -> DataFrame:
-        """Verify pairs on their full sets, and return the components of all links so far."""
-        similarity = self._similarity
-
-        def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            shingles = lru_cache(2)(lambda text: _shingle_set(text, similarity.shingle_words))
-            for batch in batches:
-                linked = []
-                for text_a, text_b in zip(batch["text_a"], batch["text_b"]):
-                    a, b = shingles(text_a.as_py()), shingles(text_b.as_py())
-                    common = len(a & b)
-                    union = len(a) + len(b) - common
-                    linked.append(100 * common >= similarity.min_percent * union)
-                yield {end: batch[end].filter(pa.array(linked, pa.bool_())) for end in "ab"}
-
-        with_texts = self._beside(pairs.select("a", "b"), self._texts)
-        verified = self._scratch.keep(map_batches(with_texts, verify, "a bigint, b bigint"))
-        self._links = self._links.union(verified)
-        return linked_components(self._links, self._scratch)
-
-    @staticmethod
-    def _beside(pairs: DataFrame, details: DataFrame) -> DataFrame:
-        """Pairs with the details of both nodes. A pivot's come last, so no shuffle repeats them."""
-        for end in "ba":
-            renamed = details.toDF(*(f"{name}_{end}" for name in details.columns))
-            pairs = lookup(pairs, renamed.withColumnRenamed(f"node_{end}", end), [end])
-        return pairs
-
-
+def _components(
+    texts: DataFrame, nodes: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """The ``component`` of each ``node`` that has a link."""
+    stars = _stars(nodes, similarity, scratch)
+    involved = stars.select(F.explode(F.array("pivot", "node")).alias("node")).distinct()
+    listed = scratch.keep(nodes.join(involved, "node", "left_semi"))
+    scratch.release(nodes)
+    texts = lookup(texts, listed.select("doc", "node"), ["doc"]).select("node", "text")
+    texts = scratch.keep(texts.dropDuplicates(["node"]))
+
+    sizes = F.col("size"), F.col("pivot_size")
+    fitting = stars.where(similarity.suffices(F.least(*sizes), *sizes))
+    promising = _with_both(fitting, listed, "sketch").where(_estimate_suffices(similarity))
+    verified = _verified(_with_both(promising.select("pivot", "node"), texts, "text"), similarity)
+    components = linked_components(verified, scratch)
+
+    unsettled = scratch.keep(_unsettled(stars, components))
+    bridges, counted = scratch.keep_counted(_bridges(unsettled, texts, similarity))
+    if not counted["rows"]:
+        return components
+    joined = linked_components(bridges, scratch)
+    relabelled = lookup(components, joined.toDF("component", "label"), ["component"], "left")
+    return relabelled.selectExpr("node", "coalesce(label, component) AS component").union(
+        joined.join(components, "node", "left_anti")
+    )
+
+
+def _stars(nodes: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Each ``pivot`` of inverted lists with each other ``node`` in those, and their sizes.
+
+    In the order of rarity, the first value that two sketches share is followed by all others that
+    they share. So a value needs no entry if fewer than the required overlap follow it. A list's
+    pivot is the member whose values the most sketches have.
+    """
+    retained = nodes.select("node", "size", F.explode("sketch").alias("value"))
+    shared = retained.groupBy("value").count().where("count > 1")
+    sketch = Window.partitionBy("node")
+    entries = scratch.keep(
+        lookup(retained, shared, ["value"])
+        .withColumn("remaining", F.row_number().over(sketch.orderBy(F.desc("count"), "value")))
+        .withColumn("company", F.sum(F.log("count")).over(sketch))
+        .where(f"remaining >= {required_overlap('size', similarity)}")
+        .select("value", "company", "node", "size")
+    )
+    pivots = entries.groupBy("value").agg(F.max(F.struct("company", "node", "size")).alias("top"))
+    stars = scratch.keep(
+        lookup(entries, pivots, ["value"])
+        .where("node != top.node")
+        .selectExpr("top.node AS pivot", "top.size AS pivot_size", "node", "size")
+        .distinct()
+    )
+    scratch.release(entries)
+    return stars
+
+
+def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
+    """Add a column of the node and of the pivot. That comes last, so no shuffle repeats it."""
+    details = nodes.select("node", column)
+    of_pivots = details.toDF("pivot", f"pivot_{column}")
+    return lookup(lookup(pairs, details, ["node"]), of_pivots, ["pivot"])
+
+
+def _estimate_suffices(similarity: Similarity) -> str:
+    """SQL for whether enough of the k lowest values of a pair's union are in both sketches."""
+    required = ", ".join(required_overlap(size, similarity) for size in ("size", "pivot_size"))
+    lowest = f"slice(sort_array(array_union(sketch, pivot_sketch)), 1, {similarity.sketch_size})"
+    common = f"array_intersect(array_intersect(sketch, pivot_sketch), {lowest})"
+    return f"size({common}) >= greatest({required})"
+
+
+def _verified(pairs: DataFrame, similarity: Similarity) -> DataFrame:
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            texts = zip(batch["pivot_text"], batch["text"])
+            linked = batch.filter([similarity.links(a.as_py(), b.as_py()) for a, b in texts])
+            yield {"a": linked["pivot"], "b": linked["node"]}
+
+    return map_batches(pairs, verify, "a bigint, b bigint")
+
+
+def _unsettled(stars: DataFrame, components: DataFrame) -> DataFrame:
+    """The stars that span components. An ``outsider`` isn't in its star's largest one."""
+    members = lookup(stars, components, ["node"], "left")
+    members = members.selectExpr("pivot", "node", "size", "coalesce(component, node) AS component")
+    shares = members.groupBy("pivot", "component").count()
+    mixed = shares.groupBy("pivot").agg(
+        F.count("*").alias("components"),
+        F.expr("max(struct(count, component)).component AS largest"),
+    )
+    return lookup(members, mixed.where("components > 1"), ["pivot"]).select(
+        *members.columns, F.expr("component != largest AS outsider")
+    )
+
+
+def _bridges(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links between components, from holding each outsider against the members of its star."""
+
+    def search(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([("outsider", "descending"), ("node", "ascending")])
+        outsiders, bodies = tile["outsider"].to_numpy().sum(), tile["text"].combine_chunks()
+        sets = similarity.hashed_sets(bodies)
+        sizes, labels = np.array([*map(len, sets)]), tile["component"].to_numpy().copy()
+        common = _intersections(sets, outsiders)
+        similar = similarity.suffices(common, sizes[:outsiders, None], sizes[outsiders:])
+        bridges = []
+        for a in np.flatnonzero(similar.any(axis=1)):
+            for b in outsiders + np.flatnonzero(similar[a] & (labels[outsiders:] != labels[a])):
+                if labels[a] != labels[b] and similarity.links(*bodies.take([a, b]).to_pylist()):
+                    bridges.append((labels[a], labels[b]))
+                    labels[labels == labels[b]] = labels[a]
+        return pa.table([*np.array(bridges, np.int64).reshape(-1, 2).T], names=["a", "b"])
+
+    weight = F.greatest(F.lit(1), F.col("size") / SHINGLES_PER_ROW)
+    sides = unsettled.where("outsider"), unsettled.withColumn("outsider", F.lit(False))
+    left, right = tiled(*sides, ["pivot"], TILE_ROWS, weight)
+    tiles = lookup(left.unionByName(right), texts, ["node"]).groupBy("pivot", *TILE)
+    return tiles.applyInArrow(search, "a bigint, b bigint")
+
+
+def _intersections(sets: list[np.ndarray], left: int) -> np.ndarray:
+    """How many values each of the first ``left`` sets shares with each of the others."""
+    rows = np.repeat(np.arange(len(sets)), [*map(len, sets)])
+    columns, values = pd.factorize(np.concatenate(sets))
+    seen = np.zeros((2, len(values)), bool)
+    seen[(rows >= left).astype(int), columns] = True
+    on_both_sides = seen.all(axis=0)
+    useful = on_both_sides[columns]
+    rows, columns = rows[useful], (np.cumsum(on_both_sides) - 1)[columns[useful]]
+    common, width = np.zeros((left, len(sets) - left), np.int64), on_both_sides.sum()
+    for first in range(0, width, COLUMNS_AT_ONCE):
+        inside = (columns >= first) & (columns < first + COLUMNS_AT_ONCE)
+        holds = np.zeros((len(sets), min(COLUMNS_AT_ONCE, width - first)), np.float32)
+        holds[rows[inside], columns[inside] - first] = 1
+        common += (holds[:left] @ holds[left:].T).astype(np.int64)
+    return common
+
+
+@lru_cache(2)
 def _shingle_set(text: bytes, length: int) -> set[tuple[bytes, ...]]:
     words = text.lower().split()
     return set(zip(*(words[step:] for step in range(min(length, len(words))))))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapstrata.operators.joins import lookup
@@ -13,17 +13,23 @@ TILE = ("left_block", "right_block")
 
 
 def tiled(
-    left: DataFrame, right: DataFrame, key: Sequence[str], block_rows: int
+    left: DataFrame,
+    right: DataFrame,
+    key: Sequence[str],
+    block_rows: int,
+    weight: Column | int = 1,
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides with the TILE columns added, to be joined or cogrouped on the key and those.
 
-    The rows of a key are dealt into blocks of about ``block_rows``, and each left block meets each
-    right block in a tile of its own. So two rows with one key meet exactly once, and a hot key
-    becomes many tasks. Keys that only one side has are left out.
+    The rows of a key are dealt into blocks of about ``block_rows``, where a row counts as its
+    ``weight``, and each left block meets each right block in a tile of its own. So two rows with
+    one key meet exactly once, and a hot key becomes many tasks. Keys that only one side has are
+    left out.
     """
 
     def blocks(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy(*key).agg(F.ceil(F.count("*") / block_rows).alias(f"{name}s"))
+        count = F.least(F.ceil(F.sum(F.lit(weight)) / block_rows), F.count("*"))
+        return side.groupBy(*key).agg(count.alias(f"{name}s"))
 
     grid = blocks(left, TILE[0]).join(blocks(right, TILE[1]), list(key))
 
