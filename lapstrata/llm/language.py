@@ -48,7 +48,6 @@ EXCERPT_CHARS = (12, 40, 150)
 # One training row in so many calibrates the machines instead of fitting them.
 CALIBRATION_SHARE = 5
 
-_SLAB_CHARS = 1 << 20
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -145,24 +144,16 @@ def gram_vector(text: str) -> Sparse:
 
     Letters are lower-cased, and whatever stands between two words is one space.
     """
-    padded = f" {text} "
-    if len(padded) <= _SLAB_CHARS:
-        indices, counts = np.unique(_grams(padded), return_counts=True)
-    else:
-        slabs = (padded[at : at + _SLAB_CHARS] for at in range(0, len(padded), _SLAB_CHARS))
-        totals = sum(np.bincount(_grams(slab), minlength=1 << FEATURE_BITS) for slab in slabs)
-        indices, counts = np.flatnonzero(totals), totals[totals > 0]
-    return indices, np.sqrt(counts / counts.sum(), dtype=np.float32)
-
-
-def _grams(text: str) -> np.ndarray:
-    codes = _letter_codes().take(np.frombuffer(text.lower().encode("utf-32-le"), np.uint32))
+    characters = np.frombuffer(f" {text} ".lower().encode("utf-32-le"), np.uint32)
+    codes = _letter_codes()[characters]
     is_letter = codes != ord(" ")
     codes = np.compress(is_letter | np.append(True, is_letter[:-1]), codes)
-    hashes = [codes * _GRAM_MULTIPLIER]
-    for step in range(1, LONGEST_GRAM):
-        hashes.append((hashes[-1][:-1] + codes[step:]) * _GRAM_MULTIPLIER)
-    return np.concatenate(hashes) >> (32 - FEATURE_BITS)
+    counts, hashes = np.zeros(1 << FEATURE_BITS, np.uint32), np.zeros(len(codes) + 1, np.uint32)
+    for step in range(LONGEST_GRAM):
+        hashes = (hashes[:-1] + codes[step:]) * _GRAM_MULTIPLIER
+        np.add.at(counts, hashes >> (32 - FEATURE_BITS), np.uint32(1))
+    indices = np.flatnonzero(counts > 0)
+    return indices, np.sqrt(counts[indices] / counts[indices].sum(), dtype=np.float32)
 
 
 @cache
