@@ -229,7 +229,9 @@ def _spans(hits: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("doc").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        hits.withColumn("after_gap", F.col("start") > reach)
+        hits.select("doc", "start", "end")
+        .distinct()
+        .withColumn("after_gap", F.col("start") > reach)
         .withColumn("span", F.count_if("after_gap").over(in_order))
         .groupBy("doc", "span")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))

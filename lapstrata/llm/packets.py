@@ -79,7 +79,8 @@ def repeated_places(rows: DataFrame, sightings: Sightings, expected: int) -> Dat
 
     A key that is already known to repeat needn't meet its copies. That holds for repeats within a
     batch, and for the commonest keys of a sample of the rows, so no bucket fills up with one key.
-    The sample only balances the work and has no effect on the result.
+    The sample only balances the work and has no effect on the result. The rows must come in the
+    same order in every attempt of a task, so that a retry sends each record the same way.
     """
     spark = rows.sparkSession
     buckets = bucket_count(spark, expected, _SIGHTING)

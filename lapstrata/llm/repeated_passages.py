@@ -104,7 +104,8 @@ def _stretches(texts: DataFrame, window: int, scratch: Scratch) -> tuple[DataFra
 
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     expected = 2 * total_bytes // anchor_choices(window)
-    repeated = scratch.keep(repeated_places(segments.select("owner", "text"), sightings, expected))
+    in_order = segments.select("owner", "text").sortWithinPartitions("owner")
+    repeated = scratch.keep(repeated_places(in_order, sightings, expected))
     origins = f"docs array<{KEY_TYPE}>, starts array<bigint>"
     blocks = map_batches(
         lookup(segments, repeated, ["owner"]),
