@@ -32,9 +32,16 @@ def find_repeated_lines(docs: DataFrame, min_documents: int = 3, min_chars: int
     return cleaned.select("row.doc_id", "n_lines", "dropped", "text")
 
 
-def drop_repeated_lines(docs: DataFrame, min_documents: int = 3, min_chars: int = 20) -> DataFrame:
-    """All rows with all their columns, and the text that ``find_repeated_lines`` leaves."""
+def drop_repeated_lines(
+    docs: DataFrame, min_documents: int = 3, min_chars: int = 20, keep_blank: bool = True
+) -> DataFrame:
+    """The rows with all their columns, and the text that ``find_repeated_lines`` leaves.
+
+    Without ``keep_blank``, rows go whose text is then null or only white space.
+    """
     cleaned = _cleaned(docs, min_documents, min_chars)
+    if not keep_blank:
+        cleaned = cleaned.where(F.btrim("text", F.lit(WHITE_SPACE.decode())) != "")
     return cleaned.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")
 
 

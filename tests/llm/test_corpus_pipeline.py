@@ -25,7 +25,7 @@ def corpus(spark, folder, texts):
 
 @pytest.fixture(scope="module")
 def planted(spark, tmp_path_factory):
-    texts = [(number, f"{CLEAN[number]}\n{FOOTER}") for number in (1, 2, 3)]
+    texts = [(number, f"{CLEAN[number]}\n{FOOTER}") for number in (1, 2, 3)] + [(0, FOOTER)]
     texts += [(4, CLEAN[4]), (4, CLEAN[4]), (14, CLEAN[4] + " more"), (5, f"{CLEAN[5]} {ITEM}")]
     texts += [(6, CLEAN[6] * 2000), (None, CLEAN[7]), (20, None), (21, ""), (22, "12 34")]
     return corpus(spark, tmp_path_factory.mktemp("corpus"), texts)
@@ -38,7 +38,7 @@ def test_only_clean_text_reaches_the_ids(spark, planted):
     assert found == [(doc_id, sha256(text.encode()).hexdigest()) for doc_id, text in left.items()]
 
 
-@pytest.mark.parametrize("stage, rows", [*zip(corpus_pipeline.STAGES, [9, 12, 10, 11])])
+@pytest.mark.parametrize("stage, rows", [*zip(corpus_pipeline.STAGES, [10, 10, 11, 12])])
 def test_a_stage_takes_raw_rows_and_keeps_their_columns(spark, planted, stage, rows):
     docs = spark.read.parquet(f"{planted}/documents.parquet")
     kept = stage[1](spark, docs, planted)
