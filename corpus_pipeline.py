@@ -31,9 +31,9 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take lines that three documents share out of all but one, and correct ``n_chars``.
 
-    Every row stays, also one whose text is null or ends up empty.
+    A row goes only if its text is null or nothing but white space is left of it.
     """
-    cleaned = drop_repeated_lines(docs)
+    cleaned = drop_repeated_lines(docs, keep_blank=False)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
