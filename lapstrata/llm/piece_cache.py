@@ -6,31 +6,45 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from lapstrata.llm.arrays import flat_bytes
+from lapstrata.llm.hashing import range_hashes
 
 MAX_PIECES = 1 << 20
 MAX_BYTES = 32 << 20
+SLOT_BITS = 23
 
 
 class PieceCache:
     """Remembers the token ids of pieces, in Arrow arrays of bounded size.
 
-    When full it forgets the later half. Common pieces turn up early, so those stay.
+    A hash of a piece points to an entry, which counts only if its bytes are the same. When full,
+    the cache forgets the later half. Common pieces turn up early, so those stay.
     """
 
     def __init__(self, encode_new: Callable[[pa.Array], pa.ListArray]):
         self._encode_new = encode_new
-        self._pieces = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._pieces = pa.array([b""], pa.large_binary())
+        self._ids = pa.array([[]], pa.list_(pa.int32()))
+        self._entry_of_slot = np.zeros(1 << SLOT_BITS, np.int32)
 
     def encode(self, pieces: pa.Array, bounds: np.ndarray) -> pa.ListArray:
         """The ids of texts, given all their pieces and the bounds of the texts among them."""
         while len(self._pieces) > MAX_PIECES or self._pieces.nbytes > MAX_BYTES:
             half = len(self._pieces) // 2
             self._pieces, self._ids = self._pieces[:half], self._ids[:half]
-        known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        if len(coded.dictionary) > known:
-            self._ids = pa.concat_arrays([self._ids, self._encode_new(coded.dictionary[known:])])
-            self._pieces = coded.dictionary
-        by_piece = self._ids.take(coded.indices[known:])
+            self._entry_of_slot[self._entry_of_slot >= half] = 0
+        data, edges = flat_bytes(pieces)
+        slots = (range_hashes(data, edges[:-1], edges[1:]) >> (64 - SLOT_BITS)).view(np.int64)
+        entries = self._entry_of_slot[slots]
+        missing = pc.indices_nonzero(pc.not_equal(self._pieces.take(entries), pieces)).to_numpy()
+        if len(missing):
+            new = pieces.take(missing).dictionary_encode()
+            new_ids = self._encode_new(new.dictionary)
+            entries[missing] = len(self._pieces) + new.indices.to_numpy()
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+            self._pieces = pa.concat_arrays([self._pieces, new.dictionary])
+            self._entry_of_slot[slots[missing]] = entries[missing]
+        by_piece = self._ids.take(entries)
         return pa.ListArray.from_arrays(by_piece.offsets.take(bounds), by_piece.values)

@@ -56,6 +56,7 @@ def library(name):
 
 def test_words_from_a_small_cache_equal_whole_texts(monkeypatch):
     monkeypatch.setattr(piece_cache, "MAX_PIECES", 50)
+    monkeypatch.setattr(piece_cache, "SLOT_BITS", 6)
     tokenizer = JsonTokenizer(Path(tokenizer_file(queries.TOKENIZER)).read_bytes())
     encode = library(queries.TOKENIZER)
     for texts in (jumbles(3000, 40), [""], jumbles(2000, 10)):
