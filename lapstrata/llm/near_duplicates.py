@@ -42,6 +42,8 @@ ESTIMATE_SLACK = 6
 TILE_ROWS = 512
 SHINGLES_PER_ROW = 2048
 COLUMNS_AT_ONCE = 4096
+# Up to so many nodes are picked out by broadcasting their keys, and more by a shuffle.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -166,10 +168,12 @@ def _components(
 ) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
     stars = _stars(nodes, similarity, scratch)
-    involved = stars.select(F.explode(F.array("pivot", "node")).alias("node")).distinct()
-    listed = scratch.keep(nodes.join(involved, "node", "left_semi"))
+    ends = stars.select(F.explode(F.array("pivot", "node")).alias("node"))
+    involved, counted = scratch.keep_counted(ends.distinct())
+    strategy = "broadcast" if counted["rows"] <= MAX_BROADCAST_KEYS else "merge"
+    listed = scratch.keep(nodes.join(involved.hint(strategy), "node", "left_semi"))
     scratch.release(nodes)
-    texts = lookup(texts, listed.select("doc", "node"), ["doc"]).select("node", "text")
+    texts = lookup(texts, listed.select("doc", "node").hint(strategy), ["doc"]).drop("doc")
     texts = scratch.keep(texts.dropDuplicates(["node"]))
 
     sizes = F.col("size"), F.col("pivot_size")
@@ -194,7 +198,8 @@ def _stars(nodes: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFr
 
     In the order of rarity, the first value that two sketches share is followed by all others that
     they share. So a value needs no entry if fewer than the required overlap follow it. A list's
-    pivot is the member whose values the most sketches have.
+    pivot is the member whose values the most sketches have, and the most central of a node's
+    pivots is its home. A star is left out if all its nodes meet in another one, their home.
     """
     retained = nodes.select("node", "size", F.explode("sketch").alias("value"))
     shared = retained.groupBy("value").count().where("count > 1")
@@ -206,14 +211,20 @@ def _stars(nodes: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFr
         .where(f"remaining >= {required_overlap('size', similarity)}")
         .select("value", "company", "node", "size")
     )
-    pivots = entries.groupBy("value").agg(F.max(F.struct("company", "node", "size")).alias("top"))
-    stars = scratch.keep(
-        lookup(entries, pivots, ["value"])
-        .where("node != top.node")
-        .selectExpr("top.node AS pivot", "top.size AS pivot_size", "node", "size")
-        .distinct()
+    top = F.max(F.struct("company", "node", "size")).alias("top")
+    lists = entries.groupBy("value").agg(top, F.count("*").alias("members")).where("members > 1")
+    members = scratch.keep(
+        lookup(entries, lists, ["value"])
+        .groupBy("node", "size")
+        .agg(F.collect_set("top").alias("tops"))
+        .selectExpr("node", "size", "array_max(tops).node AS home", "explode(tops) AS top")
+        .selectExpr("top.node AS pivot", "top.size AS pivot_size", "node", "size", "home")
     )
-    scratch.release(entries)
+    homes = members.groupBy("pivot").agg(F.min("home").alias("low"), F.max("home").alias("high"))
+    needed = homes.where("low != high OR low = pivot")
+    stars = lookup(members.where("node != pivot").drop("home"), needed, ["pivot"], "left_semi")
+    stars = scratch.keep(stars)
+    scratch.release(entries, members)
     return stars
 
 
