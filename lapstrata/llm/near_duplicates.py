@@ -2,8 +2,8 @@
 
 1. One hash function maps a document's shingles to numbers, and its sketch keeps the k lowest.
    Documents with the same set of shingles go on as one node.
-2. Retained values become inverted lists. Two sketches that overlap enough must share one of
-   their rarest values, so a node is listed under those alone.
+2. Retained values become inverted lists. Two sketches that overlap enough must share some of
+   their rarest values, so a node is listed under those alone, taken two at a time.
 3. Nodes that meet in a list are filtered by the estimate from the sketch of their union.
 4. The survivors are verified on their full sets of shingles, and links form components.
 
@@ -14,6 +14,7 @@ compared exactly, in tiles of bounded size that each give only the links needed
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -193,28 +194,60 @@ def _components(
     )
 
 
-def _stars(nodes: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Each ``pivot`` of inverted lists with each other ``node`` in those, and their sizes.
+def _shared_values(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each retained ``value`` of a node that other sketches have too, and the ``count`` of all."""
+    retained = nodes.selectExpr("node", "size", "explode(sketch) AS value")
+    counts = scratch.keep(retained.groupBy("value").count().where("count > 1"))
+    shared = scratch.keep(lookup(retained, counts, ["value"]))
+    scratch.release(counts)
+    return shared
+
+
+def _list_entries(shared: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``key`` of each inverted list that a node is in, and its ``company`` of other sketches.
 
-    In the order of rarity, the first value that two sketches share is followed by all others that
-    they share. So a value needs no entry if fewer than the required overlap follow it. A list's
-    pivot is the member whose values the most sketches have, and the most central of a node's
-    pivots is its home. A star is left out if all its nodes meet in another one, their home.
+    In the order of rarity, the first values that two sketches share are followed by all others
+    that they share, so the commonest values need no entry. In a large corpus even rare values meet
+    by chance. So values fall into classes, and a key is two values of one class: of one more
+    shared value than there are classes, two must be in the same (Wang et al., SIGMOD 2016). Sets
+    that may be linked by fewer values are also listed under single ones.
     """
-    retained = nodes.select("node", "size", F.explode("sketch").alias("value"))
-    shared = retained.groupBy("value").count().where("count > 1")
+    k, threshold = similarity.sketch_size, similarity.min_percent / 100
+    slack = ESTIMATE_SLACK * math.sqrt(k * threshold * (1 - threshold))
+    classes = max(0, int((k * threshold**2 - slack) / 2))
+    may_share_few = f"floor({threshold**2}D * size) <= {classes}" if classes else "true"
+
     sketch = Window.partitionBy("node")
-    entries = scratch.keep(
-        lookup(retained, shared, ["value"])
+    own_class = Window.partitionBy("node", F.pmod("value", F.lit(max(1, classes)))).orderBy("value")
+    earlier = own_class.rowsBetween(Window.unboundedPreceding, -1)
+    partners = f"""
+        concat(if({bool(classes)} AND required > {classes}, classmates, array()),
+               if({may_share_few} AND remaining >= required, array(value), array()))
+    """
+    return (
+        shared.withColumn("company", F.sum(F.log("count")).over(sketch))
         .withColumn("remaining", F.row_number().over(sketch.orderBy(F.desc("count"), "value")))
-        .withColumn("company", F.sum(F.log("count")).over(sketch))
-        .where(f"remaining >= {required_overlap('size', similarity)}")
-        .select("value", "company", "node", "size")
+        .withColumn("required", F.expr(required_overlap("size", similarity)))
+        .where(f"remaining >= required - {classes}")
+        .withColumn("classmates", F.collect_list("value").over(earlier))
+        .selectExpr("*", f"explode({partners}) AS partner")
+        .selectExpr("xxhash64(partner, value) AS key", "company", "node", "size")
     )
+
+
+def _stars(nodes: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Each ``pivot`` of inverted lists with each other ``node`` in those, and their sizes.
+
+    A list's pivot is the member with the most company, and the first of a node's pivots in that
+    order is its home. A star is left out if all its nodes meet in another one, their home.
+    """
+    shared = _shared_values(nodes, scratch)
+    entries = scratch.keep(_list_entries(shared, similarity))
+    scratch.release(shared)
     top = F.max(F.struct("company", "node", "size")).alias("top")
-    lists = entries.groupBy("value").agg(top, F.count("*").alias("members")).where("members > 1")
+    lists = entries.groupBy("key").agg(top, F.count("*").alias("members")).where("members > 1")
     members = scratch.keep(
-        lookup(entries, lists, ["value"])
+        lookup(entries, lists, ["key"])
         .groupBy("node", "size")
         .agg(F.collect_set("top").alias("tops"))
         .selectExpr("node", "size", "array_max(tops).node AS home", "explode(tops) AS top")

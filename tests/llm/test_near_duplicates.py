@@ -44,11 +44,12 @@ def edited(text, changes, chance):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("length", [2, 5])
-def test_drifting_crowds_and_odd_rows(spark, monkeypatch, length):
+@pytest.mark.parametrize("length, broadcast_keys", [(2, 0), (5, 1000)])
+def test_drifting_crowds_and_odd_rows(spark, monkeypatch, length, broadcast_keys):
     monkeypatch.setattr(near_duplicates, "TILE_ROWS", 8)
+    monkeypatch.setattr(near_duplicates, "MAX_BROADCAST_KEYS", broadcast_keys)
     chance, texts = random.Random(length), []
-    for seed, words in enumerate([8, 20, 60, 150, 900]):
+    for seed, words in enumerate([8, 20, 37, 60, 150, 900]):
         crowd = [prose(words, seed)]
         for _ in range(50):
             changes = chance.randint(0, 1 + words // (6 * length))
