@@ -93,7 +93,7 @@ def hop_distances(
         couples = sizes.where("size = 2 AND low < high")
         couples = couples.selectExpr(f"stack(2, low, high, high, low) AS (via, {member})")
         crowds = lookup(memberships, sizes.where("size > 2"), group, "left_semi")
-        links = [scratch.keep(couples.distinct()), scratch.keep(crowds.select(*group, member))]
+        links = [scratch.keep(rows.distinct()) for rows in (couples, crowds.select(*group, member))]
 
         nobody = f"nullif({member}, {member}) AS via"
         recent, settled = [scratch.keep(origins.selectExpr(member, "0 AS hops", nobody))], []

@@ -33,7 +33,7 @@ UPLOADS_FILE = "source_files.parquet"
 UPLOAD_COLUMNS = f"file_id bigint, file_name string, csv_text string, {DELIVERED_AT} timestamp_ntz"
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
-_MIN_TASK_BYTES, _MAX_TASK_BYTES = 1024 * 1024, 128 * 1024 * 1024
+_MIN_TASK_BYTES, _MAX_TASK_BYTES = 512 * 1024, 128 * 1024 * 1024
 _LINES_PER_BLOCK = 1_024
 _FILE_COLUMNS = ("file_id", "_file_name", "_path", DELIVERED_AT, "_width", "_positions")
 _COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)$"
@@ -193,7 +193,11 @@ class SourceFolder:
         if count > filled or large:
             blank = every.selectExpr(f"{_decoded('uri')} AS _path", "'' AS csv_text")
             texts = texts.unionByName(blank.join(seen, "_path", "left_anti"))
-        files = _identified(texts.coalesce(self._tasks_for(total_bytes)), places)
+        tasks = self._tasks_for(total_bytes)
+        files = _identified(texts.coalesce(tasks), places)
+        if total_bytes <= _MAX_TASK_BYTES:
+            # So little text is cheaper to move than for every task to write to every batch.
+            files = files.repartition(tasks, "file_name", DELIVERED_AT)
         lines = _lines_of_texts(files, specs, self._multiline)
         return lines if long_lines is None else lines.unionByName(long_lines)
 

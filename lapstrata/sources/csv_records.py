@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -52,15 +53,21 @@ def typed_lines(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """
     marker = specs[0].missing_marker
     types = {column.name: column.type for spec in specs for column in spec.columns}
-    cells, values, misfits = [], [], ["false"]
-    for number, (name, cell_type) in enumerate(types.items()):
-        cell = f"_cell{number}"
-        cells.append(f"get(_cells, get(_positions, {_index_of(name, specs)})) AS {cell}")
-        values.append(f"{typed(cell, cell_type, marker)} AS {quoted(name)}")
-        if cell_type != "string":
-            misfits.append(f"{quoted(name)} IS NULL AND {is_filled(cell, marker)}")
+    # The cells of a type are converted in one loop. An expression for each column would make a
+    # method too long for the JVM to compile.
+    cells, values, misfits, columns = [], {}, ["false"], {}
+    for kind in dict.fromkeys(types.values()):
+        names = [name for name in types if types[name] == kind]
+        indexes = by_table("_file_name", specs, partial(_indexes_of, names))
+        texts, results = f"_{kind}_cells", f"_{kind}_values"
+        cells.append(f"transform({indexes}, at -> get(_cells, get(_positions, at))) AS {texts}")
+        values[results] = f"transform({texts}, cell -> {typed('cell', kind, marker)}) AS {results}"
+        misfit = f"(cell, value) -> value IS NULL AND {is_filled('cell', marker)}"
+        misfits.append(f"array_contains(zip_with({texts}, {results}, {misfit}), true)")
+        columns |= {name: f"{results}[{at}] AS {quoted(name)}" for at, name in enumerate(names)}
     picked = split_lines(lines).selectExpr(*JUDGED_COLUMNS, *cells)
-    return _judged(picked.selectExpr("*", *values), " OR ".join(misfits), *map(quoted, types))
+    judged = _judged(picked.selectExpr("*", *values.values()), " OR ".join(misfits), *values)
+    return judged.selectExpr(*JUDGED_COLUMNS, *map(columns.get, types))
 
 
 def judge_lines(source: CsvSource, specs: Sequence[TableSpec], unlisted: bool = False) -> DataFrame:
@@ -87,10 +94,10 @@ def split_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _index_of(name: str, specs: Sequence[TableSpec]) -> str:
-    """SQL for a column's number in the layout of a line's table; null if that lacks it."""
-    having = [spec for spec in specs if name in spec.column_names]
-    return by_table("_file_name", having, lambda spec: str(spec.column_names.index(name)))
+def _indexes_of(names: Sequence[str], spec: TableSpec) -> str:
+    """SQL for the numbers of some columns in a table's layout, with -1 for those that it lacks."""
+    numbers = {name: number for number, name in enumerate(spec.column_names)}
+    return f"array({', '.join(str(numbers.get(name, -1)) for name in names)})"
 
 
 def _has_misfit(spec: TableSpec) -> str:
