@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapstrata.frames import Scratch
+from lapstrata.frames import Scratch, union_all
 from lapstrata.llm.arrays import binary_array, excerpts, flat_bytes, list_array, runs
 from lapstrata.llm.documents import KEY_TYPE, document_key, text_bytes
 from lapstrata.llm.hashing import range_hashes
@@ -46,13 +46,14 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 200) -> DataFrame
     Phrases and windows count as equal if their hashes, of 64 bits or more, are.
 
     A null text is empty. Every row is a document of its own, whatever its id, so repeated rows
-    remove each other. Long texts are searched whole; other columns are ignored.
+    remove each other, however many they are. Long texts are searched whole; other columns are
+    ignored.
     """
     if min_bytes < MIN_WINDOW_BYTES:
         raise ValueError(f"min_bytes must be at least {MIN_WINDOW_BYTES}")
     texts = docs.select(document_key(docs), text_bytes(docs))
     with workspace(docs.sparkSession, "passages") as scratch:
-        blocks, counted = _stretches(texts, min_bytes, scratch)
+        blocks, counted = _stretches(*_at_most_twice(texts, scratch), min_bytes, scratch)
         shared = adjacent_prefixes(blocks, counted["symbols"] or 0, SORT_DEPTH, scratch)
         compared = scratch.keep(blocks.drop("values").join(shared.toDF("block", "shared"), "block"))
         scratch.release(blocks, shared)
@@ -62,7 +63,28 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 200) -> DataFrame
     return map_texts(lookup(texts, spans, ["doc"], "left"), _cut, f"{columns}, kept binary")
 
 
-def _stretches(texts: DataFrame, window: int, scratch: Scratch) -> tuple[DataFrame, dict]:
+def _at_most_twice(texts: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+    """The rows with no more than two copies of each, and the bytes of those.
+
+    Copies of a row have one key, so all that is found in them meets in one task. Two copies find
+    the same repeats as any larger number.
+    """
+    copies, counted = scratch.keep_counted(
+        texts.groupBy("doc", F.length("text").alias("size")).count(),
+        crowded="count_if(count > 2)",
+        bytes="coalesce(sum(size * least(count, 2)), 0)",
+    )
+    if counted["crowded"]:
+        crowded = scratch.keep(copies.where("count > 2").select("doc"))
+        once = scratch.keep(lookup(texts, crowded, ["doc"], "left_semi").dropDuplicates(["doc"]))
+        texts = union_all([lookup(texts, crowded, ["doc"], "left_anti"), once, once])
+    scratch.release(copies)
+    return texts, counted["bytes"]
+
+
+def _stretches(
+    texts: DataFrame, total_bytes: int, window: int, scratch: Scratch
+) -> tuple[DataFrame, dict]:
     """The runs of windows whose cores have no unique phrase, packed into blocks, and their sizes.
 
     A block has the ``text`` of its stretches with their ``bounds`` in it, the ``docs`` and the
@@ -102,7 +124,6 @@ def _stretches(texts: DataFrame, window: int, scratch: Scratch) -> tuple[DataFra
                     "values": [Phrases.of(stretches, window).symbols().tobytes()],
                 }
 
-    total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     expected = 2 * total_bytes // anchor_choices(window)
     in_order = segments.select("owner", "text").sortWithinPartitions("owner")
     repeated = scratch.keep(repeated_places(in_order, sightings, expected))

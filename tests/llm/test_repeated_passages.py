@@ -101,6 +101,22 @@ def test_a_huge_text_repeats_itself_at_its_far_end(spark):
     assert rows_of(found, "kept") == [(middle.encode(),)]
 
 
+def test_many_copies_of_a_row_do_not_pile_up_in_one_task(spark, monkeypatch):
+    longest = []
+
+    def measured(*arguments):
+        found = packets.repeated_places(*arguments)
+        longest.append(found.selectExpr("max(length(places)) DIV 4").first()[0])
+        return found
+
+    monkeypatch.setattr(repeated_passages, "repeated_places", measured)
+    text = prose(300, 1)
+    rows = [(None, text)] * 500 + [(7, prose(90, 2))] * 3 + [(8, text[100:500] + prose(90, 3))]
+    found = remove_repeated_passages(documents(spark, rows))
+    assert rows_of(found) == by_counting_windows(rows, 200)
+    assert longest[0] < len(text) / 4
+
+
 def test_the_sample_corpus(spark, sample_exports):
     expected = [
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
