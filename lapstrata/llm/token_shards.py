@@ -76,9 +76,10 @@ def write_token_shards(
                 }
             offset += len(ids)
 
-    order = ["doc_id", F.xxhash64("text")]
-    texts = docs.select(document_id(docs), whole_text(docs))
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Copies of a row may come in any order. Their origin spreads them, alike in every attempt.
+    order = ["doc_id", F.xxhash64("text"), "origin"]
+    texts = docs.select(document_id(docs), whole_text(docs), F.spark_partition_id().alias("origin"))
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).drop("origin")
     shards = map_batches(ordered.withColumn("part", F.spark_partition_id()), compress, _SHARDS)
     shards.write.options(**_PARQUET_OPTIONS).parquet(f"{path}/shards")
 

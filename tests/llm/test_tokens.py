@@ -23,7 +23,7 @@ from lapstrata.llm.token_counts import count_tokens
 from lapstrata.llm.token_shards import read_token_documents, read_token_range, write_token_shards
 from lapstrata.llm.vocabularies import JsonTokenizer, tokenizer_file
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows, with_odd_rows
-from tests.support import rows_of, sorted_rows
+from tests.support import rows_of, settings, sorted_rows
 
 TINY_CHUNKS = Chunking(step=23, overlap=9)
 
@@ -121,6 +121,17 @@ def test_a_store_holds_the_stream_in_id_order(spark, rows, tmp_path):
         stored(spark, docs, tmp_path)
 
 
+def test_copies_of_one_row_are_stored_by_several_tasks(spark, tmp_path):
+    copies = spark.range(800, numPartitions=8).selectExpr("bigint(NULL) AS doc_id", "'a b' AS text")
+    path = str(tmp_path / "store")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        write_token_shards(copies, path, tokenizer_file(queries.TOKENIZER), end_id=0)
+    stored = rows_of(read_token_documents(spark, path), "start", "n_tokens")
+    assert stored == [(3 * number, 3) for number in range(800)]
+    sizes = rows_of(spark.read.parquet(f"{path}/shards").groupBy("part").sum("n_tokens"))
+    assert max(size for _, size in sizes) <= 3 * 200
+
+
 def test_no_rows(spark, tmp_path):
     docs = documents(spark, [])
     assert rows_of(count_tokens(docs, tokenizer_file(queries.TOKENIZER))) == []
