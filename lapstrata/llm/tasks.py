@@ -28,7 +28,10 @@ Columns = Mapping[str, Any]
 # Spark sizes Arrow batches mainly by rows. Work on text is sized by bytes instead.
 SLICE_BYTES = 1 << 20
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
@@ -75,15 +78,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def workspace(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
     """Scratch space for a job whose steps each end in a written table.
 
-    No step reads an earlier step's shuffle files, so Spark is told to free them at once.
+    No step reads an earlier step's shuffle files, so Spark is told to free them at once. Arrow
+    batches are kept small, because each is held several times over outside the heap.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
+    for name, value in _STEP_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         with Scratch(spark, purpose) as scratch:
             yield scratch
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def supply_workers(spark: SparkSession) -> None:
