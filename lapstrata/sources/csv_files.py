@@ -27,13 +27,15 @@ from lapstrata.functions.stamps import DELIVERED_AT, parse_stamp, stamp_in, stam
 from lapstrata.operators.joins import lookup
 from lapstrata.sources.control import TableSpec
 from lapstrata.sources.csv_headers import locate_columns
-from lapstrata.storage import Location, listed_files
+from lapstrata.storage import Location, estimated_bytes, listed_files
 
 UPLOADS_FILE = "source_files.parquet"
 UPLOAD_COLUMNS = f"file_id bigint, file_name string, csv_text string, {DELIVERED_AT} timestamp_ntz"
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 _MIN_TASK_BYTES, _MAX_TASK_BYTES = 512 * 1024, 128 * 1024 * 1024
+# Left to itself, Spark gives no task less of a shuffle, which idles cores on a small table.
+_MIN_SHUFFLE_BYTES = 1024 * 1024
 _LINES_PER_BLOCK = 1_024
 _FILE_COLUMNS = ("file_id", "_file_name", "_path", DELIVERED_AT, "_width", "_positions")
 _COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)$"
@@ -104,7 +106,11 @@ class Uploads:
         # gathers the short files of a batch, so that few tasks write to its folder.
         lines = _lines_of_texts(files, specs, self._multiline)
         blocks = lines.selectExpr("*", f"_line_no DIV {_LINES_PER_BLOCK} AS _block")
-        return blocks.hint("rebalance", "_file_name", DELIVERED_AT, "_block").drop("_block")
+        key = ("_file_name", DELIVERED_AT, "_block")
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        if estimated_bytes(self.files) < min(cores * _MIN_SHUFFLE_BYTES, WHOLE_FILE_BYTES):
+            return blocks.repartition(cores, *key).drop("_block")
+        return blocks.hint("rebalance", *key).drop("_block")
 
     def release(self) -> None:
         """Nothing is stored."""

@@ -88,6 +88,11 @@ def listed_files(source: DataFrame) -> tuple[DataFrame, int]:
     return DataFrame(names.toDF(), spark).toDF("uri"), len(uris)
 
 
+def estimated_bytes(source: DataFrame) -> int:
+    """What Spark takes a source's size to be without reading it; huge where it can't tell."""
+    return int(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():

@@ -69,7 +69,11 @@ def test_a_lookup_spreads_a_hot_key_over_tasks(spark, as_if_large):
 
 
 @pytest.mark.parametrize("partitions", [1, 200])
-def test_one_long_upload_is_parsed_by_many_tasks(spark, tmp_path, as_if_large, partitions):
+@pytest.mark.parametrize("table_bytes", [1 << 10, 1 << 40])
+def test_one_long_upload_is_parsed_by_many_tasks(
+    spark, tmp_path, monkeypatch, as_if_large, partitions, table_bytes
+):
+    monkeypatch.setattr("lapstrata.sources.csv_files.estimated_bytes", lambda _: table_bytes)
     spec = club_control()["qualifying"]
     text = "\n".join([",".join(spec.headers), *(f"{n},1,1,1,1,1,,," for n in range(60_000))])
     upload = {"file_id": 1, "file_name": spec.file_name, "csv_text": text}
