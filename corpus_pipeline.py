@@ -6,6 +6,10 @@ All but the last return the columns that they were given. No rows in give no row
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,9 @@ from lapstrata.llm.near_duplicates import drop_near_duplicates
 from lapstrata.llm.queries import RANKS, read_table
 from lapstrata.llm.repeated_lines import drop_repeated_lines
 from lapstrata.llm.vocabularies import tokenizer_file
+from lapstrata.storage import Location
+
+log = logging.getLogger(__name__)
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,12 +78,34 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each is written as Parquet and read back for the next."""
+    """Apply all stages to ``documents``, and log how many rows each one keeps.
+
+    Each is written as Parquet and read back for the next.
+    """
     docs = read_table(spark, sf_dir, "documents")
     with Scratch(spark, "corpus") as scratch:
-        for number, (_, stage) in enumerate(STAGES):
-            written = scratch.keep(stage(spark, docs, sf_dir))
+        for number, (name, stage) in enumerate(STAGES):
+            written, counted = scratch.keep_counted(stage(spark, docs, sf_dir))
+            log.info("%s kept %d rows", name, counted["rows"])
             if number:
                 scratch.release(docs)
             docs = written
         return scratch.hand_over(docs)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline as a job. An output folder that exists is refused before any work."""
+    parser = argparse.ArgumentParser(description="Clean a corpus and encode it as token ids.")
+    parser.add_argument("--corpus", required=True, help="folder of documents and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the ids, as Parquet")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.getOrCreate()
+    if Location(spark, options.output).exists():
+        parser.error(f"{options.output} exists already")
+    run(spark, options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
+    main()
