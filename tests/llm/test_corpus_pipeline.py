@@ -46,5 +46,16 @@ def test_a_stage_takes_raw_rows_and_keeps_their_columns(spark, planted, stage, r
     assert len(kept.collect()) == rows
 
 
+def test_the_job_logs_each_stage_and_never_overwrites(spark, planted, tmp_path, caplog):
+    output = str(tmp_path / "ids")
+    with caplog.at_level("INFO", corpus_pipeline.log.name):
+        corpus_pipeline.main(["--corpus", planted, "--output", output])
+    kept = zip(corpus_pipeline.STAGES, [10, 9, 7, 6, 6])
+    assert caplog.messages == [f"{name} kept {rows} rows" for (name, _), rows in kept]
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(["--corpus", planted, "--output", output])
+    assert spark.read.parquet(output).count() == 6
+
+
 def test_no_rows(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, corpus(spark, tmp_path, []))) == []
