@@ -8,8 +8,9 @@
 4. The survivors are verified on their full sets of shingles, and links form components.
 
 No list is expanded into all its pairs. Its members meet its most central one, the pivot, which
-joins a crowd of near copies in linear time. Those that this leaves in different components are
-compared exactly, in tiles of bounded size that each give only the links needed to join them.
+joins a crowd of near copies in linear time. Counting the shingles that no other member has rules
+out a crowd that only shares a template, in linear time too. Those that are left in different
+components are compared exactly, in tiles of bounded size that give only the links to join them.
 """
 
 from __future__ import annotations
@@ -184,6 +185,7 @@ def _components(
     components = linked_components(verified, scratch)
 
     unsettled = scratch.keep(_unsettled(stars, components))
+    unsettled = _able_to_link(unsettled, texts, similarity, scratch)
     bridges, counted = scratch.keep_counted(_bridges(unsettled, texts, similarity))
     if not counted["rows"]:
         return components
@@ -300,6 +302,48 @@ def _unsettled(stars: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
+def _able_to_link(
+    unsettled: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """Leave out the members of large stars that even their best possible partner wouldn't link.
+
+    That partner has all of a member's shingles but its own, and as few rare ones as anyone in the
+    star. Those of them that the member can't share only add to the union.
+    """
+    large = unsettled.groupBy("pivot").count().where(F.col("count") > TILE_ROWS)
+    crowd = lookup(unsettled, large, ["pivot"], "left_semi").select("node").distinct()
+    crowd, counted = scratch.keep_counted(crowd)
+    if not counted["rows"]:
+        return unsettled
+    rarities = scratch.keep(_rarities(texts.join(crowd, "node", "left_semi"), similarity))
+    members = lookup(unsettled, rarities, ["node"], "left").fillna({"own": 0, "rare": 0})
+    fewest = members.groupBy("pivot").agg(F.min("rare").alias("fewest"))
+    common, extra = F.expr("size - own"), F.expr("greatest(0, fewest - (rare - own))")
+    able = similarity.suffices(common, F.col("size"), common + extra)
+    return scratch.keep(lookup(members, fewest, ["pivot"]).where(able).select(*unsettled.columns))
+
+
+def _rarities(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """How many shingles of a ``node`` are ``rare`` in these texts, and how many are its ``own``."""
+
+    def invert(batch: pa.RecordBatch) -> Columns:
+        sets = similarity.hashed_sets(batch["text"])
+        values, nodes = np.concatenate(sets), np.repeat(batch["node"].to_numpy(), [*map(len, sets)])
+        order = np.argsort(values, kind="stable")
+        starts = np.flatnonzero(is_first(values[order]))
+        holding = list_array(nodes[order], np.append(starts, len(order)))
+        return {"value": values[order[starts]], "nodes": holding}
+
+    lists = map_texts(texts, invert, "value bigint, nodes array<bigint>")
+    totals = lists.groupBy("value").agg(F.sum(F.size("nodes")).alias("holders"))
+    return (
+        lookup(lists, totals.where(F.col("holders") <= TILE_ROWS), ["value"])
+        .select(F.explode("nodes").alias("node"), "holders")
+        .groupBy("node")
+        .agg(F.count("*").alias("rare"), F.expr("count_if(holders = 1) AS own"))
+    )
+
+
 def _bridges(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between components, from holding each outsider against the members of its star."""
 

@@ -61,6 +61,25 @@ def test_drifting_crowds_and_odd_rows(spark, monkeypatch, length, broadcast_keys
     assert rows_of(found) == groups_of_all_pairs(rows, length)
 
 
+def test_pages_that_only_share_a_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, bridges = [], near_duplicates._bridges
+
+    def counted(unsettled, *others):
+        compared.append(unsettled.select("node").distinct().count())
+        return bridges(unsettled, *others)
+
+    def page(name, own):
+        return " ".join([*(f"t{n}" for n in range(201)), *(f"{name}-{n}" for n in range(own))])
+
+    monkeypatch.setattr(near_duplicates, "TILE_ROWS", 8)
+    monkeypatch.setattr(near_duplicates, "_bridges", counted)
+    texts = [page(number, 30 + number % 9) for number in range(300)]
+    rows = list(enumerate([*texts, page(0, 31), page("a", 25), page("b", 25), page("c", 26)]))
+    found = near_duplicate_groups(documents(spark, rows), Similarity(2))
+    assert rows_of(found) == groups_of_all_pairs(rows, 2)
+    assert compared[0] < 30
+
+
 def test_the_threshold_is_exact_also_for_huge_texts(spark):
     words = [f"w{number}" for number in range(200_004)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:160_004])), (3, " ".join(words[-160_003:]))]
