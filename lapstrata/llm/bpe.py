@@ -27,7 +27,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # So many pre-tokens at the end of a chunk may come out differently once the text goes on.
 UNSURE_PIECES = 2
 
-ENCODING_BYTES = 4 << 20
+ENCODING_BYTES = 1 << 20
 DECODING_TOKENS = 1 << 18
 
 
