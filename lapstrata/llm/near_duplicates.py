@@ -308,19 +308,21 @@ def _able_to_link(
     """Leave out the members of large stars that even their best possible partner wouldn't link.
 
     That partner has all of a member's shingles but its own, and as few rare ones as anyone in the
-    star. Those of them that the member can't share only add to the union.
+    star. Those of them that the member can't share only add to the union. Shingles are counted in
+    large stars alone and say nothing about partners elsewhere, so all other stars stay whole.
     """
     large = unsettled.groupBy("pivot").count().where(F.col("count") > TILE_ROWS)
-    crowd = lookup(unsettled, large, ["pivot"], "left_semi").select("node").distinct()
-    crowd, counted = scratch.keep_counted(crowd)
+    in_large = lookup(unsettled, large, ["pivot"], "left_semi")
+    crowd, counted = scratch.keep_counted(in_large.select("node").distinct())
     if not counted["rows"]:
         return unsettled
     rarities = scratch.keep(_rarities(texts.join(crowd, "node", "left_semi"), similarity))
-    members = lookup(unsettled, rarities, ["node"], "left").fillna({"own": 0, "rare": 0})
+    members = lookup(in_large, rarities, ["node"], "left").fillna({"own": 0, "rare": 0})
     fewest = members.groupBy("pivot").agg(F.min("rare").alias("fewest"))
     common, extra = F.expr("size - own"), F.expr("greatest(0, fewest - (rare - own))")
     able = similarity.suffices(common, F.col("size"), common + extra)
-    return scratch.keep(lookup(members, fewest, ["pivot"]).where(able).select(*unsettled.columns))
+    remaining = lookup(members, fewest, ["pivot"]).where(able).select(*unsettled.columns)
+    return scratch.keep(remaining.unionByName(lookup(unsettled, large, ["pivot"], "left_anti")))
 
 
 def _rarities(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -80,6 +80,19 @@ def test_pages_that_only_share_a_template_are_not_compared_pair_by_pair(spark, m
     assert compared[0] < 30
 
 
+def test_a_page_of_a_crowd_is_linked_with_its_near_copy_outside_the_crowd(spark):
+    # Made up for the test. Quotes make page 1 the pivot of the crowd, and the extended page the
+    # only pivot under which page 0 meets its trimmed copy. That pivot links with neither.
+    template = [f"t{n}" for n in range(74)]
+    pages = [[*template, *(f"{page}-{n}" for n in range(30))] for page in range(600)]
+    trimmed, extended = pages[0][18:], [*pages[0][8:], *(f"e{n}" for n in range(35))]
+    quotes = [[*end, f"q{n}"] for end in (pages[1][-34:], extended[-39:]) for n in range(5)]
+    rows = list(enumerate(map(" ".join, [*pages, trimmed, extended, *quotes])))
+    expected = groups_of_all_pairs(rows, 5)
+    assert (600, 82, 0, False) in expected
+    assert rows_of(near_duplicate_groups(documents(spark, rows))) == expected
+
+
 def test_the_threshold_is_exact_also_for_huge_texts(spark):
     words = [f"w{number}" for number in range(200_004)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:160_004])), (3, " ".join(words[-160_003:]))]
