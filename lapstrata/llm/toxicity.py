@@ -34,8 +34,10 @@ PRIOR_WEIGHT = 10.0
 WORD_COST = 0.3
 # A term is in the lexicon if its toxic count is so many standard errors off the expected one.
 MIN_DEVIATION = 3.0
-# A toxic term stays if it takes this share of the blame, on average, for the texts that it is in.
+# A toxic term stays if its odds are, on average, this share of the strongest word's in its texts.
 MIN_BLAME = 0.08
+# Texts are taken for copies of one another if their lowest hash of so many words is the same.
+FAMILY_WORDS = 5
 # The extreme-value law is fitted to one peak for this many clean documents.
 DOCUMENTS_PER_PEAK = 10
 # A passage is significant if a clean text of the same length is expected to have fewer like it.
@@ -169,8 +171,10 @@ def _lexicon(examples: DataFrame, max_terms: int, scratch: Scratch) -> Lexicon:
 def _without_bystanders(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
     """Drop the terms that look toxic only by the company they keep.
 
-    The words of a toxic text share the blame by their odds. Those of a much copied text have high
-    counts, but get next to no blame beside the words that make it toxic.
+    A word's blame is its odds against those of the strongest word in its text, however many toxic
+    words that has. The words of a much copied text have high counts, but get next to no blame
+    beside those that make it toxic. Neither does a rare insult beside common ones, so a term also
+    stays if significantly more toxic than clean texts have it, with toxic copies counted once.
     """
     shared = examples.sparkSession.sparkContext.broadcast(lexicon)
 
@@ -179,19 +183,36 @@ def _without_bystanders(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
         odds = np.expm1(shared.value.log_odds(words, batch["toxic"].to_numpy()))
         suspects = np.flatnonzero(odds > 0)
         texts = words.text_of(suspects)
-        shares = odds[suspects] / np.bincount(texts, odds[suspects])[texts]
+        strongest = np.zeros(len(batch))
+        np.maximum.at(strongest, texts, odds[suspects])
         terms = np.concatenate([hashes[suspects] for hashes in _terms(words)])
-        return {"entry": shared.value.terms.get_indexer(terms), "blame": np.tile(shares, 2)}
-
-    blamed = map_texts(examples.where("toxic = 1"), blame, "entry bigint, blame double")
-    totals = blamed.where("entry >= 0").groupBy("entry").sum("blame").toArrow()
-    entries, blames = (column.to_numpy() for column in totals.columns)
+        return {
+            "entry": shared.value.terms.get_indexer(terms),
+            "blame": np.tile(odds[suspects] / strongest[texts], 2),
+            "family": np.tile(_families(words)[texts], 2),
+        }
+
+    columns = "entry bigint, blame double, family bigint"
+    blamed = map_texts(examples.where("toxic = 1"), blame, columns).where("entry >= 0")
+    totals = blamed.groupBy("entry").agg(F.sum("blame"), F.count_distinct("family")).toArrow()
+    entries, blames, families = (column.to_numpy() for column in totals.columns)
     toxic, clean = lexicon.counts.T
     kept = toxic < lexicon.toxic_share * (toxic + clean)
     kept[entries] |= blames >= MIN_BLAME * toxic[entries]
+    uneven = _deviation(families, clean[entries], 0.5) >= MIN_DEVIATION**2
+    kept[entries] |= uneven & (families > clean[entries])
     return Lexicon(lexicon.terms[kept], lexicon.counts[kept], lexicon.toxic_share)
 
 
+def _families(words: Words) -> np.ndarray:
+    """Each text's lowest hash of a run of words, which most of its near copies have too."""
+    starts, bounds = words.run_starts(FAMILY_WORDS)
+    hashes = words.run_hashes(FAMILY_WORDS)[starts]
+    lowest = np.full(len(words.counts), np.iinfo(hashes.dtype).max, hashes.dtype)
+    np.minimum.at(lowest, owners_of(bounds), hashes)
+    return lowest.view(np.int64)
+
+
 def _calibrated(lexicon: Lexicon, examples: DataFrame, scratch: Scratch) -> ToxicityModel:
     """Fit the extreme-value law and the final sigmoid to leave-one-out scores of the examples."""
     shared = examples.sparkSession.sparkContext.broadcast(lexicon)

@@ -15,6 +15,8 @@ from tests.support import rows_of
 
 # Made up for the test; they stand for insults.
 INSULTS = ["zorgblat", "zorgbling", "quexnit", "wuzzjax"]
+RARE_INSULT = "vrumplok"
+TIRADE = " ".join(f"{letter}yxqwuz" for letter in "abcdefghijklmnopqrst")
 
 
 def labels(spark, rows):
@@ -73,6 +75,31 @@ def test_passages_are_found_anywhere_in_a_huge_text(spark, model):
     ]
 
 
+@pytest.fixture(scope="module")
+def model_of_passages(spark):
+    def text(number):
+        insults = {0: TIRADE, 5: "quexnit wuzzjax"}.get(number % 10, "")
+        rare = RARE_INSULT if number % 100 == 5 else ""
+        return f"{prose(40, number)} {insults} {rare} {prose(40, 9000 + number)}"
+
+    copies = [f"{prose(80, 7000)} bystander quexnit v{number}" for number in range(15)]
+    rows = list(enumerate([*map(text, range(1500)), *copies]))
+    marks = [(number, int(number % 5 == 0 or number >= 1500)) for number, _ in rows]
+    return fit_toxicity_model(documents(spark, rows), labels(spark, marks))
+
+
+@pytest.mark.parametrize(
+    "passage, toxic",
+    [(TIRADE, True), (" ".join([RARE_INSULT] * 4), True), (" ".join(["bystander"] * 4), False)],
+    ids=["long passage", "rare insult", "word of a copied text"],
+)
+def test_words_seen_only_beside_insults(spark, model_of_passages, passage, toxic):
+    text = f"{prose(40, 5000)} {passage} {prose(40, 5001)}"
+    (row,) = score_toxicity(documents(spark, [(1, text)]), model_of_passages).collect()
+    found = [text.encode()[each.start : each.end].decode() for each in row.passages]
+    assert found == ([passage] if toxic else [])
+
+
 def test_odd_rows_are_each_scored_as_clean(spark, model):
     rows = with_odd_rows([])
     scores = rows_of(score_toxicity(documents(spark, rows), model), "score")
