@@ -2,6 +2,7 @@
 
 Frequent pairs of symbols are replaced by new symbols, again and again. A pass replaces many pairs
 at once. Where two occurrences overlap the more frequent pair wins, as it would by going first.
+Passes go on until no pair is left that is worth a rule.
 """
 
 from __future__ import annotations
@@ -10,12 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from lapstrata.llm.arrays import bounds_of, is_first
+from lapstrata.llm.arrays import bounds_of, is_first, ranges
 
 # A rule stores two symbols and a length, so it has to save more than that.
 MIN_USES = 4
-# Passes end with the first that shortens the sequence by less than this share.
-MIN_GAIN = 0.02
+
+# An odd factor, which shuffles the 32-bit numbers.
+_SHUFFLE = np.uint32(0x9E3779B1)
 
 
 @dataclass(frozen=True)
@@ -35,66 +37,82 @@ class Grammar:
         terminals = np.flatnonzero(is_used)
         sequence = (np.cumsum(is_used, dtype=np.int32) - 1)[ids]
         rules, lengths = np.empty((0, 2), np.int32), np.ones(len(terminals), np.int32)
-        while (before := len(sequence)) > MIN_USES:
-            sequence, added = _replace_pairs(sequence, len(lengths))
+        hopeful = np.ones(len(sequence), bool)
+        while len(sequence) > MIN_USES:
+            sequence, hopeful, added = _replace_pairs(sequence, hopeful, len(lengths))
+            if not len(added):
+                break
             rules = np.concatenate([rules, added])
             lengths = np.append(lengths, lengths[added].sum(axis=1, dtype=np.int32))
-            if before - len(sequence) < MIN_GAIN * before:
-                break
         return cls(terminals, rules, lengths[len(terminals) :], sequence)
 
     def expand(self, start: int, end: int) -> np.ndarray:
         """The ids from ``start`` up to ``end``. Only the rules that reach into it are expanded."""
         first_rule = len(self.terminals)
         lengths = np.append(np.ones(first_rule, np.int64), self.lengths)
-        unchanged = np.column_stack([np.arange(first_rule), np.full(first_rule, -1)])
-        children = np.concatenate([unchanged, self.rules]).astype(np.int32)
-        symbols, skip, excess = self.sequence, start, lengths[self.sequence].sum() - end
-        while True:
-            symbols, skip = _trimmed(symbols, lengths, skip)
-            symbols, excess = _trimmed(symbols[::-1], lengths, excess)
-            symbols = symbols[::-1]
-            if (symbols < first_rule).all():
-                return self.terminals[symbols]
-            symbols = children.take(symbols, axis=0).ravel()
-            symbols = np.compress(symbols >= 0, symbols)
-
-
-def _trimmed(symbols: np.ndarray, lengths: np.ndarray, skip: int) -> tuple[np.ndarray, int]:
-    """Drop the symbols that lie wholly in the first ``skip`` ids, and say how many ids remain."""
-    bounds = bounds_of(lengths[symbols[:skip]])
-    dropped = np.searchsorted(bounds, skip, "right") - 1
-    return symbols[dropped:], skip - bounds[dropped]
-
-
-def _replace_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """One pass: the shorter sequence and the new rules, which are numbered from ``symbols``."""
-    pairs = np.multiply(sequence[:-1], symbols, dtype=np.int64)
-    pairs += sequence[1:]
-    pairs, places = _sorted_with_places(pairs, symbols**2)
+        bounds = bounds_of(lengths[self.sequence])
+        ids = np.empty(max(0, min(end, bounds[-1]) - start), self.terminals.dtype)
+        symbols, places = self.sequence, bounds[:-1] - start
+        while len(symbols):
+            inside = (places < len(ids)) & (places + lengths.take(symbols) > 0)
+            leaves = np.flatnonzero(inside & (symbols < first_rule))
+            ids[places[leaves]] = self.terminals.take(symbols[leaves])
+            folded = np.flatnonzero(inside & (symbols >= first_rule))
+            left, right = self.rules.take(symbols[folded] - first_rule, axis=0).T
+            symbols, places = np.append(left, right), places[folded]
+            places = np.append(places, places + lengths.take(left))
+        return ids
+
+
+def _replace_pairs(
+    sequence: np.ndarray, hopeful: np.ndarray, symbols: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One pass: the shorter sequence, its hopeful places, and new rules numbered from ``symbols``.
+
+    A pair of existing symbols never gains uses. So once it is too rare, its places are no longer
+    ``hopeful``, and are counted again only when a new symbol makes another pair there.
+    """
+    counted = np.flatnonzero(hopeful[:-1] & ~_overlapping(sequence))
+    pairs = np.multiply(sequence[counted], symbols, dtype=np.int64)
+    pairs += sequence[1:][counted]
+    pairs, order = _sorted_with_places(pairs, symbols**2)
     firsts = np.flatnonzero(is_first(pairs))
-    counts = np.diff(firsts, append=len(pairs)).astype(np.int32)
-    frequency = np.empty(len(pairs), np.int32)
-    frequency[places] = np.repeat(counts, counts)
-
-    chosen = _winners(frequency)[places]
-    uses = np.add.reduceat(chosen, firsts, dtype=np.int32)
+    counts = np.diff(firsts, append=len(pairs))
+    frequent = np.flatnonzero(counts >= MIN_USES)
+    firsts, counts = firsts[frequent], counts[frequent]
+    places = counted[order[ranges(firsts, counts)]]
+    hopeful[counted] = False
+    hopeful[places] = True
+
+    # Ties go by the pair, so all copies of a passage fold alike and the best pair wins everywhere.
+    ranks = counts << 32 | np.arange(len(counts), dtype=np.uint32) * _SHUFFLE
+    priority = np.zeros(len(sequence), np.int64)
+    priority[places] = np.repeat(ranks, counts)
+    chosen = _winners(priority)[places]
+    uses = np.add.reduceat(chosen, bounds_of(counts)[:-1], dtype=np.int32)
     worthwhile = uses >= MIN_USES
     replaced = np.compress(chosen & np.repeat(worthwhile, counts), places)
     rules = np.column_stack(np.divmod(pairs[firsts[worthwhile]], symbols)).astype(np.int32)
     names = np.arange(symbols, symbols + len(rules), dtype=np.int32)
     sequence[replaced] = np.repeat(names, uses[worthwhile])
     sequence[1:][replaced] = -1
-    return np.compress(sequence >= 0, sequence), rules
+    hopeful[:-1] |= sequence[1:] >= symbols
+    remaining = np.flatnonzero(sequence >= 0)
+    return sequence.take(remaining), hopeful.take(remaining), rules
 
 
-def _winners(frequency: np.ndarray) -> np.ndarray:
-    """Places of pairs that don't overlap: the most frequent around, then the best of those left.
+def _overlapping(sequence: np.ndarray) -> np.ndarray:
+    """Marks every second pair in a run of one symbol, as it overlaps the same pair before it."""
+    twins = sequence[:-1] == sequence[1:]
+    places = np.flatnonzero(twins)
+    run_starts = np.maximum.accumulate(places * is_first(places - np.arange(len(places))))
+    twins[places] = (places - run_starts) % 2
+    return twins
 
-    Equally frequent neighbours, as in a repeated passage, take turns.
-    """
-    priority = np.pad(2 * frequency, 1)
-    priority[1:-1:2] += 1
+
+def _winners(priority: np.ndarray) -> np.ndarray:
+    """Places of pairs that don't overlap: the highest around, then the best of those left."""
+    priority = np.pad(priority, 1)
     chosen = np.zeros(len(priority), bool)
     for _ in range(2):
         inner = priority[1:-1]

@@ -4,6 +4,7 @@ import base64
 import random
 import zlib
 from hashlib import sha256
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,7 @@ from tokenizers import Tokenizer
 from lapstrata.llm import piece_cache, queries
 from lapstrata.llm.bpe import SPLIT_PATTERN, BytePairCodec
 from lapstrata.llm.chunks import Chunking
-from lapstrata.llm.grammar import Grammar
+from lapstrata.llm.grammar import MIN_USES, Grammar
 from lapstrata.llm.token_counts import count_tokens
 from lapstrata.llm.token_shards import read_token_documents, read_token_range, write_token_shards
 from lapstrata.llm.vocabularies import JsonTokenizer, tokenizer_file
@@ -98,6 +99,26 @@ def test_a_grammar_expands_any_range(pattern):
         assert grammar.expand(start, end).tolist() == ids[start:end].tolist()
 
 
+def test_a_passage_that_is_a_small_share_of_a_shard_becomes_one_symbol():
+    passage, fillers = np.arange(500), np.arange(500, 200_504).reshape(4, -1)
+    ids = np.concatenate([part for filler in fillers for part in (passage, filler)])
+    grammar = Grammar.of(ids)
+    assert len(grammar.sequence) == fillers.size + 4
+    assert grammar.expand(0, len(ids)).tolist() == ids.tolist()
+
+
+@pytest.mark.parametrize("alphabet", [2, 5, 40, 150])
+def test_a_grammar_leaves_no_pair_that_is_worth_a_rule(alphabet):
+    chance = np.random.default_rng(alphabet)
+    ids = np.repeat(chance.integers(0, alphabet, 9000), chance.geometric(0.7, 9000))
+    grammar, uses = Grammar.of(ids), {}
+    for place, pair in enumerate(pairwise(grammar.sequence.tolist())):
+        if place - 1 not in uses.setdefault(pair, set()):
+            uses[pair].add(place)
+    assert max(map(len, uses.values())) < MIN_USES
+    assert grammar.expand(0, len(ids)).tolist() == ids.tolist()
+
+
 def stored(spark, docs, folder, **options):
     write_token_shards(docs, str(folder), tokenizer_file(queries.TOKENIZER), 0, **options)
     found = read_token_documents(spark, str(folder)).orderBy("start").collect()
