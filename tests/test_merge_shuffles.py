@@ -5,6 +5,7 @@ import pytest
 from lapstrata.operators import ordered
 from lapstrata.plans import silver
 from lapstrata.plans.queries.replay import Replay
+from lapstrata.tables import merges
 from tests.support import day, executed_plan, rows_of, write_exports
 
 
@@ -58,3 +59,20 @@ def test_only_crowded_keys_are_thinned_out_first(spark, tmp_path, monkeypatch, m
     before_any_shuffle = merge_plans[0].rpartition("Exchange")[2]
     assert "partial_min" in before_any_shuffle
     assert "xxhash64" in before_any_shuffle
+
+
+@pytest.mark.parametrize("deliveries", [1, 3])
+def test_a_bucketed_table_gets_its_history_from_one_shuffle(
+    spark, tmp_path, monkeypatch, merge_plans, deliveries
+):
+    monkeypatch.setattr(merges, "ROWS_PER_BUCKET", 20)
+    monkeypatch.setattr(merges, "MIN_BUCKETS", 2)
+    versions = range(1, deliveries + 1)
+    laps = [lap(number, at, at) for at in versions for number in range(10 * at, 10 * at + 20)]
+    load = load_of(spark, tmp_path, laps * 2)
+    load.load_each()
+    load.table.publish()
+    history = spark.sql("SELECT version, row_count FROM history.silver_lap_times")
+    assert rows_of(history) == [(0, 0), *((version, 10 + 10 * version) for version in versions)]
+    assert load.table.head.buckets == 2 * deliveries
+    assert list(map(shuffles, merge_plans)) == [1]
