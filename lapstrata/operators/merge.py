@@ -128,9 +128,11 @@ def screen(
     if pick is None:
         return Incoming(once_per_batch.selectExpr("*", "true AS _first"), keyless)
 
-    # However often a key was sent, this window sees it once per batch.
-    order = f"_conflict, {INGESTED_AT} {'DESC' if pick == 'latest' else 'ASC'}"
-    first = f"row_number() OVER (PARTITION BY {listed(key)} ORDER BY {order}) = 1 AS _first"
+    # However often a key was sent, this window sees it once per batch. It asks for no order of
+    # its own, so rows that were sorted for the step above aren't sorted, and spilled, again.
+    best, flag = ("max", "NOT _conflict") if pick == "latest" else ("min", "_conflict")
+    rank = f"struct({flag}, {INGESTED_AT})"
+    first = f"{rank} = {best}({rank}) OVER (PARTITION BY {listed(key)}) AS _first"
     keyed = once_per_batch.selectExpr("*", first)
     return Incoming(keyed if pick == "each" else keyed.where("_first OR _conflict"), keyless)
 

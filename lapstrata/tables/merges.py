@@ -126,7 +126,7 @@ def stage_merge(
     version = f"{head.version}L + {number} AS {VERSION_COLUMN}"
     rows = actions.selectExpr(f"* EXCEPT ({ACTION})", version, f"{part} AS {PART}")
     rows = conform(table, rows, carry=[VERSION_COLUMN, PART])
-    rows = rows.sortWithinPartitions(PART, *map(quoted, head.primary_key))
+    rows = _in_file_order(rows, head, PART)
     folder = table.new_folder()
     sizes = write_parts(rows, table.path_of(folder), 1 + 3 * len(loads), _saving(table, head))
 
@@ -151,6 +151,12 @@ def stage_merge(
     return StagedMerge(table, drafts[1:], table.scan(folders[:1]) if sizes[0] else None)
 
 
+def _in_file_order(rows: DataFrame, shape: Commit, *leading: str) -> DataFrame:
+    """Rows sorted by key, unless they go into buckets, whose writer sorts them in any case."""
+    order = [*leading, *map(quoted, shape.primary_key)]
+    return rows if shape.buckets else rows.sortWithinPartitions(*order)
+
+
 def _saving(table: Table, shape: Commit) -> Save:
     def save(writer: DataFrameWriter, path: str) -> None:
         table.saving_like(shape)(writer.option("parquet.page.row.count.limit", ROWS_PER_PAGE), path)
@@ -173,6 +179,6 @@ def _with_snapshot_if_due(table: Table, draft: Commit) -> Commit:
         return draft
     folded = replace(draft, snapshot=table.new_folder(), buckets=_buckets_for(draft.row_count))
     rows = partitioned(table.keyed_rows_after(draft), folded.primary_key, folded.buckets)
-    rows = rows.sortWithinPartitions(*map(quoted, folded.primary_key))
+    rows = _in_file_order(rows, folded)
     write_counted(rows, table.path_of(folded.snapshot), _saving(table, folded))
     return folded
