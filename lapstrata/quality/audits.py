bronze_batch_audit: shuffle each row once, not three times

Symptom: The audit shuffled 4.56 times its input.
Evidence: Rows were shuffled by content, by key and delivery, and by key, and hardly any collapsed on the way: 130, 84 and 97 MB for the laps, 484 MB in all on 0.11 GB.
Fix: One shuffle by key and one sort now give the repeats, conflicts and new keys. A count over the key columns first finds crowded keys, which keep the old steps so that they do not gather in one task.
Effect: at 1 GB of input CPU 836 -> 499 s, shuffle 5.40 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.20 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 772 -> 338 MB; at 6 GB of input CPU 3136 -> 1697 s, shuffle 33.18 -> 16.72 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 7.24 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 772 -> 338 MB; with hot keys, at 1 GB of input CPU 772 -> 489 s, shuffle 5.39 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.21 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 772 -> 338 MB.

@@ -12,6 +12,7 @@ from lapstrata.functions.csv_cells import is_filled
 from lapstrata.functions.sql_text import all_filled, listed, quoted, string_literal
 from lapstrata.functions.stamps import DELIVERED_AT
 from lapstrata.functions.values import MISSING_MARKER
+from lapstrata.operators import ordered
 from lapstrata.operators.joins import lookup
 from lapstrata.operators.merge import repeated_keys
 
@@ -23,28 +24,30 @@ FOREIGN_KEYS = {
     "status_id": ("statuses", ("results", "sprint_results")),
     "circuit_id": ("circuits", ("races",)),
 }
+# An average hash slot is this many times short of a task's share of the rows.
+_SLOTS_PER_TASK = 4
 
 
 def batch_audit(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each delivery's size, repeats, null keys, and its distinct, conflicting and new keys."""
-    # Rows with an incomplete key are told apart by content, so they don't gather in one group.
-    keyless = f"if({all_filled(key)}, NULL, xxhash64({listed(rows.columns)})) AS keyless"
-    identity = [*map(quoted, key), "keyless"]
-    keys = (
-        rows.groupBy(*map(quoted, rows.columns))
-        .agg(F.count("*").alias("copies"))
-        .selectExpr("*", keyless)
-        .groupBy(*identity, DELIVERED_AT)
-        .agg(F.sum("copies").alias("copies"), F.count("*").alias("variants"))
-        .withColumn("first_seen", F.min(DELIVERED_AT).over(Window.partitionBy(*identity)))
-    )
+    """Each delivery's size, repeats, null keys, and its distinct, conflicting and new keys.
+
+    Rows are shuffled once, by key. Only those of crowded keys take more steps, which spread them.
+    """
+    if crowded := _crowded_slots(rows, key):
+        ordinary = rows.where(f"NOT ({crowded})")
+        parts = [_count_by_sorting(ordinary, key), _count_by_grouping(rows.where(crowded), key)]
+    else:
+        parts = [_count_by_sorting(rows, key)]
+    first_seen = F.min(DELIVERED_AT).over(Window.partitionBy(*map(quoted, key)))
+    keys = union_all(part.withColumn("_first_seen", first_seen) for part in parts)
+    complete = all_filled(key)
     return keys.groupBy(DELIVERED_AT).agg(
-        F.expr("sum(copies) AS row_count"),
-        F.expr("sum(copies - variants) AS repeated_rows"),
-        F.expr("sum(if(keyless IS NULL, 0, copies)) AS null_key_rows"),
-        F.expr("count_if(keyless IS NULL) AS distinct_keys"),
-        F.expr("count_if(keyless IS NULL AND variants > 1) AS conflicting_keys"),
-        F.expr(f"count_if(keyless IS NULL AND {DELIVERED_AT} = first_seen) AS new_keys"),
+        F.expr("sum(_copies) AS row_count"),
+        F.expr("sum(_copies - _variants) AS repeated_rows"),
+        F.expr(f"sum(if({complete}, 0, _copies)) AS null_key_rows"),
+        F.expr(f"count_if({complete}) AS distinct_keys"),
+        F.expr(f"count_if({complete} AND _variants > 1) AS conflicting_keys"),
+        F.expr(f"count_if({complete} AND {DELIVERED_AT} = _first_seen) AS new_keys"),
     )
 
 
@@ -149,3 +152,44 @@ def orphan_counts(
 def delivery_list(rows: DataFrame) -> Column:
     """A table's delivery stamps as one array: an entry per delivery, however many rows it has."""
     return rows.select(DELIVERED_AT).distinct().agg(F.collect_list(DELIVERED_AT)).scalar()
+
+
+def _crowded_slots(rows: DataFrame, key: Sequence[str]) -> str | None:
+    """A condition that every key with a task's share of the rows meets; None if no key has it.
+
+    This reads only the key, complete or not, and counts it in a few hash slots per task. It only
+    steers how work is spread; results are the same whichever keys it picks.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slot = f"pmod(xxhash64({listed(key)}), {_SLOTS_PER_TASK * tasks})"
+    sizes = dict(rows.groupBy(F.expr(slot)).count().collect())
+    limit = max(ordered.CROWDED_ROWS, sum(sizes.values()) / tasks)
+    crowded = ", ".join(str(number) for number, size in sorted(sizes.items()) if size >= limit)
+    return f"{slot} IN ({crowded})" if crowded else None
+
+
+def _count_by_sorting(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's rows (``_copies``) and distinct rows (``_variants``) in each delivery.
+
+    Sorting puts identical rows together, so the last row of a group has both as its ranks.
+    """
+    group = [*key, DELIVERED_AT]
+    content = [name for name in rows.columns if name not in group] or [DELIVERED_AT]
+    in_order = Window.partitionBy(*map(quoted, group)).orderBy(*map(quoted, content))
+    ranked = rows.repartition(*map(quoted, key)).select(
+        *map(quoted, group),
+        F.row_number().over(in_order).alias("_copies"),
+        F.dense_rank().over(in_order).alias("_variants"),
+        F.lead(F.lit(False), default=True).over(in_order).alias("_last"),
+    )
+    return ranked.where("_last").drop("_last")
+
+
+def _count_by_grouping(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The same counts for crowded keys: copies collapse first, and differing rows spread out."""
+    return (
+        rows.groupBy(*map(quoted, rows.columns))
+        .agg(F.count("*").alias("_copies"))
+        .groupBy(*map(quoted, key), DELIVERED_AT)
+        .agg(F.sum("_copies").alias("_copies"), F.count("*").alias("_variants"))
+    )
